@@ -57,4 +57,4 @@ def cluster_account_health(usage: DataFrame, clusters: int = 5, seed: int = 1) -
         for profile in sorted(profiles.take(clusters))
         for name in ("accounts", *_FIGURES)
     }
-    return Fit(assigned, report)
+    return Fit(assigned, {"accounts": count, **report})

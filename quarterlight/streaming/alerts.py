@@ -3,9 +3,9 @@
 Their tables are kept by month, and a batch rewrites only the months that its alerts can affect.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -42,13 +42,9 @@ def _monthly_table(spark: SparkSession, path: str, columns: str, dated_by: str)
     return PeriodTable(spark, path, StructType.fromDDL(columns), month)
 
 
-def _reach(changes: DataFrame, dated_by: str, back: timedelta) -> date | datetime:
-    """The earliest time that a batch can affect, if each of its rows reaches ``back`` that far."""
-    return changes.agg(F.min(dated_by)).first()[0] - back
-
-
-def _month_of(moment: date | datetime) -> date:
-    return date(moment.year, moment.month, 1)
+def _first_affected_day(changes: DataFrame, reach: Column) -> date:
+    """The earliest day that a batch can affect, if each of its rows does from ``reach`` on."""
+    return changes.agg(F.greatest(F.min(reach).cast("date"), F.expr("DATE '0001-01-01'"))).first()[0]
 
 
 def _new_alerts(envelopes: DataFrame) -> DataFrame:
@@ -84,11 +80,11 @@ class AlertSuppression(MergingJob):
 
     def merge(self, changes: DataFrame, label: str) -> None:
         self._log.append(changes, label)
-        reach = _reach(changes, "sent_at", self._wait)
-        months = self._outbox.periods_from(_month_of(reach))
+        sent_at, since, reopened = F.col("sent_at"), F.col("since"), F.col("reopened_at")
+        first_day = _first_affected_day(changes, sent_at - self._wait)
+        months = self._outbox.periods_from(first_day.replace(day=1))
         notified = self._outbox.read(months)
 
-        sent_at, since, reopened = F.col("sent_at"), F.col("since"), F.col("reopened_at")
         still_waiting = (sent_at < since) & (since < sent_at + self._wait)
         topics = materialize(
             changes.groupBy(*TOPIC)
@@ -99,7 +95,7 @@ class AlertSuppression(MergingJob):
         )
         settled = notified.join(topics, list(TOPIC), "left")
         settled = settled.where(reopened.isNull() | (sent_at < reopened))
-        recent = self._log.read().where(sent_at >= F.lit(reach.isoformat()).cast("timestamp_ntz"))
+        recent = self._log.read().where(sent_at >= F.lit(first_day).cast("timestamp_ntz"))
         undecided = look_up(recent, topics, *TOPIC).where(sent_at >= reopened)
         decided = suppress_repeats(undecided, self._wait)
         self._outbox.replace_periods(stack([settled, decided]), months, label)
@@ -120,7 +116,8 @@ class AlertIncidents(MergingJob):
         return _new_alerts(envelopes)
 
     def merge(self, changes: DataFrame, label: str) -> None:
-        months = self._incidents.periods_from(_month_of(_reach(changes, "sent_at", self._quiet_gap)))
+        first_day = _first_affected_day(changes, F.col("sent_at") - self._quiet_gap)
+        months = self._incidents.periods_from(first_day.replace(day=1))
         spans = self._incidents.read(months).unionByName(alert_bursts(changes, self._quiet_gap))
         united = unite_spans(spans, "started_at", "ended_at", F.lit(self._quiet_gap))
         self._incidents.replace_periods(united, months, label)
@@ -153,8 +150,8 @@ class AlertFollowup(MergingJob):
 
     def merge(self, changes: DataFrame, label: str) -> None:
         self._activity.merge(changes, lambda rows: add_up(rows, ["account_id", "day"]), label)
-        reach = _reach(changes, "day", timedelta(days=self._within_days))
-        recent = self._activity.read(self._activity.periods_from(_month_of(reach)))
+        first_day = _first_affected_day(changes, F.date_sub("day", self._within_days))
+        recent = self._activity.read(self._activity.periods_from(first_day.replace(day=1)))
         self._followups.replace_periods(alert_followups(recent, self._within_days), label=label)
 
     def result(self) -> DataFrame:
