@@ -63,7 +63,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(output=None, set=[], policy=[])
         command.add_argument("--data", required=True, help="folder with the source tables")
-        command.add_argument("--save", help="new folder for the result as Parquet; else it is shown")
+        command.add_argument("--save", help="write the result to this new Parquet folder")
         if "output_dir" in parameters:
             command.add_argument("--output", required=True, help="folder for what the job stores")
         if "policy" in parameters:

@@ -79,7 +79,10 @@ def round_binary(value: ColumnOrName, digits: int) -> Column:
 
     ``bround`` works on the shortest decimal spelling instead and would give 2.68.
     """
-    return as_double(fixed_point_text(value, digits))
+    number = column(value)
+    # Only a number that has further places needs the slow way through text.
+    is_round = round_scaled(number, digits) == number
+    return F.when(is_round, number).otherwise(as_double(fixed_point_text(number, digits)))
 
 
 def round_scaled(value: Column, digits: int) -> Column:

@@ -13,7 +13,10 @@ _DECIMAL_NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++
 
 def strip(text: ColumnOrName) -> Column:
     """Remove outer Unicode white space; Spark's ``trim`` removes plain spaces only."""
-    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+    value = column(text)
+    # Nearly all text begins and ends with visible ASCII, which is far cheaper to test.
+    is_bare = value.between("!", "~") & F.substring(value, -1, 1).between("!", "~")
+    return F.when(is_bare, value).otherwise(F.regexp_replace(value, _OUTER_WHITE_SPACE, ""))
 
 
 def iso_date(text: ColumnOrName) -> Column:

@@ -127,7 +127,7 @@ def _blend(examples: DataFrame) -> Column:
 
     # Large accounts vary more; weighting them down keeps one reseller from setting the blend.
     weight = 1 / F.greatest(F.abs(run_rate), F.abs("plan"), F.lit(1_000.0))
-    learner = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1.0, solver="normal")
+    learner = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1.0)
     fitted = learner.fit(
         examples.select(
             F.col("actual_usd").alias("label"),

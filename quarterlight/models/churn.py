@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from quarterlight.functions.numbers import as_double, mean, or_zero, ratio
 from quarterlight.functions.text import first_label
-from quarterlight.models.fitting import Fit, clamp, fit_logistic, ranking_quality
+from quarterlight.models.fitting import Fit, clamp, fit_logistic
+from quarterlight.models.ranking import ScoreHistogram
 from quarterlight.operators.frames import stack
 from quarterlight.operators.periods import newest, newest_quarter
 from quarterlight.sources.workspace import materialize
@@ -35,7 +36,7 @@ def _cases(outcomes: DataFrame, contracts: DataFrame, usage: DataFrame) -> DataF
 
 
 def _account_days(usage: DataFrame, bookings: DataFrame) -> DataFrame:
-    """At most two rows per account and day, so that no account weighs on the join with its cases."""
+    """At most two rows per account and day, so that no account weighs on the join."""
     used = usage.groupBy("account_id", F.col("usage_date").alias("day")).agg(
         F.sum("active_users").alias("users"),
         F.count("active_users").alias("readings"),
@@ -99,4 +100,5 @@ def predict_renewal_churn(
     model = fit_logistic(examples, "churned", list(inputs))
     scored = rows.select(*_CASE, model.probability().alias("churn_probability"))
     held_out = scored.where(F.col("row_role") == "test")
-    return Fit(scored, {"held_out_auc": ranking_quality(held_out, "churned", "churn_probability")})
+    ranking = ScoreHistogram.of(held_out, "churned", F.col("churn_probability"))
+    return Fit(scored, {"held_out_auc": ranking.area_under_curve()})

@@ -5,8 +5,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.functions.numbers import as_double, or_false, ratio
-from quarterlight.models.fitting import Fit, clamp, fit_logistic, ranking_quality
-from quarterlight.operators.opportunities import on_next_snapshot, settle_restatements, timeline
+from quarterlight.models.fitting import Fit, clamp, fit_logistic
+from quarterlight.models.ranking import ScoreHistogram
+from quarterlight.operators.opportunities import on_next_snapshot, settled_timelines, timeline
 from quarterlight.operators.periods import distinct_dates, newest_quarter, with_adjacent_snapshots
 from quarterlight.operators.skew import look_up
 from quarterlight.sources.workspace import materialize
@@ -41,8 +42,10 @@ def _deal_inputs() -> dict[str, Column]:
     return {name: as_double(value) for name, value in inputs.items()}
 
 
-def predict_opportunity_wins(snapshots: DataFrame, outcomes: DataFrame, contracts: DataFrame) -> Fit:
-    """The chance of winning each deal in the newest quarter, learned from those closed before it."""
+def predict_opportunity_wins(
+    snapshots: DataFrame, outcomes: DataFrame, contracts: DataFrame
+) -> Fit:
+    """The chance of winning each deal of the newest quarter, learned from those closed before."""
     account_inputs = {
         "is_enterprise": as_double(F.col("segment") == "enterprise"),
         "log_contract": F.log1p(F.abs(as_double("contract_value_usd"))),
@@ -51,7 +54,7 @@ def predict_opportunity_wins(snapshots: DataFrame, outcomes: DataFrame, contract
     inputs = [*deal_inputs, *account_inputs]
     accounts = contracts.withColumns(account_inputs).select("account_id", *account_inputs)
     deals = (
-        settle_restatements(snapshots)
+        settled_timelines(snapshots)
         .withColumns(deal_inputs)
         .join(outcomes, "opportunity_id", "left")
         .select(*_ROW_KEY, "account_id", "commit_probability", "won", "closed_date", *deal_inputs)
@@ -69,13 +72,14 @@ def predict_opportunity_wins(snapshots: DataFrame, outcomes: DataFrame, contract
 
     win_rate = outcomes.where(decided & (closed < cut)).agg(F.avg("won")).scalar()
     guesses = {
-        "model": F.col("win_probability"),
-        "seller": F.coalesce(as_double("commit_probability"), F.lit(0.5)),
-        "win_rate": F.col("win_rate"),
+        "model_squared_error": F.col("win_probability"),
+        "seller_squared_error": F.coalesce(as_double("commit_probability"), F.lit(0.5)),
+        "win_rate_squared_error": F.col("win_rate"),
     }
-    errors = scored.withColumn("win_rate", win_rate).where(decided).agg(
+    held_out = scored.where(decided).withColumn("win_rate", win_rate)
+    errors = held_out.agg(
         F.count("*").alias("held_out_rows"),
-        *(F.avg((guess - F.col("won")) ** 2).alias(f"{by}_squared_error") for by, guess in guesses.items()),
+        *(F.avg((guess - F.col("won")) ** 2).alias(name) for name, guess in guesses.items()),
     )
     return Fit(scored.select(*_ROW_KEY, "won", "win_probability"), errors.first().asDict())
 
@@ -90,16 +94,18 @@ def predict_close_slippage(snapshots: DataFrame) -> Fit:
         F.coalesce(F.try_element_at("dates", F.lit(-2)), F.get("dates", 0))
     )
     rows = materialize(
-        with_adjacent_snapshots(settle_restatements(snapshots), snapshots)
+        with_adjacent_snapshots(settled_timelines(snapshots), snapshots)
         .withColumns({**inputs, "slipped": (on_next_snapshot(close) > close).cast("int")})
         .select(*_ROW_KEY, "slipped", *inputs)
         .withColumn("held_out", F.col("snapshot_date") >= held_out_from.scalar())
     )
-    model = fit_logistic(rows.where("NOT held_out AND slipped IS NOT NULL"), "slipped", list(inputs))
+    examples = rows.where("NOT held_out AND slipped IS NOT NULL")
+    model = fit_logistic(examples, "slipped", list(inputs))
     scored = rows.where("held_out").select(
         *_ROW_KEY, "slipped", model.probability().alias("slip_probability")
     )
-    return Fit(scored, {"held_out_auc": ranking_quality(scored, "slipped", "slip_probability")})
+    ranking = ScoreHistogram.of(scored, "slipped", F.col("slip_probability"))
+    return Fit(scored, {"held_out_auc": ranking.area_under_curve()})
 
 
 def calibrate_commit_probability(snapshots: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -109,7 +115,7 @@ def calibrate_commit_probability(snapshots: DataFrame, outcomes: DataFrame) -> D
     """
     decided = outcomes.where(F.col("won").isin(0, 1))
     points = materialize(
-        settle_restatements(snapshots, through="commit_probability")
+        settled_timelines(snapshots, through="commit_probability")
         .where(F.col("commit_probability").between(0, 1))
         .join(decided, "opportunity_id")
         .where(F.col("closed_date") >= F.col("snapshot_date"))

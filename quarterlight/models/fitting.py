@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
@@ -98,21 +97,10 @@ def fit_logistic(
         positives = examples.where(F.col(label) == 1).count()
         return LogisticModel(math.log((positives + 1) / (count - positives + 1)))
 
-    learner = LogisticRegression(regParam=prior_strength / count, standardization=False, tol=1e-7)
+    learner = LogisticRegression(regParam=prior_strength / count, standardization=False, tol=1e-5)
     if rising:
         learner.setLowerBoundsOnCoefficients(Matrices.dense(1, len(scales), [0.0] * len(scales)))
     vector = array_to_vector(F.array(*(_input(name, scales) for name in scales)))
     fitted = learner.fit(examples.select(as_double(label).alias("label"), vector.alias("features")))
     weights = dict(zip(scales, map(repeatable, fitted.coefficients.toArray())))
     return LogisticModel(repeatable(fitted.intercept), weights, scales)
-
-
-def ranking_quality(rows: DataFrame, label: str, score: str) -> float | None:
-    """Area under the ROC curve over the labelled rows; None unless both labels occur.
-
-    It is the share of pairs in which a positive row outscores a negative one, ties counting half.
-    """
-    labelled = rows.where(F.col(label).isin(0, 1)).select(label, score)
-    if labelled.agg(F.min(label), F.max(label)).first() != (0, 1):
-        return None
-    return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label).evaluate(labelled)

@@ -28,7 +28,7 @@ _SCHEMA = """
 
 
 def _deal_classes(snapshots: DataFrame) -> DataFrame:
-    """Per region, a bounded list of classes: a number of ``deals`` that are each worth ``cents``."""
+    """Per region, a bounded list of classes: a number of ``deals``, each worth ``cents``."""
     value, deals = F.col("value"), F.col("deals")
     histogram = materialize(
         latest_opportunities(snapshots)
@@ -81,6 +81,8 @@ def regional_forecast_range(
         regional.withColumn("expected_usd", projection(policy))
         .join(_deal_classes(snapshots), "region_code", "left")
         .withColumns({"deals": or_zero("deals"), "cents": or_zero("cents")})
+        # The rows are few but costly, so they are not to be coalesced into one task.
+        .repartition(regional.sparkSession.sparkContext.defaultParallelism, "region_code")
         .groupBy("region_code")
         .applyInPandas(run_trials, _SCHEMA)
     )

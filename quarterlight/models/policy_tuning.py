@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.functions.literals import literal_records
-from quarterlight.functions.numbers import ratio
-from quarterlight.models.fitting import Fit, fit_logistic, ranking_quality
+from quarterlight.models.fitting import Fit, fit_logistic
+from quarterlight.models.ranking import ScoreHistogram
 from quarterlight.operators.frames import stack
-from quarterlight.operators.opportunities import settle_restatements
-from quarterlight.operators.ordering import GroupOrder, in_slices
+from quarterlight.operators.opportunities import settled_timelines
 from quarterlight.operators.periods import newest_quarter, with_adjacent_snapshots
 from quarterlight.operators.risk import risk_score, risk_signals
 from quarterlight.operators.risk_history import risk_input_history
@@ -19,6 +18,8 @@ from quarterlight.policy import DEFAULT_POLICY, Policy
 from quarterlight.sources.workspace import materialize
 
 _SCORED = ["snapshot_date", "account_id", "region_code"]
+# Scores have no upper end, but all above this one rank alike when a policy is judged.
+_TOP_SCORE = 1_000
 
 
 class _Setting(NamedTuple):
@@ -46,8 +47,9 @@ def _episodes(
     has, so a reseller with thousands of them does not set everybody's weights.
     """
     signals = risk_signals()
+    held_out_from = newest_quarter(snapshots, "snapshot_date")
     history = risk_input_history(snapshots, usage)
-    settled = settle_restatements(snapshots, through="region_code")
+    settled = settled_timelines(snapshots, through="region_code")
     deals = (
         with_adjacent_snapshots(settled, history)
         .join(deal_outcomes.where(F.col("won").isin(0, 1)), "opportunity_id")
@@ -66,7 +68,7 @@ def _episodes(
         .groupBy(*_SCORED)
         .agg((F.avg("loss") > 0.5).cast("int").alias("lost"))
         .join(history.withColumns(signals), _SCORED)
-        .withColumn("held_out", F.col("snapshot_date") >= newest_quarter(snapshots, "snapshot_date"))
+        .withColumn("held_out", F.col("snapshot_date") >= held_out_from)
         .dropna(subset=list(signals))
     )
 
@@ -75,39 +77,25 @@ def _fit_weights(examples: DataFrame, policy: Policy) -> Policy:
     """Weights in proportion to each signal's effect on losing, with the same total as before."""
     names = list(risk_signals())
     model = fit_logistic(examples, "lost", names, rising=True)
-    effects = {name: weight / model.scales[name].deviation for name, weight in model.weights.items()}
+    effects = {name: model.weights[name] / scale.deviation for name, scale in model.scales.items()}
     if sum(effects.values()) <= 0:
         return policy
     points = sum(getattr(policy, name) for name in names) / sum(effects.values())
     return replace(policy, **{name: round(effects.get(name, 0) * points, 2) for name in names})
 
 
-def _best_cut(scored: DataFrame) -> float | None:
-    """The score from which flagging best tells losses from the rest, by Youden's index."""
-    histogram = scored.groupBy("score").agg(
-        F.sum("lost").alias("losses"), F.sum(1 - F.col("lost")).alias("others")
-    )
-
-    def rate_cuts(bins: DataFrame, ordered: GroupOrder) -> DataFrame:
-        flagged = ordered.running_sums(bins, hits=F.col("losses"), false_alarms=F.col("others"))
-        all_losses, all_others = (bins.agg(F.sum(name)).scalar() for name in ("losses", "others"))
-        return flagged.withColumn(
-            "merit", ratio("hits", all_losses) - ratio("false_alarms", all_others)
-        )
-
-    cuts = in_slices(histogram, [], [-F.col("score")], rate_cuts).where(F.col("merit") > 0)
-    best = cuts.orderBy(F.desc("merit"), F.desc("score")).first()
-    return best and best.score
+def _ranking(episodes: DataFrame, policy: Policy) -> ScoreHistogram:
+    return ScoreHistogram.of(episodes, "lost", risk_score(policy), _TOP_SCORE)
 
 
 def _fit_thresholds(examples: DataFrame, policy: Policy) -> Policy:
     """Split the examples at the best score for recovery, and those above again for escalation."""
-    scored = examples.select("lost", risk_score(policy).alias("score"))
-    recover_from = _best_cut(scored)
+    ranking = _ranking(examples, policy)
+    recover_from = ranking.best_cut()
     if recover_from is None:
         return policy
-    escalate_from = _best_cut(scored.where(F.col("score") >= recover_from))
-    return replace(policy, recover_from=recover_from, escalate_from=escalate_from or recover_from)
+    escalate_from = ranking.from_score(recover_from).best_cut() or recover_from
+    return replace(policy, recover_from=recover_from, escalate_from=escalate_from)
 
 
 def tune_risk_policy(
@@ -124,12 +112,13 @@ def tune_risk_policy(
     two policies ranks losses, and how many of the accounts that it escalates were lost.
     """
     episodes = materialize(_episodes(contracts, snapshots, usage, renewal_outcomes, deal_outcomes))
-    examples = episodes.where(~F.col("held_out"))
-    candidates = {"current": policy, "tuned": _fit_thresholds(examples, _fit_weights(examples, policy))}
-    held_out = episodes.where("held_out").withColumns(
-        {name: risk_score(candidate) for name, candidate in candidates.items()}
-    )
-    report = {f"{name}_auc": ranking_quality(held_out, "lost", name) for name in candidates}
+    examples, held_out = episodes.where("NOT held_out"), episodes.where("held_out")
+    tuned = _fit_thresholds(examples, _fit_weights(examples, policy))
+    candidates = {"current": policy, "tuned": tuned}
+    report = {
+        f"{name}_auc": _ranking(held_out, candidate).area_under_curve()
+        for name, candidate in candidates.items()
+    }
     settings = [
         _Setting(name, *(float(getattr(candidate, name)) for candidate in candidates.values()))
         for name in (*risk_signals(), "recover_from", "escalate_from")
@@ -138,7 +127,7 @@ def tune_risk_policy(
         F.count("*").alias("held_out_rows"),
         *(F.lit(auc).cast("double").alias(name) for name, auc in report.items()),
         *(
-            F.avg(F.when(F.col(name) >= candidate.escalate_from, F.col("lost"))).alias(
+            F.avg(F.when(risk_score(candidate) >= candidate.escalate_from, F.col("lost"))).alias(
                 f"{name}_escalated_loss_rate"
             )
             for name, candidate in candidates.items()

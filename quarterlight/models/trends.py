@@ -48,7 +48,7 @@ def fit_conversion_factor(
 
 
 def fit_seasonal_forecast(bookings: DataFrame, months_ahead: int = 3) -> DataFrame:
-    """Per region and family, a monthly trend and a quarter-end lift, and the months they predict."""
+    """Per region and family, a monthly trend, a quarter-end lift, and the months they predict."""
     pair = ["region_code", "product_family"]
     monthly = bookings.groupBy(*pair, month_start("booking_date").alias("month_start")).agg(
         total("booking_amount_usd").alias("booked")

@@ -27,7 +27,8 @@ def _gap_severity(policy: Policy) -> Column:
 
 
 def _gap_message() -> Column:
-    return F.format_string("Current-quarter forecast gap remains %s.", money_text("forecast_gap_usd"))
+    gap = money_text("forecast_gap_usd")
+    return F.format_string("Current-quarter forecast gap remains %s.", gap)
 
 
 def _account_message() -> Column:
@@ -47,7 +48,7 @@ def _notification(severity: Column, about: str, body: Column) -> list[Column]:
 def forecast_alerts(
     summary: DataFrame, scores: DataFrame, accounts: int = 5, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The portfolio's gap, if any, as alert 0, then the riskiest ``accounts`` however they score."""
+    """The portfolio's gap, if any, as alert 0, then the riskiest ``accounts`` at any score."""
     gap_alert = summary.where(F.col("forecast_gap_usd") > 0).select(
         F.lit(0).alias("alert_rank"),
         _gap_severity(policy).alias("severity"),

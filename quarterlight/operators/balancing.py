@@ -60,13 +60,15 @@ def _fit_in_columns(cells: DataFrame, family_goals: dict[str, float], passes: in
 
 def _fit_by_joins(cells: DataFrame, passes: int) -> DataFrame:
     """Fit with any number of families, joining each key's factor back to its cells."""
-    goals = {key: materialize(_goals(cells, key, "aim")) for key in ("product_family", "account_id")}
+    sides = ("product_family", "account_id")
+    goals = {key: materialize(_goals(cells, key, "aim")) for key in sides}
     cell = F.col("balanced_target_usd")
 
     def scaled_to_goals(current: DataFrame, key: str) -> DataFrame:
         sums = current.groupBy(key).agg(F.sum(cell).alias("held"))
         factors = sums.join(goals[key], key).select(key, (F.col("aim") / F.col("held")).alias("by"))
-        scaled = look_up(current, factors, key).withColumn("balanced_target_usd", cell * F.col("by"))
+        scaled = look_up(current, factors, key)
+        scaled = scaled.withColumn("balanced_target_usd", cell * F.col("by"))
         return materialize(scaled.where(cell.isNotNull()).select(*_RESULT))
 
     current = (

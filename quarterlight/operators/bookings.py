@@ -24,13 +24,12 @@ def quarter_pacing(bookings: DataFrame) -> DataFrame:
     last_day = F.least(F.date_sub(next_quarter, 1), newest(bookings, "booking_date"))
     group = ["region_code", "quarter"]
     whole_quarter = Window.partitionBy(*group)
-    day_number, days = F.datediff("calendar_date", "quarter") + 1, F.datediff(next_quarter, "quarter")
-    due = as_double("quarter_target_usd") * day_number / days
+    so_far = whole_quarter.orderBy("calendar_date")
+    day_number = F.datediff("calendar_date", "quarter") + 1
+    due = as_double("quarter_target_usd") * day_number / F.datediff(next_quarter, "quarter")
     return decimals_as_doubles(
         fill_calendar(daily, group, "calendar_date", F.sequence("quarter", last_day))
-        .withColumn(
-            "quarter_to_date_usd", F.sum("bookings_usd").over(whole_quarter.orderBy("calendar_date"))
-        )
+        .withColumn("quarter_to_date_usd", F.sum("bookings_usd").over(so_far))
         .withColumn("quarter_target_usd", F.sum("target_usd").over(whole_quarter))
         .withColumn("pace_ratio", ratio("quarter_to_date_usd", due))
         .drop("quarter", "target_usd")
@@ -46,9 +45,10 @@ def bookings_growth(bookings: DataFrame) -> DataFrame:
         .groupBy(*pair, "month_start")
         .agg(total("amount").alias("bookings_usd"), F.count_if("bought").alias("buying_accounts"))
     )
+    by_month = Window.partitionBy(*pair).orderBy("month_start")
 
     def growth(months: int) -> Column:
-        earlier = F.lag("bookings_usd", months).over(Window.partitionBy(*pair).orderBy("month_start"))
+        earlier = F.lag("bookings_usd", months).over(by_month)
         return F.when(earlier > 0, ratio(F.col("bookings_usd") - earlier, earlier))
 
     series = fill_calendar(monthly, pair, "month_start", months_spanned(bookings, "booking_date"))

@@ -6,21 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
-_LANES = 256
-
-
-def first_deliveries(envelopes: DataFrame) -> DataFrame:
-    """Each envelope once. On a stream the ids are kept as state, however late a copy comes."""
-    if not envelopes.isStreaming:
-        return envelopes.distinct()
-    # A stream's deduplication has no step before the shuffle. Passing through lanes first keeps
-    # a flood of copies of one envelope from arriving at a single task.
-    lanes = envelopes.withColumn("lane", F.spark_partition_id() % _LANES)
-    return lanes.dropDuplicates(["envelope_id", "lane"]).drop("lane").dropDuplicates(["envelope_id"])
 
 
 def open_envelopes(envelopes: DataFrame, array: str, fields: Sequence[str]) -> DataFrame:
-    """Add ``readable`` and ``items``, the text ``fields`` of each element of the payload's ``array``.
+    """Add ``readable``, and as ``items`` the text ``fields`` of each element of ``array``.
 
     A payload is readable if it is one well-formed JSON object. ``items`` is null if it is not,
     or if it lacks the array. An element that is no object counts as one without fields.
@@ -29,7 +18,8 @@ def open_envelopes(envelopes: DataFrame, array: str, fields: Sequence[str]) -> D
     # Spark stops reading after the first JSON value. A field placed behind the payload is
     # reached only if the payload ends where that value does.
     sealed = F.concat(F.lit('{"body":'), "payload", F.lit(',"sealed":true}'))
-    parsed = F.from_json(sealed, f"body struct<{array} array<{item}>>, sealed boolean", _STRICT_JSON)
+    schema = f"body struct<{array} array<{item}>>, sealed boolean"
+    parsed = F.from_json(sealed, schema, _STRICT_JSON)
     readable = F.col("parsed.sealed").isNotNull() & F.col("parsed.body").isNotNull()
     # One element of the wrong type voids the whole array, which is then read element by element.
     elements = F.from_json("payload", f"{array} array<string>", _STRICT_JSON)[array]

@@ -32,8 +32,9 @@ def account_feed_gaps(
     )
     elsewhere = F.col("region_code") != F.col("home_region")
     last_dates = {f"last_{day}": F.max(day) for day in BUSINESS_DATES.values()}
+    this_quarter = newest_quarter(bookings, "booking_date")
     coverage = {
-        "in_current_quarter": F.col("last_booking_date") >= newest_quarter(bookings, "booking_date"),
+        "in_current_quarter": F.col("last_booking_date") >= this_quarter,
         "in_latest_snapshot": F.col("last_snapshot_date") == newest(snapshots, "snapshot_date"),
         "in_latest_usage": F.col("last_usage_date") == newest(usage, "usage_date"),
     }
@@ -61,7 +62,8 @@ def feed_lateness(facts: Mapping[str, DataFrame], on_time_days: int = 1) -> Data
     """
     arrivals = stack(
         rows.groupBy(
-            F.col(BUSINESS_DATES[table]).alias("day"), F.col("loaded_at").cast("date").alias("loaded")
+            F.col(BUSINESS_DATES[table]).alias("day"),
+            F.col("loaded_at").cast("date").alias("loaded"),
         ).agg(F.lit(table).alias("table_name"), F.count("*").alias("rows"))
         for table, rows in facts.items()
     )
@@ -73,7 +75,8 @@ def feed_lateness(facts: Mapping[str, DataFrame], on_time_days: int = 1) -> Data
         return F.min(F.when(F.col("arrived") * 100 >= F.col("due") * percent, F.col("delay")))
 
     return (
-        arrivals.withColumns({"month_start": month_start("day"), "delay": F.datediff("loaded", "day")})
+        arrivals.withColumn("month_start", month_start("day"))
+        .withColumn("delay", F.datediff("loaded", "day"))
         .withColumn("arrived", F.sum("rows").over(month.orderBy("delay")))
         .withColumn("due", F.sum("rows").over(month))
         .groupBy(*group)

@@ -17,7 +17,6 @@ from quarterlight.functions.numbers import (
     total,
 )
 from quarterlight.functions.text import first_label
-from quarterlight.operators.frames import stack
 from quarterlight.operators.periods import (
     current_quarter_bookings,
     latest_opportunities,
@@ -180,7 +179,7 @@ def open_value_history(snapshots: DataFrame) -> DataFrame:
 def bookings_at_snapshots(
     bookings: DataFrame, snapshots: DataFrame, counts_from: Column
 ) -> DataFrame:
-    """Per snapshot date and region, the quarter's ``final_usd`` and the part counted ``so_far_usd``.
+    """Per snapshot date and region, the quarter's ``final_usd`` and its part ``so_far_usd``.
 
     A booking is counted from the date ``counts_from`` on.
     """
@@ -208,7 +207,7 @@ def bookings_at_snapshots(
 def forecast_backtest(
     bookings: DataFrame, snapshots: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The projection that each past snapshot gave with the bookings loaded by then, and its error."""
+    """Each past snapshot's projection from the bookings loaded by then, and its error."""
     known_from = F.greatest("booking_date", F.col("loaded_at").cast("date"))
     projected = projection(policy, "so_far_usd")
     error = projected - as_double("final_usd")

@@ -20,6 +20,7 @@ from quarterlight.functions.numbers import (
 from quarterlight.functions.text import first_label
 from quarterlight.operators.frames import greatest_per_key
 from quarterlight.operators.periods import latest_opportunities, newest, with_adjacent_snapshots
+from quarterlight.operators.skew import gather_unless_hot
 
 # The stage and the slippage band that a commit probability below each bound stands for.
 STAGE_BOUNDS = {"discover": 0.25, "solution-fit": 0.5, "proposal": 0.75}
@@ -54,6 +55,11 @@ def settle_restatements(snapshots: DataFrame, through: str = _PRECEDENCE[-1]) ->
     return settled.select(*(name for name in snapshots.columns if name in settled.columns))
 
 
+def settled_timelines(snapshots: DataFrame, through: str = _PRECEDENCE[-1]) -> DataFrame:
+    """The settled rows, laid out for windows and joins by opportunity."""
+    return settle_restatements(gather_unless_hot(snapshots, "opportunity_id"), through)
+
+
 def timeline() -> WindowSpec:
     """An opportunity's settled rows in date order."""
     return Window.partitionBy("opportunity_id").orderBy("snapshot_date")
@@ -156,7 +162,7 @@ def account_concentration(snapshots: DataFrame) -> DataFrame:
 def opportunity_waterfall(snapshots: DataFrame) -> DataFrame:
     """Each region's change in open value between snapshots: added, grown, shrunk and removed."""
     region, value, before = F.col("region_code"), F.col("value"), F.col("value_before")
-    settled = settle_restatements(snapshots, through="weighted_pipeline_usd").select(
+    settled = settled_timelines(snapshots, through="weighted_pipeline_usd").select(
         "snapshot_date", "opportunity_id", region, or_zero("weighted_pipeline_usd").alias("value")
     )
     rows = with_adjacent_snapshots(settled, snapshots).withColumns(
@@ -177,14 +183,16 @@ def opportunity_waterfall(snapshots: DataFrame) -> DataFrame:
     # A snapshot's totals close the step that leads to it, and open the step that follows.
     flows = ("opening", "added", "increased", "decreased", "removed", "closing")
 
-    def step(day: Column, **amounts: str) -> Column:
-        figures = [F.col(amounts[flow]) if flow in amounts else F.lit(0) for flow in flows]
-        return F.struct(day.alias("step"), *(f.alias(flow) for f, flow in zip(figures, flows)))
+    def step(day: Column, **amounts: Column) -> Column:
+        return F.struct(
+            day.alias("step"), *(amounts.get(flow, F.lit(0)).alias(flow) for flow in flows)
+        )
 
     this_step = F.when(F.col("previous_snapshot").isNotNull(), F.col("snapshot_date"))
+    arrivals = {flow: F.col(flow) for flow in ("added", "increased", "decreased")}
     steps = F.array(
-        step(this_step, added="added", increased="increased", decreased="decreased", closing="held"),
-        step(F.col("next_snapshot"), opening="held", removed="removed"),
+        step(this_step, **arrivals, closing=F.col("held")),
+        step(F.col("next_snapshot"), opening=F.col("held"), removed=F.col("removed")),
     )
     return (
         totals.select("region_code", F.inline(steps))
@@ -196,7 +204,7 @@ def opportunity_waterfall(snapshots: DataFrame) -> DataFrame:
 
 def stage_transitions(snapshots: DataFrame) -> DataFrame:
     """Per region, how often deals go from one stage to another, stay, or leave in one step."""
-    settled = settle_restatements(snapshots, through="weighted_pipeline_usd").withColumn(
+    settled = settled_timelines(snapshots, through="weighted_pipeline_usd").withColumn(
         "from_stage", F.coalesce("stage_name", F.lit(NO_STAGE))
     )
     moves_from_stage = F.sum("moves").over(Window.partitionBy("region_code", "from_stage"))
@@ -217,7 +225,7 @@ def close_date_slippage(snapshots: DataFrame) -> DataFrame:
     """The opportunities whose expected close date was pushed back, how often and how far."""
     close, before = F.col("expected_close_date"), F.col("close_before")
     return (
-        settle_restatements(snapshots, through="expected_close_date")
+        settled_timelines(snapshots, through="expected_close_date")
         .where(close.isNotNull())
         .withColumn("close_before", F.lag(close).over(timeline()))
         .groupBy("opportunity_id")
@@ -239,7 +247,7 @@ def stalled_opportunities(snapshots: DataFrame, min_days: int = 90) -> DataFrame
     day, stage = F.col("snapshot_date"), F.col("stage_name")
     state = F.struct("account_id", "region_code", "stage_name", "weighted_pipeline_usd")
     return decimals_as_doubles(
-        settle_restatements(snapshots, through="weighted_pipeline_usd")
+        settled_timelines(snapshots, through="weighted_pipeline_usd")
         .withColumn("moved", ~stage.eqNullSafe(F.lag(stage).over(timeline())))
         .groupBy("opportunity_id")
         .agg(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterlight.functions.numbers import ColumnOrName, or_zero
-from quarterlight.operators.skew import find_hot_keys
+from quarterlight.operators.skew import by_group_size
 from quarterlight.sources.workspace import materialize
 
 _SLICE = "order_slice"
@@ -93,17 +93,16 @@ def in_order(
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     step: OrderedStep,
-    sized_by: DataFrame,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Apply ``step`` to many groups, slicing only the hot ones.
-
-    These are looked for in ``sized_by``: the frame, or a table it comes from that is cheaper to scan.
-    """
-    is_hot = find_hot_keys(sized_by, keys)
-    if is_hot is None:
-        return step(frame, GroupOrder(keys, order))
-    ordinary = step(frame.where(~is_hot), GroupOrder(keys, order))
-    return ordinary.unionByName(in_slices(frame.where(is_hot), keys, order, step))
+    """Apply ``step`` to many groups, slicing only the hot ones."""
+    return by_group_size(
+        frame,
+        keys,
+        in_one_task=lambda rows: step(rows, GroupOrder(keys, order)),
+        across_tasks=lambda rows: in_slices(rows, keys, order, step),
+        sized_by=sized_by,
+    )
 
 
 def running_sums(

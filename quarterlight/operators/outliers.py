@@ -1,39 +1,49 @@
-"""Bookings far from their account's usual amount, by exact medians."""
+"""Bookings far from their account's usual amount, by exact medians.
+
+Amounts are handled in cents. Those, and the halves and quarters that medians make of them, are
+exact as doubles.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterlight.functions.numbers import as_double, ratio
-from quarterlight.operators.ordering import GroupOrder, in_slices
-from quarterlight.operators.skew import find_hot_keys
+from quarterlight.operators.ordering import running_sums
+from quarterlight.operators.skew import by_group_size, look_up
 from quarterlight.sources.workspace import materialize
 
 
-def _with_median(rows: DataFrame, value: Column, name: str) -> DataFrame:
-    return rows.withColumn(name, F.median(value).over(Window.partitionBy("account_id")))
-
+def _offset() -> Column:
+    return F.col("cents") - F.col("median")
 
-def _with_median_of_hot_accounts(rows: DataFrame, value: Column, name: str) -> DataFrame:
-    """Like ``_with_median``, by ranking each account's distinct values across many tasks.
 
-    There are at most a thousand hot accounts, which bounds both broadcasts.
-    """
-    histogram = rows.groupBy("account_id", value.alias("value")).agg(F.count("*").alias("rows"))
+def _measure_by_window(rows: DataFrame) -> DataFrame:
+    """Add the account's number of rows as ``size``, its ``median`` and its ``spread``."""
+    account = Window.partitionBy("account_id")
+    centred = rows.withColumns(
+        {"size": F.count("*").over(account), "median": F.median("cents").over(account)}
+    )
+    return centred.withColumn("spread", F.median(F.abs(_offset())).over(account))
 
-    def rank(bins: DataFrame, ordered: GroupOrder) -> DataFrame:
-        sizes = bins.groupBy("account_id").agg(F.sum("rows").alias("size"))
-        ranked = ordered.running_sums(bins, reached=F.col("rows"))
-        return ranked.join(F.broadcast(sizes), "account_id")
 
+def _weighted_medians(bins: DataFrame, value: Column, name: str) -> DataFrame:
+    """Reduce each account's histogram to the median of ``value``, keeping what its bins share."""
     past_half = 2 * F.col("reached") - F.col("size")
-    lower = F.min(F.when(past_half >= 0, F.col("value")))
-    upper = F.min(F.when(past_half > 0, F.col("value")))
-    medians = (
-        in_slices(histogram, ["account_id"], ["value"], rank)
-        .groupBy("account_id")
+    lower, upper = F.min(F.when(past_half >= 0, value)), F.min(F.when(past_half > 0, value))
+    return (
+        running_sums(bins, ["account_id"], [value, "cents"], reached=F.col("rows"))
+        .groupBy(*bins.drop("cents", "rows").columns)
         .agg(((lower + upper) / 2).alias(name))
     )
-    return rows.join(F.broadcast(materialize(medians)), "account_id")
+
+
+def _measure_by_ranking(rows: DataFrame) -> DataFrame:
+    """The same columns, by ranking each account's distinct amounts across many tasks."""
+    bins = materialize(rows.groupBy("account_id", "cents").agg(F.count("*").alias("rows")))
+    figures = bins.groupBy("account_id").agg(F.sum("rows").alias("size"))
+    for name, value in (("median", F.col("cents")), ("spread", F.abs(_offset()))):
+        figures = _weighted_medians(look_up(bins, figures, "account_id"), value, name)
+    return look_up(rows, figures, "account_id")
 
 
 def booking_outliers(bookings: DataFrame, min_rows: int = 8, deviations: float = 6) -> DataFrame:
@@ -41,28 +51,15 @@ def booking_outliers(bookings: DataFrame, min_rows: int = 8, deviations: float =
 
     Accounts with fewer than ``min_rows`` amounts, or with no spread, are not judged.
     """
-    # Whole cents, and the halves and quarters that medians make of them, are exact as doubles.
-    rows = bookings.where(F.col("booking_amount_usd").isNotNull()).select(
+    amounts = bookings.where(F.col("booking_amount_usd").isNotNull()).select(
         "account_id",
         "booking_date",
         "product_family",
         F.rint(as_double("booking_amount_usd") * 100).alias("cents"),
     )
-    offset, spread = F.col("cents") - F.col("median"), F.col("spread")
-    is_hot = find_hot_keys(rows, ["account_id"])
-
-    ordinary = rows if is_hot is None else rows.where(~is_hot)
-    measured = ordinary.withColumn("count", F.count("*").over(Window.partitionBy("account_id")))
-    measured = _with_median(measured, F.col("cents"), "median")
-    measured = _with_median(measured, F.abs(offset), "spread")
-    if is_hot is not None:
-        hot = rows.where(is_hot)
-        sizes = F.broadcast(hot.groupBy("account_id").count())
-        hot = _with_median_of_hot_accounts(hot, F.col("cents"), "median")
-        hot = _with_median_of_hot_accounts(hot, F.abs(offset), "spread")
-        measured = measured.unionByName(hot.join(sizes, "account_id"))
-
-    judged = (F.col("count") >= min_rows) & (spread > 0)
+    measured = by_group_size(amounts, ["account_id"], _measure_by_window, _measure_by_ranking)
+    offset, spread = _offset(), F.col("spread")
+    judged = (F.col("size") >= min_rows) & (spread > 0)
     return measured.where(judged & (F.abs(offset) > spread * deviations)).select(
         "account_id",
         "booking_date",

@@ -67,7 +67,8 @@ def value_at_risk(
     )
     flagged = F.when(renewal_near(policy), F.col("readings")).otherwise(F.col("unhealthy"))
     at_risk = (F.col("contract_value_usd") * flagged).cast("decimal(24,2)")
-    return readings.join(contracts, "account_id").select("region_code", at_risk.alias("at_risk_usd"))
+    monitored = readings.join(contracts, "account_id")
+    return monitored.select("region_code", at_risk.alias("at_risk_usd"))
 
 
 def renewal_exposure(

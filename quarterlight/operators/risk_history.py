@@ -26,8 +26,11 @@ def risk_input_history(snapshots: DataFrame, usage: DataFrame) -> DataFrame:
             .select("snapshot_date", F.array_max(reached).alias("usage_date"))
         )
     )
+    # As literals, the dates in use reach the scan, which can then skip the other readings.
+    dates_in_use = distinct_dates(calendar, "usage_date").first().dates
     health = (
-        usage.join(calendar, "usage_date")
+        usage.where(F.col("usage_date").isin(dates_in_use))
+        .join(calendar, "usage_date")
         .groupBy("snapshot_date", "account_id")
         .agg(*usage_measures())
         .drop("active_users")

@@ -67,7 +67,10 @@ def judge_records(envelopes: DataFrame) -> DataFrame:
 def verdict_counts() -> list[Column]:
     """Aggregates that count the accepted and the rejected among judged records."""
     passed = F.col("verdict") == ACCEPTED
-    return [F.count(F.when(passed, 1)).alias("accepted"), F.count(F.when(~passed, 1)).alias("rejected")]
+    return [
+        F.count(F.when(passed, 1)).alias("accepted"),
+        F.count(F.when(~passed, 1)).alias("rejected"),
+    ]
 
 
 def accepted_signals(judged: DataFrame) -> DataFrame:
@@ -93,27 +96,30 @@ def dated_signals(envelopes: DataFrame) -> DataFrame:
 
 
 def booking_signals(envelopes: DataFrame) -> DataFrame:
-    """The rows of ``dated_signals`` that report a booking."""
-    return dated_signals(envelopes).where(F.col("target_table") == BOOKINGS_TABLE)
+    """The rows of ``dated_signals`` that report a booking. Redelivered ones are exact copies."""
+    booked = dated_signals(envelopes).where(F.col("target_table") == BOOKINGS_TABLE)
+    return booked.drop("target_table", "ingested_at")
 
 
 def inspect_envelopes(envelopes: DataFrame) -> DataFrame:
-    """Each envelope once, with its ``deliveries`` and the ``event`` and ``verdict`` per record."""
-    delivered = envelopes.groupBy("envelope_id", "payload").agg(F.count("*").alias("deliveries"))
+    """Each envelope once, with its ``deliveries``, ``record_count`` and ``rejected`` records.
+
+    Only an unreadable ``payload`` is kept, so that the others stay out of the shuffle.
+    """
     records = F.transform(
         F.transform("items", _cleaned),
         lambda event, index: F.struct(
             (index + 1).alias("record_no"), event.alias("event"), _verdict(event).alias("verdict")
         ),
     )
-    return _open(delivered).select(
+    deliveries = _open(envelopes).select(
         "envelope_id",
-        "deliveries",
         "readable",
         F.when(~F.col("readable"), F.col("payload")).alias("payload"),
         or_zero(F.array_size("items")).cast("long").alias("record_count"),
         F.filter(records, lambda record: record["verdict"] != ACCEPTED).alias("rejected"),
     )
+    return deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("deliveries"))
 
 
 def batch_receipts(inspected: DataFrame) -> DataFrame:
@@ -184,14 +190,12 @@ def reconcile_bookings(signals: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def screen_booking_signals(signals: DataFrame, contracts: DataFrame) -> DataFrame:
     """Booking signals with their ``refusal``: ``bad_date``, ``unknown_account`` or null."""
-    parsed = materialize(
-        signals.select("envelope_id", "record_no", "account_id", "event_date", "day", "amount")
-    )
     known = contracts.select("account_id", F.lit(True).alias("known"))
     refusal = first_label(
         (F.col("day").isNull(), "bad_date"), (F.col("known").isNull(), "unknown_account")
     )
-    return look_up(parsed, known, "account_id").withColumn("refusal", refusal).drop("known")
+    screened = look_up(materialize(signals), known, "account_id")
+    return screened.withColumn("refusal", refusal).drop("known")
 
 
 def ledger_days(rows: DataFrame, day: str, amount: str, origin: str) -> DataFrame:

@@ -1,6 +1,10 @@
-"""Spreading the rows of a hot key over many tasks, where they cannot be aggregated first."""
+"""Spreading the rows of a hot key over many tasks, where they cannot be aggregated first.
 
-from collections.abc import Sequence
+Hot keys are looked for in the frame itself, or in ``sized_by``: a table that the frame comes from
+and that is cheaper to scan.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +17,10 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 _MOST_HOT_KEYS = 1_000
 _MOST_SALTS = 1_024
 _PROBES_PER_HOT_KEY = 100
+# A task can still gather a group of this many times the rows from which a key is hot.
+_GATHERING_MARGIN = 50
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -20,25 +28,59 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of the frame's hot keys; None if it has no such key.
-
-    Runs a job that estimates key sizes from random probes of the key columns. The estimate
-    only chooses the way that rows take; results are the same either way.
-    """
+def _frequent_keys(frame: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hashes of the hottest keys, with their rows estimated from random probes."""
     threshold = hot_key_rows(frame.sparkSession)
     probe_rate = min(1.0, _PROBES_PER_HOT_KEY / threshold)
-    fingerprint = F.xxhash64(*keys)
-    frequent = (
+    return dict(
         frame.select(*keys)
         .sample(probe_rate, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
-        .count()
-        .where(F.col("count") >= threshold * probe_rate)
-        .orderBy(F.desc("count"))
+        .groupBy(F.xxhash64(*keys))
+        .agg((F.count("*") / probe_rate).alias("rows"))
+        .where(F.col("rows") >= threshold)
+        .orderBy(F.desc("rows"))
         .take(_MOST_HOT_KEYS)
     )
-    return fingerprint.isin([row.fingerprint for row in frequent]) if frequent else None
+
+
+def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the rows of the frame's hot keys; None if it has no such key.
+
+    Runs a job over the key columns. Its estimate only chooses the way that rows take; every
+    row is processed, and results are the same either way.
+    """
+    frequent = _frequent_keys(frame, keys)
+    return F.xxhash64(*keys).isin(*frequent) if frequent else None
+
+
+def by_group_size(
+    frame: DataFrame,
+    keys: Sequence[str],
+    in_one_task: Step,
+    across_tasks: Step,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Give ordinary groups to a cheap step that gathers each, and hot ones to one that does not.
+
+    Where there are more very large groups than can be listed, none is gathered.
+    """
+    frequent = _frequent_keys(frame if sized_by is None else sized_by, keys)
+    if not frequent:
+        return in_one_task(frame)
+    too_many_rows = _GATHERING_MARGIN * hot_key_rows(frame.sparkSession)
+    if len(frequent) == _MOST_HOT_KEYS and min(frequent.values()) > too_many_rows:
+        return across_tasks(frame)
+    is_hot = F.xxhash64(*keys).isin(*frequent)
+    return in_one_task(frame.where(~is_hot)).unionByName(across_tasks(frame.where(is_hot)))
+
+
+def gather_unless_hot(frame: DataFrame, key: str) -> DataFrame:
+    """Prepare for grouping by ``key`` and date, followed by windows over ``key``.
+
+    Partitioned by the key alone, both steps share one shuffle. A frame with a hot key is left as
+    it is, so that the grouping thins that key out before a second shuffle gathers it.
+    """
+    return frame.repartition(key) if find_hot_keys(frame, [key]) is None else frame
 
 
 def _salt_count(spark: SparkSession) -> int:
@@ -60,8 +102,7 @@ def look_up(
     """Left-join a table with one row per key to facts in which one key may dominate.
 
     Only the table's rows for hot keys are repeated per salt. Whether the table is small enough
-    to broadcast is left to Spark's own size check. Hot keys are looked for in the facts, or in
-    ``sized_by``, a table they come from that is cheaper to scan.
+    to broadcast is left to Spark's own size check.
     """
     is_hot = find_hot_keys(facts if sized_by is None else sized_by, keys)
     if is_hot is None:

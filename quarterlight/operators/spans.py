@@ -72,6 +72,7 @@ def alert_followups(activity: DataFrame, within_days: int) -> DataFrame:
     ``bookings`` and their ``amount``.
     """
     after = Window.partitionBy("account_id").orderBy("day_number").rangeBetween(1, within_days)
+    booking_day = F.when(F.col("bookings") > 0, F.col("day"))
     return (
         activity.withColumn("day_number", F.unix_date("day"))
         .select(
@@ -80,7 +81,7 @@ def alert_followups(activity: DataFrame, within_days: int) -> DataFrame:
             "high_alerts",
             or_zero(F.sum("bookings").over(after)).alias("booking_count"),
             as_double(or_zero(F.sum("amount").over(after))).alias("bookings_usd"),
-            F.min(F.when(F.col("bookings") > 0, F.col("day"))).over(after).alias("first_booking_date"),
+            F.min(booking_day).over(after).alias("first_booking_date"),
         )
         .where(F.col("high_alerts") > 0)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarterlight.functions.numbers import or_false
 from quarterlight.operators.ordering import running_sums
-from quarterlight.operators.skew import find_hot_keys, look_up
+from quarterlight.operators.skew import by_group_size, look_up
 from quarterlight.sources.workspace import materialize
 
 TOPIC = ("account_id", "severity")
@@ -32,16 +32,17 @@ def _walk(moments: DataFrame, wait: Column) -> DataFrame:
     def take(notified: Column, moment: Column) -> Column:
         # The array is kept newest first.
         last, older = notified[0], F.slice(notified, 2, F.size(notified))
-        held_back = F.array_prepend(older, last.withField("alerts", last["alerts"] + moment["alerts"]))
         is_due = moment["sent_at"] >= last["sent_at"] + wait
-        return F.when(is_due, F.array_prepend(notified, moment)).otherwise(held_back)
+        with_held_back = last.withField("alerts", last["alerts"] + moment["alerts"])
+        return F.when(is_due, F.concat(F.array(moment), notified)).otherwise(
+            F.concat(F.array(with_held_back), older)
+        )
 
     in_time = F.sort_array(F.collect_list(F.struct("sent_at", "first", "alerts")))
-    nullable = "array<struct<sent_at timestamp_ntz, first struct<envelope_id bigint, alert_no int>, alerts bigint>>"
     earliest, later = F.slice("moments", 1, 1), F.slice("moments", 2, F.size("moments"))
     return (
         moments.groupBy(*TOPIC)
-        .agg(in_time.cast(nullable).alias("moments"))
+        .agg(in_time.alias("moments"))
         .select(*TOPIC, F.inline(F.aggregate(later, earliest, take)))
     )
 
@@ -91,10 +92,12 @@ def suppress_repeats(alerts: DataFrame, wait: timedelta) -> DataFrame:
     """The alerts to notify, each with the number held back during the ``wait`` after it."""
     if wait <= timedelta(0):
         raise ValueError("The wait between notifications must be positive.")
-    is_hot = find_hot_keys(alerts, TOPIC)
-    notified = _walk(_moments(alerts if is_hot is None else alerts.where(~is_hot)), F.lit(wait))
-    if is_hot is not None:
-        notified = notified.unionByName(_follow_links(_moments(alerts.where(is_hot)), F.lit(wait)))
+    notified = by_group_size(
+        alerts,
+        TOPIC,
+        in_one_task=lambda rows: _walk(_moments(rows), F.lit(wait)),
+        across_tasks=lambda rows: _follow_links(_moments(rows), F.lit(wait)),
+    )
     return notified.select(
         "first.*", *TOPIC, "sent_at", (F.col("alerts") - 1).alias("suppressed_count")
     )

@@ -127,7 +127,9 @@ def allocate_gap_to_accounts(
 
     def share_out(rows: DataFrame, ordered: GroupOrder) -> DataFrame:
         regions = rows.groupBy("region_code").agg(F.sum(contract_value).alias("all_contracts"))
-        running = ordered.running_sums(rows, open_so_far=open_value, contracts_so_far=contract_value)
+        running = ordered.running_sums(
+            rows, open_so_far=open_value, contracts_so_far=contract_value
+        )
         capped = as_double(F.col("open_so_far") - open_value) * unprojected
         sharing = F.col("all_contracts") - F.col("contracts_so_far") + contract_value
         levels = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarterlight.functions.numbers import as_double, mean, ratio
 from quarterlight.operators.renewals import unhealthy
+from quarterlight.operators.skew import gather_unless_hot
 from quarterlight.policy import DEFAULT_POLICY, Policy
 
 
@@ -17,7 +18,8 @@ def usage_trend(usage: DataFrame, period_days: int = 28) -> DataFrame:
     recent = by_day.rangeBetween(1 - period_days, 0)
     prior = by_day.rangeBetween(1 - 2 * period_days, -period_days)
     return (
-        usage.groupBy("account_id", "usage_date")
+        gather_unless_hot(usage, "account_id")
+        .groupBy("account_id", "usage_date")
         .agg(mean("active_users").alias("active_users"))
         .withColumn("day_number", F.unix_date("usage_date"))
         .withColumns(
@@ -37,7 +39,8 @@ def unhealthy_usage_streaks(
     """Unbroken runs of at least ``min_readings`` unhealthy readings; missed dates break none."""
     history = Window.partitionBy("account_id").orderBy("usage_date")
     return (
-        usage.groupBy("account_id", "usage_date")
+        gather_unless_hot(usage, "account_id")
+        .groupBy("account_id", "usage_date")
         .agg(
             F.min("satisfaction_score").alias("satisfaction_score"),
             F.max("support_tickets").alias("support_tickets"),

@@ -69,7 +69,7 @@ def account_opportunity_rollup(snapshots: DataFrame) -> DataFrame:
 def high_slippage_accounts(
     rollup: DataFrame, limit: int = 25, by_severity: bool = False
 ) -> DataFrame:
-    """The largest accounts labelled ``high`` in the rollup, or with any such deal if ``by_severity``."""
+    """The largest accounts that the rollup labels ``high``; ``by_severity``, one deal suffices."""
     label = F.col("worst_slippage_risk" if by_severity else "slippage_risk")
     return (
         rollup.where(label == "high")
@@ -104,6 +104,7 @@ def executive_kpis(
     )
     refreshed_on = F.current_date() if as_of is None else F.lit(as_of)
     value, regions = F.col("contract_value_usd"), F.col("regions")
+    pairs = F.col("readings") * regions
     return (
         contracts.join(readings, "account_id", "left")
         .join(presence, "account_id", "left")
@@ -111,7 +112,7 @@ def executive_kpis(
         .agg(
             refreshed_on.alias("snapshot_date"),
             F.count("*").alias("accounts_in_scope"),
-            as_double(F.sum(value * (F.col("readings") * regions))).alias("total_contract_value_usd"),
+            as_double(F.sum(value * pairs)).alias("total_contract_value_usd"),
             ratio(F.sum(F.col("score_sum") * regions), F.sum(F.col("scores") * regions)).alias(
                 "avg_satisfaction_score"
             ),
@@ -125,7 +126,8 @@ def executive_kpis(
 
 def quarterly_increment(bookings: DataFrame) -> DataFrame:
     """Newly loaded bookings, summed in the shape of the stored quarterly figures."""
-    return bookings.groupBy("region_code", quarter_start("booking_date").alias("quarter_start")).agg(
+    quarter = quarter_start("booking_date").alias("quarter_start")
+    return bookings.groupBy("region_code", quarter).agg(
         F.sum("booking_amount_usd").alias("booked"),
         F.sum("target_amount_usd").alias("target"),
         F.max("loaded_at").alias("loaded_through"),
@@ -150,7 +152,7 @@ def fold_quarterly_figures(stored_and_new: DataFrame) -> DataFrame:
 
 
 def report_quarterly_figures(figures: DataFrame) -> DataFrame:
-    """The stored figures as ``quarterly_performance`` shows them, with the last refresh's effect."""
+    """The stored figures as in ``quarterly_performance``, with the last refresh's effect."""
     return figures.select(
         "region_code",
         "quarter_start",

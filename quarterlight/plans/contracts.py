@@ -38,3 +38,9 @@ def bookings_by_segment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return contracts.bookings_by_segment_as_of(
         tables.contracts, tables.contract_updates, tables.bookings
     )
+
+
+def contract_value_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much contract value each region gained from new accounts and expansion, and lost."""
+    tables = Sources(spark, data_dir)
+    return contracts.contract_value_bridge(tables.contracts, tables.contract_updates)

@@ -56,3 +56,32 @@ SELECT date_trunc('quarter', booking_date)::DATE AS quarter_start,
        bookings_usd / nullif(target_usd, 0) AS attainment_ratio
 FROM placed GROUP BY 1, 2, 3
 """
+
+CONTRACT_VALUE_BRIDGE = """
+WITH quarter_ends AS (
+    SELECT *, date_trunc('quarter', effective_at)::DATE AS quarter_start FROM contract_updates
+    QUALIFY row_number() OVER (
+        PARTITION BY account_id, quarter_start ORDER BY effective_at DESC, update_id DESC
+    ) = 1
+),
+compared AS (
+    SELECT quarter_start, region_code, coalesce(contract_value_usd, 0) AS now, coalesce(
+        (
+            SELECT coalesce(contract_value_usd, 0) FROM contract_updates
+            WHERE account_id = q.account_id AND effective_at < q.quarter_start
+            ORDER BY effective_at DESC, update_id DESC LIMIT 1
+        ),
+        (
+            SELECT coalesce(contract_value_usd, 0) FROM customer_contracts
+            WHERE account_id = q.account_id
+        )
+    ) AS was
+    FROM quarter_ends q
+)
+SELECT quarter_start, region_code, count(*) AS amended_accounts,
+       sum(if(was IS NULL, now, 0))::DOUBLE AS new_usd,
+       sum(greatest(now - was, 0))::DOUBLE AS expansion_usd,
+       sum(greatest(was - now, 0))::DOUBLE AS contraction_usd,
+       new_usd + expansion_usd - contraction_usd AS net_change_usd
+FROM compared GROUP BY 1, 2
+"""

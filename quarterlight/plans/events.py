@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlight.operators import alerts, signals
-from quarterlight.operators.envelopes import first_deliveries
 from quarterlight.sources.stored import append_unseen, store
 from quarterlight.sources.tables import Sources
 from quarterlight.sources.workspace import materialize, output_folder
@@ -42,7 +41,7 @@ def signal_batch_receipts(
 def reconcile_booking_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account days on which the booking events and the booking feed tell different stories."""
     tables = Sources(spark, data_dir)
-    booked = signals.booking_signals(first_deliveries(tables.signal_envelopes))
+    booked = signals.booking_signals(tables.signal_envelopes).distinct()
     return signals.reconcile_bookings(booked, tables.bookings)
 
 
@@ -59,12 +58,13 @@ def merge_signals_into_bookings(
     fed = signals.ledger_days(tables.bookings, "booking_date", "booking_amount_usd", "feed")
     append_unseen(fed, ledger, day_key)
 
-    booked = signals.booking_signals(first_deliveries(tables.signal_envelopes))
+    booked = signals.booking_signals(tables.signal_envelopes).distinct()
     screened = signals.screen_booking_signals(booked, tables.contracts)
     is_refused = F.col("refusal").isNotNull()
     append_unseen(screened.where(is_refused), f"{folder}/quarantine/booking_signals", _RECORD_KEY)
     signalled = signals.ledger_days(screened.where(~is_refused), "day", "amount", "signal")
-    return append_unseen(signalled, ledger, day_key)
+    in_reach = F.col("booking_date") >= screened.select(F.min("day")).scalar()
+    return append_unseen(signalled, ledger, day_key, among=in_reach)
 
 
 def route_alerts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

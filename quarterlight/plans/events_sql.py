@@ -1,6 +1,7 @@
 """The results of the event jobs, restated in DuckDB SQL over the source tables."""
 
 _STRIPPED = r"regexp_replace({}, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')"
+_NUMBER = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
 
 _ITEMS = """
 SELECT envelope_id, sent_at, unnest(items) AS item, generate_subscripts(items, 1)::INT AS item_no
@@ -15,7 +16,7 @@ SELECT envelope_id, item_no AS record_no,
        {_STRIPPED.format("coalesce(item ->> 'account_id', '')")} AS account_id,
        {_STRIPPED.format("coalesce(item ->> 'event_date', '')")} AS event_date,
        {_STRIPPED.format("coalesce(item ->> 'value', '0')")} AS written,
-       CASE WHEN NOT regexp_full_match(written, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+       CASE WHEN NOT regexp_full_match(written, '{_NUMBER}')
                  OR NOT coalesce(isfinite(try_cast(written AS DOUBLE)), false) THEN 'bad_value'
             WHEN event_type NOT IN ('booking', 'usage') THEN 'bad_type'
             WHEN account_id = '' THEN 'no_account'

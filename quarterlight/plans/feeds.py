@@ -27,18 +27,19 @@ def load_booking_csv(
     lines = materialize(read_booking_lines(Sources(spark, data_dir).booking_lines))
     key = ["file_name", "line_no"]
     is_sound = F.col("status") == LOADED
-    parts = {
-        "delivered_bookings": lines.where(is_sound).select(*key, "status", "booking.*"),
-        "quarantine/booking_lines": lines.where(~is_sound).select(*key, "status", "line_text"),
-    }
-    appends = (partial(append_unseen, rows, f"{folder}/{name}", key) for name, rows in parts.items())
+    loaded = lines.where(is_sound).select(*key, "status", "booking.*")
+    refused = lines.where(~is_sound).select(*key, "status", "line_text")
+    parts = {f"{folder}/delivered_bookings": loaded, f"{folder}/quarantine/booking_lines": refused}
+    appends = (partial(append_unseen, rows, path, key) for path, rows in parts.items())
     return stack(run_together(spark, appends)).drop("line_text")
 
 
 def account_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which accounts drop out of the reports because a feed is stale or names another region."""
     tables = Sources(spark, data_dir)
-    return feeds.account_feed_gaps(tables.contracts, tables.bookings, tables.snapshots, tables.usage)
+    return feeds.account_feed_gaps(
+        tables.contracts, tables.bookings, tables.snapshots, tables.usage
+    )
 
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +54,6 @@ def approx_heavy_accounts(spark: SparkSession, data_dir: str, *, share: float =
     watched = {
         "daily_bookings": tables.bookings,
         "opportunity_snapshots": tables.snapshots,
-        "signal_envelopes": signals.accepted_signals(signals.judge_records(tables.signal_envelopes)),
+        "signal_envelopes": signals.dated_signals(tables.signal_envelopes),
     }
     return sketches.heavy_accounts(watched, share)

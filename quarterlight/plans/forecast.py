@@ -27,9 +27,13 @@ def regional_forecast(
 
 
 def regional_miss_risk(
-    spark: SparkSession, data_dir: str, *, strong_coverage: float = 3, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    strong_coverage: float = 3,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Which regions will fall short although they look well covered, and the conversion they need."""
+    """Which regions fall short although they look well covered, and the conversion they need."""
     tables = Sources(spark, data_dir)
     return forecast.regional_miss_risk(tables.bookings, tables.snapshots, strong_coverage, policy)
 

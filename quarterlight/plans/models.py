@@ -65,7 +65,9 @@ def fit_conversion_factor(
     return trends.fit_conversion_factor(tables.bookings, tables.snapshots, policy)
 
 
-def fit_seasonal_forecast(spark: SparkSession, data_dir: str, *, months_ahead: int = 3) -> DataFrame:
+def fit_seasonal_forecast(
+    spark: SparkSession, data_dir: str, *, months_ahead: int = 3
+) -> DataFrame:
     """The coming months' bookings per region and family, from trend and quarter-end lift."""
     return trends.fit_seasonal_forecast(Sources(spark, data_dir).bookings, months_ahead)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterlight.operators import opportunities, sketches
+from quarterlight.operators import opportunities, outcomes, sketches
 from quarterlight.operators.periods import newest_quarter
 from quarterlight.sources.schemas import SNAPSHOTS
 from quarterlight.sources.stored import PeriodTable, store
@@ -14,7 +14,7 @@ from quarterlight.sources.workspace import output_folder
 def merge_snapshot_load(load: DataFrame, output_dir: str) -> DataFrame:
     """Upsert one load into the stored snapshots, rewriting only the dates that it touches."""
     path = f"{output_dir}/settled_snapshots"
-    table = PeriodTable(load.sparkSession, path, SNAPSHOTS, F.col("snapshot_date"))
+    table = PeriodTable(load.sparkSession, path, SNAPSHOTS, "snapshot_date")
     table.merge(load, opportunities.settle_restatements)
     return table.read()
 
@@ -68,6 +68,12 @@ def stalled_opportunities(spark: SparkSession, data_dir: str, *, min_days: int =
     return opportunities.stalled_opportunities(Sources(spark, data_dir).snapshots, min_days)
 
 
+def deal_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's win rate and sales cycle, by the quarter in which the deals closed."""
+    tables = Sources(spark, data_dir)
+    return outcomes.deal_win_rates(tables.snapshots, tables.opportunity_outcomes)
+
+
 def approx_open_opportunities(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

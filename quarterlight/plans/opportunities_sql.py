@@ -118,3 +118,19 @@ SELECT opportunity_id, account_id, region_code, stage_name,
        (snapshot_date - stage_since)::INT AS days_in_stage, (snapshot_date - born)::INT AS age_days
 FROM runs WHERE days_in_stage >= 90
 """
+
+DEAL_WIN_RATES = f"""
+WITH deals AS (
+    SELECT *, coalesce(weighted_pipeline_usd, 0) AS w,
+           closed_date - min(snapshot_date) OVER (PARTITION BY opportunity_id) AS days_open
+    FROM ({SETTLED_SNAPSHOTS}) JOIN opportunity_outcomes USING (opportunity_id)
+    WHERE won IN (0, 1) AND snapshot_date <= closed_date
+    QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY opportunity_id)
+)
+SELECT region_code, date_trunc('quarter', closed_date)::DATE AS quarter_start,
+       count(*) AS closed_deals, avg(won) AS win_rate, sum(w * won)::DOUBLE AS won_usd,
+       won_usd / nullif(sum(w), 0) AS value_win_rate,
+       avg(days_open) FILTER (won = 1) AS days_to_win,
+       avg(days_open) FILTER (won = 0) AS days_to_lose
+FROM deals GROUP BY 1, 2
+"""

@@ -18,7 +18,7 @@ from quarterlight.sources.published import EXTRACT_ORDERS, Publication
 from quarterlight.sources.schemas import MAIN_MEASURES
 from quarterlight.sources.stored import append_unseen
 from quarterlight.sources.tables import Sources
-from quarterlight.sources.workspace import materialize, output_folder
+from quarterlight.sources.workspace import output_folder
 
 # Two names that exist, one in the wrong case and one unknown: a check of a fresh publication.
 PROBE_SCENARIOS = ("combined_play", "renewal_recovery", "Combined_Play", "price_rise")
@@ -51,7 +51,8 @@ def forecast_alerts(
 ) -> DataFrame:
     """An alert for the portfolio's gap, and one for each of the riskiest accounts."""
     tables = Sources(spark, data_dir)
-    return alerts.forecast_alerts(_summary(tables, policy), _scores(tables, policy), accounts, policy)
+    summary, scores = _summary(tables, policy), _scores(tables, policy)
+    return alerts.forecast_alerts(summary, scores, accounts, policy)
 
 
 def notify_high_risk(

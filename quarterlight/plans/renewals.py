@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterlight.operators import renewals, usage
+from quarterlight.operators import outcomes, renewals, usage
 from quarterlight.policy import DEFAULT_POLICY, Policy
 from quarterlight.sources.tables import Sources
 
@@ -23,6 +23,16 @@ def renewal_exposure(
     return renewals.renewal_exposure(tables.contracts, tables.usage, quarters, policy)
 
 
+def renewal_rule_backtest(
+    spark: SparkSession, data_dir: str, *, notice_days: int = 30, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Whether the satisfaction and ticket rules gave timely warning of the accounts that left."""
+    tables = Sources(spark, data_dir)
+    return outcomes.renewal_rule_backtest(
+        tables.renewal_outcomes, tables.usage, notice_days, policy=policy
+    )
+
+
 def intervention_queue(
     spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -93,3 +93,29 @@ SELECT account_id, min(usage_date) AS start_date, max(usage_date) AS end_date, c
        min(from_end) = 1 AS ongoing
 FROM islands GROUP BY account_id, island HAVING count(*) >= 3
 """
+
+RENEWAL_RULE_BACKTEST = """
+WITH decisions AS (
+    SELECT *, (
+        SELECT max(usage_date) FROM product_usage
+        WHERE account_id = o.account_id AND decision_date - usage_date BETWEEN 30 AND 57
+    ) AS usage_date
+    FROM renewal_outcomes o WHERE churned IN (0, 1)
+),
+judged AS (
+    SELECT account_id, churned, rule, coalesce(bool_or(CASE rule
+        WHEN 'low_satisfaction' THEN satisfaction_score < 76
+        WHEN 'many_tickets' THEN support_tickets >= 12
+        WHEN 'either' THEN satisfaction_score < 76 OR support_tickets >= 12
+        ELSE usage_date IS NULL
+    END), false) AS warned
+    FROM decisions LEFT JOIN product_usage USING (account_id, usage_date),
+         unnest(['low_satisfaction', 'many_tickets', 'either', 'unmonitored']) rules(rule)
+    GROUP BY 1, 2, 3
+)
+SELECT rule, count(*) AS decisions, count(*) FILTER (warned) AS warnings,
+       avg(churned) FILTER (warned) AS churn_rate_if_warned,
+       avg(churned) FILTER (NOT warned) AS churn_rate_otherwise,
+       avg(warned::INT) FILTER (churned = 1) AS churn_caught
+FROM judged GROUP BY 1
+"""

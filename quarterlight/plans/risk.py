@@ -65,7 +65,7 @@ def risk_score_history(
         snapshots = snapshots.where(F.col("snapshot_date").isin(*snapshot_dates))
     scores = risk_history.risk_score_history(snapshots, tables.usage, policy)
     path = f"{output_folder(spark, output_dir)}/risk_score_history"
-    history = PeriodTable(spark, path, scores.schema, F.col("snapshot_date"))
+    history = PeriodTable(spark, path, scores.schema, "snapshot_date")
     history.replace_periods(scores, also_clear=snapshot_dates)
     return decimals_as_doubles(history.read())
 

@@ -15,13 +15,17 @@ from quarterlight.streaming import alerts, reports, signals
 from quarterlight.streaming.feeds import read_feed
 from quarterlight.streaming.jobs import StreamJob
 
+# A backlog is worked off in this many batches, so that a stop does not undo all of it.
+_BACKLOG_BATCHES = 3
+
 
 def _folder(spark: SparkSession, output_dir: str | None, stream: str) -> str:
     return f"{output_folder(spark, output_dir)}/streams/{stream}"
 
 
 def _catch_up(job: StreamJob, data_dir: str, *tables: str) -> DataFrame:
-    return job.catch_up(*(read_feed(job.spark, data_dir, table, job.folder) for table in tables))
+    feeds = [read_feed(job.spark, data_dir, name, job.folder, _BACKLOG_BATCHES) for name in tables]
+    return job.catch_up(*feeds)
 
 
 def stream_ingest_signals(

@@ -26,24 +26,26 @@ WAREHOUSE_TABLES = {
 }
 
 
-def _seeded(stored: DataFrame, given: DataFrame) -> DataFrame:
-    """The stored regions, or at first the given ones, plus the standard regions that they lack."""
-    regions = given if stored.isEmpty() else stored
+def _seeded(regions: DataFrame) -> DataFrame:
     return regions.unionByName(constraints.missing_standard_regions(regions))
 
 
 def seed_regions(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Add the six standard regions to the stored region table, unless it has their codes."""
+    """Add those of the six standard regions that a stored copy of the region table lacks."""
     given = Sources(spark, data_dir).regions
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/dim_region", REGIONS)
-    table.replace(_seeded(table.read(), given))
+    table.replace(_seeded(table.read() if table.exists() else given))
     known = given.select("region_code", F.lit(False).alias("inserted"))
     marked = table.read().join(known, "region_code", "left").fillna({"inserted": True})
     return marked.select(*REGIONS.names, "inserted")
 
 
 def bootstrap_warehouse(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Create and fill the warehouse's tables, views and KPI row in the catalog; safe to repeat.
 
@@ -53,7 +55,7 @@ def bootstrap_warehouse(
     tables = Sources(spark, data_dir)
     warehouse = Database(spark, output_folder(spark, output_dir), database)
     contents = {
-        "dim_region": _seeded(warehouse.stored("dim_region", REGIONS).read(), tables.regions),
+        "dim_region": _seeded(tables.regions),
         **{name: tables[source].drop("loaded_at") for source, name in WAREHOUSE_TABLES.items()},
     }
     run_together(spark, (partial(warehouse.fill, name, rows) for name, rows in contents.items()))
@@ -94,7 +96,7 @@ def load_warehouse(
     """
     tables = Sources(spark, data_dir)
     folder = f"{output_folder(spark, output_dir)}/screened"
-    parents = {"dim_region": seed_regions(spark, data_dir, output_dir=folder)}
+    parents = {"dim_region": store(_seeded(tables.regions), f"{folder}/dim_region")}
     zone = F.when(F.col("status") == LOADED, "warehouse").otherwise("quarantine")
 
     def load(source: str) -> DataFrame:

@@ -3,7 +3,6 @@
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from quarterlight.sources.stored import StoredTable
 
@@ -31,13 +30,9 @@ class Database:
         """The rows of a table or view."""
         return self._spark.table(self.qualified(name))
 
-    def stored(self, name: str, schema: StructType) -> StoredTable:
-        """The files behind a table. They outlast a catalog that lives only in the session."""
-        return StoredTable(self._spark, f"{self._folder}/{name}", schema)
-
     def fill(self, name: str, rows: DataFrame) -> None:
         """Create the table if it is absent, and switch it to ``rows`` once all are written."""
-        files = self.stored(name, rows.schema)
+        files = StoredTable(self._spark, f"{self._folder}/{name}", rows.schema)
         files.replace(rows)
         table, location = self.qualified(name), _quoted(files.versions.current().path)
         columns = rows.schema.toNullable().toDDL()

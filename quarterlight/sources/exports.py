@@ -31,11 +31,20 @@ def write_csv(frame: DataFrame, path: str) -> None:
     _publish(frame, path, "csv", **_CSV_DIALECT)
 
 
+def read_csv_files(
+    spark: SparkSession, path: str, schema: StructType | str, **options: str | bool
+) -> DataFrame:
+    """Read CSV files with headers; a value or header that does not fit ``schema`` is an error."""
+    # With the default null marker, the empty text "" would be read as null too.
+    reader = spark.read.schema(schema).options(**options, nullValue=uuid.uuid4().hex)
+    return reader.csv(
+        path, header=True, escape='"', multiLine=True, enforceSchema=False, mode="FAILFAST"
+    )
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a CSV export back with every value as it was written."""
-    # With the default null marker, the empty text "" would be read as null too.
-    reader = spark.read.schema(schema).options(**_CSV_DIALECT, nullValue=uuid.uuid4().hex)
-    return reader.csv(Versions(spark, path).current().path, multiLine=True, mode="FAILFAST")
+    return read_csv_files(spark, Versions(spark, path).current().path, schema, **_CSV_DIALECT)
 
 
 def write_json(frame: DataFrame, path: str) -> None:

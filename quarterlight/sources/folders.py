@@ -27,9 +27,9 @@ class Folder:
         """Whether anything is stored at the path."""
         return self._file_system.exists(self._hadoop_path)
 
-    def is_file(self) -> bool:
-        """Whether the path, which must exist, is a single file."""
-        return self._file_system.getFileStatus(self._hadoop_path).isFile()
+    def is_folder(self) -> bool:
+        """Whether the path exists and is no single file."""
+        return self._file_system.isDirectory(self._hadoop_path)
 
     def names(self) -> list[str]:
         """Names of the entries directly inside; none if the folder is absent."""

@@ -1,6 +1,7 @@
 """The layout and the schemas of the published reports, for those who write and who read them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterlight.sources.exports import read_csv, read_json, write_csv, write_json, write_text
 from quarterlight.sources.schemas import SOURCE_SCHEMAS, without_load_time
@@ -45,7 +46,7 @@ SNAPSHOT_SCHEMA = f"""
 
 
 class Publication:
-    """The reports under one folder: ``raw`` extracts, ``curated`` results and ``dashboard`` data."""
+    """The reports in one folder: ``raw`` extracts, ``curated`` results, ``dashboard`` data."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -55,9 +56,12 @@ class Publication:
 
     def write_extract(self, table: str, rows: DataFrame) -> None:
         """Publish a source table's business columns as CSV."""
-        order = EXTRACT_ORDERS[table]
         extract = rows.drop("loaded_at")
-        write_csv(extract.orderBy(*order) if order else extract, f"{self._raw}/{table}")
+        if order := EXTRACT_ORDERS[table]:
+            # The last sort key lets Spark cut a long run of equal keys into several tasks.
+            lanes = extract.withColumn("lane", F.spark_partition_id())
+            extract = lanes.orderBy(*order, "lane").drop("lane")
+        write_csv(extract, f"{self._raw}/{table}")
 
     def extract(self, table: str) -> DataFrame:
         """The published extract of a source table."""

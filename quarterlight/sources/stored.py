@@ -1,7 +1,7 @@
 """Parquet tables that jobs replace, merge into or append to, safely across stops and reruns."""
 
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +27,20 @@ def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str])
     return spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 
-def append_unseen(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+def append_unseen(
+    rows: DataFrame, path: str, keys: Sequence[str], among: Column | None = None
+) -> DataFrame:
     """Append the rows whose keys the table at ``path`` lacks, and return the whole table.
 
-    Rows already stored win, so a repeated or interrupted load can simply be run again.
+    Rows already stored win, so a repeated or interrupted load can simply be run again. If only
+    some stored rows can match, the condition ``among`` keeps the others out of the join.
     """
     spark = rows.sparkSession
     unseen = rows
     if Folder(spark, path).exists():
-        unseen = rows.join(read_parquet(spark, rows.schema, [path]), list(keys), "left_anti")
+        stored = read_parquet(spark, rows.schema, [path])
+        candidates = stored if among is None else stored.where(among)
+        unseen = rows.join(candidates, list(keys), "left_anti")
     unseen.select(*rows.columns).write.mode("append").parquet(path)
     return read_parquet(spark, rows.schema, [path])
 
@@ -83,16 +88,25 @@ class StoredTable:
 
 
 class PeriodTable:
-    """A table in one folder per period, of which a write replaces only those it touches.
+    """A table in one folder per day or week, of which a write replaces only those it touches.
 
-    ``period`` gives each row's period as a date. A period's rows are those in the newest
-    finished version that has a folder for it.
+    A period goes by its first day. Its rows are those in the newest finished version that has a
+    folder for it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, period: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        dated_by: str,
+        weekly: bool = False,
+    ):
+        day = F.col(dated_by).cast("date")
         self._spark = spark
         self._schema = schema
-        self._period = period
+        self._period = F.trunc(day, "week") if weekly else day
+        self._length = timedelta(days=7 if weekly else 1)
         self.versions = Versions(spark, path)
 
     def _holders(self) -> dict[date, str]:
@@ -108,9 +122,9 @@ class PeriodTable:
         """The periods that ``rows`` fall into; the calendar bounds their number."""
         return [period for (period,) in rows.select(self._period).distinct().collect()]
 
-    def periods_from(self, first: date) -> list[date]:
-        """The stored periods from ``first`` on."""
-        return [period for period in self._holders() if period >= first]
+    def periods_from(self, day: date) -> list[date]:
+        """The stored periods from that of ``day`` on."""
+        return [period for period in self._holders() if day - period < self._length]
 
     def read(self, periods: Iterable[date] | None = None) -> DataFrame:
         """The current rows of the given periods, or of all."""
@@ -143,26 +157,6 @@ class PeriodTable:
         )
 
     def merge(self, changes: DataFrame, combine: Combine, label: str | None = None) -> None:
-        """Rewrite the periods of ``changes`` as ``combine`` of their stored rows and the changes."""
+        """Rewrite the periods of ``changes`` as ``combine`` of their rows and the changes."""
         stored = self.read(self.periods_of(changes))
         self.replace_periods(combine(stored.unionByName(changes)), label=label)
-
-
-class BatchLog:
-    """A table that only grows, by one labelled batch of rows at a time."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._spark = spark
-        self._schema = schema
-        self._versions = Versions(spark, path)
-
-    def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        paths = [version.path for version in self._versions.finished()]
-        return read_parquet(self._spark, self._schema, paths)
-
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add ``rows``, unless the last batch already carried this ``label``."""
-        if not self._versions.is_at(label):
-            writer = rows.select(*self._schema.names).write.options(**MARK_SUCCESS)
-            writer.parquet(self._versions.begin(label).path)

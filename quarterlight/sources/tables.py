@@ -1,8 +1,17 @@
 """The source tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarterlight.sources.schemas import SOURCE_SCHEMAS
+from quarterlight.sources.exports import read_csv_files
+from quarterlight.sources.folders import Folder
+from quarterlight.sources.schemas import BUSINESS_DATES, SOURCE_SCHEMAS, without_load_time
+
+# Other file names under which CSV extracts of these tables are in circulation.
+_CSV_ALIASES = {
+    "opportunity_snapshots": "pipeline_snapshots",
+    "product_usage": "product_usage_signals",
+}
 
 
 def _table(name: str) -> property:
@@ -10,10 +19,10 @@ def _table(name: str) -> property:
 
 
 class Sources:
-    """Opens ``<data_dir>/<table>.parquet``, a file or a folder, with the table's fixed schema.
+    """Opens ``<table>.parquet``, or else ``<table>.csv``, with the table's fixed schema.
 
-    A table's files are listed once, on first use, so everything computed from one ``Sources``
-    describes the same input. Folders may be partitioned by their business date.
+    Either is a file or a folder, and a folder may be partitioned by its business date. A table's
+    files are listed once, so everything computed from one ``Sources`` describes the same input.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -21,16 +30,32 @@ class Sources:
         self._data_dir = data_dir
         self._opened: dict[str, DataFrame] = {}
 
-    def path(self, name: str) -> str:
-        """Where a table lies."""
+    def parquet_path(self, name: str) -> str:
+        """Where a table lies if it is stored as Parquet."""
         return f"{self._data_dir}/{name}.parquet"
 
+    def _open_csv(self, name: str) -> DataFrame | None:
+        for file_name in (name, _CSV_ALIASES.get(name, name)):
+            path = f"{self._data_dir}/{file_name}.csv"
+            if Folder(self._spark, path).exists():
+                rows = read_csv_files(self._spark, path, without_load_time(SOURCE_SCHEMAS[name]))
+                if name not in BUSINESS_DATES:
+                    return rows
+                # Extracts have no load time; a row counts as loaded on its own date.
+                return rows.withColumn("loaded_at", F.to_timestamp_ntz(BUSINESS_DATES[name]))
+        return None
+
+    def _open(self, name: str) -> DataFrame:
+        schema, path = SOURCE_SCHEMAS[name], self.parquet_path(name)
+        rows = None if Folder(self._spark, path).exists() else self._open_csv(name)
+        if rows is None:
+            rows = self._spark.read.schema(schema).parquet(path)
+        # Spark moves a partition column to the end.
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            schema = SOURCE_SCHEMAS[name]
-            rows = self._spark.read.schema(schema).parquet(self.path(name))
-            # Spark moves a partition column to the end.
-            self._opened[name] = rows if rows.columns == schema.names else rows.select(*schema.names)
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     regions = _table("dim_region")

@@ -1,6 +1,6 @@
 """Streams over the alert envelopes.
 
-Their tables are kept by month, and a batch rewrites only the months that its alerts can affect.
+Their tables are kept by week, and a batch rewrites only the weeks that its alerts can affect.
 """
 
 from datetime import date, timedelta
@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from quarterlight.functions.dates import month_start
 from quarterlight.operators import alerts, signals
-from quarterlight.operators.envelopes import first_deliveries
 from quarterlight.operators.frames import add_up, stack
 from quarterlight.operators.skew import look_up
 from quarterlight.operators.spans import alert_bursts, alert_followups, unite_spans
 from quarterlight.operators.suppression import TOPIC, suppress_repeats
-from quarterlight.sources.stored import BatchLog, PeriodTable, read_parquet
+from quarterlight.sources.stored import PeriodTable, read_parquet
 from quarterlight.sources.workspace import materialize
+from quarterlight.streaming.feeds import first_deliveries
 from quarterlight.streaming.jobs import MergingJob, StreamJob
 
 _ROUTED = "envelope_id bigint, alert_no int, channel string, subject string, body string"
@@ -37,14 +36,14 @@ _FOLLOWUPS = """
 """
 
 
-def _monthly_table(spark: SparkSession, path: str, columns: str, dated_by: str) -> PeriodTable:
-    month = month_start(F.col(dated_by).cast("date"))
-    return PeriodTable(spark, path, StructType.fromDDL(columns), month)
+def _weekly_table(spark: SparkSession, path: str, columns: str, dated_by: str) -> PeriodTable:
+    return PeriodTable(spark, path, StructType.fromDDL(columns), dated_by, weekly=True)
 
 
 def _first_affected_day(changes: DataFrame, reach: Column) -> date:
     """The earliest day that a batch can affect, if each of its rows does from ``reach`` on."""
-    return changes.agg(F.greatest(F.min(reach).cast("date"), F.expr("DATE '0001-01-01'"))).first()[0]
+    first_day = F.greatest(F.min(reach).cast("date"), F.lit(date.min.isoformat()).cast("date"))
+    return changes.agg(first_day).first()[0]
 
 
 def _new_alerts(envelopes: DataFrame) -> DataFrame:
@@ -55,7 +54,8 @@ class AlertRouting(StreamJob):
     """Appends a notification per inbound alert to the outbox, exactly once."""
 
     def writer(self, envelopes: DataFrame) -> DataStreamWriter:
-        routed = alerts.route_alerts(envelopes).observe("alerts", F.count("*").alias("notifications"))
+        count = F.count("*").alias("notifications")
+        routed = alerts.route_alerts(envelopes).observe("alerts", count)
         return routed.writeStream.format("parquet").option("path", f"{self.folder}/outbox")
 
     def result(self) -> DataFrame:
@@ -72,18 +72,18 @@ class AlertSuppression(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, wait: timedelta = timedelta(hours=24)):
         super().__init__(spark, folder)
         self._wait = wait
-        self._log = BatchLog(spark, f"{folder}/alert_log", StructType.fromDDL(_ALERTS))
-        self._outbox = _monthly_table(spark, f"{folder}/outbox", _NOTIFIED, "sent_at")
+        self._log = _weekly_table(spark, f"{folder}/alert_log", _ALERTS, "sent_at")
+        self._outbox = _weekly_table(spark, f"{folder}/outbox", _NOTIFIED, "sent_at")
 
     def changes(self, envelopes: DataFrame) -> DataFrame:
         return _new_alerts(envelopes)
 
     def merge(self, changes: DataFrame, label: str) -> None:
-        self._log.append(changes, label)
+        self._log.merge(changes, lambda old_and_new: old_and_new, label)
         sent_at, since, reopened = F.col("sent_at"), F.col("since"), F.col("reopened_at")
         first_day = _first_affected_day(changes, sent_at - self._wait)
-        months = self._outbox.periods_from(first_day.replace(day=1))
-        notified = self._outbox.read(months)
+        weeks = self._outbox.periods_from(first_day)
+        notified = self._outbox.read(weeks)
 
         still_waiting = (sent_at < since) & (since < sent_at + self._wait)
         topics = materialize(
@@ -95,10 +95,10 @@ class AlertSuppression(MergingJob):
         )
         settled = notified.join(topics, list(TOPIC), "left")
         settled = settled.where(reopened.isNull() | (sent_at < reopened))
-        recent = self._log.read().where(sent_at >= F.lit(first_day).cast("timestamp_ntz"))
+        recent = self._log.read(self._log.periods_from(first_day))
         undecided = look_up(recent, topics, *TOPIC).where(sent_at >= reopened)
         decided = suppress_repeats(undecided, self._wait)
-        self._outbox.replace_periods(stack([settled, decided]), months, label)
+        self._outbox.replace_periods(stack([settled, decided]), weeks, label)
 
     def result(self) -> DataFrame:
         return self._outbox.read()
@@ -110,17 +110,17 @@ class AlertIncidents(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, quiet_gap: timedelta = timedelta(hours=6)):
         super().__init__(spark, folder)
         self._quiet_gap = quiet_gap
-        self._incidents = _monthly_table(spark, f"{folder}/incidents", _INCIDENTS, "ended_at")
+        self._incidents = _weekly_table(spark, f"{folder}/incidents", _INCIDENTS, "ended_at")
 
     def changes(self, envelopes: DataFrame) -> DataFrame:
         return _new_alerts(envelopes)
 
     def merge(self, changes: DataFrame, label: str) -> None:
         first_day = _first_affected_day(changes, F.col("sent_at") - self._quiet_gap)
-        months = self._incidents.periods_from(first_day.replace(day=1))
-        spans = self._incidents.read(months).unionByName(alert_bursts(changes, self._quiet_gap))
+        weeks = self._incidents.periods_from(first_day)
+        spans = self._incidents.read(weeks).unionByName(alert_bursts(changes, self._quiet_gap))
         united = unite_spans(spans, "started_at", "ended_at", F.lit(self._quiet_gap))
-        self._incidents.replace_periods(united, months, label)
+        self._incidents.replace_periods(united, weeks, label)
 
     def result(self) -> DataFrame:
         return self._incidents.read()
@@ -132,8 +132,8 @@ class AlertFollowup(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, within_days: int = 7):
         super().__init__(spark, folder)
         self._within_days = within_days
-        self._activity = _monthly_table(spark, f"{folder}/activity", _ACTIVITY, "day")
-        self._followups = _monthly_table(spark, f"{folder}/followups", _FOLLOWUPS, "alert_date")
+        self._activity = _weekly_table(spark, f"{folder}/activity", _ACTIVITY, "day")
+        self._followups = _weekly_table(spark, f"{folder}/followups", _FOLLOWUPS, "alert_date")
 
     def changes(self, alert_envelopes: DataFrame, signal_envelopes: DataFrame) -> DataFrame:
         alerted = _new_alerts(alert_envelopes).where(F.col("severity") == "HIGH")
@@ -151,7 +151,7 @@ class AlertFollowup(MergingJob):
     def merge(self, changes: DataFrame, label: str) -> None:
         self._activity.merge(changes, lambda rows: add_up(rows, ["account_id", "day"]), label)
         first_day = _first_affected_day(changes, F.date_sub("day", self._within_days))
-        recent = self._activity.read(self._activity.periods_from(first_day.replace(day=1)))
+        recent = self._activity.read(self._activity.periods_from(first_day))
         self._followups.replace_periods(alert_followups(recent, self._within_days), label=label)
 
     def result(self) -> DataFrame:

@@ -1,29 +1,46 @@
-"""Reading a source table as a stream."""
+"""Reading a source table as a stream, and dropping what is delivered twice."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterlight.sources.folders import MARK_SUCCESS, Folder, Versions
 from quarterlight.sources.tables import Sources
 
+_LANES = 256
+
 
 def read_feed(
-    spark: SparkSession, data_dir: str, table: str, work_dir: str, batches: int = 3
+    spark: SparkSession, data_dir: str, table: str, work_dir: str, batches: int = 1
 ) -> DataFrame:
     """Stream a source table, working off what it holds so far in about ``batches`` batches.
 
-    A table that is a folder is followed in place, so files added later are picked up. A table
-    that is one file cannot grow; it is cut once into pieces under ``work_dir``.
+    A table that is a Parquet folder is followed in place, so files added later are picked up.
+    Any other cannot grow, and is copied once to ``work_dir`` in pieces of a batch each.
     """
     sources = Sources(spark, data_dir)
-    rows, path = sources[table], sources.path(table)
-    files_per_batch = max(1, len(rows.inputFiles()) // batches)
-    if Folder(spark, path).is_file():
+    rows, path = sources[table], sources.parquet_path(table)
+    if not Folder(spark, path).is_folder():
         pieces = Versions(spark, f"{work_dir}/pieces/{table}")
         if pieces.newest() is None:
             writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
             writer.options(**MARK_SUCCESS).parquet(pieces.begin().path)
         path = pieces.current().path
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
+
+    reader = spark.readStream.schema(rows.schema)
+    if batches > 1:
+        files = spark.read.schema(rows.schema).parquet(path).inputFiles()
+        reader = reader.option("maxFilesPerTrigger", max(1, math.ceil(len(files) / batches)))
     return reader.parquet(path)
+
+
+def first_deliveries(envelopes: DataFrame) -> DataFrame:
+    """Each envelope of a stream once. The ids are kept as state, however late a copy comes.
+
+    A stream's deduplication has no step before the shuffle. Passing through lanes first keeps a
+    flood of copies of one envelope from arriving at a single task.
+    """
+    lanes = envelopes.withColumn("lane", F.spark_partition_id() % _LANES)
+    thinned = lanes.dropDuplicates(["envelope_id", "lane"]).drop("lane")
+    return thinned.dropDuplicates(["envelope_id"])

@@ -1,15 +1,39 @@
 """What all streaming jobs have in common: a folder, a checkpoint, and how they are run."""
 
 import logging
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quarterlight.sources.stored import empty_table
+from quarterlight.session import session_settings
+from quarterlight.sources.stored import StoredTable
+from quarterlight.sources.workspace import runs_on_one_machine
 
 log = logging.getLogger(__name__)
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STARTING = threading.Lock()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """How a new stream keeps its state. Its checkpoint then fixes the choice for good."""
+    if runs_on_one_machine(spark):
+        # Every state partition writes files in every batch, so more than one per core only slows.
+        cores = spark.sparkContext.defaultParallelism
+        return {_PARTITIONS: str(min(cores, int(spark.conf.get(_PARTITIONS))))}
+    if spark.conf.get(f"{_STATE_STORE}.providerClass", None):
+        return {}
+    # The ids of all envelopes ever seen would outgrow the executors' heaps.
+    return {
+        f"{_STATE_STORE}.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
 
 class StreamJob(ABC):
     """A stream that keeps its checkpoint and its tables in ``folder``, and resumes from there."""
@@ -30,7 +54,8 @@ class StreamJob(ABC):
         """Run a batch at intervals such as ``"1 minute"``, or else until nothing is waiting."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*feeds).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        with _STARTING, session_settings(self.spark, _state_settings(self.spark)):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, *feeds: DataFrame) -> DataFrame:
         """Process all that has arrived, log each batch's counts, and return the job's table."""
@@ -64,16 +89,15 @@ class MergingJob(StreamJob):
         """Merge a batch that has rows. After a stop it can come again, with the same ``label``."""
 
     def writer(self, *feeds: DataFrame) -> DataStreamWriter:
-        stream = self.changes(*feeds).writeStream.outputMode(self.output_mode)
-        return stream.foreachBatch(self._merge_batch)
-
-    def _merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Counting reads every partition, which stateful steps need in order to commit.
-            if batch.count():
-                # The union moves the batch to the job's session; the stream's own is not adaptive.
-                changes = empty_table(self.spark, batch.schema).unionByName(batch)
-                self.merge(changes, f"batch{batch_id}")
-        finally:
-            batch.unpersist()
+        changes = self.changes(*feeds)
+        # Storing a batch runs the stream's stateful steps exactly once, however often the merge
+        # reads it, and lets the merge be planned adaptively from the batch's real size.
+        inbox = StoredTable(self.spark, f"{self.folder}/inbox", changes.schema)
+
+        def merge_batch(batch: DataFrame, batch_id: int) -> None:
+            inbox.replace(batch)
+            rows = inbox.read()
+            if not rows.isEmpty():
+                self.merge(rows, f"batch{batch_id}")
+
+        return changes.writeStream.outputMode(self.output_mode).foreachBatch(merge_batch)

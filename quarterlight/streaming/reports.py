@@ -1,7 +1,6 @@
 """Streams that keep reports current from the fact feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterlight.functions.dates import quarter_start
@@ -56,7 +55,11 @@ class AccountHealth(MergingJob):
     """Keeps each account's newest usage reading, and whether it puts the renewal at risk."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, contracts: DataFrame, policy: Policy = DEFAULT_POLICY
+        self,
+        spark: SparkSession,
+        folder: str,
+        contracts: DataFrame,
+        policy: Policy = DEFAULT_POLICY,
     ):
         super().__init__(spark, folder)
         self._renewals = contracts.select("account_id", "renewal_date")

@@ -7,10 +7,10 @@ from pyspark.sql.types import StructType
 
 from quarterlight.functions.numbers import decimals_as_doubles, total
 from quarterlight.operators import signals
-from quarterlight.operators.envelopes import first_deliveries
 from quarterlight.operators.frames import add_up
 from quarterlight.operators.spans import silences, unite_spans
 from quarterlight.sources.stored import StoredTable, read_parquet
+from quarterlight.streaming.feeds import first_deliveries
 from quarterlight.streaming.jobs import MergingJob, StreamJob
 
 _STAGED = """
@@ -50,7 +50,8 @@ class DailySignalTotals(MergingJob):
 
     def changes(self, envelopes: DataFrame) -> DataFrame:
         dated = signals.dated_signals(first_deliveries(envelopes)).where(F.col("day").isNotNull())
-        return dated.select("account_id", F.col("day").alias("event_date"), "target_table", "amount")
+        day = F.col("day").alias("event_date")
+        return dated.select("account_id", day, "target_table", "amount")
 
     def merge(self, changes: DataFrame, label: str) -> None:
         by_region = (

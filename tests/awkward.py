@@ -13,6 +13,7 @@ REGIONS = ["NA", "NA", "NA", "EU", "EU", "AP", "ME", "na", "EU ", "ZZ"]
 FAMILIES = ["kit", "kit", "desk", "vault", ""]
 NAMES = [None, "", " padded ", 'Say "when"', "a,b", "back\\", "two\nlines", "cr\r\nlf", "NA", "Zé"]
 SEGMENTS = ["enterprise", "mid-market", "commercial", "Enterprise", "unknown", None]
+RENEWALS = [None, "2025-01-01", "2026-04-01", "2026-07-20", "2026-07-21", "2026-10-01"]
 STAGES = ["discover", "proposal", "proposal", "proposal", "commit", "Commit", None]
 SLIPPAGE = ["high", "high", "high", "medium", "low", "HIGH", " high", None]
 AMOUNTS = [None, 0, 100, 100, 100.5, 99.99, 101.25, -250, 2500.05, 803500.5]
@@ -47,7 +48,7 @@ class _Dice(random.Random):
             account,
             self.choice(REGIONS),
             self.choice([None, 0, 74_999.99, 75_000, 250_000, 250_000, 10_001]),
-            self.choice([None, "2025-01-01", "2026-04-01", "2026-07-20", "2026-07-21", "2026-10-01"]),
+            self.choice(RENEWALS),
             account_name=self.choice(NAMES),
             segment=self.choice(SEGMENTS),
             product_family=self.choice([*FAMILIES, None]),

@@ -121,7 +121,8 @@ def write_tables(data_dir, files=1, **tables):
 
 def read_tables(data_dir):
     """All source tables of a folder as lists of rows, to be changed and written again."""
-    return {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in SOURCE_SCHEMAS}
+    paths = {name: f"{data_dir}/{name}.parquet" for name in SOURCE_SCHEMAS}
+    return {name: pq.read_table(path).to_pylist() for name, path in paths.items()}
 
 
 def by_key(frame, *key):

@@ -1,12 +1,11 @@
 """The shared Spark session and data folders."""
 
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from quarterlight.operators.skew import HOT_KEY_ROWS_SETTING
-from quarterlight.session import build_session
+from quarterlight.session import build_session, session_settings
 from tests.awkward import awkward_tables
 from tests.building import write_tables
 
@@ -35,21 +34,6 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @pytest.fixture
 def as_if_large(spark):
     with session_settings(spark, AS_IF_LARGE):

@@ -26,7 +26,9 @@ def test_options_are_typed_and_the_result_can_be_saved(spark, data_of, out):
     assert columns(spark.read.parquet(out), "seasonality") == [(1.04,)] * 4
 
 
-@pytest.mark.parametrize("mistake", [["--set", "speed=2"], ["--policy", "luck=1"], ["--set", "limit"]])
+@pytest.mark.parametrize(
+    "mistake", [["--set", "speed=2"], ["--policy", "luck=1"], ["--set", "limit"]]
+)
 def test_mistakes_are_reported_before_anything_runs(mistake, capsys):
     with pytest.raises(SystemExit):
         main(["top_risk_accounts", "--data", "nowhere", *mistake])

@@ -53,7 +53,8 @@ def test_calibration_matches_the_max_min_formula(spark, data_dir):
 
     def calibrated(k):
         return max(
-            ((wins[k + 1 :] - wins[i]) / (examples[k + 1 :] - examples[i])).min() for i in range(k + 1)
+            ((wins[k + 1 :] - wins[i]) / (examples[k + 1 :] - examples[i])).min()
+            for i in range(k + 1)
         )
 
     expected = [(*point, calibrated(k)) for k, point in enumerate(points)]
@@ -83,7 +84,8 @@ def test_a_stage_that_only_loops_never_commits(spark, data_of):
     days = ["2026-01-25", "2026-02-25", "2026-03-25"]
     paths = {"O1": ["ping", "pong", "ping"], "O2": ["slow", "slow", "commit"]}
     rows = [deal(d, name, stage_name=s) for name, path in paths.items() for d, s in zip(days, path)]
-    odds = by_key(models.stage_commit_odds(spark, data_of(opportunity_snapshots=rows)), "stage_name")
+    data = data_of(opportunity_snapshots=rows)
+    odds = by_key(models.stage_commit_odds(spark, data), "stage_name")
     assert {stage: row[3:] for stage, row in odds.items()} == {
         "ping": (0, 0),
         "pong": (0, 0),
@@ -115,7 +117,9 @@ def test_forecast_range_is_within_two_percent_of_the_exact_distribution(spark, d
     tables = {
         "daily_bookings": [booking(amount=1000, target=target[r], region=r) for r in regions],
         "opportunity_snapshots": [
-            deal(value=usd, region_code=r) for r, values in regions.items() for usd in [*values, None]
+            deal(value=usd, region_code=region)
+            for region, values in regions.items()
+            for usd in [*values, None]
         ],
     }
     found = by_key(models.regional_forecast_range(spark, data_of(**tables)), "region_code")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarterlight.functions.dates import epoch_micros, months_apart, utc_now_text
 from quarterlight.functions.numbers import mean, round_binary, round_scaled
 from quarterlight.functions.text import finite_number, iso_date, money_text, percent_text, strip
-from tests.conftest import session_settings
+from quarterlight.session import session_settings
 
 
 def apply(spark, function, kind, values):

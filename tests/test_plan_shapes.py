@@ -42,7 +42,9 @@ def test_the_regional_forecast_reads_only_its_columns(spark, small_data):
 
 def test_the_newest_period_prunes_date_partitions(spark, awkward_data, out):
     tables = Sources(spark, awkward_data)
-    tables.snapshots.write.partitionBy("snapshot_date").parquet(f"{out}/opportunity_snapshots.parquet")
+    tables.snapshots.write.parquet(
+        f"{out}/opportunity_snapshots.parquet", partitionBy="snapshot_date"
+    )
     tables.bookings.write.parquet(f"{out}/daily_bookings.parquet")
     regions = forecast.regional_forecast(spark, out)
     assert re.search(r"PartitionFilters: .*snapshot_date#\d+ = Subquery", plan_of(regions))

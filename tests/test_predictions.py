@@ -61,7 +61,7 @@ KNOWN_COLUMNS = {
 
 
 def pair_share(rows):
-    """Of all pairs of a positive and a negative row, the share that the last column orders rightly."""
+    """The share of pairs of a positive and a negative row that the last column orders rightly."""
     positive, negative = (np.array([row[-1] for row in rows if row[-2] == y]) for y in (1, 0))
     return (np.sign(positive[:, None] - negative).mean() + 1) / 2
 
@@ -89,13 +89,14 @@ def test_every_row_gets_a_prediction(spark, data_of, awkward_data, empty_data, j
     assert all(math.isfinite(row[-1]) and row[-1] >= 0 for row in rows)
 
 
-def test_win_probabilities_beat_both_baselines_without_later_labels(spark, medium_data, data_of, out):
+def test_win_odds_beat_both_baselines_without_later_labels(spark, medium_data, data_of, out):
     rows = models.predict_opportunity_wins(spark, medium_data, output_dir=out).collect()
     assert all(0 < row.win_probability < 1 for row in rows)
     error = np.mean([(row.win_probability - row.won) ** 2 for row in rows if row.won is not None])
+    win_rate = f"SELECT avg(won) FROM opportunity_outcomes WHERE closed_date < '{CUT}'"
     baselines = f"""
         SELECT avg((coalesce(commit_probability, 0.5) - won) ^ 2),
-               avg(((SELECT avg(won) FROM opportunity_outcomes WHERE closed_date < '{CUT}') - won) ^ 2)
+               avg((({win_rate}) - won) ^ 2)
         FROM ({SETTLED_SNAPSHOTS}) JOIN opportunity_outcomes USING (opportunity_id)
         WHERE snapshot_date >= '{CUT}'
     """
@@ -103,7 +104,9 @@ def test_win_probabilities_beat_both_baselines_without_later_labels(spark, mediu
     assert error < min(by_seller, by_win_rate)
     assert list(stored_report(out).values())[1:] == pytest.approx([error, by_seller, by_win_rate])
 
-    all_won = changed(medium_data, opportunity_outcomes=lambda r: r["closed_date"] >= CUT and {"won": 1})
+    all_won = changed(
+        medium_data, opportunity_outcomes=lambda row: row["closed_date"] >= CUT and {"won": 1}
+    )
     again = models.predict_opportunity_wins(spark, data_of(**all_won, files=3)).drop("won")
     assert_same_rows(again.collect(), [(*row[:2], row[3]) for row in rows])
 
@@ -115,7 +118,9 @@ def test_slip_probabilities_rank_well_without_the_last_snapshot(spark, medium_da
 
     last = max(row.snapshot_date for row in rows)
     put_off = {"expected_close_date": last + timedelta(days=400), "slippage_risk": "high"}
-    tables = changed(medium_data, opportunity_snapshots=lambda r: r["snapshot_date"] == last and put_off)
+    tables = changed(
+        medium_data, opportunity_snapshots=lambda row: row["snapshot_date"] == last and put_off
+    )
     again = models.predict_close_slippage(spark, data_of(**tables, files=3)).collect()
     before, after = ([(*r[:2], r[3]) for r in run if r[0] < last] for run in (rows, again))
     assert_same_rows(after, before)

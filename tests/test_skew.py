@@ -1,4 +1,4 @@
-"""The ways round hot keys give what the plain window or join gives, and do spread the rows."""
+"""Splitting hot keys gives what the plain window or join gives, and spreads the rows."""
 
 import random
 from datetime import datetime, timedelta
@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterlight.operators.ordering import GroupOrder, in_order, in_slices
-from quarterlight.operators.skew import find_hot_keys, look_up
+from quarterlight.operators.skew import by_group_size, find_hot_keys, look_up
 from quarterlight.operators.suppression import suppress_repeats
 from quarterlight.sources.workspace import materialize
 from tests.comparing import assert_same_rows
@@ -55,6 +55,21 @@ def test_only_frequent_keys_are_hot(spark):
     assert find_hot_keys(rows.where("key > 0"), ["key"]) is None
 
 
+@pytest.mark.parametrize(("rows_per_key", "gathered_keys"), [(20, 3), (500, 0)])
+def test_unlisted_hot_groups_are_gathered_only_if_modest(
+    spark, monkeypatch, rows_per_key, gathered_keys
+):
+    monkeypatch.setattr("quarterlight.operators.skew._MOST_HOT_KEYS", 2)
+    routed = by_group_size(
+        spark.range(5 * rows_per_key).select(F.floor(F.col("id") / rows_per_key).alias("key")),
+        ["key"],
+        in_one_task=lambda rows: rows.withColumn("gathered", F.lit(True)),
+        across_tasks=lambda rows: rows.withColumn("gathered", F.lit(False)),
+    )
+    assert routed.count() == 5 * rows_per_key
+    assert routed.where("gathered").distinct().count() == gathered_keys
+
+
 def test_a_lookup_spreads_even_exact_copies(spark):
     facts = skewed_rows(spark).drop("at")
     table = spark.range(0, 1000, 3).select(F.col("id").alias("key"), F.hash("id").alias("value"))
@@ -80,6 +95,7 @@ def test_suppression_of_a_flood_matches_a_walk_through_it(spark):
         else:
             last[account] = [number, 1, account, "HIGH", sent_at, 0]
             expected.append(last[account])
-    frame = spark.createDataFrame(alerts, "sent_at timestamp_ntz, envelope_id long, account_id string")
+    schema = "sent_at timestamp_ntz, envelope_id long, account_id string"
+    frame = spark.createDataFrame(alerts, schema)
     frame = materialize(frame.withColumns({"alert_no": F.lit(1), "severity": F.lit("HIGH")}))
     assert_same_rows(suppress_repeats(frame, wait).collect(), expected)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterlight.sources.folders import Versions
-from quarterlight.sources.stored import BatchLog, PeriodTable, StoredTable
+from quarterlight.sources.stored import PeriodTable, StoredTable
 from quarterlight.sources.workspace import materialize, output_folder, shared_folder
 
 JAN, FEB, MAR = (date(2026, month, 1) for month in (1, 2, 3))
@@ -43,13 +43,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, schema, rows, out):
 
 def test_a_write_repeated_under_its_label_changes_nothing(spark, schema, rows, out):
     table = StoredTable(spark, f"{out}/table", schema)
-    periods = PeriodTable(spark, f"{out}/periods", schema, F.col("day"))
-    log = BatchLog(spark, f"{out}/log", schema)
+    periods = PeriodTable(spark, f"{out}/periods", schema, "day")
     for label in ("batch1", "batch11", "batch11"):
         table.merge(rows((JAN, 1)), lambda both: both, label)
         periods.merge(rows((JAN, 1)), lambda both: both, label)
-        log.append(rows((JAN, 1)), label)
-    assert [stored.read().count() for stored in (table, periods, log)] == [2, 2, 2]
+    assert [stored.read().count() for stored in (table, periods)] == [2, 2]
 
 
 def test_only_superseded_versions_of_the_same_run_are_removed(spark, schema, rows, out):
@@ -62,7 +60,7 @@ def test_only_superseded_versions_of_the_same_run_are_removed(spark, schema, row
 
 
 def test_periods_are_replaced_and_emptied_one_by_one(spark, schema, rows, out):
-    table = PeriodTable(spark, out, schema, F.col("day"))
+    table = PeriodTable(spark, out, schema, "day")
     table.replace_periods(rows((JAN, 1), (FEB, 1), (MAR, 1)))
     table.replace_periods(rows((FEB, 2)), also_clear=[FEB, MAR])
     for n in (3, 4, 5):
@@ -72,6 +70,13 @@ def test_periods_are_replaced_and_emptied_one_by_one(spark, schema, rows, out):
     assert version_names(out) == ["v000001", "v000002", "v000004", "v000005"]
 
 
+def test_a_day_belongs_to_the_week_that_starts_on_its_monday(spark, schema, rows, out):
+    table = PeriodTable(spark, out, schema, "day", weekly=True)
+    table.replace_periods(rows((JAN, 1), (FEB, 1)))
+    assert table.periods_from(FEB) == [date(2026, 1, 26)]
+    assert table.periods_from(date(2026, 2, 2)) == []
+
+
 def test_reading_what_was_never_published_says_so(spark, out):
     with pytest.raises(FileNotFoundError, match="Nothing has been published"):
         Versions(spark, out).current()

@@ -13,7 +13,8 @@ from tests.awkward import awkward_tables
 from tests.building import alert, booking, columns, deliver, envelope, event
 from tests.comparing import assert_matches_sql
 
-FEEDS = ("signal_envelopes", "alert_envelopes", "daily_bookings", "opportunity_snapshots", "product_usage")
+FACT_FEEDS = ("daily_bookings", "opportunity_snapshots", "product_usage")
+FEEDS = (*FACT_FEEDS, "signal_envelopes", "alert_envelopes")
 
 STATEMENTS = {
     streams.stream_ingest_signals: events_sql.ACCEPTED_SIGNALS,
@@ -55,8 +56,21 @@ def test_a_single_file_is_streamed_in_batches_and_only_once(spark, small_data, o
     assert streams.stream_route_alerts(spark, small_data, output_dir=out).count() == rows
 
 
+def test_on_a_cluster_the_state_is_kept_on_disk(spark, awkward_data, out, monkeypatch):
+    monkeypatch.setattr("quarterlight.streaming.jobs.runs_on_one_machine", lambda session: False)
+    settings = spark.conf.getAll
+    totals = streams.stream_daily_signal_totals(spark, awkward_data, output_dir=out)
+    assert_matches_sql(totals, awkward_data, streams_sql.DAILY_SIGNAL_TOTALS)
+    assert list(Path(out).glob("streams/*/checkpoint/state/*/*/*.changelog"))
+    assert spark.conf.getAll == settings
+
+
 def alerts_at(*times):
-    return [envelope(int(time.replace(" ", "")), f"2026-{time[:2]}-{time[3:]}:00", alerts=[alert()]) for time in times]
+    """One alert at each "month day hour" of 2026; those digits are also its envelope's id."""
+    return [
+        envelope(int(time.replace(" ", "")), f"2026-{time[:2]}-{time[3:]}:00", alerts=[alert()])
+        for time in times
+    ]
 
 
 def test_a_late_alert_unites_incidents_across_a_month_end(spark, data_of, out):
@@ -105,7 +119,7 @@ def test_extreme_dates_and_values_do_not_stop_a_stream(spark, data_of):
 def test_a_running_stream_follows_its_feeds_into_a_new_quarter(spark, data_of, out):
     data = data_of(daily_bookings=[booking("2026-03-31", region="NA")])
     job = RegionalForecast(spark, out)
-    feeds = [read_feed(spark, data, table, out) for table in FEEDS[2:4]]
+    feeds = [read_feed(spark, data, table, out) for table in FACT_FEEDS[:2]]
     query = job.start(*feeds, every="100 milliseconds")
     try:
         query.processAllAvailable()

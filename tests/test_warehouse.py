@@ -21,7 +21,8 @@ def test_sql_reads_the_warehouse_by_name_and_views_follow_the_tables(spark, data
         SELECT region_code, attainment_ratio FROM planning.vw_regional_forecast
         ORDER BY quarter_start DESC, region_code
     """
-    assert spark.sql(performance).collect() == [("AP", 0.5), ("EU", 1.125), ("NA", 0.1667), ("NA", 1)]
+    ratios = spark.sql(performance).collect()
+    assert ratios == [("AP", 0.5), ("EU", 1.125), ("NA", 0.1667), ("NA", 1)]
     slipping = "SELECT account_id FROM planning.vw_pipeline_risk WHERE slippage_risk = 'high'"
     assert spark.sql(slipping).collect() == [("A4",)]
 
@@ -49,11 +50,12 @@ def test_slippage_by_severity_sees_what_the_alphabet_hides(spark, data_of):
 
 
 def test_attainment_rounds_the_exact_quotient_away_from_zero(spark, data_of):
-    figures = {"up": (1, 20_000), "down": (-1, 20_000), "under": (49_999_999.99, 999_999_999_800.01)}
+    figures = {"up": (1, 20_000), "down": (-1, 20_000), "under": (49999999.99, 999999999800.01)}
     data = data_of(
         daily_bookings=[booking(amount=b, target=t, region=r) for r, (b, t) in figures.items()]
     )
-    ratios = columns(warehouse.quarterly_performance(spark, data), "region_code", "attainment_ratio")
+    performance = warehouse.quarterly_performance(spark, data)
+    ratios = columns(performance, "region_code", "attainment_ratio")
     assert ratios == [("down", -0.0001), ("under", 0), ("up", 0.0001)]
 
 
@@ -80,7 +82,7 @@ def test_loaded_tables_break_no_rule_and_no_row_is_lost(spark, awkward_data, as_
 
 
 def test_the_earliest_sound_row_of_a_key_is_loaded(spark, data_of, as_if_large, out):
-    rows = [booking(amount=hour or None, loaded_at=f"2026-02-11 {hour:02d}:00") for hour in range(20)]
+    rows = [booking(amount=h or None, loaded_at=f"2026-02-11 {h:02d}:00") for h in range(20)]
     data = data_of(customer_contracts=[contract()], daily_bookings=rows[::-1] * 2, files=3)
     warehouse.load_warehouse(spark, data, output_dir=out)
     loaded = spark.read.parquet(f"{out}/screened/fact_daily_bookings/v000001/zone=warehouse")
