@@ -11,7 +11,7 @@ from quarterlight.operators.frames import stack
 from quarterlight.operators.periods import newest, newest_quarter
 from quarterlight.sources.workspace import materialize
 
-# An account is judged by this many days before the decision, and by the last few among them.
+# An account is described by this many days before the decision, and by the last few among them.
 _LOOKBACK_DAYS = 112
 _RECENT_DAYS = 28
 

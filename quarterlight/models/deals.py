@@ -1,4 +1,8 @@
-"""What becomes of open deals: whether they are won, and whether their close date slips."""
+"""What becomes of open deals: whether they are won, and whether their close date slips.
+
+A row's inputs come from the row and from its deal's earlier snapshots. They are deliberately
+coarse: any number of rows then adds up to a bounded number of distinct cases to learn from.
+"""
 
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
@@ -15,31 +19,43 @@ from quarterlight.sources.workspace import materialize
 _ROW_KEY = ("snapshot_date", "opportunity_id")
 
 
-def _deal_inputs() -> dict[str, Column]:
-    """What is known about a settled snapshot row on its date: the row, and the deal's past."""
-    so_far = timeline()
-    odds = clamp(as_double("commit_probability"), 0, 1)
-    stage, slippage = F.lower(F.trim("stage_name")), F.lower(F.trim("slippage_risk"))
-    days_to_close = F.datediff("expected_close_date", "snapshot_date")
-    pushed = or_false(F.col("expected_close_date") > F.lag("expected_close_date").over(so_far))
-    inputs = {
-        "odds": odds,
-        "mean_odds": F.avg(odds).over(so_far),
-        "in_solution_fit": stage == "solution-fit",
-        "in_proposal": stage == "proposal",
-        "in_commit": stage == "commit",
+def _in_steps(value: Column, steps_per_unit: float) -> Column:
+    return F.rint(value * steps_per_unit) / steps_per_unit
+
+
+def _track_record() -> dict[str, Column]:
+    """Inputs of both models: how shaky a deal is said to be, and how often it has slipped."""
+    slippage, close = F.lower(F.trim("slippage_risk")), F.col("expected_close_date")
+    pushed = or_false(close > F.lag(close).over(timeline()))
+    return {
         "medium_slippage": slippage == "medium",
         "high_slippage": slippage == "high",
-        "high_slippage_share": F.avg((slippage == "high").cast("int")).over(so_far),
-        "log_size": F.log1p(F.abs(as_double("weighted_pipeline_usd"))),
-        "log_age": F.log(F.row_number().over(so_far)),
-        "days_to_close": clamp(days_to_close, -60, 180),
+        "high_slippage_share": _in_steps(F.avg(as_double(slippage == "high")).over(timeline()), 4),
+        "pushes": F.least(F.sum(pushed.cast("int")).over(timeline()), F.lit(5)),
+    }
+
+
+def _prospects() -> dict[str, Column]:
+    """How far the seller thinks a deal has come."""
+    stage = F.lower(F.trim("stage_name"))
+    return {
+        "odds": _in_steps(clamp(as_double("commit_probability"), 0, 1), 20),
+        "in_discovery": stage == "discover",
+        "in_proposal": stage == "proposal",
+        "in_commit": stage == "commit",
+    }
+
+
+def _timing() -> dict[str, Column]:
+    """How old a deal is, and how near its close date."""
+    days_to_close = F.datediff("expected_close_date", "snapshot_date")
+    return {
+        "snapshots_seen": F.least(F.row_number().over(timeline()), F.lit(6)),
+        "months_to_close": clamp(F.ceil(days_to_close / 30), -1, 6),
         "overdue": days_to_close < 0,
         "due_soon": days_to_close <= 30,
         "parked": days_to_close > 365,
-        "pushes": F.sum(pushed.cast("int")).over(so_far),
     }
-    return {name: as_double(value) for name, value in inputs.items()}
 
 
 def predict_opportunity_wins(
@@ -47,10 +63,10 @@ def predict_opportunity_wins(
 ) -> Fit:
     """The chance of winning each deal of the newest quarter, learned from those closed before."""
     account_inputs = {
-        "is_enterprise": as_double(F.col("segment") == "enterprise"),
-        "log_contract": F.log1p(F.abs(as_double("contract_value_usd"))),
+        "is_enterprise": F.col("segment") == "enterprise",
+        "contract_digits": F.ceil(F.log10("contract_value_usd")),
     }
-    deal_inputs = _deal_inputs()
+    deal_inputs = _track_record() | _prospects()
     inputs = [*deal_inputs, *account_inputs]
     accounts = contracts.withColumns(account_inputs).select("account_id", *account_inputs)
     deals = (
@@ -89,7 +105,7 @@ def predict_close_slippage(snapshots: DataFrame) -> Fit:
 
     The last two snapshots are scored and not learned from; the earlier of them shows how well.
     """
-    inputs, close = _deal_inputs(), F.col("expected_close_date")
+    inputs, close = _track_record() | _timing(), F.col("expected_close_date")
     held_out_from = distinct_dates(snapshots, "snapshot_date").select(
         F.coalesce(F.try_element_at("dates", F.lit(-2)), F.get("dates", 0))
     )

@@ -10,17 +10,20 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterlight.functions.numbers import as_double, or_zero
+from quarterlight.functions.numbers import as_double, or_zero, ratio, total
+from quarterlight.sources.workspace import materialize
 
 # Inputs are cut off this many standard deviations from their mean, so no odd row dominates.
 _INPUT_LIMIT = 5.0
 # Log odds are cut off here, which keeps every probability strictly between 0 and 1.
 _LOG_ODDS_LIMIT = 15.0
+# A variance below this share of the mean square is what summing a constant in doubles leaves.
+_ROUNDING_NOISE = 1e-11
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A model's output ``rows``, and the figures by which to judge it."""
+    """A model's output ``rows``, and the figures by which to assess it."""
 
     rows: DataFrame
     report: Mapping[str, float | None]
@@ -48,14 +51,25 @@ class Scale:
         return or_zero((as_double(name) - self.mean) / self.deviation)
 
 
-def measure_scales(rows: DataFrame, names: Sequence[str]) -> tuple[int, dict[str, Scale]]:
-    """The number of rows, and the scale of each named column that is not constant."""
-    moments = [F.struct(F.avg(as_double(name)), F.stddev_pop(as_double(name))) for name in names]
-    count, *found = rows.agg(F.count("*"), *moments).first()
+def measure_scales(
+    rows: DataFrame, names: Sequence[str], copies: Column | int = 1
+) -> tuple[int, dict[str, Scale]]:
+    """The number of rows, and the scale of each named column that is not constant.
+
+    A row stands for ``copies`` equal ones.
+    """
+
+    def moments(name: str) -> Column:
+        value = as_double(name)
+        present = F.sum(F.when(value.isNotNull(), copies))
+        powers = (ratio(F.sum(term * copies), present) for term in (value, value * value))
+        return F.struct(*powers)
+
+    count, *found = rows.agg(total(F.lit(copies)), *map(moments, names)).first()
     return count, {
-        name: Scale(repeatable(mean), repeatable(deviation))
-        for name, (mean, deviation) in zip(names, found)
-        if deviation and deviation > 1e-12 * abs(mean)
+        name: Scale(repeatable(mean), repeatable(math.sqrt(mean_square - mean**2)))
+        for name, (mean, mean_square) in zip(names, found)
+        if mean is not None and mean_square - mean**2 > _ROUNDING_NOISE * mean_square
     }
 
 
@@ -89,18 +103,26 @@ def fit_logistic(
 ) -> LogisticModel:
     """Ridge logistic regression of a 0/1 ``label``; if ``rising``, no weight may be negative.
 
-    The penalty weighs as much as ``prior_strength`` examples, so it fades as the data grow. Where
-    there is nothing to tell apart, the model predicts the smoothed share of positive examples.
+    Equal examples are counted first, so coarse inputs leave little to iterate over. The penalty
+    weighs as much as ``prior_strength`` examples and fades as the data grow. Where there is
+    nothing to tell apart, the model predicts the smoothed share of positive examples.
     """
-    count, scales = measure_scales(examples, [label, *inputs])
+    cases, copies = materialize(examples.groupBy(label, *inputs).count()), F.col("count")
+    count, scales = measure_scales(cases, [label, *inputs], copies)
     if scales.pop(label, None) is None or not scales:
-        positives = examples.where(F.col(label) == 1).count()
+        (positives,) = cases.agg(total(copies, where=F.col(label) == 1)).first()
         return LogisticModel(math.log((positives + 1) / (count - positives + 1)))
 
-    learner = LogisticRegression(regParam=prior_strength / count, standardization=False, tol=1e-5)
+    learner = LogisticRegression(
+        labelCol=label,
+        weightCol="count",
+        regParam=prior_strength / count,
+        standardization=False,
+        tol=1e-5,
+    )
     if rising:
         learner.setLowerBoundsOnCoefficients(Matrices.dense(1, len(scales), [0.0] * len(scales)))
     vector = array_to_vector(F.array(*(_input(name, scales) for name in scales)))
-    fitted = learner.fit(examples.select(as_double(label).alias("label"), vector.alias("features")))
+    fitted = learner.fit(cases.select(label, copies, vector.alias("features")))
     weights = dict(zip(scales, map(repeatable, fitted.coefficients.toArray())))
     return LogisticModel(repeatable(fitted.intercept), weights, scales)

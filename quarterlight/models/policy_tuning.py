@@ -18,7 +18,7 @@ from quarterlight.policy import DEFAULT_POLICY, Policy
 from quarterlight.sources.workspace import materialize
 
 _SCORED = ["snapshot_date", "account_id", "region_code"]
-# Scores have no upper end, but all above this one rank alike when a policy is judged.
+# Scores have no upper end, but all above this one rank alike when a policy is rated.
 _TOP_SCORE = 1_000
 
 

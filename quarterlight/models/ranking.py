@@ -1,4 +1,4 @@
-"""Judging how well a score tells positive rows from negative ones."""
+"""Measuring how well a score tells positive rows from negative ones."""
 
 from dataclasses import dataclass
 

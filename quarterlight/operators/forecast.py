@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from quarterlight.functions.dates import quarter_start
 from quarterlight.functions.numbers import (
-    ColumnOrName,
     as_double,
     at_least_zero,
     decimals_as_doubles,
@@ -26,11 +25,21 @@ from quarterlight.operators.renewals import value_at_risk
 from quarterlight.policy import DEFAULT_POLICY, Policy
 
 
-def projection(policy: Policy, booked: ColumnOrName = "bookings_usd") -> Column:
+def projection(policy: Policy, booked: str = "bookings_usd") -> Column:
     """What the quarter is expected to end at, given a row's ``weighted_pipeline_usd``."""
     return as_double(booked) + as_double("weighted_pipeline_usd") * policy.conversion_factor
 
 
+def _shortfall(policy: Policy, booked: str, target: str) -> Column:
+    """The target less the projection, exactly: doubles would lose the cents of large totals."""
+    converting = F.col("weighted_pipeline_usd") * exact(policy.conversion_factor)
+    return F.col(target) - F.col(booked) - converting
+
+
+def _gap(policy: Policy, booked: str = "bookings_usd", target: str = "target_usd") -> Column:
+    return F.bround(at_least_zero(_shortfall(policy, booked, target)), 2)
+
+
 def region_order() -> list[Column]:
     """Report order of the regional forecast: the widest gap first, then the most open value."""
     return [-F.col("forecast_gap_usd"), -F.col("weighted_pipeline_usd"), F.col("region_code")]
@@ -50,7 +59,6 @@ def forecast_summary(
     open_value = latest_opportunities(snapshots).agg(total("weighted_pipeline_usd"))
     at_risk = value_at_risk(contracts, usage, policy).agg(total("at_risk_usd"))
     totals = quarter.withColumn("weighted_pipeline_usd", open_value.scalar())
-    gap = at_least_zero(as_double("target") - projection(policy, "booked"))
     return decimals_as_doubles(
         totals.select(
             contracts.agg(F.count_distinct("account_id")).scalar().alias("accounts_in_scope"),
@@ -59,7 +67,7 @@ def forecast_summary(
             round_binary(or_zero(ratio("booked", "target") * 100), 1).alias("attainment_pct"),
             "weighted_pipeline_usd",
             at_risk.scalar().alias("projected_renewal_risk_usd"),
-            round_binary(gap, 2).alias("forecast_gap_usd"),
+            _gap(policy, "booked", "target").alias("forecast_gap_usd"),
         )
     )
 
@@ -87,10 +95,6 @@ def _regional_totals(bookings: DataFrame, snapshots: DataFrame, **parts: Column)
     return joined.withColumns({name: or_zero(name) for name in sums})
 
 
-def _gap(policy: Policy) -> Column:
-    return round_scaled(at_least_zero(as_double("target_usd") - projection(policy)), 2)
-
-
 def regional_forecast(
     bookings: DataFrame, snapshots: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -147,7 +151,7 @@ def planning_group_rollup(
         _regional_totals(bookings, snapshots)
         .join(regions.select("region_code", "planning_group"), "region_code", "left")
         .fillna({"planning_group": "unassigned"})
-        .withColumn("summed_gap_usd", _gap(policy).cast("decimal(24,2)"))
+        .withColumn("summed_gap_usd", _gap(policy))
         .rollup("planning_group", "region_code")
         .agg(*(F.sum(name).alias(name) for name in (*measures, "summed_gap_usd")))
     )
@@ -209,8 +213,7 @@ def forecast_backtest(
 ) -> DataFrame:
     """Each past snapshot's projection from the bookings loaded by then, and its error."""
     known_from = F.greatest("booking_date", F.col("loaded_at").cast("date"))
-    projected = projection(policy, "so_far_usd")
-    error = projected - as_double("final_usd")
+    error = -_shortfall(policy, "so_far_usd", "final_usd")
     closed = quarter_start("snapshot_date") < newest_quarter(bookings, "booking_date")
     return decimals_as_doubles(
         bookings_at_snapshots(bookings, snapshots, known_from)
@@ -221,7 +224,7 @@ def forecast_backtest(
             "region_code",
             F.col("so_far_usd").alias("known_bookings_usd"),
             "weighted_pipeline_usd",
-            projected.alias("projection_usd"),
+            projection(policy, "so_far_usd").alias("projection_usd"),
             F.col("final_usd").alias("final_bookings_usd"),
             error.alias("error_usd"),
             ratio(error, "final_usd").alias("error_ratio"),

@@ -47,6 +47,7 @@ class _SlicedOrder(GroupOrder):
         super().__init__([*keys, _SLICE], order)
         self._slice = [*keys, _SLICE]
         self._position = F.struct(*order)
+        # Sees one row per slice, so at most as many as there are shuffle partitions.
         self._across = Window.partitionBy(*keys).orderBy(_SLICE)
 
     def _with_carry(self, frame: DataFrame, summary: Column, carry: Column) -> DataFrame:

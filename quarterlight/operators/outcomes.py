@@ -49,7 +49,7 @@ def renewal_rule_backtest(
 ) -> DataFrame:
     """How well each usage rule would have warned of past churn, ``notice_days`` ahead.
 
-    A decision is judged by the account's last reading by then. Without one in the
+    A decision is set against the account's last reading by then. Without one in the
     ``stale_after_days`` before, the account counts as ``unmonitored``.
     """
     readings = (

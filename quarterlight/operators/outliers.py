@@ -49,7 +49,7 @@ def _measure_by_ranking(rows: DataFrame) -> DataFrame:
 def booking_outliers(bookings: DataFrame, min_rows: int = 8, deviations: float = 6) -> DataFrame:
     """Bookings more than ``deviations`` median absolute deviations from their account's median.
 
-    Accounts with fewer than ``min_rows`` amounts, or with no spread, are not judged.
+    Accounts with fewer than ``min_rows`` amounts, or with no spread, are left out.
     """
     amounts = bookings.where(F.col("booking_amount_usd").isNotNull()).select(
         "account_id",
@@ -59,8 +59,8 @@ def booking_outliers(bookings: DataFrame, min_rows: int = 8, deviations: float =
     )
     measured = by_group_size(amounts, ["account_id"], _measure_by_window, _measure_by_ranking)
     offset, spread = _offset(), F.col("spread")
-    judged = (F.col("size") >= min_rows) & (spread > 0)
-    return measured.where(judged & (F.abs(offset) > spread * deviations)).select(
+    has_a_norm = (F.col("size") >= min_rows) & (spread > 0)
+    return measured.where(has_a_norm & (F.abs(offset) > spread * deviations)).select(
         "account_id",
         "booking_date",
         "product_family",

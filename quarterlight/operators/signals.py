@@ -23,7 +23,7 @@ USAGE_TABLE = "fact_product_usage"
 TARGET_TABLES = {"booking": BOOKINGS_TABLE, "usage": USAGE_TABLE}
 
 ACCEPTED = "accepted"
-VERDICTS = (ACCEPTED, "bad_value", "bad_type", "no_account", "no_date")
+STATUSES = (ACCEPTED, "bad_value", "bad_type", "no_account", "no_date")
 
 # Event values are summed in this type. One that exceeds it is counted but adds nothing.
 AMOUNT_TYPE = "decimal(28,2)"
@@ -45,7 +45,7 @@ def _cleaned(item: Column) -> Column:
     )
 
 
-def _verdict(event: Column) -> Column:
+def _status(event: Column) -> Column:
     return first_label(
         (finite_number(event["value"]).isNull(), "bad_value"),
         (~event["event_type"].isin(*TARGET_TABLES), "bad_type"),
@@ -55,29 +55,31 @@ def _verdict(event: Column) -> Column:
     )
 
 
-def judge_records(envelopes: DataFrame) -> DataFrame:
-    """One row per record of each envelope, with the cleaned ``event`` and its ``verdict``."""
+def check_records(envelopes: DataFrame) -> DataFrame:
+    """One row per record of each envelope, with the cleaned ``event`` and its ``status``."""
+    # Spark would copy a projected expression into every filter that uses it. Unnesting it from an
+    # array of one makes sure that each record is cleaned once.
     return (
         unnest_items(_open(envelopes), "record_no")
-        .withColumn("event", _cleaned(F.col("item")))
-        .select("envelope_id", "record_no", "event", _verdict(F.col("event")).alias("verdict"))
+        .withColumn("event", F.explode(F.array(_cleaned(F.col("item")))))
+        .select("envelope_id", "record_no", "event", _status(F.col("event")).alias("status"))
     )
 
 
-def verdict_counts() -> list[Column]:
-    """Aggregates that count the accepted and the rejected among judged records."""
-    passed = F.col("verdict") == ACCEPTED
+def status_counts() -> list[Column]:
+    """Aggregates that count the accepted and the rejected among checked records."""
+    passed = F.col("status") == ACCEPTED
     return [
         F.count(F.when(passed, 1)).alias("accepted"),
         F.count(F.when(~passed, 1)).alias("rejected"),
     ]
 
 
-def accepted_signals(judged: DataFrame) -> DataFrame:
+def accepted_signals(checked: DataFrame) -> DataFrame:
     """The accepted records, each routed to its table and with its value rounded to cents."""
     event = F.col("event")
     routes = [(event["event_type"] == kind, table) for kind, table in TARGET_TABLES.items()]
-    return judged.where(F.col("verdict") == ACCEPTED).select(
+    return checked.where(F.col("status") == ACCEPTED).select(
         "envelope_id",
         "record_no",
         first_label(*routes).alias("target_table"),
@@ -90,7 +92,7 @@ def accepted_signals(judged: DataFrame) -> DataFrame:
 
 def dated_signals(envelopes: DataFrame) -> DataFrame:
     """Accepted signals with their exact ``amount`` and their ``day``, null unless it is ISO."""
-    return accepted_signals(judge_records(envelopes)).withColumns(
+    return accepted_signals(check_records(envelopes)).withColumns(
         {"day": iso_date("event_date"), "amount": F.col("value").try_cast(AMOUNT_TYPE)}
     )
 
@@ -109,7 +111,7 @@ def inspect_envelopes(envelopes: DataFrame) -> DataFrame:
     records = F.transform(
         F.transform("items", _cleaned),
         lambda event, index: F.struct(
-            (index + 1).alias("record_no"), event.alias("event"), _verdict(event).alias("verdict")
+            (index + 1).alias("record_no"), event.alias("event"), _status(event).alias("status")
         ),
     )
     deliveries = _open(envelopes).select(
@@ -117,17 +119,17 @@ def inspect_envelopes(envelopes: DataFrame) -> DataFrame:
         "readable",
         F.when(~F.col("readable"), F.col("payload")).alias("payload"),
         or_zero(F.array_size("items")).cast("long").alias("record_count"),
-        F.filter(records, lambda record: record["verdict"] != ACCEPTED).alias("rejected"),
+        F.filter(records, lambda record: record["status"] != ACCEPTED).alias("rejected"),
     )
     return deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("deliveries"))
 
 
 def batch_receipts(inspected: DataFrame) -> DataFrame:
-    """Per inspected envelope, how many records of one delivery got each verdict."""
+    """Per inspected envelope, how many records of one delivery got each status."""
 
-    def rejected_as(verdict: str) -> Column:
-        matching = F.filter("rejected.verdict", lambda found: found == verdict)
-        return or_zero(F.array_size(matching)).cast("long").alias(verdict)
+    def rejected_as(status: str) -> Column:
+        matching = F.filter("rejected.status", lambda found: found == status)
+        return or_zero(F.array_size(matching)).cast("long").alias(status)
 
     return inspected.select(
         "envelope_id",
@@ -135,7 +137,7 @@ def batch_receipts(inspected: DataFrame) -> DataFrame:
         "readable",
         "record_count",
         (F.col("record_count") - or_zero(F.array_size("rejected"))).alias(ACCEPTED),
-        *(rejected_as(verdict) for verdict in VERDICTS if verdict != ACCEPTED),
+        *(rejected_as(status) for status in STATUSES if status != ACCEPTED),
     )
 
 
@@ -144,7 +146,7 @@ def quarantined_records(inspected: DataFrame) -> DataFrame:
     records = inspected.select("envelope_id", F.inline("rejected")).select(
         "envelope_id",
         "record_no",
-        F.col("verdict").alias("reason"),
+        F.col("status").alias("reason"),
         F.to_json("event").alias("content"),
     )
     payloads = inspected.where(~F.col("readable")).select(

@@ -20,8 +20,8 @@ def ingest_signals(
 ) -> DataFrame:
     """Clean inbound booking and usage events and stage the valid ones by target table."""
     counts = Observation()
-    judged = signals.judge_records(Sources(spark, data_dir).signal_envelopes)
-    accepted = signals.accepted_signals(judged.observe(counts, *signals.verdict_counts()))
+    checked = signals.check_records(Sources(spark, data_dir).signal_envelopes)
+    accepted = signals.accepted_signals(checked.observe(counts, *signals.status_counts()))
     path = f"{output_folder(spark, output_dir)}/staged_signals"
     staged = store(accepted, path, split_by=["target_table"])
     log.info("Signals: %(accepted)d accepted, %(rejected)d rejected.", counts.get)

@@ -10,7 +10,7 @@ FROM (
 )
 """
 
-_JUDGED_RECORDS = f"""
+_CHECKED_RECORDS = f"""
 SELECT envelope_id, item_no AS record_no,
        {_STRIPPED.format("coalesce(item ->> 'event_type', '')")} AS event_type,
        {_STRIPPED.format("coalesce(item ->> 'account_id', '')")} AS account_id,
@@ -22,7 +22,7 @@ SELECT envelope_id, item_no AS record_no,
             WHEN account_id = '' THEN 'no_account'
             WHEN event_date = '' THEN 'no_date'
             ELSE 'accepted'
-       END AS verdict
+       END AS status
 FROM ({_ITEMS.format(array="records", envelopes="signal_envelopes")})
 """
 
@@ -31,7 +31,7 @@ ACCEPTED_SIGNALS = f"""
 SELECT envelope_id, record_no,
        if(event_type = 'booking', 'fact_daily_bookings', 'fact_product_usage') AS target_table,
        account_id, event_date, printf('%.2f', try_cast(written AS DOUBLE))::DOUBLE AS value
-FROM ({_JUDGED_RECORDS}) WHERE verdict = 'accepted'
+FROM ({_CHECKED_RECORDS}) WHERE status = 'accepted'
 """
 
 DATED_SIGNALS = f"""
@@ -48,13 +48,13 @@ WITH delivered AS (
            any_value(json_type(if(json_valid(payload), payload, 'null'))) = 'OBJECT' AS readable
     FROM signal_envelopes GROUP BY ALL
 )
-SELECT envelope_id, deliveries, readable, count(verdict) AS record_count,
-       count(*) FILTER (verdict = 'accepted') AS accepted,
-       count(*) FILTER (verdict = 'bad_value') AS bad_value,
-       count(*) FILTER (verdict = 'bad_type') AS bad_type,
-       count(*) FILTER (verdict = 'no_account') AS no_account,
-       count(*) FILTER (verdict = 'no_date') AS no_date
-FROM delivered LEFT JOIN (SELECT DISTINCT * FROM ({_JUDGED_RECORDS})) USING (envelope_id)
+SELECT envelope_id, deliveries, readable, count(status) AS record_count,
+       count(*) FILTER (status = 'accepted') AS accepted,
+       count(*) FILTER (status = 'bad_value') AS bad_value,
+       count(*) FILTER (status = 'bad_type') AS bad_type,
+       count(*) FILTER (status = 'no_account') AS no_account,
+       count(*) FILTER (status = 'no_date') AS no_date
+FROM delivered LEFT JOIN (SELECT DISTINCT * FROM ({_CHECKED_RECORDS})) USING (envelope_id)
 GROUP BY ALL
 """
 

@@ -102,7 +102,7 @@ WITH decisions AS (
     ) AS usage_date
     FROM renewal_outcomes o WHERE churned IN (0, 1)
 ),
-judged AS (
+checked AS (
     SELECT account_id, churned, rule, coalesce(bool_or(CASE rule
         WHEN 'low_satisfaction' THEN satisfaction_score < 76
         WHEN 'many_tickets' THEN support_tickets >= 12
@@ -117,5 +117,5 @@ SELECT rule, count(*) AS decisions, count(*) FILTER (warned) AS warnings,
        avg(churned) FILTER (warned) AS churn_rate_if_warned,
        avg(churned) FILTER (NOT warned) AS churn_rate_otherwise,
        avg(warned::INT) FILTER (churned = 1) AS churn_caught
-FROM judged GROUP BY 1
+FROM checked GROUP BY 1
 """

@@ -116,7 +116,7 @@ RISK_BAND_MIGRATION = f"""
 WITH history AS ({RISK_SCORE_HISTORY}), steps AS ({SNAPSHOT_STEPS})
 SELECT to_date AS snapshot_date, coalesce(was.risk_band, 'absent') AS from_band,
        coalesce(now.risk_band, 'absent') AS to_band, count(*) AS account_rows,
-       coalesce(sum(now.weighted_pipeline_usd), 0) AS weighted_pipeline_usd
+       coalesce(sum(now.weighted_pipeline_usd::DECIMAL(24, 2)), 0)::DOUBLE AS weighted_pipeline_usd
 FROM (FROM history JOIN steps ON snapshot_date = from_date) was
 FULL JOIN (FROM history JOIN steps ON snapshot_date = to_date) now
     USING (to_date, account_id, region_code)

@@ -1,5 +1,6 @@
 """Parquet tables that jobs replace, merge into or append to, safely across stops and reruns."""
 
+import secrets
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
 
@@ -14,19 +15,24 @@ Combine = Callable[[DataFrame], DataFrame]
 _PERIOD = "period"
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows, which Spark drops from any plan that uses it."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
-
-
 def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
-    """The rows under ``paths``; an empty table if there are no paths."""
+    """The rows under ``paths``. Without paths, an empty table that Spark drops from any plan."""
     if not paths:
-        return empty_table(spark, schema)
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        return spark.range(0).select(*nulls).limit(0)
     return spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 
+def append(rows: DataFrame, path: str, **options: int) -> None:
+    """Add Parquet files to a folder.
+
+    Hadoop commits all the task output in its attempt's work folder, including any that a killed
+    job left there. Under an attempt number of its own, a write commits only its own rows.
+    """
+    attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    rows.write.options(**attempt, **options).parquet(path, mode="append")
+
+
 def append_unseen(
     rows: DataFrame, path: str, keys: Sequence[str], among: Column | None = None
 ) -> DataFrame:
@@ -41,7 +47,7 @@ def append_unseen(
         stored = read_parquet(spark, rows.schema, [path])
         candidates = stored if among is None else stored.where(among)
         unseen = rows.join(candidates, list(keys), "left_anti")
-    unseen.select(*rows.columns).write.mode("append").parquet(path)
+    append(unseen.select(*rows.columns), path)
     return read_parquet(spark, rows.schema, [path])
 
 
@@ -52,6 +58,25 @@ def store(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame
     return table.read()
 
 
+def _period_holders(versions: Versions) -> dict[date, str]:
+    """For each stored period, the path of the version that holds its current rows."""
+    holders: dict[date, str] = {}
+    for version in versions.finished():
+        for name in version.names():
+            key, _, value = name.partition("=")
+            if key == _PERIOD:
+                holders.setdefault(date.fromisoformat(value), version.path)
+    return holders
+
+
+def unused_versions(spark: SparkSession, path: str) -> list[str]:
+    """The versions of any output that later ones have wholly replaced, for a retention job."""
+    versions = Versions(spark, path)
+    in_use = set(_period_holders(versions).values())
+    older = list(versions.finished())[1:]
+    return [version.path for version in older if version.path not in in_use]
+
+
 class StoredTable:
     """A table that every write replaces as a whole."""
 
@@ -109,26 +134,17 @@ class PeriodTable:
         self._length = timedelta(days=7 if weekly else 1)
         self.versions = Versions(spark, path)
 
-    def _holders(self) -> dict[date, str]:
-        holders: dict[date, str] = {}
-        for version in self.versions.finished():
-            for name in version.names():
-                key, _, value = name.partition("=")
-                if key == _PERIOD:
-                    holders.setdefault(date.fromisoformat(value), version.path)
-        return holders
-
     def periods_of(self, rows: DataFrame) -> list[date]:
         """The periods that ``rows`` fall into; the calendar bounds their number."""
         return [period for (period,) in rows.select(self._period).distinct().collect()]
 
     def periods_from(self, day: date) -> list[date]:
         """The stored periods from that of ``day`` on."""
-        return [period for period in self._holders() if day - period < self._length]
+        return [period for period in _period_holders(self.versions) if day - period < self._length]
 
     def read(self, periods: Iterable[date] | None = None) -> DataFrame:
         """The current rows of the given periods, or of all."""
-        holders = self._holders()
+        holders = _period_holders(self.versions)
         wanted = holders.keys() if periods is None else holders.keys() & set(periods)
         paths = [f"{holders[period]}/{_PERIOD}={period}" for period in sorted(wanted)]
         return read_parquet(self._spark, self._schema, paths)
@@ -142,7 +158,7 @@ class PeriodTable:
         """
         if label and self.versions.is_at(label):
             return
-        self.versions.discard_own(set(self._holders().values()))
+        self.versions.discard_own(set(_period_holders(self.versions).values()))
         version = self.versions.begin(label)
         for period in also_clear:
             (version / f"{_PERIOD}={period}").create()

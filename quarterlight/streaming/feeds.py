@@ -5,7 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterlight.sources.folders import MARK_SUCCESS, Folder, Versions
+from quarterlight.sources.folders import Folder
+from quarterlight.sources.stored import append, read_parquet
 from quarterlight.sources.tables import Sources
 
 _LANES = 256
@@ -17,20 +18,21 @@ def read_feed(
     """Stream a source table, working off what it holds so far in about ``batches`` batches.
 
     A table that is a Parquet folder is followed in place, so files added later are picked up.
-    Any other cannot grow, and is copied once to ``work_dir`` in pieces of a batch each.
+    Spark cannot follow a single file, so its rows are copied to a folder in ``work_dir``, in
+    pieces of a batch each; a later call copies only the rows that the file has gained.
     """
     sources = Sources(spark, data_dir)
     rows, path = sources[table], sources.parquet_path(table)
     if not Folder(spark, path).is_folder():
-        pieces = Versions(spark, f"{work_dir}/pieces/{table}")
-        if pieces.newest() is None:
-            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-            writer.options(**MARK_SUCCESS).parquet(pieces.begin().path)
-        path = pieces.current().path
+        path = f"{work_dir}/pieces/{table}"
+        if Folder(spark, path).exists():
+            rows = rows.exceptAll(read_parquet(spark, rows.schema, [path]))
+        append(rows, path, maxRecordsPerFile=math.ceil(rows.count() / batches))
 
-    reader = spark.readStream.schema(rows.schema)
+    # By default Spark would ignore a file that arrives with a time stamp over a week old.
+    reader = spark.readStream.schema(rows.schema).option("maxFileAge", "36500d")
     if batches > 1:
-        files = spark.read.schema(rows.schema).parquet(path).inputFiles()
+        files = read_parquet(spark, rows.schema, [path]).inputFiles()
         reader = reader.option("maxFilesPerTrigger", max(1, math.ceil(len(files) / batches)))
     return reader.parquet(path)
 

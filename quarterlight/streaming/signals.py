@@ -29,8 +29,8 @@ class SignalIngest(StreamJob):
     """Appends accepted signals to staging, in one folder per target table, exactly once."""
 
     def writer(self, envelopes: DataFrame) -> DataStreamWriter:
-        judged = signals.judge_records(envelopes).observe("signals", *signals.verdict_counts())
-        stream = signals.accepted_signals(judged).writeStream.partitionBy("target_table")
+        checked = signals.check_records(envelopes).observe("signals", *signals.status_counts())
+        stream = signals.accepted_signals(checked).writeStream.partitionBy("target_table")
         return stream.format("parquet").option("path", f"{self.folder}/staged_signals")
 
     def result(self) -> DataFrame:

@@ -60,6 +60,7 @@ def test_top_accounts_need_no_full_sort(spark, small_data):
     assert "TakeOrderedAndProject" in plan_of(risk.top_risk_accounts(spark, small_data))
 
 
-def test_a_payload_is_parsed_once(spark, small_data):
+def test_a_payload_is_parsed_once_and_each_field_is_stripped_once(spark, small_data):
     booked = signals.booking_signals(Sources(spark, small_data).signal_envelopes)
     assert plan_of(booked).count('"sealed":true') == 1
+    assert plan_of(booked).count("regexp_replace") == 4

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterlight.sources.folders import Versions
-from quarterlight.sources.stored import PeriodTable, StoredTable
+from quarterlight.sources.stored import PeriodTable, StoredTable, append_unseen, unused_versions
 from quarterlight.sources.workspace import materialize, output_folder, shared_folder
 
 JAN, FEB, MAR = (date(2026, month, 1) for month in (1, 2, 3))
@@ -41,6 +41,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, schema, rows, out):
     assert table.read().collect() == [(JAN, 2)]
 
 
+def test_an_append_does_not_adopt_the_leftovers_of_a_killed_one(spark, rows, out):
+    rows((JAN, 1)).write.parquet(f"{out}/_temporary/0/task_202601010000_0001_m_000000")
+    assert append_unseen(rows((JAN, 1)), out, ["day"]).collect() == [(JAN, 1)]
+
+
 def test_a_write_repeated_under_its_label_changes_nothing(spark, schema, rows, out):
     table = StoredTable(spark, f"{out}/table", schema)
     periods = PeriodTable(spark, f"{out}/periods", schema, "day")
@@ -68,6 +73,7 @@ def test_periods_are_replaced_and_emptied_one_by_one(spark, schema, rows, out):
     assert sorted(table.read().collect()) == [(JAN, 1), (FEB, 5)]
     assert table.read([JAN, MAR]).collect() == [(JAN, 1)]
     assert version_names(out) == ["v000001", "v000002", "v000004", "v000005"]
+    assert unused_versions(spark, out) == [f"{out}/v000004"]
 
 
 def test_a_day_belongs_to_the_week_that_starts_on_its_monday(spark, schema, rows, out):

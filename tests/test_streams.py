@@ -1,6 +1,7 @@
 """Streams resume after a stop, take late rows into account, and survive a replayed batch."""
 
 import logging
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -73,6 +74,22 @@ def alerts_at(*times):
     ]
 
 
+def test_a_single_file_that_has_grown_gives_only_its_new_rows(spark, data_of, tmp_path, out):
+    for times in (["01 10 00"], ["01 10 00", "01 10 00", "01 11 00"]):
+        delivered = Path(data_of(alert_envelopes=alerts_at(*times)), "alert_envelopes.parquet")
+        (tmp_path / delivered.name).write_bytes((delivered / "part-000.parquet").read_bytes())
+        outbox = streams.stream_route_alerts(spark, str(tmp_path), output_dir=out)
+        assert outbox.count() == len(times)
+
+
+def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, data_of, out):
+    data = data_of(alert_envelopes=alerts_at("01 10 00"))
+    streams.stream_route_alerts(spark, data, output_dir=out)
+    deliver(data, "alert_envelopes", alerts_at("01 11 00"))
+    os.utime(f"{data}/alert_envelopes.parquet/part-001.parquet", (10**9, 10**9))
+    assert streams.stream_route_alerts(spark, data, output_dir=out).count() == 2
+
+
 def test_a_late_alert_unites_incidents_across_a_month_end(spark, data_of, out):
     data = data_of(alert_envelopes=alerts_at("01 31 18", "02 01 06"))
     assert streams.stream_alert_incidents(spark, data, output_dir=out).count() == 2
