@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterlight.functions.numbers import as_double, mean, or_zero, ratio
+from quarterlight.functions.numbers import as_double, mean, ratio
 from quarterlight.functions.text import first_label
 from quarterlight.models.fitting import Fit, clamp, fit_logistic
 from quarterlight.models.ranking import ScoreHistogram
 from quarterlight.operators.frames import stack
 from quarterlight.operators.periods import newest, newest_quarter
+from quarterlight.operators.skew import look_up
 from quarterlight.sources.workspace import materialize
 
 # An account is described by this many days before the decision, and by the last few among them.
@@ -35,43 +36,40 @@ def _cases(outcomes: DataFrame, contracts: DataFrame, usage: DataFrame) -> DataF
     return stack([decided, current])
 
 
-def _account_days(usage: DataFrame, bookings: DataFrame) -> DataFrame:
-    """At most two rows per account and day, so that no account weighs on the join."""
-    used = usage.groupBy("account_id", F.col("usage_date").alias("day")).agg(
-        F.sum("active_users").alias("users"),
-        F.count("active_users").alias("readings"),
-        F.sum("weekly_sessions").alias("sessions"),
-        F.sum("support_tickets").alias("tickets"),
-        F.avg("satisfaction_score").alias("satisfaction"),
+def _activity(usage: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Usage readings and bookings as rows of one table, dated by ``day``."""
+    used = usage.withColumnRenamed("usage_date", "day").drop("loaded_at")
+    booked = bookings.select(
+        "account_id", F.col("booking_date").alias("day"), "booking_amount_usd", "target_amount_usd"
     )
-    booked = bookings.groupBy("account_id", F.col("booking_date").alias("day")).agg(
-        F.count("*").alias("orders"),
-        F.sum("booking_amount_usd").alias("booked"),
-        F.sum("target_amount_usd").alias("target"),
-    )
-    return stack([used, booked])
+    return stack([used.withColumn("reading", F.lit(1)), booked.withColumn("order", F.lit(1))])
 
 
-def _churn_inputs(age: Column) -> dict[str, Column]:
-    """Aggregates over a case's account days, which lie ``age`` days before it."""
+def _behaviour(age: Column) -> dict[str, Column]:
+    """Aggregates over the activity that lies ``age`` days before a case."""
     recent = age <= _RECENT_DAYS
 
     def log_users(where: Column) -> Column:
-        users, readings = (F.sum(F.when(where, F.col(name))) for name in ("users", "readings"))
-        return F.log1p(F.abs(ratio(users, readings)))
+        return F.log1p(F.abs(mean(F.when(where, F.col("active_users")))))
 
+    attainment = ratio(F.sum("booking_amount_usd"), F.sum("target_amount_usd"))
     return {
         "user_trend": log_users(recent) - log_users(~recent),
-        "recent_satisfaction": mean(F.when(recent, F.col("satisfaction"))),
-        "mean_satisfaction": mean("satisfaction"),
-        "tickets_per_user": ratio(F.sum("tickets"), F.sum("users")),
-        "sessions_per_user": ratio(F.sum("sessions"), F.sum("users")),
-        "gone_quiet": F.count(F.when(recent, F.col("readings"))) == 0,
-        "log_orders": F.log1p(or_zero(F.sum("orders"))),
-        "attainment": clamp(ratio(F.sum("booked"), F.sum("target")), 0, 3),
-        "is_enterprise": F.max(F.col("segment") == "enterprise"),
-        "is_mid_market": F.max(F.col("segment") == "mid-market"),
-        "log_contract": F.log1p(F.abs(as_double(F.max("contract_value_usd")))),
+        "recent_satisfaction": mean(F.when(recent, F.col("satisfaction_score"))),
+        "mean_satisfaction": mean("satisfaction_score"),
+        "tickets_per_user": ratio(F.sum("support_tickets"), F.sum("active_users")),
+        "sessions_per_user": ratio(F.sum("weekly_sessions"), F.sum("active_users")),
+        "gone_quiet": F.count(F.when(recent, F.col("reading"))) == 0,
+        "log_orders": F.log1p(F.count("order")),
+        "attainment": clamp(attainment, 0, 3),
+    }
+
+
+def _standing() -> dict[str, Column]:
+    return {
+        "is_enterprise": F.col("segment") == "enterprise",
+        "is_mid_market": F.col("segment") == "mid-market",
+        "log_contract": F.log1p(F.abs(as_double("contract_value_usd"))),
     }
 
 
@@ -83,21 +81,28 @@ def predict_renewal_churn(
     Decisions before the newest usage quarter are learned from; later ones test the model. The
     renewal date and anything dated on or after a decision would give it away, and are not used.
     """
+    cases = _cases(outcomes, contracts, usage)
+    # An account has at most one past case and one current one.
+    case_dates = cases.groupBy("account_id").agg(
+        F.collect_list(F.struct("row_role", "as_of_date")).alias("cases")
+    )
     age = F.datediff("as_of_date", "day")
-    days = _account_days(usage, bookings).withColumnRenamed("account_id", "active_account")
-    leads_up_to_case = (F.col("active_account") == F.col("account_id")) & age.between(
-        1, _LOOKBACK_DAYS
+    behaviour, standing = _behaviour(age), _standing()
+    observed = (
+        look_up(_activity(usage, bookings), case_dates, "account_id")
+        .select("*", F.inline("cases"))
+        .where(age.between(1, _LOOKBACK_DAYS))
+        .groupBy("account_id", "row_role")
+        .agg(*(value.alias(name) for name, value in behaviour.items()))
     )
-    inputs = _churn_inputs(age)
     rows = materialize(
-        _cases(outcomes, contracts, usage)
-        .join(contracts.select("account_id", "segment", "contract_value_usd"), "account_id", "left")
-        .join(days, leads_up_to_case, "left")
-        .groupBy(*_CASE)
-        .agg(*(as_double(value).alias(name) for name, value in inputs.items()))
+        cases.join(contracts.withColumns(standing), "account_id", "left")
+        .join(observed, ["account_id", "row_role"], "left")
+        .fillna({"gone_quiet": True, "log_orders": 0})
+        .select(*_CASE, *behaviour, *standing)
     )
     examples = rows.where((F.col("row_role") == "train") & F.col("churned").isin(0, 1))
-    model = fit_logistic(examples, "churned", list(inputs))
+    model = fit_logistic(examples, "churned", [*behaviour, *standing])
     scored = rows.select(*_CASE, model.probability().alias("churn_probability"))
     held_out = scored.where(F.col("row_role") == "test")
     ranking = ScoreHistogram.of(held_out, "churned", F.col("churn_probability"))

@@ -44,7 +44,10 @@ def cluster_account_health(usage: DataFrame, clusters: int = 5, seed: int = 1) -
             .sortWithinPartitions("account_id")
             .select(array_to_vector(F.array(*point)).alias("features"))
         )
-        fitted = KMeans(k=clusters, seed=seed, maxIter=60, tol=0.002).fit(laid_out)
+        # The block solver fails on fewer distinct points than clusters. The further seeding
+        # steps are for outliers, each of which can use up one step by itself.
+        learner = KMeans(k=clusters, seed=seed, initSteps=5, maxIter=60, tol=0.002, solver="row")
+        fitted = learner.fit(laid_out)
         centres = [list(map(repeatable, centre)) for centre in fitted.clusterCenters()]
         cluster = _nearest(point, sorted(centres, key=lambda centre: centre[::-1]))
 

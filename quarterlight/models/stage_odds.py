@@ -3,20 +3,24 @@
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quarterlight.functions.numbers import or_zero, total
 from quarterlight.operators.opportunities import FINAL_STAGE
+from quarterlight.operators.skew import look_up
+from quarterlight.sources.workspace import materialize
+
+# Stage labels are typed by hand. With up to this many in a region, its matrix fits one task.
+_MOST_STAGES_PER_TASK = 1_000
+_SETTLED_CHANGE = 1e-13
 
 _SCHEMA = """
     region_code string, stage_name string, moves bigint, commit_within_3 double, commit_ever double
 """
 
 
-def stage_commit_odds(transitions: DataFrame) -> DataFrame:
-    """Per region and stage, the chance of committing within three steps, and ever.
-
-    ``transitions`` is the result of ``stage_transitions``. A task gets one row per pair of stage
-    labels in a region, however many deals there are.
-    """
+def _solve_per_region(transitions: DataFrame) -> DataFrame:
+    """Solve each region's linear equations directly."""
 
     def solve(chain: pd.DataFrame) -> pd.DataFrame:
         origin, stages = pd.factorize(chain["from_stage"], sort=True)
@@ -50,3 +54,40 @@ def stage_commit_odds(transitions: DataFrame) -> DataFrame:
         )
 
     return transitions.groupBy("region_code").applyInPandas(solve, _SCHEMA)
+
+
+def _step_until_settled(transitions: DataFrame) -> DataFrame:
+    """The same odds for any number of stages, looking one step further ahead with each join."""
+    stage = ["region_code", "stage_name"]
+    moves = transitions.withColumnRenamed("from_stage", "stage_name")
+    onward = F.when(F.col("to_stage") == FINAL_STAGE, 1.0).otherwise(F.col("odds_there"))
+    reached = F.least(total(F.col("transition_rate") * onward), F.lit(1.0))
+    ever = F.when(F.col("stage_name") == FINAL_STAGE, 1.0).otherwise(reached)
+
+    def step(odds: DataFrame) -> DataFrame:
+        there = odds.select(*stage, "commit_ever").toDF("region_code", "to_stage", "odds_there")
+        ahead = look_up(moves, there, "region_code", "to_stage").groupBy(*stage)
+        return materialize(ahead.agg(F.sum("moves").alias("moves"), ever.alias("commit_ever")))
+
+    def overall(odds: DataFrame) -> float:
+        return odds.agg(or_zero(F.avg("commit_ever"))).first()[0]
+
+    odds = moves.select(*stage).distinct().withColumn("commit_ever", F.lit(0.0))
+    for _ in range(3):
+        odds = step(odds)
+    within_3 = odds.select(*stage, "moves", F.col("commit_ever").alias("commit_within_3"))
+    # No stage's odds ever fall, so all have settled once their mean has.
+    before, now = -1.0, overall(odds)
+    while now - before > _SETTLED_CHANGE:
+        odds = step(odds)
+        before, now = now, overall(odds)
+    return within_3.join(odds.drop("moves"), stage)
+
+
+def stage_commit_odds(transitions: DataFrame) -> DataFrame:
+    """From ``stage_transitions``, each stage's chance to commit within three steps, and ever."""
+    chains = materialize(transitions)
+    stages = chains.groupBy("region_code").agg(F.count_distinct("from_stage").alias("stages"))
+    if stages.where(F.col("stages") > _MOST_STAGES_PER_TASK).isEmpty():
+        return _solve_per_region(chains)
+    return _step_until_settled(chains)

@@ -42,7 +42,10 @@ def _typed(text: Column, kind: DataType) -> Column:
 
 
 def read_booking_lines(lines: DataFrame) -> DataFrame:
-    """Each line but headers and empty ones, with its ``status`` and its typed ``booking``."""
+    """Each line but headers and empty ones, with its ``status`` and its typed ``booking``.
+
+    Only a refused line keeps its ``line_text``.
+    """
     line, fields = F.regexp_replace("line_text", r"\r\z", ""), F.col("fields")
     booking = F.struct(
         *(
@@ -64,4 +67,5 @@ def read_booking_lines(lines: DataFrame) -> DataFrame:
         .withColumn("fields", _fields(F.col("line")))
         .withColumn("booking", booking)
         .select("file_name", "line_no", status.alias("status"), "line_text", "booking")
+        .withColumn("line_text", F.when(F.col("status") != LOADED, F.col("line_text")))
     )

@@ -14,8 +14,10 @@ from quarterlight.operators.opportunities import NO_STAGE
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
-# Counters per heavy account that there can be; counts are then off by under a tenth of the share.
-_COUNTERS_PER_SHARE = 40
+# Counters per heavy account that there can be; a count is then off by under a fifth of the share.
+_COUNTERS_PER_HEAVY_ACCOUNT = 15
+# The tasks' sketches are merged in this many groups first, so that no one task merges them all.
+_MERGE_GROUPS = 512
 
 
 def monthly_sketches(snapshots: DataFrame) -> DataFrame:
@@ -61,23 +63,22 @@ def deal_size_quantiles(snapshots: DataFrame) -> DataFrame:
 def heavy_accounts(feeds: Mapping[str, DataFrame], share: float = 0.01) -> DataFrame:
     """Every account with ``share`` of a feed's rows, and none with under half of that.
 
-    One pass with a frequent-items sketch finds them; no account is shuffled.
+    One pass with a frequent-items sketch finds them; only sketches are shuffled.
     """
-    most_reported = int(2 / share)
-    frequent = F.call_function(
-        "approx_top_k",
-        F.col("account_id"),
-        F.lit(most_reported),
-        F.lit(int(_COUNTERS_PER_SHARE / share)),
-    )
-    summaries = stack(
-        rows.agg(
-            F.lit(name).alias("table_name"), F.count("*").alias("feed_rows"), frequent.alias("top")
-        )
+    counters = F.lit(int(_COUNTERS_PER_HEAVY_ACCOUNT / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("account_id"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / share)))
+    parts = stack(
+        rows.select("account_id", (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .groupBy("group")
+        .agg(F.lit(name).alias("table_name"), F.count("*").alias("rows"), sketch.alias("sketch"))
         for name, rows in feeds.items()
     )
     return (
-        summaries.select("*", F.inline("top").alias("account_id", "approx_rows"))
+        parts.groupBy("table_name")
+        .agg(F.sum("rows").alias("feed_rows"), merged.alias("sketch"))
+        .select("*", F.inline(top).alias("account_id", "approx_rows"))
         .where(F.col("approx_rows") >= F.col("feed_rows") * (0.75 * share))
         .select("table_name", "account_id", "feed_rows", "approx_rows")
     )

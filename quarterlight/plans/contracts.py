@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterlight.operators import contracts
+from quarterlight.operators.frames import stack
 from quarterlight.sources.schemas import CONTRACT_UPDATES
 from quarterlight.sources.stored import StoredTable, store
 from quarterlight.sources.tables import Sources
@@ -18,8 +19,9 @@ def upsert_contract_updates(
     """
     tables = Sources(spark, data_dir)
     accounts = StoredTable(spark, f"{output_folder(spark, output_dir)}/accounts", CONTRACT_UPDATES)
-    versions = contracts.as_versions(tables.contracts).unionByName(tables.contract_updates)
-    accounts.merge(versions, contracts.newest_versions)
+    applied = accounts.read().where("update_id IS NOT NULL")
+    versions = stack([contracts.as_versions(tables.contracts), applied, tables.contract_updates])
+    accounts.replace(contracts.newest_versions(versions))
     return contracts.describe_changes(accounts.read(), tables.contracts)
 
 

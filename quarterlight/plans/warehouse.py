@@ -12,7 +12,7 @@ from quarterlight.operators.constraints import LOADED
 from quarterlight.operators.frames import stack
 from quarterlight.operators.periods import newest, newest_quarter
 from quarterlight.sources.catalog import Database
-from quarterlight.sources.schemas import BUSINESS_DATES, PRIMARY_KEYS, REGIONS
+from quarterlight.sources.schemas import BUSINESS_DATES, PRIMARY_KEYS, REGIONS, without_load_time
 from quarterlight.sources.stored import StoredTable, store
 from quarterlight.sources.tables import Sources
 from quarterlight.sources.workspace import output_folder
@@ -87,31 +87,35 @@ def bootstrap_warehouse(
 
 
 def load_warehouse(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Load accounts and facts under the warehouse's rules, and quarantine the rows that break one.
 
-    One write stores both parts of a table, in ``zone=warehouse`` and ``zone=quarantine``, so they
-    always belong to the same load. Returns the stored rows' count per table and status.
+    Each table gets a ``_quarantine`` twin with the refused rows and their ``status``. Returns the
+    number of stored rows per source table and status.
     """
     tables = Sources(spark, data_dir)
-    folder = f"{output_folder(spark, output_dir)}/screened"
-    parents = {"dim_region": store(_seeded(tables.regions), f"{folder}/dim_region")}
-    zone = F.when(F.col("status") == LOADED, "warehouse").otherwise("quarantine")
+    warehouse = Database(spark, output_folder(spark, output_dir), database)
+    warehouse.fill("dim_region", _seeded(tables.regions))
+    parents = {"dim_region": warehouse.read("dim_region")}
 
     def load(source: str) -> DataFrame:
-        screened = constraints.screen_rows(source, tables[source], parents).withColumn("zone", zone)
-        stored = store(screened, f"{folder}/{WAREHOUSE_TABLES[source]}", split_by=["zone"])
-        return stored.withColumn("table_name", F.lit(source))
+        name, schema = WAREHOUSE_TABLES[source], without_load_time(tables[source].schema)
+        screened = constraints.screen_rows(source, tables[source], parents)
+        warehouse.fill_and_quarantine(name, schema, screened, F.col("status") == LOADED)
+        loaded = warehouse.read(name).select(F.lit(LOADED).alias("status"))
+        refused = warehouse.read(f"{name}_quarantine").select("status")
+        return loaded.union(refused).withColumn("table_name", F.lit(source))
 
     accounts = load("customer_contracts")
-    parents["customer_contracts"] = accounts.where(F.col("zone") == "warehouse")
+    parents["customer_contracts"] = warehouse.read("dim_account")
     facts = run_together(spark, (partial(load, source) for source in BUSINESS_DATES))
-    return (
-        stack(stored.select("table_name", "status") for stored in (accounts, *facts))
-        .groupBy("table_name", "status")
-        .agg(F.count("*").alias("row_count"))
-    )
+    statuses = stack([accounts, *facts])
+    return statuses.groupBy("table_name", "status").agg(F.count("*").alias("row_count"))
 
 
 def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """A database in the session's catalog, whose tables and views SQL can read by name."""
 
 import hashlib
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from quarterlight.sources.folders import Folder
 from quarterlight.sources.stored import StoredTable
 
 
@@ -30,17 +34,37 @@ class Database:
         """The rows of a table or view."""
         return self._spark.table(self.qualified(name))
 
-    def fill(self, name: str, rows: DataFrame) -> None:
-        """Create the table if it is absent, and switch it to ``rows`` once all are written."""
+    def _write(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> Folder:
         files = StoredTable(self._spark, f"{self._folder}/{name}", rows.schema)
-        files.replace(rows)
-        table, location = self.qualified(name), _quoted(files.versions.current().path)
-        columns = rows.schema.toNullable().toDDL()
+        files.replace(rows, split_by=split_by)
+        return files.versions.current()
+
+    def _switch(self, name: str, schema: StructType, files: Folder) -> None:
+        files.create()
+        table, location = self.qualified(name), _quoted(files.path)
+        columns = schema.toNullable().toDDL()
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION {location}"
         )
         self._spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
 
+    def fill(self, name: str, rows: DataFrame) -> None:
+        """Create the table if it is absent, and switch it to ``rows`` once all are written."""
+        self._switch(name, rows.schema, self._write(name, rows))
+
+    def fill_and_quarantine(
+        self, name: str, schema: StructType, rows: DataFrame, is_sound: Column
+    ) -> None:
+        """Fill the table with the sound rows, and ``<name>_quarantine`` with the others.
+
+        The table shows the columns of ``schema`` and the quarantine all. One write stores both,
+        so the rows are computed once and the two always belong to the same load.
+        """
+        zones = rows.withColumn("zone", F.when(is_sound, "sound").otherwise("quarantine"))
+        files = self._write(name, zones, split_by=["zone"])
+        self._switch(name, schema, files / "zone=sound")
+        self._switch(f"{name}_quarantine", rows.schema, files / "zone=quarantine")
+
     def define_view(self, name: str, query: str) -> None:
         """Create or replace a view, which follows later changes to its tables."""
         self._spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")

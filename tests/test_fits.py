@@ -93,6 +93,20 @@ def test_a_stage_that_only_loops_never_commits(spark, data_of):
     }
 
 
+def test_commit_odds_with_more_stage_labels_than_fit_a_matrix(spark, data_of):
+    moves = [(f"typo{n}", "a") for n in range(1100)]
+    moves += [("a", "b"), ("b", "c"), ("c", "commit"), ("c", "lost"), ("ping", "ping")]
+    rows = [
+        deal(day, f"O{number}", stage_name=stage)
+        for number, move in enumerate(moves)
+        for day, stage in zip(["2026-02-25", "2026-03-25"], move)
+    ]
+    odds = models.stage_commit_odds(spark, data_of(opportunity_snapshots=rows))
+    expected = [("NA", f"typo{n}", 1, 0.0, 0.5) for n in range(1100)]
+    expected += [("NA", "a", 1, 0.5, 0.5), ("NA", "b", 1, 0.5, 0.5), ("NA", "c", 2, 0.5, 0.5)]
+    assert_same_rows(odds.collect(), [*expected, ("NA", "ping", 1, 0.0, 0.0)])
+
+
 def exact_outcomes(values):
     """All whole-dollar sums that the converting deals can have, and the chance of each."""
     chances, lowest = np.ones(1), sum(value for value in values if value < 0)

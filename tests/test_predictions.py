@@ -13,7 +13,7 @@ from quarterlight import DEFAULT_POLICY
 from quarterlight.plans import models, risk
 from quarterlight.plans.opportunities_sql import SETTLED_SNAPSHOTS
 from quarterlight.plans.risk_sql import SNAPSHOT_STEPS
-from tests.building import BOUNDARY_TABLES, by_key, columns, read_tables
+from tests.building import BOUNDARY_TABLES, by_key, columns, read_tables, reading
 from tests.comparing import assert_same_rows, sql_rows
 
 CUT = date(2026, 1, 1)
@@ -185,6 +185,19 @@ def test_profiles_are_tight_and_repeatable(spark, medium_data, data_of, out):
     assert_same_rows(again.collect(), rows)
 
 
+def test_fewer_kinds_of_account_than_profiles(spark, data_of):
+    usage = [reading(account=f"A{n}", satisfaction=60 + 10 * (n % 2)) for n in range(4)]
+    profiles = models.cluster_account_health(spark, data_of(product_usage=usage))
+    assert set(columns(profiles, "avg_satisfaction", "cluster_no")) == {(60, 1), (70, 2)}
+
+
+def test_extreme_accounts_leave_no_profile_unused(spark, data_of):
+    usage = [reading(account=f"A{n}", tickets=n, weekly_sessions=n * 37 % 100) for n in range(100)]
+    usage += [reading(account=f"X{n}", tickets=n, weekly_sessions=n) for n in (10**6, 10**9)]
+    profiles = models.cluster_account_health(spark, data_of(product_usage=usage))
+    assert set(columns(profiles, "cluster_no")) == {(n,) for n in range(1, 6)}
+
+
 def test_the_tuned_policy_ranks_held_out_losses_better_and_can_be_used(spark, medium_data):
     settings = by_key(models.tune_risk_policy(spark, medium_data), "parameter")
     tuned = replace(DEFAULT_POLICY, **{name: row.tuned_value for name, row in settings.items()})

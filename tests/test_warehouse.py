@@ -7,7 +7,6 @@ from quarterlight.operators.constraints import audit_constraints
 from quarterlight.plans import contracts, opportunities, warehouse
 from quarterlight.plans.opportunities_sql import SETTLED_SNAPSHOTS
 from quarterlight.plans.warehouse_sql import REFRESHED_QUARTERLY_PERFORMANCE, WAREHOUSE_OBJECTS
-from quarterlight.sources.folders import Versions
 from quarterlight.sources.tables import Sources
 from tests.building import BOUNDARY_TABLES, booking, columns, contract, deal, update
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -67,26 +66,27 @@ def test_seeding_twice_is_seeding_once(spark, awkward_data, out):
 
 
 def test_loaded_tables_break_no_rule_and_no_row_is_lost(spark, awkward_data, as_if_large, out):
-    first = warehouse.load_warehouse(spark, awkward_data, output_dir=out).collect()
-    assert_same_rows(warehouse.load_warehouse(spark, awkward_data, output_dir=out).collect(), first)
-
-    def stored(name):
-        return spark.read.parquet(Versions(spark, f"{out}/screened/{name}").current().path)
+    first, again = (
+        warehouse.load_warehouse(spark, awkward_data, output_dir=out, database="strict").collect()
+        for _ in range(2)
+    )
+    assert_same_rows(again, first)
 
-    loaded = {"dim_region": stored("dim_region")}
+    loaded = {"dim_region": spark.table("strict.dim_region")}
     for source, name in warehouse.WAREHOUSE_TABLES.items():
-        given = Sources(spark, awkward_data)[source]
-        assert_same_rows(stored(name).select(*given.columns).collect(), given.collect())
-        loaded[source] = stored(name).where("zone = 'warehouse'").select(*given.columns)
+        given = Sources(spark, awkward_data)[source].drop("loaded_at")
+        loaded[source] = spark.table(f"strict.{name}")
+        refused = spark.table(f"strict.{name}_quarantine").drop("loaded_at", "status")
+        assert_same_rows(loaded[source].union(refused).collect(), given.collect())
     assert audit_constraints(loaded).where("violations > 0").collect() == []
 
 
 def test_the_earliest_sound_row_of_a_key_is_loaded(spark, data_of, as_if_large, out):
     rows = [booking(amount=h or None, loaded_at=f"2026-02-11 {h:02d}:00") for h in range(20)]
     data = data_of(customer_contracts=[contract()], daily_bookings=rows[::-1] * 2, files=3)
-    warehouse.load_warehouse(spark, data, output_dir=out)
-    loaded = spark.read.parquet(f"{out}/screened/fact_daily_bookings/v000001/zone=warehouse")
-    assert columns(loaded, "booking_amount_usd") == [(1,)]
+    warehouse.bootstrap_warehouse(spark, data, output_dir=out, database="reloaded")
+    warehouse.load_warehouse(spark, data, output_dir=out, database="reloaded")
+    assert columns(spark.table("reloaded.vw_regional_forecast"), "bookings_usd") == [(1,)]
 
 
 def test_a_repeated_refresh_counts_nothing_twice(spark, awkward_data, out):
@@ -117,3 +117,10 @@ def test_a_late_older_amendment_does_not_undo_a_stored_newer_one(spark, data_of,
         accounts = contracts.upsert_contract_updates(spark, data, output_dir=out)
         found = columns(accounts, "contract_value_usd", "last_update_id", "change_type")
         assert found == [(None, 1, "updated")]
+
+
+def test_an_account_without_amendments_follows_its_contract(spark, data_of, out):
+    for value in (9, 5):
+        data = data_of(customer_contracts=[contract(value=value)])
+        accounts = contracts.upsert_contract_updates(spark, data, output_dir=out)
+        assert columns(accounts, "contract_value_usd", "change_type") == [(value, "unchanged")]
