@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarterlight.functions.numbers import or_zero, total
 from quarterlight.operators.opportunities import FINAL_STAGE
 from quarterlight.operators.skew import look_up
-from quarterlight.sources.workspace import materialize
+from quarterlight.sources.workspace import materialize, materialize_step
 
 # Stage labels are typed by hand. With up to this many in a region, its matrix fits one task.
 _MOST_STAGES_PER_TASK = 1_000
@@ -67,7 +67,7 @@ def _step_until_settled(transitions: DataFrame) -> DataFrame:
     def step(odds: DataFrame) -> DataFrame:
         there = odds.select(*stage, "commit_ever").toDF("region_code", "to_stage", "odds_there")
         ahead = look_up(moves, there, "region_code", "to_stage").groupBy(*stage)
-        return materialize(ahead.agg(F.sum("moves").alias("moves"), ever.alias("commit_ever")))
+        return materialize_step(ahead.agg(F.sum("moves").alias("moves"), ever.alias("commit_ever")))
 
     def overall(odds: DataFrame) -> float:
         return odds.agg(or_zero(F.avg("commit_ever"))).first()[0]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarterlight.functions.numbers import as_double, total
 from quarterlight.operators.periods import newest_quarter
 from quarterlight.operators.skew import look_up
-from quarterlight.sources.workspace import materialize
+from quarterlight.sources.workspace import materialize, materialize_step
 
 # Up to this many product families, each becomes a column of a table with one row per account.
 MOST_FAMILY_COLUMNS = 32
@@ -69,7 +69,7 @@ def _fit_by_joins(cells: DataFrame, passes: int) -> DataFrame:
         factors = sums.join(goals[key], key).select(key, (F.col("aim") / F.col("held")).alias("by"))
         scaled = look_up(current, factors, key)
         scaled = scaled.withColumn("balanced_target_usd", cell * F.col("by"))
-        return materialize(scaled.where(cell.isNotNull()).select(*_RESULT))
+        return materialize_step(scaled.where(cell.isNotNull()).select(*_RESULT))
 
     current = (
         look_up(cells, goals["account_id"], "account_id")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarterlight.functions.numbers import or_false
 from quarterlight.operators.ordering import running_sums
 from quarterlight.operators.skew import by_group_size, look_up
-from quarterlight.sources.workspace import materialize
+from quarterlight.sources.workspace import materialize, materialize_step
 
 TOPIC = ("account_id", "severity")
 
@@ -28,22 +28,24 @@ def _moments(alerts: DataFrame) -> DataFrame:
 
 def _walk(moments: DataFrame, wait: Column) -> DataFrame:
     """The notified moments, each with the number of ``alerts`` from it to the end of its wait."""
+    in_time, starts = F.col("moments"), F.col("starts")
 
-    def take(notified: Column, moment: Column) -> Column:
-        # The array is kept newest first.
-        last, older = notified[0], F.slice(notified, 2, F.size(notified))
-        is_due = moment["sent_at"] >= last["sent_at"] + wait
-        with_held_back = last.withField("alerts", last["alerts"] + moment["alerts"])
-        return F.when(is_due, F.concat(F.array(moment), notified)).otherwise(
-            F.concat(F.array(with_held_back), older)
-        )
+    def note_if_due(noted: Column, place: Column) -> Column:
+        is_due = in_time[place]["sent_at"] >= in_time[F.element_at(noted, -1)]["sent_at"] + wait
+        return F.when(is_due, F.concat(noted, F.array(place))).otherwise(noted)
+
+    def with_held_back(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get(starts, number + 1), F.size(in_time))
+        counts = F.slice(in_time, start + 1, end - start)["alerts"]
+        alerts = F.aggregate(counts, F.lit(0).cast("long"), lambda so_far, more: so_far + more)
+        return in_time[start].withField("alerts", alerts)
 
-    in_time = F.sort_array(F.collect_list(F.struct("sent_at", "first", "alerts")))
-    earliest, later = F.slice("moments", 1, 1), F.slice("moments", 2, F.size("moments"))
+    places = F.sequence(F.lit(0), F.size(in_time) - 1)
     return (
         moments.groupBy(*TOPIC)
-        .agg(in_time.alias("moments"))
-        .select(*TOPIC, F.inline(F.aggregate(later, earliest, take)))
+        .agg(F.sort_array(F.collect_list(F.struct("sent_at", "first", "alerts"))).alias("moments"))
+        .withColumn("starts", F.aggregate(places, F.lit([0]), note_if_due))
+        .select(*TOPIC, F.inline(F.transform(starts, with_held_back)))
     )
 
 
@@ -84,7 +86,7 @@ def _follow_links(moments: DataFrame, wait: Column) -> DataFrame:
         )
         onward = nodes.select(*TOPIC, F.col("place").alias("next"), F.col("next").alias("beyond"))
         doubled = look_up(candidates, onward, *TOPIC, "next", sized_by=nodes)
-        nodes = materialize(doubled.select(*node, F.col("beyond").alias("next"), "notified"))
+        nodes = materialize_step(doubled.select(*node, F.col("beyond").alias("next"), "notified"))
     return linked.join(nodes.where("notified"), node, "left_semi").drop("place", "next")
 
 
@@ -101,3 +103,25 @@ def suppress_repeats(alerts: DataFrame, wait: timedelta) -> DataFrame:
     return notified.select(
         "first.*", *TOPIC, "sent_at", (F.col("alerts") - 1).alias("suppressed_count")
     )
+
+
+def revise_notified(
+    notified: DataFrame, new_alerts: DataFrame, all_alerts: DataFrame, wait: timedelta
+) -> DataFrame:
+    """Bring a result of ``suppress_repeats`` up to date, redoing only what ``new_alerts`` affect.
+
+    ``all_alerts`` includes the new ones and may hold copies. Like ``notified``, it need only
+    reach back to one ``wait`` before the earliest new alert.
+    """
+    sent_at, since, reopened = F.col("sent_at"), F.col("since"), F.col("reopened_at")
+    still_waiting = (sent_at < since) & (since < sent_at + wait)
+    topics = materialize(
+        new_alerts.groupBy(*TOPIC)
+        .agg(F.min(sent_at).alias("since"))
+        .join(notified, list(TOPIC), "left")
+        .groupBy(*TOPIC)
+        .agg(F.min(F.when(still_waiting, sent_at).otherwise(since)).alias("reopened_at"))
+    )
+    standing = notified.join(topics, list(TOPIC), "left").where(~or_false(sent_at >= reopened))
+    undecided = look_up(all_alerts, topics, *TOPIC).where(sent_at >= reopened).distinct()
+    return standing.drop("reopened_at").unionByName(suppress_repeats(materialize(undecided), wait))

@@ -23,14 +23,14 @@ def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str])
     return spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 
-def append(rows: DataFrame, path: str, **options: int) -> None:
+def append(rows: DataFrame, path: str, split_by: Sequence[str] = (), **options: int) -> None:
     """Add Parquet files to a folder.
 
     Hadoop commits all the task output in its attempt's work folder, including any that a killed
     job left there. Under an attempt number of its own, a write commits only its own rows.
     """
     attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-    rows.write.options(**attempt, **options).parquet(path, mode="append")
+    rows.write.options(**attempt, **options).partitionBy(*split_by).parquet(path, mode="append")
 
 
 def append_unseen(
@@ -58,15 +58,20 @@ def store(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame
     return table.read()
 
 
+def _periods_in(folder: Folder) -> list[date]:
+    entries = (name.partition("=") for name in folder.names())
+    return [date.fromisoformat(value) for key, _, value in entries if key == _PERIOD]
+
+
+def _by_period(rows: DataFrame, period: Column) -> DataFrame:
+    """Rows laid out for few files per period; Spark splits a large period over many tasks."""
+    return rows.withColumn(_PERIOD, period).hint("rebalance", _PERIOD)
+
+
 def _period_holders(versions: Versions) -> dict[date, str]:
     """For each stored period, the path of the version that holds its current rows."""
-    holders: dict[date, str] = {}
-    for version in versions.finished():
-        for name in version.names():
-            key, _, value = name.partition("=")
-            if key == _PERIOD:
-                holders.setdefault(date.fromisoformat(value), version.path)
-    return holders
+    oldest_first = reversed(list(versions.finished()))
+    return {period: version.path for version in oldest_first for period in _periods_in(version)}
 
 
 def unused_versions(spark: SparkSession, path: str) -> list[str]:
@@ -162,17 +167,29 @@ class PeriodTable:
         version = self.versions.begin(label)
         for period in also_clear:
             (version / f"{_PERIOD}={period}").create()
-        (
-            rows.select(*self._schema.names)
-            .to(self._schema)
-            .withColumn(_PERIOD, self._period)
-            .hint("rebalance", _PERIOD)
-            .write.options(**MARK_SUCCESS)
-            .partitionBy(_PERIOD)
-            .parquet(version.path, mode="append")
-        )
+        laid_out = _by_period(rows.select(*self._schema.names).to(self._schema), self._period)
+        laid_out.write.options(**MARK_SUCCESS).parquet(version.path, "append", partitionBy=_PERIOD)
 
     def merge(self, changes: DataFrame, combine: Combine, label: str | None = None) -> None:
         """Rewrite the periods of ``changes`` as ``combine`` of their rows and the changes."""
         stored = self.read(self.periods_of(changes))
         self.replace_periods(combine(stored.unionByName(changes)), label=label)
+
+
+class WeeklyLog:
+    """Rows that are only ever added, in one folder per week. A repeated write repeats its rows."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, dated_by: str):
+        self._folder = Folder(spark, path)
+        self._schema = schema
+        self._week = F.trunc(F.col(dated_by).cast("date"), "week")
+
+    def add(self, rows: DataFrame) -> None:
+        """Append rows, without reading or rewriting any."""
+        append(_by_period(rows, self._week), self._folder.path, split_by=[_PERIOD])
+
+    def read_from(self, day: date) -> DataFrame:
+        """The rows from the week of ``day`` on."""
+        weeks = [week for week in _periods_in(self._folder) if day - week < timedelta(weeks=1)]
+        paths = [f"{self._folder.path}/{_PERIOD}={week}" for week in weeks]
+        return read_parquet(self._folder.spark, self._schema, paths)

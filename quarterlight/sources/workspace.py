@@ -39,3 +39,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def materialize_step(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, for a frame that a loop feeds back into itself.
+
+    A checkpoint keeps the plan's size estimate, which every join multiplies until computing with
+    it stalls the planner. A written table starts again from its real size.
+    """
+    spark = frame.sparkSession
+    path = output_folder(spark, None)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -12,11 +12,9 @@ from pyspark.sql.types import StructType
 
 from quarterlight.operators import alerts, signals
 from quarterlight.operators.frames import add_up, stack
-from quarterlight.operators.skew import look_up
 from quarterlight.operators.spans import alert_bursts, alert_followups, unite_spans
-from quarterlight.operators.suppression import TOPIC, suppress_repeats
-from quarterlight.sources.stored import PeriodTable, read_parquet
-from quarterlight.sources.workspace import materialize
+from quarterlight.operators.suppression import revise_notified
+from quarterlight.sources.stored import PeriodTable, WeeklyLog, read_parquet
 from quarterlight.streaming.feeds import first_deliveries
 from quarterlight.streaming.jobs import MergingJob, StreamJob
 
@@ -47,7 +45,7 @@ def _first_affected_day(changes: DataFrame, reach: Column) -> date:
 
 
 def _new_alerts(envelopes: DataFrame) -> DataFrame:
-    return alerts.inbound_alerts(first_deliveries(envelopes)).drop("message")
+    return alerts.inbound_alerts(first_deliveries(envelopes))
 
 
 class AlertRouting(StreamJob):
@@ -67,38 +65,26 @@ class AlertSuppression(MergingJob):
 
     A late alert can shift all later notifications of its topic. So every alert is logged, and a
     topic is decided again from the notification whose wait its earliest new alert falls into.
+    Redeliveries and replayed batches are dropped when the log is read; the stream has no state.
     """
 
     def __init__(self, spark: SparkSession, folder: str, wait: timedelta = timedelta(hours=24)):
         super().__init__(spark, folder)
         self._wait = wait
-        self._log = _weekly_table(spark, f"{folder}/alert_log", _ALERTS, "sent_at")
+        self._log = WeeklyLog(spark, f"{folder}/alert_log", StructType.fromDDL(_ALERTS), "sent_at")
         self._outbox = _weekly_table(spark, f"{folder}/outbox", _NOTIFIED, "sent_at")
 
     def changes(self, envelopes: DataFrame) -> DataFrame:
-        return _new_alerts(envelopes)
+        return alerts.inbound_alerts(envelopes).drop("message")
 
     def merge(self, changes: DataFrame, label: str) -> None:
-        self._log.merge(changes, lambda old_and_new: old_and_new, label)
-        sent_at, since, reopened = F.col("sent_at"), F.col("since"), F.col("reopened_at")
-        first_day = _first_affected_day(changes, sent_at - self._wait)
+        self._log.add(changes)
+        first_day = _first_affected_day(changes, F.col("sent_at") - self._wait)
         weeks = self._outbox.periods_from(first_day)
-        notified = self._outbox.read(weeks)
-
-        still_waiting = (sent_at < since) & (since < sent_at + self._wait)
-        topics = materialize(
-            changes.groupBy(*TOPIC)
-            .agg(F.min(sent_at).alias("since"))
-            .join(notified, list(TOPIC), "left")
-            .groupBy(*TOPIC)
-            .agg(F.min(F.when(still_waiting, sent_at).otherwise(since)).alias("reopened_at"))
+        revised = revise_notified(
+            self._outbox.read(weeks), changes, self._log.read_from(first_day), self._wait
         )
-        settled = notified.join(topics, list(TOPIC), "left")
-        settled = settled.where(reopened.isNull() | (sent_at < reopened))
-        recent = self._log.read(self._log.periods_from(first_day))
-        undecided = look_up(recent, topics, *TOPIC).where(sent_at >= reopened)
-        decided = suppress_repeats(undecided, self._wait)
-        self._outbox.replace_periods(stack([settled, decided]), weeks, label)
+        self._outbox.replace_periods(revised, weeks, label)
 
     def result(self) -> DataFrame:
         return self._outbox.read()

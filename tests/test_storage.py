@@ -11,7 +11,12 @@ from pyspark.sql.types import StructType
 
 from quarterlight.sources.folders import Versions
 from quarterlight.sources.stored import PeriodTable, StoredTable, append_unseen, unused_versions
-from quarterlight.sources.workspace import materialize, output_folder, shared_folder
+from quarterlight.sources.workspace import (
+    materialize,
+    materialize_step,
+    output_folder,
+    shared_folder,
+)
 
 JAN, FEB, MAR = (date(2026, month, 1) for month in (1, 2, 3))
 
@@ -94,6 +99,13 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert materialize(spark.range(3)).count() == 3
 
 
+def test_a_loop_of_self_joins_does_not_inflate_the_size_estimate(spark):
+    frame = spark.range(3, numPartitions=1)
+    for _ in range(4):
+        frame = materialize_step(frame.join(frame, "id"))
+    assert frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10_000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
