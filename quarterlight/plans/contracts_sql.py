@@ -82,6 +82,6 @@ SELECT quarter_start, region_code, count(*) AS amended_accounts,
        sum(if(was IS NULL, now, 0))::DOUBLE AS new_usd,
        sum(greatest(now - was, 0))::DOUBLE AS expansion_usd,
        sum(greatest(was - now, 0))::DOUBLE AS contraction_usd,
-       new_usd + expansion_usd - contraction_usd AS net_change_usd
+       (sum(now) - coalesce(sum(was), 0))::DOUBLE AS net_change_usd
 FROM compared GROUP BY 1, 2
 """
