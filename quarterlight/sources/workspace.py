@@ -5,8 +5,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterlight.session import session_settings
+from quarterlight.sources.folders import Versions
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffle files behind a written table again, so Spark may free them at once.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether the session is in local mode."""
@@ -41,13 +47,47 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _through_table(frame: DataFrame, path: str) -> DataFrame:
+    spark = frame.sparkSession
+    with session_settings(spark, _FREE_SHUFFLE_FILES):
+        frame.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def materialize_step(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, for a frame that a loop feeds back into itself.
+    """Like ``materialize``, but as a compressed table whose real size the planner knows.
 
     A checkpoint keeps the plan's size estimate, which every join multiplies until computing with
-    it stalls the planner. A written table starts again from its real size.
+    it stalls the planner.
     """
-    spark = frame.sparkSession
-    path = output_folder(spark, None)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _through_table(frame, output_folder(frame.sparkSession, None))
+
+
+class Scratch:
+    """The intermediate tables of one computation, which are removed when its block ends.
+
+    A result that is read after the block must be stored with ``materialize_step``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._steps = Versions(spark, output_folder(spark, None))
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.drop(*self._paths)
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Compute a frame once, into a table in the shared folder."""
+        path = self._steps.begin(uuid.uuid4().hex).path
+        table = _through_table(frame, path)
+        self._paths[table] = path
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove tables from ``keep`` that nothing will read again."""
+        for table in tables:
+            del self._paths[table]
+        self._steps.discard_own(set(self._paths.values()))
