@@ -1,6 +1,7 @@
 """Column expressions and joins that the corpus operators share."""
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ BROADCAST_BYTES_SETTING = "spark.quarterlight.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, where a lambda would do so per element."""
+    return F.transform(F.array(value), body)[0]
+
+
 def or_empty(text: ColumnOrName) -> Column:
     """The text, or the empty text where it is null."""
     return F.coalesce(text, F.lit(""))

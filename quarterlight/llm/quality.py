@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.functions.numbers import ratio
-from quarterlight.llm.columns import SPACED_WORD, beside_row, or_empty, unwrap_row
+from quarterlight.llm.columns import SPACED_WORD, beside_row, let, or_empty, unwrap_row
 
 REPEAT_WINDOW = 8
 
@@ -53,11 +53,6 @@ DEFAULT_RULES = (
 )
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, where a lambda would do so per element."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _surplus(values: Column) -> Column:
     """How many elements equal an earlier one."""
     return F.size(values) - F.size(F.array_distinct(values))
@@ -74,7 +69,7 @@ def _repeated_starts(windows: Column) -> Column:
             | (window["text"] == F.get(ordered, i + 1)["text"]),
         )
 
-    return F.sort_array(_let(F.sort_array(numbered), with_equal_neighbour)["at"])
+    return F.sort_array(let(F.sort_array(numbered), with_equal_neighbour)["at"])
 
 
 def _covered_words(starts: Column) -> Column:
@@ -95,8 +90,8 @@ def _repeat_words(words: Column) -> Column:
     windows = F.transform(
         first_words, lambda _, at: F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WINDOW))
     )
-    covered = _let(_let(windows, _repeated_starts), _covered_words)
-    return F.when(_let(probes, _surplus) > 0, covered).otherwise(0)
+    covered = let(let(windows, _repeated_starts), _covered_words)
+    return F.when(let(probes, _surplus) > 0, covered).otherwise(0)
 
 
 def text_measures(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Column:
@@ -123,7 +118,7 @@ def text_measures(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Col
 
     all_words = F.regexp_extract_all(text, F.lit(SPACED_WORD), 0)
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))
-    return _let(all_words, lambda words: _let(worded_lines, lambda lines: measure(words, lines)))
+    return let(all_words, lambda words: let(worded_lines, lambda lines: measure(words, lines)))
 
 
 def _failed_rules(measures: Column, rules: Sequence[Rule]) -> Column:
