@@ -2,10 +2,22 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterlight.llm import decontamination, mixing, quality, sharding, token_records
+from quarterlight.functions.numbers import or_false
+from quarterlight.llm import (
+    decontamination,
+    html_templates,
+    mixing,
+    near_duplicates,
+    quality,
+    repeats,
+    sharding,
+    token_records,
+    toxicity,
+    urls,
+)
 from quarterlight.llm.columns import or_empty
 from quarterlight.llm.tables import read_table
 from quarterlight.sources.workspace import output_folder
@@ -14,6 +26,11 @@ TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 
+def is_held_out(folds: int = 5) -> Column:
+    """Whether a ``doc_id`` lies in the fold whose labels no model may learn from."""
+    return or_false(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0)
+
+
 def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The words that a mix of the sources, weighted 1, 2, 3 in turn, takes from each document."""
     planned = mixing.plan_copies(read_table(spark, data_dir, "documents"), mixing.Mix(seed=seed))
@@ -21,6 +38,16 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Each document's toxicity score. The labels of one fold are held out, to test it against."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = is_held_out(folds)
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def shard_assignment(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
     """Each document's shard and slot, and where it would go if there were one shard more."""
     text = or_empty("text")
@@ -55,6 +82,39 @@ def benchmark_contamination(spark: SparkSession, data_dir: str, window_words: in
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
+    """What each document loses when all long strings that occur twice are cut out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = F.octet_length(or_empty("text")).cast("long")
+    return repeats.remove_repeats(docs, min_bytes).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Each document's class of exact and near copies, named after its least id."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_classes(docs, near_duplicates.Similarity(threshold))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block for each page. The URLs that the rules decide teach the model the rest."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    model = urls.fit_url_model(urls.labelled_by_rules(pages), pages)
+    judged = urls.judge_urls(pages, model)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without its host's template."""
+    extracted = html_templates.extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's length, symbol and repetition counts, and whether the rules keep it."""
     base_rules = F.lit([rule.name for rule in quality.BASE_RULES])
