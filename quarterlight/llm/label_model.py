@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-_ROUNDS = 30
+_MOST_ROUNDS, _SETTLED_CHANGE = 500, 1e-5
 _SMOOTHING = 0.02
 
 
@@ -78,17 +78,21 @@ def _maximize(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
 
 
 def fit_label_model(
-    votes: np.ndarray, counts: np.ndarray, known: np.ndarray, first_guess: np.ndarray
+    votes: np.ndarray, counts: np.ndarray, known: np.ndarray, guess: np.ndarray, trust: float = 0.0
 ) -> LabelModel:
     """Fit to combinations of ``votes`` that occur ``counts`` times in the corpus.
 
-    ``known[y]`` counts the labelled examples of each combination. They anchor the meaning of the
-    hidden label, and together weigh at least as much as the corpus. Without any, the fit starts
-    from ``first_guess`` and rests on the voters' agreement alone.
+    Two things keep the hidden label from drifting to some other trait of the texts. ``known[y]``
+    counts the labelled examples of each combination, which together weigh at least as much as the
+    corpus. And the ``guess`` from which the fit starts stays in it, ``trust`` times as heavy as
+    the corpus. With neither, the fit rests on the voters' agreement alone.
     """
     anchors = known * max(1.0, counts.sum() / max(known.sum(), 1))
-    posterior = first_guess
-    for _ in range(_ROUNDS):
+    anchors += np.stack([1 - guess, guess]) * counts * trust
+    posterior = guess
+    for _ in range(_MOST_ROUNDS):
         model = _maximize(votes, np.stack([1 - posterior, posterior]) * counts + anchors)
-        posterior = model.posterior(votes)
+        before, posterior = posterior, model.posterior(votes)
+        if np.allclose(before, posterior, rtol=0, atol=_SETTLED_CHANGE):
+            break
     return model

@@ -33,6 +33,8 @@ from quarterlight.operators.frames import add_up, stack
 from quarterlight.sources.workspace import Scratch
 
 _MINED_VOTERS_PER_KIND = 3
+# The weight of the prior belief that a text is toxic exactly if some lexicon fires.
+_TRUST_IN_LEXICONS = 0.25
 
 
 class ToxicityModel(NamedTuple):
@@ -100,8 +102,8 @@ def _model_of_voters(voters: Voters, corpus: DataFrame, labelled: DataFrame) ->
     tallies = add_up(voted.select("votes", *shares), ["votes"]).toArrow().sort_by("votes")
     packed, unknown, *known = (column.to_numpy() for column in tallies.columns)
     votes = _unpacked(packed, voters)
-    first_guess = np.where(votes[:, : len(voters.lexicons)].any(axis=1), 0.95, 0.001)
-    return fit_label_model(votes, unknown, np.stack(known), first_guess)
+    guess = np.where(votes[:, : len(voters.lexicons)].any(axis=1), 0.95, 0.001)
+    return fit_label_model(votes, unknown, np.stack(known), guess, _TRUST_IN_LEXICONS)
 
 
 def _relabel(

@@ -22,7 +22,9 @@ _MOST_EVIDENCE = 4
 _LABEL_UNITS = 1_000
 # What a mined cue needs: the toxic share of its evidence, its log-likelihood ratio, and its texts.
 _MIN_PRECISION, _MIN_SURPRISE, _MIN_TEXTS = 0.7, 12.0, 3
-_SWEEPS, _L1_PENALTY, _L2_PENALTY = 60, 0.2, 0.01
+# What is left of a text's weight as evidence once a further mined cue explains it.
+_EXPLAINED_WEIGHT = 0.3
+_SWEEPS, _L1_PENALTY, _L2_PENALTY = 150, 0.1, 0.1
 
 
 class Sample(NamedTuple):
@@ -84,7 +86,7 @@ def describe_sample(texts: DataFrame, max_cues: int) -> Sample:
         .groupBy("cue")
         .agg(F.sum("toxic").alias("toxic"), F.sum("every").alias("every"))
         .where((precision > 0.5) & (F.col("toxic") > 2 * _LABEL_UNITS))
-        .orderBy(F.desc(F.col("toxic") * F.log(precision / base_rate)), "cue")
+        .orderBy(F.desc(F.col("toxic") * F.log(precision / base_rate)), -F.length("cue"), "cue")
     )
     cues = [row.cue for row in best.take(max_cues)]
     schema = "text_hash bigint, label double, n_words bigint, cues array<bigint>, counts array<bigint>"
@@ -100,13 +102,19 @@ def describe_sample(texts: DataFrame, max_cues: int) -> Sample:
     return Sample(found, rows["label"].to_numpy(), base_rate)
 
 
+def _overlap(one: str, other: str) -> bool:
+    """Whether one cue begins with the other, so that both may match the same words."""
+    shorter, longer = sorted((one.rstrip("*"), other.rstrip("*")), key=len)
+    return longer.startswith(shorter)
+
+
 def mine_cues(sample: Sample) -> list[str]:
     """Pick cues one by one, each the least explicable by chance among the toxic texts still left.
 
-    Setting explained texts aside keeps out the harmless words that merely stand beside abuse.
+    Discounting explained texts keeps out the harmless words that merely stand beside abuse.
     """
-    found, size = sample.found, len(sample.found.vocabulary)
-    evidence = np.minimum(found.count, _MOST_EVIDENCE)
+    found, cues = sample.found, sample.found.vocabulary.to_pylist()
+    size, evidence = len(cues), np.minimum(found.count, _MOST_EVIDENCE)
     clean = np.bincount(found.cue, evidence * (1 - sample.labels[found.text]), size) + 1e-9
     unexplained, picked = sample.labels.copy(), []
     while size:
@@ -118,8 +126,10 @@ def mine_cues(sample: Sample) -> list[str]:
         surprise *= (precision >= _MIN_PRECISION) & (n_texts >= _MIN_TEXTS)
         if surprise.max() < _MIN_SURPRISE:
             break
-        picked.append(found.vocabulary[surprise.argmax()].as_py())
-        unexplained[found.text[found.cue == surprise.argmax()]] = 0
+        picked.append(cues[surprise.argmax()])
+        unexplained[found.text[found.cue == surprise.argmax()]] *= _EXPLAINED_WEIGHT
+        is_other = np.array([not _overlap(cue, picked[-1]) for cue in cues])
+        evidence = evidence * is_other[found.cue]
     return picked
 
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 from quarterlight.llm.text_arrays import split_words
 
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 # Common abusive words, by kind and language.
 LEXICONS = {
