@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from quarterlight.functions.numbers import or_false
 from quarterlight.operators.ordering import running_sums
 from quarterlight.operators.skew import by_group_size, look_up
-from quarterlight.sources.workspace import materialize, materialize_step
+from quarterlight.sources.workspace import Scratch, materialize
 
 TOPIC = ("account_id", "severity")
+_NODE = [*TOPIC, "place"]
 
 
 def _moments(alerts: DataFrame) -> DataFrame:
@@ -70,24 +71,29 @@ def _link(moments: DataFrame, wait: Column) -> DataFrame:
     )
 
 
+def _doubled(nodes: DataFrame) -> DataFrame:
+    """Mark what the notified nodes point at, and let every pointer jump twice as far."""
+    pointed_at = nodes.groupBy(*TOPIC, F.col("next").alias("place")).agg(
+        F.max("notified").alias("by_notified")
+    )
+    candidates = (
+        nodes.join(pointed_at, _NODE, "left")
+        .where(F.col("notified") | F.col("by_notified").isNotNull())
+        .select(*_NODE, "next", (F.col("notified") | or_false("by_notified")).alias("notified"))
+    )
+    onward = nodes.select(*TOPIC, F.col("place").alias("next"), F.col("next").alias("beyond"))
+    jumps = look_up(candidates, onward, *TOPIC, "next", sized_by=nodes)
+    return jumps.select(*_NODE, F.col("beyond").alias("next"), "notified")
+
+
 def _follow_links(moments: DataFrame, wait: Column) -> DataFrame:
     """The same result as ``_walk``, without gathering any topic's moments in one task."""
-    linked = materialize(_link(moments, wait))
-    node, is_first = [*TOPIC, "place"], F.col("place") == 1
-    nodes = linked.select(*node, "next", is_first.alias("notified"))
-    while not nodes.where(is_first & F.col("next").isNotNull()).isEmpty():
-        pointed_at = nodes.groupBy(*TOPIC, F.col("next").alias("place")).agg(
-            F.max("notified").alias("by_notified")
-        )
-        candidates = (
-            nodes.join(pointed_at, node, "left")
-            .where(F.col("notified") | F.col("by_notified").isNotNull())
-            .select(*node, "next", (F.col("notified") | or_false("by_notified")).alias("notified"))
-        )
-        onward = nodes.select(*TOPIC, F.col("place").alias("next"), F.col("next").alias("beyond"))
-        doubled = look_up(candidates, onward, *TOPIC, "next", sized_by=nodes)
-        nodes = materialize_step(doubled.select(*node, F.col("beyond").alias("next"), "notified"))
-    return linked.join(nodes.where("notified"), node, "left_semi").drop("place", "next")
+    linked, is_first = materialize(_link(moments, wait)), F.col("place") == 1
+    with Scratch(moments.sparkSession) as scratch:
+        nodes = scratch.keep(linked.select(*_NODE, "next", is_first.alias("notified")))
+        while not nodes.where(is_first & F.col("next").isNotNull()).isEmpty():
+            nodes = scratch.keep(_doubled(nodes), instead_of=nodes)
+        return materialize(linked.join(nodes.where("notified"), _NODE, "semi").drop("place", "next"))
 
 
 def suppress_repeats(alerts: DataFrame, wait: timedelta) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,20 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of all files at or under the path."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
+    def write_text(self, text: str) -> None:
+        """Make the path a new small file."""
+        with closing(self._file_system.create(self._hadoop_path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return stream.readAllBytes().decode()
+
 
 class Versions:
     """An output that is replaced by writing ``v000001``, ``v000002`` and so on beside each other.

@@ -13,6 +13,8 @@ from quarterlight.sources.folders import MARK_SUCCESS, Folder, Versions
 Combine = Callable[[DataFrame], DataFrame]
 
 _PERIOD = "period"
+_SIGN = "sign"
+_REVISION = "revision"
 
 
 def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
@@ -74,12 +76,21 @@ def _period_holders(versions: Versions) -> dict[date, str]:
     return {period: version.path for version in oldest_first for period in _periods_in(version)}
 
 
+def _current_versions(versions: Versions) -> list[str]:
+    """The paths of the newest whole version and of the revisions after it."""
+    paths = []
+    for version in versions.finished():
+        paths.append(version.path)
+        if f"-{_REVISION}" not in version.path.rpartition("/")[2]:
+            break
+    return paths
+
+
 def unused_versions(spark: SparkSession, path: str) -> list[str]:
-    """The versions of any output that later ones have wholly replaced, for a retention job."""
+    """The versions of a table that later ones have wholly replaced, for a retention job."""
     versions = Versions(spark, path)
-    in_use = set(_period_holders(versions).values())
-    older = list(versions.finished())[1:]
-    return [version.path for version in older if version.path not in in_use]
+    in_use = {*_period_holders(versions).values(), *_current_versions(versions)}
+    return [version.path for version in versions.finished() if version.path not in in_use]
 
 
 class StoredTable:
@@ -91,8 +102,7 @@ class StoredTable:
         self.versions = Versions(spark, path)
 
     def _paths_in_use(self) -> list[str]:
-        newest = self.versions.newest()
-        return [newest.path] if newest else []
+        return _current_versions(self.versions)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -117,36 +127,61 @@ class StoredTable:
         self.replace(combine(self.read().unionByName(changes)), label)
 
 
+class RevisedTable:
+    """A table of distinct rows, to which a write adds only what changes.
+
+    A revision holds the rows that came, signed +1, and those that went, signed -1; reading adds
+    the signs up. After ``compact_after`` revisions, the next write stores the whole table again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, compact_after: int = 16):
+        self._schema = StructType.fromDDL(columns)
+        self._signed = StoredTable(spark, path, StructType.fromDDL(f"{columns}, {_SIGN} bigint"))
+        self._compact_after = compact_after
+
+    def _net(self, signed: DataFrame) -> DataFrame:
+        summed = signed.groupBy(*self._schema.names).agg(F.sum(_SIGN).alias(_SIGN))
+        return summed.where(F.col(_SIGN) != 0)
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that agree with a row of ``matching`` in its columns."""
+        signed = self._signed.read()
+        if matching is not None:
+            signed = signed.join(matching.distinct(), matching.columns, "left_semi")
+        return self._net(signed).drop(_SIGN)
+
+    def revise(self, before: DataFrame, after: DataFrame, label: str | None = None) -> None:
+        """Replace the stored rows ``before`` by ``after``, unless the last write had ``label``."""
+        if label and self._signed.versions.is_at(label):
+            return
+        came, went = (
+            rows.to(self._schema).withColumn(_SIGN, F.lit(sign))
+            for rows, sign in ((after, 1), (before, -1))
+        )
+        changes = came.unionByName(went)
+        if len(_current_versions(self._signed.versions)) > self._compact_after:
+            self._signed.replace(self._net(self._signed.read().unionByName(changes)), label)
+        else:
+            name = f"{_REVISION}-{label or secrets.token_hex(4)}"
+            self._signed.replace(self._net(changes), name)
+
+
 class PeriodTable:
-    """A table in one folder per day or week, of which a write replaces only those it touches.
+    """A table in one folder per day, of which a write replaces only those it touches.
 
-    A period goes by its first day. Its rows are those in the newest finished version that has a
-    folder for it.
+    A period's rows are those in the newest finished version that has a folder for it.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        dated_by: str,
-        weekly: bool = False,
-    ):
-        day = F.col(dated_by).cast("date")
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, dated_by: str):
         self._spark = spark
         self._schema = schema
-        self._period = F.trunc(day, "week") if weekly else day
-        self._length = timedelta(days=7 if weekly else 1)
+        self._period = F.col(dated_by).cast("date")
         self.versions = Versions(spark, path)
 
     def periods_of(self, rows: DataFrame) -> list[date]:
         """The periods that ``rows`` fall into; the calendar bounds their number."""
         return [period for (period,) in rows.select(self._period).distinct().collect()]
 
-    def periods_from(self, day: date) -> list[date]:
-        """The stored periods from that of ``day`` on."""
-        return [period for period in _period_holders(self.versions) if day - period < self._length]
-
     def read(self, periods: Iterable[date] | None = None) -> DataFrame:
         """The current rows of the given periods, or of all."""
         holders = _period_holders(self.versions)

@@ -79,11 +79,13 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self.drop(*self._paths)
 
-    def keep(self, frame: DataFrame) -> DataFrame:
-        """Compute a frame once, into a table in the shared folder."""
+    def keep(self, frame: DataFrame, instead_of: DataFrame | None = None) -> DataFrame:
+        """Compute a frame once into the shared folder, and drop the table that it supersedes."""
         path = self._steps.begin(uuid.uuid4().hex).path
         table = _through_table(frame, path)
         self._paths[table] = path
+        if instead_of is not None:
+            self.drop(instead_of)
         return table
 
     def drop(self, *tables: DataFrame) -> None:

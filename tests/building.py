@@ -1,6 +1,7 @@
 """Small source tables for tests. All accounts, amounts and messages are made up."""
 
 import json
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -138,6 +139,19 @@ def columns(frame, *names):
     return [tuple(row) for row in frame.select(*names).collect()]
 
 
+def assert_rows(frame, *expected):
+    """The result has just these rows, in any order, with numbers equal to six places."""
+
+    def rounded(rows):
+        return Counter(
+            tuple(round(value, 6) if isinstance(value, float) else value for value in row)
+            for row in rows
+        )
+
+    found, wanted = rounded(frame.collect()), rounded(expected)
+    assert found == wanted, f"unexpected: {found - wanted}, missing: {wanted - found}"
+
+
 # Four accounts that sit on, or just beside, each threshold of the default policy.
 BOUNDARY_TABLES = {
     "customer_contracts": [

@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,8 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterlight.sources.folders import Versions
-from quarterlight.sources.stored import PeriodTable, StoredTable, append_unseen, unused_versions
+from quarterlight.sources.stored import (
+    PeriodTable,
+    RevisedTable,
+    StoredTable,
+    WeeklyLog,
+    append_unseen,
+    unused_versions,
+)
 from quarterlight.sources.workspace import (
+    Scratch,
     materialize,
     materialize_step,
     output_folder,
@@ -82,10 +91,33 @@ def test_periods_are_replaced_and_emptied_one_by_one(spark, schema, rows, out):
 
 
 def test_a_day_belongs_to_the_week_that_starts_on_its_monday(spark, schema, rows, out):
-    table = PeriodTable(spark, out, schema, "day", weekly=True)
-    table.replace_periods(rows((JAN, 1), (FEB, 1)))
-    assert table.periods_from(FEB) == [date(2026, 1, 26)]
-    assert table.periods_from(date(2026, 2, 2)) == []
+    log = WeeklyLog(spark, out, schema, "day")
+    log.add(rows((JAN, 1), (FEB, 1)))
+    assert log.read_from(date(2026, 1, 26)).collect() == [(FEB, 1)]
+    assert log.read_from(date(2026, 2, 2)).isEmpty()
+
+
+def test_revisions_hold_only_what_changed_and_are_compacted(spark, rows, out):
+    table = RevisedTable(spark, out, "day date, n int", compact_after=2)
+    for n in (1, 2, 2, None):
+        table.revise(table.read(), rows((JAN, 0), (FEB, n)), f"batch{n}")
+    newest = spark.read.parquet(f"{out}/v000003-revision-batchNone")
+    assert set(newest.collect()) == {(FEB, 2, -1), (FEB, None, 1)}
+    assert unused_versions(spark, out) == []
+    for n in (4, 5):
+        table.revise(table.read(rows((FEB, n)).select("day")), rows((FEB, n)), f"batch{n}")
+    assert sorted(table.read().collect()) == [(JAN, 0), (FEB, 5)]
+    assert version_names(out) == ["v000004-batch4", "v000005-revision-batch5"]
+
+
+def test_a_loop_leaves_none_of_its_steps_behind(spark):
+    with Scratch(spark) as scratch:
+        step = scratch.keep(spark.range(3))
+        for _ in range(3):
+            step = scratch.keep(step.withColumn("id", F.col("id") + 1), instead_of=step)
+        folder = Path(urlparse(step.inputFiles()[0]).path).parents[1]
+        assert sorted(step.collect()) == [(3,), (4,), (5,)] and len(version_names(folder)) == 1
+    assert version_names(folder) == []
 
 
 def test_reading_what_was_never_published_says_so(spark, out):
