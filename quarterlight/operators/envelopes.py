@@ -1,11 +1,13 @@
 """Opening JSON envelopes. Everything here works on batch and streaming DataFrames alike."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 
 def open_envelopes(envelopes: DataFrame, array: str, fields: Sequence[str]) -> DataFrame:
@@ -15,16 +17,17 @@ def open_envelopes(envelopes: DataFrame, array: str, fields: Sequence[str]) -> D
     or if it lacks the array. An element that is no object counts as one without fields.
     """
     item = f"struct<{', '.join(f'{name} string' for name in fields)}>"
-    # Spark stops reading after the first JSON value. A field placed behind the payload is
-    # reached only if the payload ends where that value does.
-    sealed = F.concat(F.lit('{"body":'), "payload", F.lit(',"sealed":true}'))
-    schema = f"body struct<{array} array<{item}>>, sealed boolean"
-    parsed = F.from_json(sealed, schema, _STRICT_JSON)
-    readable = F.col("parsed.sealed").isNotNull() & F.col("parsed.body").isNotNull()
+    # Spark stops reading after the first JSON value. So the payload becomes the first element of
+    # an array, and is whole only if the seal, whose name no sender knows, is the second and last.
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), "payload", F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<{array} array<{item}>, {_SEAL} boolean>>"
+    parsed = F.from_json(sealed, schema, _STRICT_JSON)[_SEAL]
+    body, seal = F.get("parsed", 0), F.get("parsed", 1)[_SEAL]
+    readable = body.isNotNull() & seal.isNotNull() & (F.array_size("parsed") == 2)
     # One element of the wrong type voids the whole array, which is then read element by element.
     elements = F.from_json("payload", f"{array} array<string>", _STRICT_JSON)[array]
     salvaged = F.transform(elements, lambda element: F.from_json(element, item, _STRICT_JSON))
-    items = F.when(readable, F.coalesce(F.col("parsed.body")[array], salvaged))
+    items = F.when(readable, F.coalesce(body[array], salvaged))
     opened = envelopes.withColumn("parsed", parsed)
     return opened.withColumns({"readable": readable, "items": items}).drop("parsed")
 

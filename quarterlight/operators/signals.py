@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterlight.functions.dates import utc_now_text
 from quarterlight.functions.numbers import (
+    ColumnOrName,
     as_double,
     decimals_as_doubles,
     or_zero,
@@ -25,7 +26,7 @@ TARGET_TABLES = {"booking": BOOKINGS_TABLE, "usage": USAGE_TABLE}
 ACCEPTED = "accepted"
 STATUSES = (ACCEPTED, "bad_value", "bad_type", "no_account", "no_date")
 
-# Event values are summed in this type. One that exceeds it is counted but adds nothing.
+# Event values are summed exactly in this type. One that exceeds it is summed as a double.
 AMOUNT_TYPE = "decimal(28,2)"
 
 _EVENT_FIELDS = ("event_type", "account_id", "event_date", "value")
@@ -91,12 +92,23 @@ def accepted_signals(checked: DataFrame) -> DataFrame:
 
 
 def dated_signals(envelopes: DataFrame) -> DataFrame:
-    """Accepted signals with their exact ``amount`` and their ``day``, null unless it is ISO."""
+    """Accepted signals with their ``day``, null unless it is ISO, and their value in two parts.
+
+    A value is the exact ``amount`` if it fits one, and else ``outsized``. Each part is summed on
+    its own, so that no cent is lost beside a huge value; ``whole_value`` adds the two last.
+    """
+    amount = F.col("value").try_cast(AMOUNT_TYPE)
+    outsized = F.when(amount.isNull(), F.col("value"))
     return accepted_signals(check_records(envelopes)).withColumns(
-        {"day": iso_date("event_date"), "amount": F.col("value").try_cast(AMOUNT_TYPE)}
+        {"day": iso_date("event_date"), "amount": amount, "outsized": outsized}
     )
 
 
+def whole_value(amount: ColumnOrName, outsized: ColumnOrName) -> Column:
+    """The two parts of a sum of event values as one double; a missing part counts as 0."""
+    return as_double(or_zero(amount)) + or_zero(outsized)
+
+
 def booking_signals(envelopes: DataFrame) -> DataFrame:
     """The rows of ``dated_signals`` that report a booking. Redelivered ones are exact copies."""
     booked = dated_signals(envelopes).where(F.col("target_table") == BOOKINGS_TABLE)
@@ -162,7 +174,10 @@ def reconcile_bookings(signals: DataFrame, bookings: DataFrame) -> DataFrame:
     """Account days, within the span of the booking signals, on which the feed disagrees."""
     signalled = materialize(
         signals.where(F.col("day").isNotNull()).select(
-            "account_id", F.col("day").alias("booking_date"), or_zero("amount").alias("signalled")
+            "account_id",
+            F.col("day").alias("booking_date"),
+            or_zero("amount").alias("signalled"),
+            "outsized",
         )
     )
     first_day = signalled.select(F.min("booking_date")).scalar()
@@ -175,11 +190,11 @@ def reconcile_bookings(signals: DataFrame, bookings: DataFrame) -> DataFrame:
         .groupBy("account_id", "booking_date")
         .agg(
             F.count("signalled").alias("signal_count"),
-            total("signalled").alias("signal_usd"),
+            whole_value(total("signalled"), total("outsized")).alias("signal_usd"),
             F.count("fed").alias("feed_count"),
             total("fed").alias("feed_usd"),
+            whole_value(total("signalled") - total("fed"), total("outsized")).alias("difference_usd"),
         )
-        .withColumn("difference_usd", F.col("signal_usd") - F.col("feed_usd"))
     )
     status = first_label(
         (F.col("feed_count") == 0, "signal_only"),
@@ -200,10 +215,10 @@ def screen_booking_signals(signals: DataFrame, contracts: DataFrame) -> DataFram
     return screened.withColumn("refusal", refusal).drop("known")
 
 
-def ledger_days(rows: DataFrame, day: str, amount: str, origin: str) -> DataFrame:
-    """Ledger entries: the number and exact sum of the rows per account and day."""
+def ledger_days(rows: DataFrame, day: str, value: Column, origin: str) -> DataFrame:
+    """Ledger entries: the number of rows per account and day, and the aggregate ``value``."""
     return rows.groupBy("account_id", F.col(day).alias("booking_date")).agg(
-        as_double(total(amount)).alias("bookings_usd"),
+        as_double(value).alias("bookings_usd"),
         F.count("*").alias("row_count"),
         F.lit(origin).alias("origin"),
     )

@@ -5,14 +5,19 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quarterlight.functions.numbers import total
 from quarterlight.operators import alerts, signals
-from quarterlight.sources.stored import append_unseen, store
+from quarterlight.sources.stored import RevisedTable, append_unseen, store
 from quarterlight.sources.tables import Sources
 from quarterlight.sources.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
 _RECORD_KEY = ("envelope_id", "record_no")
+_DAY_KEY = ["account_id", "booking_date"]
+_LEDGER = """
+    account_id string, booking_date date, bookings_usd double, row_count bigint, origin string
+"""
 
 
 def ingest_signals(
@@ -45,26 +50,35 @@ def reconcile_booking_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.reconcile_bookings(booked, tables.bookings)
 
 
+def update_ledger(
+    bookings: DataFrame, envelopes: DataFrame, contracts: DataFrame, folder: str
+) -> DataFrame:
+    """Restate the stored ledger's days from the feed, add the others from signals, and read it."""
+    ledger = RevisedTable(bookings.sparkSession, f"{folder}/booking_ledger", _LEDGER)
+    fed = signals.ledger_days(bookings, "booking_date", total("booking_amount_usd"), "feed")
+    ledger.revise(ledger.read(fed.select(*_DAY_KEY)), fed)
+
+    booked = signals.booking_signals(envelopes).distinct()
+    screened = signals.screen_booking_signals(booked, contracts)
+    is_refused = F.col("refusal").isNotNull()
+    append_unseen(screened.where(is_refused), f"{folder}/quarantine/booking_signals", _RECORD_KEY)
+    value = signals.whole_value(F.sum("amount"), F.sum("outsized"))
+    signalled = signals.ledger_days(screened.where(~is_refused), "day", value, "signal")
+    absent = signalled.join(ledger.read(signalled.select(*_DAY_KEY)), _DAY_KEY, "left_anti")
+    ledger.revise(absent.limit(0), absent)
+    return ledger.read()
+
+
 def merge_signals_into_bookings(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a daily ledger per account, filling the booking feed's missing days from events.
 
-    A day that the ledger already has is never changed.
+    Late feed rows restate their day. An event never changes a day that the ledger has.
     """
     tables = Sources(spark, data_dir)
     folder = output_folder(spark, output_dir)
-    ledger, day_key = f"{folder}/booking_ledger", ("account_id", "booking_date")
-    fed = signals.ledger_days(tables.bookings, "booking_date", "booking_amount_usd", "feed")
-    append_unseen(fed, ledger, day_key)
-
-    booked = signals.booking_signals(tables.signal_envelopes).distinct()
-    screened = signals.screen_booking_signals(booked, tables.contracts)
-    is_refused = F.col("refusal").isNotNull()
-    append_unseen(screened.where(is_refused), f"{folder}/quarantine/booking_signals", _RECORD_KEY)
-    signalled = signals.ledger_days(screened.where(~is_refused), "day", "amount", "signal")
-    in_reach = F.col("booking_date") >= screened.select(F.min("day")).scalar()
-    return append_unseen(signalled, ledger, day_key, among=in_reach)
+    return update_ledger(tables.bookings, tables.signal_envelopes, tables.contracts, folder)
 
 
 def route_alerts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

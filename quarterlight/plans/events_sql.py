@@ -35,7 +35,8 @@ FROM ({_CHECKED_RECORDS}) WHERE status = 'accepted'
 """
 
 DATED_SIGNALS = f"""
-SELECT DISTINCT *, try_cast(value AS DECIMAL(28, 2)) AS amount, try_cast(event_date AS DATE) AS day
+SELECT DISTINCT *, try_cast(value AS DECIMAL(28, 2)) AS amount, try_cast(event_date AS DATE) AS day,
+       if(amount IS NULL, value, 0) AS outsized
 FROM ({ACCEPTED_SIGNALS})
 WHERE length(event_date) = 10 AND day::VARCHAR = event_date
 """
@@ -59,7 +60,8 @@ GROUP BY ALL
 """
 
 _SIGNALLED_DAYS = f"""
-SELECT account_id, day AS booking_date, coalesce(sum(amount), 0) AS usd, count(*) AS n
+SELECT account_id, day AS booking_date, coalesce(sum(amount), 0) AS usd, count(*) AS n,
+       sum(outsized) AS beyond
 FROM ({BOOKING_SIGNALS}) GROUP BY ALL
 """
 _FED_DAYS = """
@@ -73,11 +75,11 @@ SELECT account_id, booking_date,
        CASE WHEN f.n IS NULL THEN 'signal_only' WHEN s.n IS NULL THEN 'feed_only'
             ELSE 'amount_differs'
        END AS status,
-       coalesce(s.n, 0) AS signal_count, coalesce(s.usd, 0)::DOUBLE AS signal_usd,
+       coalesce(s.n, 0) AS signal_count, coalesce(s.usd::DOUBLE + beyond, 0) AS signal_usd,
        coalesce(f.n, 0) AS feed_count, coalesce(f.usd, 0)::DOUBLE AS feed_usd,
-       (coalesce(s.usd, 0) - coalesce(f.usd, 0))::DOUBLE AS difference_usd
+       (coalesce(s.usd, 0) - coalesce(f.usd, 0))::DOUBLE + coalesce(beyond, 0) AS difference_usd
 FROM s FULL JOIN f USING (account_id, booking_date)
-WHERE s.usd IS DISTINCT FROM f.usd
+WHERE (s.usd IS DISTINCT FROM f.usd OR beyond != 0)
   AND booking_date BETWEEN (SELECT min(booking_date) FROM s) AND (SELECT max(booking_date) FROM s)
 """
 
@@ -86,7 +88,7 @@ WITH f AS ({_FED_DAYS})
 SELECT account_id, booking_date, usd::DOUBLE AS bookings_usd, n AS row_count, 'feed' AS origin
 FROM f
 UNION ALL
-SELECT account_id, booking_date, usd::DOUBLE, n, 'signal'
+SELECT account_id, booking_date, usd::DOUBLE + beyond, n, 'signal'
 FROM ({_SIGNALLED_DAYS}) ANTI JOIN f USING (account_id, booking_date)
 WHERE account_id IN (SELECT account_id FROM customer_contracts)
 """

@@ -6,7 +6,7 @@ _ALERTS = f"SELECT DISTINCT * EXCLUDE (message) FROM ({INBOUND_ALERTS})"
 
 DAILY_SIGNAL_TOTALS = f"""
 SELECT day AS event_date, target_table, coalesce(region_code, 'unknown') AS region_code,
-       count(*) AS signal_count, coalesce(sum(amount), 0)::DOUBLE AS value_total
+       count(*) AS signal_count, coalesce(sum(amount), 0)::DOUBLE + sum(outsized) AS value_total
 FROM ({DATED_SIGNALS}) LEFT JOIN customer_contracts USING (account_id) GROUP BY 1, 2, 3
 """
 
@@ -60,7 +60,8 @@ FROM assigned GROUP BY ALL
 
 ALERT_FOLLOWUPS = f"""
 SELECT a.account_id, alert_date, high_alerts, count(day) AS booking_count,
-       coalesce(sum(amount), 0)::DOUBLE AS bookings_usd, min(day) AS first_booking_date
+       coalesce(sum(amount), 0)::DOUBLE + coalesce(sum(outsized), 0) AS bookings_usd,
+       min(day) AS first_booking_date
 FROM (
     SELECT account_id, sent_at::DATE AS alert_date, count(*) AS high_alerts
     FROM ({_ALERTS}) WHERE severity = 'HIGH' GROUP BY ALL

@@ -7,7 +7,7 @@ import pytest
 
 from quarterlight.plans import events, streams
 from quarterlight.plans.events_sql import ACCEPTED_SIGNALS
-from tests.building import booking, by_key, columns, contract, envelope, event
+from tests.building import alert, booking, by_key, columns, contract, deliver, envelope, event
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -49,6 +49,11 @@ def test_only_one_whole_json_object_is_readable(spark, data_of):
         f"{whole} and more": (False, 0),
         f"{whole}}}": (False, 0),
         whole[:-1]: (False, 0),
+        f'{whole},"retry":1': (False, 0),
+        f'{whole},"sealed":true}} junk': (False, 0),
+        f"{whole},{whole}": (False, 0),
+        f"{whole},{{}}]}} junk": (False, 0),
+        "null": (False, 0),
         f"[{whole}]": (False, 0),
         whole.replace('"', "'"): (False, 0),
     }
@@ -104,3 +109,38 @@ def test_alert_defaults_and_count(spark, data_of, caplog):
         ("[] Forecast signal for unknown", ""),
     ]
     assert "3 notifications" in caplog.text
+
+
+def test_late_feed_rows_restate_the_ledger(spark, data_of, out):
+    data = data_of(
+        customer_contracts=[contract()],
+        daily_bookings=[booking("2026-02-10", amount=100)],
+        signal_envelopes=[envelope(1, records=[event("2026-02-11", value=7)])],
+    )
+    events.merge_signals_into_bookings(spark, data, output_dir=out)
+    late = [booking("2026-02-10", amount=50), booking("2026-02-11", amount=8)]
+    deliver(data, "daily_bookings", late)
+    ledger = events.merge_signals_into_bookings(spark, data, output_dir=out)
+    assert [row[2:] for row in sorted(ledger.collect())] == [(150, 2, "feed"), (8, 1, "feed")]
+
+
+def test_values_too_large_for_a_decimal_count_in_every_sum(spark, data_of):
+    values = {"2026-02-10": [100, 1e27], "2026-02-11": [1e27], "2026-03-01": [1e27, 0.01, -1e27]}
+    records = [event(day, value=value) for day, of_day in values.items() for value in of_day]
+    data = data_of(
+        customer_contracts=[contract()],
+        daily_bookings=[booking("2026-02-10", amount=100)],
+        signal_envelopes=[envelope(1, records=records)],
+        alert_envelopes=[envelope(1, "2026-02-10 12:00", alerts=[alert()])],
+    )
+    differences = events.reconcile_booking_signals(spark, data).orderBy("booking_date")
+    assert [row[2:] for row in differences.collect()] == [
+        ("amount_differs", 2, 1e27, 1, 100, 1e27),
+        ("signal_only", 1, 1e27, 0, 0, 1e27),
+        ("signal_only", 3, 0.01, 0, 0, 0.01),
+    ]
+    ledger = events.merge_signals_into_bookings(spark, data).orderBy("booking_date")
+    assert columns(ledger, "bookings_usd") == [(100,), (1e27,), (0.01,)]
+    totals = streams.stream_daily_signal_totals(spark, data).orderBy("event_date")
+    assert columns(totals, "value_total") == [(1e27,), (1e27,), (0.01,)]
+    assert columns(streams.stream_alert_followup(spark, data), "bookings_usd") == [(1e27,)]
