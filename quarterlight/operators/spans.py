@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterlight.functions.dates import epoch_micros
-from quarterlight.functions.numbers import as_double, or_zero
+from quarterlight.functions.numbers import or_zero
 from quarterlight.operators.periods import newest
+from quarterlight.operators.signals import whole_value
 
 
 def unite_spans(spans: DataFrame, first: str, last: str, gap: Column) -> DataFrame:
@@ -52,27 +53,30 @@ def alert_bursts(alerts: DataFrame, quiet_gap: timedelta) -> DataFrame:
     )
 
 
-def silences(spells: DataFrame, quiet_days: int) -> DataFrame:
-    """Gaps of over ``quiet_days`` after a spell, up to the next one or to anyone's newest day."""
+def pauses(spells: DataFrame) -> DataFrame:
+    """The end of each spell, with the start of the account's next one if there is any."""
     resumed = F.lead("first_day").over(Window.partitionBy("account_id").orderBy("first_day"))
-    until = F.coalesce("resumed_date", newest(spells, "last_day"))
-    return (
-        spells.select(
-            "account_id", F.col("last_day").alias("last_seen_date"), resumed.alias("resumed_date")
-        )
-        .withColumn("silent_days", F.datediff(until, "last_seen_date"))
-        .where(F.col("silent_days") > quiet_days)
+    return spells.select(
+        "account_id", F.col("last_day").alias("last_seen_date"), resumed.alias("resumed_date")
     )
 
 
+def silences(all_pauses: DataFrame, quiet_days: int) -> DataFrame:
+    """The pauses of over ``quiet_days``; an open one lasts until anyone's newest day."""
+    until = F.coalesce("resumed_date", newest(all_pauses, "last_seen_date"))
+    timed = all_pauses.withColumn("silent_days", F.datediff(until, "last_seen_date"))
+    return timed.where(F.col("silent_days") > quiet_days)
+
+
 def alert_followups(activity: DataFrame, within_days: int) -> DataFrame:
     """For each account day with high alerts, the account's bookings in the days after it.
 
     ``activity`` has one row per account and ``day``, with its ``high_alerts``, its number of
-    ``bookings`` and their ``amount``.
+    ``bookings`` and their ``amount`` and ``outsized`` value.
     """
     after = Window.partitionBy("account_id").orderBy("day_number").rangeBetween(1, within_days)
     booking_day = F.when(F.col("bookings") > 0, F.col("day"))
+    booked = whole_value(F.sum("amount").over(after), F.sum("outsized").over(after))
     return (
         activity.withColumn("day_number", F.unix_date("day"))
         .select(
@@ -80,7 +84,7 @@ def alert_followups(activity: DataFrame, within_days: int) -> DataFrame:
             F.col("day").alias("alert_date"),
             "high_alerts",
             or_zero(F.sum("bookings").over(after)).alias("booking_count"),
-            as_double(or_zero(F.sum("amount").over(after))).alias("bookings_usd"),
+            booked.alias("bookings_usd"),
             F.min(booking_day).over(after).alias("first_booking_date"),
         )
         .where(F.col("high_alerts") > 0)

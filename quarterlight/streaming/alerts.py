@@ -1,6 +1,6 @@
 """Streams over the alert envelopes.
 
-Their tables are kept by week, and a batch rewrites only the weeks that its alerts can affect.
+A batch works on its own accounts alone, and writes only the rows that it changes.
 """
 
 from datetime import date, timedelta
@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 from quarterlight.operators import alerts, signals
 from quarterlight.operators.frames import add_up, stack
 from quarterlight.operators.spans import alert_bursts, alert_followups, unite_spans
-from quarterlight.operators.suppression import revise_notified
-from quarterlight.sources.stored import PeriodTable, WeeklyLog, read_parquet
+from quarterlight.operators.suppression import TOPIC, revise_notified
+from quarterlight.sources.stored import RevisedTable, WeeklyLog, read_parquet
 from quarterlight.streaming.feeds import first_deliveries
 from quarterlight.streaming.jobs import MergingJob, StreamJob
 
@@ -27,20 +27,24 @@ _INCIDENTS = """
     account_id string, started_at timestamp_ntz, ended_at timestamp_ntz, alert_count bigint,
     high_count bigint
 """
-_ACTIVITY = "account_id string, day date, high_alerts bigint, bookings bigint, amount decimal(38,2)"
+_ACTIVITY = """
+    account_id string, day date, high_alerts bigint, bookings bigint, amount decimal(38,2),
+    outsized double
+"""
 _FOLLOWUPS = """
     account_id string, alert_date date, high_alerts bigint, booking_count bigint,
     bookings_usd double, first_booking_date date
 """
 
 
-def _weekly_table(spark: SparkSession, path: str, columns: str, dated_by: str) -> PeriodTable:
-    return PeriodTable(spark, path, StructType.fromDDL(columns), dated_by, weekly=True)
+def _day(day: date) -> Column:
+    """A date literal. Python cannot hand Spark a date before the year 1000 except as text."""
+    return F.lit(day.isoformat()).cast("date")
 
 
 def _first_affected_day(changes: DataFrame, reach: Column) -> date:
     """The earliest day that a batch can affect, if each of its rows does from ``reach`` on."""
-    first_day = F.greatest(F.min(reach).cast("date"), F.lit(date.min.isoformat()).cast("date"))
+    first_day = F.greatest(F.min(reach).cast("date"), _day(date.min))
     return changes.agg(first_day).first()[0]
 
 
@@ -72,7 +76,7 @@ class AlertSuppression(MergingJob):
         super().__init__(spark, folder)
         self._wait = wait
         self._log = WeeklyLog(spark, f"{folder}/alert_log", StructType.fromDDL(_ALERTS), "sent_at")
-        self._outbox = _weekly_table(spark, f"{folder}/outbox", _NOTIFIED, "sent_at")
+        self._outbox = RevisedTable(spark, f"{folder}/outbox", _NOTIFIED)
 
     def changes(self, envelopes: DataFrame) -> DataFrame:
         return alerts.inbound_alerts(envelopes).drop("message")
@@ -80,11 +84,10 @@ class AlertSuppression(MergingJob):
     def merge(self, changes: DataFrame, label: str) -> None:
         self._log.add(changes)
         first_day = _first_affected_day(changes, F.col("sent_at") - self._wait)
-        weeks = self._outbox.periods_from(first_day)
-        revised = revise_notified(
-            self._outbox.read(weeks), changes, self._log.read_from(first_day), self._wait
-        )
-        self._outbox.replace_periods(revised, weeks, label)
+        topics = changes.select(*TOPIC).distinct()
+        before = self._outbox.read(topics).where(F.col("sent_at") >= _day(first_day))
+        logged = self._log.read_from(first_day).join(topics, list(TOPIC), "left_semi")
+        self._outbox.revise(before, revise_notified(before, changes, logged, self._wait), label)
 
     def result(self) -> DataFrame:
         return self._outbox.read()
@@ -96,17 +99,18 @@ class AlertIncidents(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, quiet_gap: timedelta = timedelta(hours=6)):
         super().__init__(spark, folder)
         self._quiet_gap = quiet_gap
-        self._incidents = _weekly_table(spark, f"{folder}/incidents", _INCIDENTS, "ended_at")
+        self._incidents = RevisedTable(spark, f"{folder}/incidents", _INCIDENTS)
 
     def changes(self, envelopes: DataFrame) -> DataFrame:
         return _new_alerts(envelopes)
 
     def merge(self, changes: DataFrame, label: str) -> None:
         first_day = _first_affected_day(changes, F.col("sent_at") - self._quiet_gap)
-        weeks = self._incidents.periods_from(first_day)
-        spans = self._incidents.read(weeks).unionByName(alert_bursts(changes, self._quiet_gap))
+        stored = self._incidents.read(changes.select("account_id"))
+        before = stored.where(F.col("ended_at") >= _day(first_day))
+        spans = before.unionByName(alert_bursts(changes, self._quiet_gap))
         united = unite_spans(spans, "started_at", "ended_at", F.lit(self._quiet_gap))
-        self._incidents.replace_periods(united, weeks, label)
+        self._incidents.revise(before, united, label)
 
     def result(self) -> DataFrame:
         return self._incidents.read()
@@ -118,8 +122,8 @@ class AlertFollowup(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, within_days: int = 7):
         super().__init__(spark, folder)
         self._within_days = within_days
-        self._activity = _weekly_table(spark, f"{folder}/activity", _ACTIVITY, "day")
-        self._followups = _weekly_table(spark, f"{folder}/followups", _FOLLOWUPS, "alert_date")
+        self._activity = RevisedTable(spark, f"{folder}/activity", _ACTIVITY)
+        self._followups = RevisedTable(spark, f"{folder}/followups", _FOLLOWUPS)
 
     def changes(self, alert_envelopes: DataFrame, signal_envelopes: DataFrame) -> DataFrame:
         alerted = _new_alerts(alert_envelopes).where(F.col("severity") == "HIGH")
@@ -130,15 +134,18 @@ class AlertFollowup(MergingJob):
         return stack(
             [
                 alerted.select("account_id", alert_day, F.lit(1).alias("high_alerts")),
-                booked.select("account_id", "day", F.lit(1).alias("bookings"), "amount"),
+                booked.select("account_id", "day", "amount", "outsized", F.lit(1).alias("bookings")),
             ]
         )
 
     def merge(self, changes: DataFrame, label: str) -> None:
-        self._activity.merge(changes, lambda rows: add_up(rows, ["account_id", "day"]), label)
+        accounts, days = changes.select("account_id"), changes.select("account_id", "day")
+        known = self._activity.read(days)
+        self._activity.revise(known, add_up(known.unionByName(changes), days.columns), label)
         first_day = _first_affected_day(changes, F.date_sub("day", self._within_days))
-        recent = self._activity.read(self._activity.periods_from(first_day))
-        self._followups.replace_periods(alert_followups(recent, self._within_days), label=label)
+        recent = self._activity.read(accounts).where(F.col("day") >= _day(first_day))
+        before = self._followups.read(accounts).where(F.col("alert_date") >= _day(first_day))
+        self._followups.revise(before, alert_followups(recent, self._within_days), label)
 
     def result(self) -> DataFrame:
         return self._followups.read()

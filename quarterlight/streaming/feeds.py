@@ -1,21 +1,25 @@
 """Reading a source table as a stream, and dropping what is delivered twice."""
 
 import math
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarterlight.sources.folders import Folder
 from quarterlight.sources.stored import append, read_parquet
 from quarterlight.sources.tables import Sources
 
-_LANES = 256
+# Session setting: how many bytes of files a batch takes at most, unless one file is larger.
+BATCH_BYTES_SETTING = "spark.quarterlight.batchBytes"
+DEFAULT_BATCH_BYTES = 32 << 30
 
 
 def read_feed(
     spark: SparkSession, data_dir: str, table: str, work_dir: str, batches: int = 1
 ) -> DataFrame:
-    """Stream a source table, working off what it holds so far in about ``batches`` batches.
+    """Stream a source table, working off what it holds so far in ``batches`` batches or more.
 
     A table that is a Parquet folder is followed in place, so files added later are picked up.
     Spark cannot follow a single file, so its rows are copied to a folder in ``work_dir``, in
@@ -31,18 +35,22 @@ def read_feed(
 
     # By default Spark would ignore a file that arrives with a time stamp over a week old.
     reader = spark.readStream.schema(rows.schema).option("maxFileAge", "36500d")
+    batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
     if batches > 1:
-        files = read_parquet(spark, rows.schema, [path]).inputFiles()
-        reader = reader.option("maxFilesPerTrigger", max(1, math.ceil(len(files) / batches)))
-    return reader.parquet(path)
+        batch_bytes = min(batch_bytes, Folder(spark, path).size() // batches + 1)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def first_deliveries(envelopes: DataFrame) -> DataFrame:
-    """Each envelope of a stream once. The ids are kept as state, however late a copy comes.
+    """Each envelope of a stream once. Each id is kept once as state, however late a copy comes.
 
-    A stream's deduplication has no step before the shuffle. Passing through lanes first keeps a
-    flood of copies of one envelope from arriving at a single task.
+    A stream's deduplication has no step before the shuffle. So every task first thins out its own
+    rows, without state, and no flood of copies of one envelope arrives at a single task.
     """
-    lanes = envelopes.withColumn("lane", F.spark_partition_id() % _LANES)
-    thinned = lanes.dropDuplicates(["envelope_id", "lane"]).drop("lane")
-    return thinned.dropDuplicates(["envelope_id"])
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["envelope_id"]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return envelopes.mapInArrow(thin_out, envelopes.schema).dropDuplicates(["envelope_id"])

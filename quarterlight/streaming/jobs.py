@@ -2,10 +2,18 @@
 
 import logging
 import threading
+import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+    StreamingQueryListener,
+)
 
 from quarterlight.session import session_settings
 from quarterlight.sources.stored import StoredTable
@@ -16,6 +24,7 @@ log = logging.getLogger(__name__)
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STARTING = threading.Lock()
+_LAST_REPORT_SECONDS = 30
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
@@ -35,6 +44,32 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
+class _BatchReporter(StreamingQueryListener):
+    """Logs the counts of each batch of one query as it ends, and leaves when the query does."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._streams, self._job, self._run_id = spark.streams, job, None
+        self.query_name = f"{job}-{uuid.uuid4().hex[:8]}"
+        self.finished = threading.Event()
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        if event.name == self.query_name:
+            self._run_id = event.runId
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        progress = event.progress
+        if progress.runId == self._run_id:
+            counts = {"input_rows": progress.numInputRows}
+            for observed in progress.observedMetrics.values():
+                counts.update(observed.asDict())
+            log.info("%s batch %d: %s", self._job, progress.batchId, counts)
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        if event.runId == self._run_id:
+            self._streams.removeListener(self)
+            self.finished.set()
+
+
 class StreamJob(ABC):
     """A stream that keeps its checkpoint and its tables in ``folder``, and resumes from there."""
 
@@ -50,25 +85,35 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last finished batch."""
 
+    def _launch(
+        self, feeds: Sequence[DataFrame], **trigger: str | bool
+    ) -> tuple[StreamingQuery, _BatchReporter]:
+        writer = self.writer(*feeds).option("checkpointLocation", f"{self.folder}/checkpoint")
+        reporter = _BatchReporter(self.spark, type(self).__name__)
+        self.spark.streams.addListener(reporter)
+        try:
+            with _STARTING, session_settings(self.spark, _state_settings(self.spark)):
+                return writer.queryName(reporter.query_name).trigger(**trigger).start(), reporter
+        except Exception:
+            self.spark.streams.removeListener(reporter)
+            raise
+
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at intervals such as ``"1 minute"``, or else until nothing is waiting."""
+        """Run a batch at intervals such as ``"1 minute"``, or else until nothing is waiting.
+
+        Each batch's counts are logged as soon as it ends.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(*feeds).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _STARTING, session_settings(self.spark, _state_settings(self.spark)):
-            return writer.trigger(**trigger).start()
+        return self._launch(feeds, **trigger)[0]
 
     def catch_up(self, *feeds: DataFrame) -> DataFrame:
         """Process all that has arrived, log each batch's counts, and return the job's table."""
-        query = self.start(*feeds)
+        query, reporter = self._launch(feeds, availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        for progress in query.recentProgress:
-            counts = {"input_rows": progress.numInputRows}
-            for observed in progress.observedMetrics.values():
-                counts.update(observed.asDict())
-            log.info("%s batch %d: %s", type(self).__name__, progress.batchId, counts)
+            reporter.finished.wait(_LAST_REPORT_SECONDS)
         return self.result()
 
 

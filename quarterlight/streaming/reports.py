@@ -10,7 +10,7 @@ from quarterlight.operators.frames import add_up, greatest_per_key, stack
 from quarterlight.operators.renewals import renewal_near, unhealthy
 from quarterlight.policy import DEFAULT_POLICY, Policy
 from quarterlight.sources.published import REGION_SCHEMA
-from quarterlight.sources.stored import StoredTable
+from quarterlight.sources.stored import RevisedTable, StoredTable
 from quarterlight.streaming.jobs import MergingJob
 
 # In the order in which they decide which of an account's readings is its newest.
@@ -65,7 +65,7 @@ class AccountHealth(MergingJob):
         self._renewals = contracts.select("account_id", "renewal_date")
         self._policy = policy
         self._schema = StructType.fromDDL(_HEALTH)
-        self._health = StoredTable(spark, f"{folder}/health", self._schema)
+        self._health = RevisedTable(spark, f"{folder}/health", _HEALTH)
 
     def changes(self, usage: DataFrame) -> DataFrame:
         return usage
@@ -81,7 +81,8 @@ class AccountHealth(MergingJob):
             .withColumn("at_risk", unhealthy(self._policy) | renewal_near(self._policy))
             .drop("renewal_date")
         )
-        self._health.merge(flagged, self._newest, label)
+        before = self._health.read(changes.select("account_id"))
+        self._health.revise(before, self._newest(before.unionByName(flagged)), label)
 
     def result(self) -> DataFrame:
         return decimals_as_doubles(self._health.read().drop("loaded_at"))

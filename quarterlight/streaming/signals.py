@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from quarterlight.functions.numbers import decimals_as_doubles, total
 from quarterlight.operators import signals
 from quarterlight.operators.frames import add_up
-from quarterlight.operators.spans import silences, unite_spans
-from quarterlight.sources.stored import StoredTable, read_parquet
+from quarterlight.operators.spans import pauses, silences, unite_spans
+from quarterlight.sources.stored import RevisedTable, StoredTable, read_parquet
 from quarterlight.streaming.feeds import first_deliveries
 from quarterlight.streaming.jobs import MergingJob, StreamJob
 
@@ -19,10 +18,10 @@ _STAGED = """
 """
 _TOTALS = """
     event_date date, target_table string, region_code string, signal_count bigint,
-    value_total decimal(38,2)
+    amount decimal(38,2), outsized double
 """
 _SPELLS = "account_id string, first_day date, last_day date"
-_SILENCES = "account_id string, last_seen_date date, resumed_date date, silent_days int"
+_PAUSES = "account_id string, last_seen_date date, resumed_date date"
 
 
 class SignalIngest(StreamJob):
@@ -51,12 +50,12 @@ class DailySignalTotals(MergingJob):
     def changes(self, envelopes: DataFrame) -> DataFrame:
         dated = signals.dated_signals(first_deliveries(envelopes)).where(F.col("day").isNotNull())
         day = F.col("day").alias("event_date")
-        return dated.select("account_id", day, "target_table", "amount")
+        return dated.select("account_id", day, "target_table", "amount", "outsized")
 
     def merge(self, changes: DataFrame, label: str) -> None:
+        counted = changes.withColumn("signal_count", F.lit(1))
         by_region = (
-            changes.groupBy("account_id", "event_date", "target_table")
-            .agg(F.count("*").alias("signal_count"), total("amount").alias("value_total"))
+            add_up(counted, ["account_id", "event_date", "target_table"])
             .join(self._regions, "account_id", "left")
             .fillna({"region_code": "unknown"})
             .drop("account_id")
@@ -64,17 +63,21 @@ class DailySignalTotals(MergingJob):
         self._totals.merge(by_region, lambda rows: add_up(rows, self._KEY), label)
 
     def result(self) -> DataFrame:
-        return decimals_as_doubles(self._totals.read())
+        value_total = signals.whole_value("amount", "outsized").alias("value_total")
+        return self._totals.read().select(*self._KEY, "signal_count", value_total)
 
 
 class SilentAccounts(MergingJob):
-    """Keeps the periods of more than ``quiet_days`` in which an account sent no usage signal."""
+    """Keeps the periods of more than ``quiet_days`` in which an account sent no usage signal.
+
+    An open silence lengthens whenever anyone reports, so its length is worked out on reading.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, quiet_days: int = 21):
         super().__init__(spark, folder)
         self._quiet_days = quiet_days
-        self._spells = StoredTable(spark, f"{folder}/spells", StructType.fromDDL(_SPELLS))
-        self._silences = StoredTable(spark, f"{folder}/silences", StructType.fromDDL(_SILENCES))
+        self._spells = RevisedTable(spark, f"{folder}/spells", _SPELLS)
+        self._pauses = RevisedTable(spark, f"{folder}/silences", _PAUSES)
 
     def changes(self, envelopes: DataFrame) -> DataFrame:
         day = F.col("day")
@@ -85,11 +88,11 @@ class SilentAccounts(MergingJob):
         )
 
     def merge(self, changes: DataFrame, label: str) -> None:
-        gap = F.lit(self._quiet_days)
-        self._spells.merge(
-            changes.distinct(), lambda rows: unite_spans(rows, "first_day", "last_day", gap), label
-        )
-        self._silences.replace(silences(self._spells.read(), self._quiet_days), label)
+        accounts, gap = changes.select("account_id"), F.lit(self._quiet_days)
+        before = self._spells.read(accounts)
+        united = unite_spans(before.unionByName(changes.distinct()), "first_day", "last_day", gap)
+        self._spells.revise(before, united, label)
+        self._pauses.revise(self._pauses.read(accounts), pauses(self._spells.read(accounts)), label)
 
     def result(self) -> DataFrame:
-        return self._silences.read()
+        return silences(self._pauses.read(), self._quiet_days)

@@ -2,16 +2,19 @@
 
 import logging
 import os
+import time
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from quarterlight.plans import events_sql, forecast_sql, streams, streams_sql
-from quarterlight.streaming.feeds import read_feed
+from quarterlight.session import session_settings
+from quarterlight.streaming.alerts import AlertIncidents, AlertRouting
+from quarterlight.streaming.feeds import BATCH_BYTES_SETTING, read_feed
 from quarterlight.streaming.reports import RegionalForecast
 from tests.awkward import awkward_tables
-from tests.building import alert, booking, columns, deliver, envelope, event
+from tests.building import alert, booking, columns, deliver, envelope, event, reading
 from tests.comparing import assert_matches_sql
 
 FACT_FEEDS = ("daily_bookings", "opportunity_snapshots", "product_usage")
@@ -52,7 +55,7 @@ def test_resuming_after_a_crash_loses_and_repeats_nothing(spark, data_of, out, j
 def test_a_single_file_is_streamed_in_batches_and_only_once(spark, small_data, out, caplog):
     with caplog.at_level(logging.INFO, "quarterlight"):
         rows = streams.stream_route_alerts(spark, small_data, output_dir=out).count()
-    counts = [record.args[2]["notifications"] for record in caplog.records if "batch" in record.msg]
+    counts = batch_counts(caplog)
     assert len(counts) == 3 and sum(counts) == rows
     assert streams.stream_route_alerts(spark, small_data, output_dir=out).count() == rows
 
@@ -69,8 +72,8 @@ def test_on_a_cluster_the_state_is_kept_on_disk(spark, awkward_data, out, monkey
 def alerts_at(*times):
     """One alert at each "month day hour" of 2026; those digits are also its envelope's id."""
     return [
-        envelope(int(time.replace(" ", "")), f"2026-{time[:2]}-{time[3:]}:00", alerts=[alert()])
-        for time in times
+        envelope(int(at.replace(" ", "")), f"2026-{at[:2]}-{at[3:]}:00", alerts=[alert()])
+        for at in times
     ]
 
 
@@ -146,3 +149,71 @@ def test_a_running_stream_follows_its_feeds_into_a_new_quarter(spark, data_of, o
         assert columns(job.result(), "region_code") == [("EU",)]
     finally:
         query.stop()
+
+
+def batch_counts(caplog):
+    reports = (record.args for record in caplog.records if "AlertRouting" in record.getMessage())
+    return [counts["notifications"] for _, _, counts in reports]
+
+
+def test_a_running_stream_reports_a_batch_before_it_stops(spark, data_of, out, caplog):
+    feed = read_feed(spark, data_of(alert_envelopes=alerts_at("01 10 00")), "alert_envelopes", out)
+    with caplog.at_level(logging.INFO, "quarterlight"):
+        query = AlertRouting(spark, out).start(feed, every="100 milliseconds")
+        try:
+            deadline = time.monotonic() + 60
+            while not batch_counts(caplog) and time.monotonic() < deadline:
+                time.sleep(0.1)
+            assert batch_counts(caplog) == [1] and query.isActive
+        finally:
+            query.stop()
+
+
+def test_a_batch_takes_no_more_than_its_bytes(spark, data_of, caplog):
+    data = data_of(alert_envelopes=alerts_at(*(f"01 1{day} 00" for day in range(7))), files=7)
+    with session_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        with caplog.at_level(logging.INFO, "quarterlight"):
+            streams.stream_route_alerts(spark, data)
+    assert batch_counts(caplog) == [1] * 7
+
+
+def test_each_envelope_id_is_kept_once(spark, data_of, out):
+    data = data_of(alert_envelopes=alerts_at("01 10 00", "01 11 00") * 9, files=3)
+    query = AlertIncidents(spark, out).start(read_feed(spark, data, "alert_envelopes", out))
+    query.awaitTermination()
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 2
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "late"),
+    [
+        (streams.stream_alert_suppression, "outbox", "2026-01-05 23:30"),
+        (streams.stream_alert_incidents, "incidents", "2026-01-05 23:30"),
+        (streams.stream_alert_followup, "followups", "2026-01-05 23:30"),
+        (streams.stream_silent_accounts, "silences", "2026-01-06"),
+        (streams.stream_account_health, "health", "2026-01-06"),
+    ],
+)
+def test_one_late_event_writes_only_the_rows_that_it_changes(spark, data_of, out, job, table, late):
+    def feeds(days, accounts):
+        cases = [(hash((day, account)), day, account) for day in days for account in accounts]
+        return {
+            "alert_envelopes": [envelope(n, day, alerts=[alert(who)]) for n, day, who in cases],
+            "signal_envelopes": [
+                envelope(n, records=[event(day[:10], who, kind="usage")]) for n, day, who in cases
+            ],
+            "product_usage": [reading(account=who, users=int(day[8:10])) for _, day, who in cases],
+        }
+
+    def stored_files():
+        return set(Path(out).glob(f"streams/*/{table}/*/*.parquet"))
+
+    data = data_of(**feeds(["2026-01-05 23:00", "2026-02-05 23:00", "2026-03-05 23:00"], "AB"))
+    job(spark, data, output_dir=out)
+    before = stored_files()
+    for feed, rows in feeds([late], "A").items():
+        deliver(data, feed, rows)
+    assert_matches_sql(job(spark, data, output_dir=out), data, STATEMENTS[job])
+    assert before < stored_files()
+    written = spark.read.parquet(*map(str, stored_files() - before))
+    assert sorted(columns(written, "account_id", "sign")) == [("A", -1), ("A", 1)]
