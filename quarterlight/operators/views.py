@@ -130,7 +130,6 @@ def quarterly_increment(bookings: DataFrame) -> DataFrame:
     return bookings.groupBy("region_code", quarter).agg(
         F.sum("booking_amount_usd").alias("booked"),
         F.sum("target_amount_usd").alias("target"),
-        F.max("loaded_at").alias("loaded_through"),
         F.lit(None).cast("decimal(24,2)").alias("booked_before"),
         F.lit(None).cast("string").alias("change_type"),
     )
@@ -145,7 +144,6 @@ def fold_quarterly_figures(stored_and_new: DataFrame) -> DataFrame:
     return stored_and_new.groupBy("region_code", "quarter_start").agg(
         F.sum("booked").alias("booked"),
         F.sum("target").alias("target"),
-        F.max("loaded_through").alias("loaded_through"),
         F.max(F.when(is_stored, F.col("booked"))).alias("booked_before"),
         change.alias("change_type"),
     )

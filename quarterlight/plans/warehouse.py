@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlight.concurrency import run_together
+from quarterlight.functions.dates import quarter_start
 from quarterlight.operators import constraints, views
 from quarterlight.operators.constraints import LOADED
 from quarterlight.operators.frames import stack
-from quarterlight.operators.periods import newest, newest_quarter
 from quarterlight.sources.catalog import Database
 from quarterlight.sources.schemas import BUSINESS_DATES, PRIMARY_KEYS, REGIONS, without_load_time
 from quarterlight.sources.stored import StoredTable, store
@@ -130,32 +130,27 @@ def quarterly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.orderBy(F.desc("quarter_start"), "region_code")
 
 
-def fold_in_bookings(bookings: DataFrame, output_dir: str) -> DataFrame:
-    """Add the bookings loaded since the last refresh to the stored quarterly figures.
-
-    The figures record the last load time that they include, so no row is counted twice.
-    """
-    schema = views.quarterly_increment(bookings).schema
-    figures = StoredTable(bookings.sparkSession, f"{output_dir}/quarterly_figures", schema)
-    if figures.exists():
-        bookings = bookings.where(F.col("loaded_at") > newest(figures.read(), "loaded_through"))
-    if not bookings.isEmpty():
-        figures.merge(views.quarterly_increment(bookings), views.fold_quarterly_figures)
-    return views.report_quarterly_figures(figures.read())
-
-
 def refresh_quarterly_performance(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Show which quarters were restated by rows loaded since the current quarter began.
 
-    The figures are first stored as they stood then, and then refreshed with the later loads.
+    The figures as they stood then are stored, and summed again only when a new quarter begins or
+    rows with an earlier load time turn up. A refresh is those figures plus all later loads, so
+    it neither misses a row nor counts one twice, however often it runs.
     """
     bookings = Sources(spark, data_dir).bookings
     folder = output_folder(spark, output_dir)
-    is_backlog = F.col("loaded_at").cast("date") < newest_quarter(bookings, "booking_date")
-    fold_in_bookings(bookings.where(is_backlog), folder)
-    return fold_in_bookings(bookings, folder)
+    (cut,) = bookings.agg(quarter_start(F.max("booking_date"))).first()
+    is_backlog = F.col("loaded_at") < F.lit(cut).cast("timestamp_ntz")
+    backlog = bookings.where(is_backlog)
+
+    figures_at_cut = views.fold_quarterly_figures(views.quarterly_increment(backlog))
+    base = StoredTable(spark, f"{folder}/quarterly_figures_at_cut", figures_at_cut.schema)
+    base.replace(figures_at_cut, label=f"{cut}-{backlog.count()}rows")
+    later = views.quarterly_increment(bookings.where(~is_backlog))
+    refreshed = views.fold_quarterly_figures(base.read().unionByName(later))
+    return views.report_quarterly_figures(store(refreshed, f"{folder}/quarterly_figures"))
 
 
 def account_opportunity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

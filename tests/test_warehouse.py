@@ -8,7 +8,7 @@ from quarterlight.plans import contracts, opportunities, warehouse
 from quarterlight.plans.opportunities_sql import SETTLED_SNAPSHOTS
 from quarterlight.plans.warehouse_sql import REFRESHED_QUARTERLY_PERFORMANCE, WAREHOUSE_OBJECTS
 from quarterlight.sources.tables import Sources
-from tests.building import BOUNDARY_TABLES, booking, columns, contract, deal, update
+from tests.building import BOUNDARY_TABLES, booking, columns, contract, deal, deliver, update
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -95,6 +95,20 @@ def test_a_repeated_refresh_counts_nothing_twice(spark, awkward_data, out):
     assert_matches_sql(again, awkward_data, REFRESHED_QUARTERLY_PERFORMANCE)
 
 
+def test_a_refresh_misses_no_delivery_whatever_its_load_time(spark, data_of, out):
+    def refreshed_after(amount, loaded_at):
+        deliver(data, "daily_bookings", [booking(amount=amount, loaded_at=loaded_at)])
+        figures = warehouse.refresh_quarterly_performance(spark, data, output_dir=out)
+        return columns(figures, "bookings_usd", "previous_bookings_usd", "change_type")
+
+    data = data_of()
+    assert refreshed_after(100, "2026-02-11") == [(100, None, "new")]
+    assert refreshed_after(50, "2026-02-11") == [(150, None, "new")]
+    assert refreshed_after(1, "2026-02-12") == [(151, None, "new")]
+    assert len(list(Path(out, "quarterly_figures_at_cut").iterdir())) == 1
+    assert refreshed_after(9, "2025-12-31 23:59") == [(160, 9, "restated")]
+
+
 def test_snapshot_loads_merge_in_any_order_and_any_number_of_times(spark, awkward_data, out):
     snapshots = Sources(spark, awkward_data).snapshots
     for load in ("loaded_at >= '2026-01-01'", "loaded_at < '2026-02-01'", "stage_name = 'commit'"):
