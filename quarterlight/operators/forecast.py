@@ -53,11 +53,26 @@ def forecast_summary(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """One row with the whole portfolio's bookings, target, open value, renewal risk and gap."""
-    quarter = current_quarter_bookings(bookings).agg(
-        total("booking_amount_usd").alias("booked"), total("target_amount_usd").alias("target")
+    booked, deals = quarter_totals(bookings), latest_opportunities(snapshots)
+    return summarize(contracts, booked, deals, value_at_risk(contracts, usage, policy), policy)
+
+
+def quarter_totals(bookings: DataFrame, *keys: str) -> DataFrame:
+    """The current quarter's exact ``bookings_usd`` and ``target_usd``, overall or per key."""
+    grouped = current_quarter_bookings(bookings).groupBy(*keys)
+    return grouped.agg(
+        total("booking_amount_usd").alias("bookings_usd"),
+        total("target_amount_usd").alias("target_usd"),
     )
-    open_value = latest_opportunities(snapshots).agg(total("weighted_pipeline_usd"))
-    at_risk = value_at_risk(contracts, usage, policy).agg(total("at_risk_usd"))
+
+
+def summarize(
+    contracts: DataFrame, booked: DataFrame, deals: DataFrame, endangered: DataFrame, policy: Policy
+) -> DataFrame:
+    """The forecast summary from ``quarter_totals``, the open deals and ``value_at_risk``."""
+    quarter = booked.agg(total("bookings_usd").alias("booked"), total("target_usd").alias("target"))
+    open_value = deals.agg(total("weighted_pipeline_usd"))
+    at_risk = endangered.agg(total("at_risk_usd"))
     totals = quarter.withColumn("weighted_pipeline_usd", open_value.scalar())
     return decimals_as_doubles(
         totals.select(
@@ -77,19 +92,15 @@ def _regional_totals(bookings: DataFrame, snapshots: DataFrame, **parts: Column)
 
     Each of ``parts`` adds a column with the open value of the deals that meet its condition.
     """
-    booked = (
-        current_quarter_bookings(bookings)
-        .groupBy("region_code")
-        .agg(
-            total("booking_amount_usd").alias("bookings_usd"),
-            total("target_amount_usd").alias("target_usd"),
-        )
-    )
+    deals = latest_opportunities(snapshots)
+    return with_open_value(quarter_totals(bookings, "region_code"), deals, **parts)
+
+
+def with_open_value(booked: DataFrame, deals: DataFrame, **parts: Column) -> DataFrame:
+    """Add the value of the open ``deals``, and of any ``parts`` of them, to regional totals."""
     sums = {"weighted_pipeline_usd": None, **parts}
-    open_value = (
-        latest_opportunities(snapshots)
-        .groupBy("region_code")
-        .agg(*(total("weighted_pipeline_usd", where).alias(name) for name, where in sums.items()))
+    open_value = deals.groupBy("region_code").agg(
+        *(total("weighted_pipeline_usd", where).alias(name) for name, where in sums.items())
     )
     joined = booked.join(open_value, "region_code", "left")
     return joined.withColumns({name: or_zero(name) for name in sums})
@@ -99,10 +110,15 @@ def regional_forecast(
     bookings: DataFrame, snapshots: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Attainment, projected attainment and gap of each region that has booked this quarter."""
+    return forecast_regions(_regional_totals(bookings, snapshots), policy)
+
+
+def forecast_regions(totals: DataFrame, policy: Policy) -> DataFrame:
+    """The regional forecast from the totals that ``with_open_value`` gives."""
     attained = ratio("bookings_usd", "target_usd") * 100
     projected = ratio(projection(policy), "target_usd") * 100
     return decimals_as_doubles(
-        _regional_totals(bookings, snapshots).select(
+        totals.select(
             "region_code",
             "bookings_usd",
             "target_usd",

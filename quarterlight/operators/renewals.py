@@ -56,15 +56,21 @@ def value_at_risk(
 
     The value counts once per row of ``renewal_risk``. Readings are counted before the join.
     """
-    readings = (
-        latest_usage(usage)
-        .groupBy("account_id")
-        .agg(
-            F.max("usage_date").alias("usage_date"),
-            F.count("*").alias("readings"),
-            F.count_if(unhealthy(policy)).alias("unhealthy"),
-        )
-    )
+    readings = latest_usage(usage).groupBy("account_id").agg(*reading_counts(policy))
+    return weigh_readings(contracts, readings, policy)
+
+
+def reading_counts(policy: Policy) -> list[Column]:
+    """What the value at risk needs to know about an account's newest readings."""
+    return [
+        F.max("usage_date").alias("usage_date"),
+        F.count("*").alias("readings"),
+        F.count_if(unhealthy(policy)).alias("unhealthy"),
+    ]
+
+
+def weigh_readings(contracts: DataFrame, readings: DataFrame, policy: Policy) -> DataFrame:
+    """The ``value_at_risk`` from each account's ``reading_counts``."""
     flagged = F.when(renewal_near(policy), F.col("readings")).otherwise(F.col("unhealthy"))
     at_risk = (F.col("contract_value_usd") * flagged).cast("decimal(24,2)")
     monitored = readings.join(contracts, "account_id")

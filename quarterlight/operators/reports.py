@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quarterlight.concurrency import run_together
 from quarterlight.functions.numbers import fixed_point_text
 from quarterlight.functions.text import money_text, percent_text
+from quarterlight.operators import forecast, renewals, risk
 from quarterlight.operators.alerts import PORTFOLIO, forecast_alerts
 from quarterlight.operators.forecast import region_order
 from quarterlight.operators.frames import first_rows
@@ -34,9 +35,34 @@ class Outlook:
     regional: DataFrame
     scores: DataFrame
 
-    def materialized(self) -> "Outlook":
-        """The same results computed once, for building several reports from them."""
-        parts = (self.summary, self.regional, self.scores)
+    @classmethod
+    def of(
+        cls,
+        contracts: DataFrame,
+        bookings: DataFrame,
+        snapshots: DataFrame,
+        usage: DataFrame,
+        policy: Policy = DEFAULT_POLICY,
+    ) -> "Outlook":
+        """Find and sum each fact's current slice once, and derive all three results from that."""
+        slices = (
+            forecast.quarter_totals(bookings, "region_code"),
+            risk.open_deals(snapshots),
+            risk.account_health(usage, *renewals.reading_counts(policy)),
+        )
+        stores = (partial(materialize, rows) for rows in slices)
+        booked, deals, health = run_together(contracts.sparkSession, stores)
+        at_risk = renewals.weigh_readings(contracts, health, policy)
+        return cls(
+            forecast.summarize(contracts, booked, deals, at_risk, policy),
+            forecast.forecast_regions(forecast.with_open_value(booked, deals), policy),
+            risk.score_accounts(contracts, deals, health, policy),
+        )
+
+    def materialized(self, riskiest: int | None = None) -> "Outlook":
+        """The results computed once, with all scores or only the ``riskiest`` that a report shows."""
+        scores = self.scores.orderBy(*risk_order()).limit(riskiest) if riskiest else self.scores
+        parts = (self.summary, self.regional, scores)
         spark = self.summary.sparkSession
         return Outlook(*run_together(spark, (partial(materialize, part) for part in parts)))
 

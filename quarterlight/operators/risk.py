@@ -108,12 +108,19 @@ def risk_order() -> list[Column]:
     return [score.isNull(), -score, -F.col("weighted_pipeline_usd"), *by_name]
 
 
+def open_deals(snapshots: DataFrame) -> DataFrame:
+    """The ``deal_measures`` of each account and region in the newest snapshot."""
+    return latest_opportunities(snapshots).groupBy("account_id", "region_code").agg(*deal_measures())
+
+
+def account_health(usage: DataFrame, *further: Column) -> DataFrame:
+    """The ``usage_measures``, and any further aggregates, of each account's newest readings."""
+    return latest_usage(usage).groupBy("account_id").agg(*usage_measures(), *further)
+
+
 def _scored_accounts(
-    contracts: DataFrame, snapshots: DataFrame, usage: DataFrame, policy: Policy
+    contracts: DataFrame, deals: DataFrame, health: DataFrame, policy: Policy
 ) -> DataFrame:
-    deals = latest_opportunities(snapshots).groupBy("account_id", "region_code")
-    deals = deals.agg(*deal_measures())
-    health = latest_usage(usage).groupBy("account_id").agg(*usage_measures())
     most_tickets = health.join(deals, "account_id", "left_semi").agg(F.max("support_tickets"))
     # Joining on the account alone lets both joins share one partitioning.
     terms = contracts.select("account_id", F.struct(*contracts.columns).alias("contract"))
@@ -136,7 +143,14 @@ def account_risk_scores(
 
     Contract details are shown only in the region that the contract names.
     """
-    scored = _scored_accounts(contracts, snapshots, usage, policy)
+    return score_accounts(contracts, open_deals(snapshots), account_health(usage), policy)
+
+
+def score_accounts(
+    contracts: DataFrame, deals: DataFrame, health: DataFrame, policy: Policy
+) -> DataFrame:
+    """The account risk scores from ``open_deals`` and ``account_health``."""
+    scored = _scored_accounts(contracts, deals, health, policy)
     return decimals_as_doubles(scored.select(*_REPORT_COLUMNS))
 
 
@@ -169,7 +183,7 @@ def regional_action_lists(
     greatest = F.greatest(commit, slippage, tickets, satisfaction)
     rank = F.row_number().over(Window.partitionBy("region_code").orderBy(*risk_order()))
     return (
-        _scored_accounts(contracts, snapshots, usage, policy)
+        _scored_accounts(contracts, open_deals(snapshots), account_health(usage), policy)
         .where(F.col("risk_score").isNotNull())
         .withColumn("region_rank", rank)
         .where(F.col("region_rank") <= per_region)

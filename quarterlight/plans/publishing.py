@@ -18,7 +18,7 @@ from quarterlight.sources.published import EXTRACT_ORDERS, Publication
 from quarterlight.sources.schemas import MAIN_MEASURES
 from quarterlight.sources.stored import append_unseen
 from quarterlight.sources.tables import Sources
-from quarterlight.sources.workspace import output_folder
+from quarterlight.sources.workspace import materialize, output_folder
 
 # Two names that exist, one in the wrong case and one unknown: a check of a fresh publication.
 PROBE_SCENARIOS = ("combined_play", "renewal_recovery", "Combined_Play", "price_rise")
@@ -42,6 +42,23 @@ def _outlook_parts(tables: Sources, policy: Policy) -> list[DataFrame]:
     return [part(tables, policy) for part in (_summary, _regional, _scores)]
 
 
+def _outlook(tables: Sources, policy: Policy) -> Outlook:
+    return Outlook.of(tables.contracts, tables.bookings, tables.snapshots, tables.usage, policy)
+
+
+def write_reports(publication: Publication, outlook: Outlook, title: str, policy: Policy) -> None:
+    """Write the curated reports, the dashboard snapshot and the brief of a materialized outlook."""
+    brief = reports.executive_brief(reports.executive_highlights(outlook), title)
+    writes = {
+        publication.write_summary: outlook.summary,
+        publication.write_regions: outlook.regional.orderBy(*forecast.region_order()),
+        publication.write_scores: outlook.scores.orderBy(*risk.risk_order()),
+        publication.write_snapshot: reports.dashboard_snapshot(outlook, title, policy),
+        publication.write_brief: brief,
+    }
+    run_together(brief.sparkSession, (partial(write, rows) for write, rows in writes.items()))
+
+
 def _extract_writes(tables: Sources, publication: Publication) -> list[Callable[[], None]]:
     return [partial(publication.write_extract, name, tables[name]) for name in EXTRACT_ORDERS]
 
@@ -55,6 +72,13 @@ def forecast_alerts(
     return alerts.forecast_alerts(summary, scores, accounts, policy)
 
 
+def add_to_outbox(notifications: DataFrame, folder: str) -> DataFrame:
+    """Store the notifications that the outbox lacks, and return all the given ones as stored."""
+    due = materialize(notifications)
+    outbox = append_unseen(due, f"{folder}/risk_outbox", due.columns)
+    return outbox.join(due, due.columns, "left_semi")
+
+
 def notify_high_risk(
     spark: SparkSession,
     data_dir: str,
@@ -64,11 +88,12 @@ def notify_high_risk(
 ) -> DataFrame:
     """Put a notification in the outbox for each account to escalate and each region with a gap.
 
-    One that the outbox already holds word for word is not added again. Returns the outbox.
+    One that the outbox already holds word for word is not added again. Returns those of the
+    outbox's notifications that are due now.
     """
     tables = Sources(spark, data_dir)
     due = alerts.high_risk_notifications(_scores(tables, policy), _regional(tables, policy), policy)
-    return append_unseen(due, f"{output_folder(spark, output_dir)}/risk_outbox", due.columns)
+    return add_to_outbox(due, output_folder(spark, output_dir))
 
 
 def executive_highlights(
@@ -82,8 +107,8 @@ def export_raw_extracts(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Export the four source tables as CSV; returns control totals of the files as read back."""
-    publication = Publication(spark, output_folder(spark, output_dir))
-    run_together(spark, _extract_writes(Sources(spark, data_dir), publication))
+    with Publication(spark, output_folder(spark, output_dir)).run() as publication:
+        run_together(spark, _extract_writes(Sources(spark, data_dir), publication))
     return stack(column_control_totals(name, publication.extract(name)) for name in EXTRACT_ORDERS)
 
 
@@ -95,8 +120,9 @@ def reload_risk_export(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Export all account risk scores as CSV, and load them back with their types."""
-    publication = Publication(spark, output_folder(spark, output_dir))
-    publication.write_scores(_scores(Sources(spark, data_dir), policy).orderBy(*risk.risk_order()))
+    scores = _scores(Sources(spark, data_dir), policy)
+    with Publication(spark, output_folder(spark, output_dir)).run() as publication:
+        publication.write_scores(scores.orderBy(*risk.risk_order()))
     return publication.scores()
 
 
@@ -109,9 +135,9 @@ def publish_dashboard_snapshot(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Publish the dashboard's JSON document; returns its table of contents as read back."""
-    publication = Publication(spark, output_folder(spark, output_dir))
-    outlook = Outlook(*_outlook_parts(Sources(spark, data_dir), policy)).materialized()
-    publication.write_snapshot(reports.dashboard_snapshot(outlook, title, policy))
+    outlook = _outlook(Sources(spark, data_dir), policy).materialized(reports.DASHBOARD_ACCOUNTS)
+    with Publication(spark, output_folder(spark, output_dir)).run() as publication:
+        publication.write_snapshot(reports.dashboard_snapshot(outlook, title, policy))
     return reports.snapshot_contents(publication.snapshot())
 
 
@@ -124,9 +150,9 @@ def scenario_lookup(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Publish the scenarios, then answer requests for them by name from that file alone."""
-    publication = Publication(spark, output_folder(spark, output_dir))
     summary = _summary(Sources(spark, data_dir), policy)
-    publication.write_scenarios(reports.scenario_section(summary, policy))
+    with Publication(spark, output_folder(spark, output_dir)).run() as publication:
+        publication.write_scenarios(reports.scenario_section(summary, policy))
     return look_up_scenarios(reports.snapshot_section(publication.scenarios(), "scenarios"), names)
 
 
@@ -140,25 +166,17 @@ def run_all_reports(
 ) -> DataFrame:
     """The whole batch run: raw extracts, curated reports, the dashboard snapshot and the brief.
 
-    Returns a row count and a control total per output, measured on the written files.
+    The outputs replace the earlier ones together, or not at all. Returns a row count and a
+    control total per output, measured on the written files.
     """
     tables = Sources(spark, data_dir)
     publication = Publication(spark, output_folder(spark, output_dir))
-    extract_writes = _extract_writes(tables, publication)
-
-    def write_reports() -> None:
-        outlook = Outlook(*_outlook_parts(tables, policy)).materialized()
-        brief = reports.executive_brief(reports.executive_highlights(outlook), title)
-        writes = {
-            publication.write_summary: outlook.summary,
-            publication.write_regions: outlook.regional.orderBy(*forecast.region_order()),
-            publication.write_scores: outlook.scores.orderBy(*risk.risk_order()),
-            publication.write_snapshot: reports.dashboard_snapshot(outlook, title, policy),
-            publication.write_brief: brief,
-        }
-        run_together(spark, (partial(write, rows) for write, rows in writes.items()))
-
-    run_together(spark, [write_reports, *extract_writes])
+
+    def write_curated() -> None:
+        write_reports(publication, _outlook(tables, policy).materialized(), title, policy)
+
+    with publication.run():
+        run_together(spark, [write_curated, *_extract_writes(tables, publication)])
 
     outputs = {
         **{name: (publication.extract(name), MAIN_MEASURES[name]) for name in EXTRACT_ORDERS},

@@ -1,6 +1,7 @@
 """CSV, JSON and text exports for people and tools outside Spark.
 
 Each write replaces the earlier export by publishing a new version of it; see ``Versions``.
+A writer returns the name of its version, and a reader takes the newest unless one is named.
 """
 
 import uuid
@@ -19,16 +20,24 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A CSV file with line breaks in its values cannot be split, so none may outgrow one task.
+_ROWS_PER_FILE = 2_000_000
 
 
-def _publish(frame: DataFrame, path: str, file_format: str, **options: str | bool) -> None:
+def _publish(frame: DataFrame, path: str, file_format: str, **options: str | bool) -> str:
     version = Versions(frame.sparkSession, path).begin()
-    frame.write.format(file_format).options(**MARK_SUCCESS, **options).save(version.path)
+    writer = frame.write.format(file_format).option("maxRecordsPerFile", _ROWS_PER_FILE)
+    writer.options(**MARK_SUCCESS, **options).save(version.path)
+    return version.path.rpartition("/")[2]
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
+def _version_path(spark: SparkSession, path: str, version: str | None) -> str:
+    return f"{path}/{version}" if version else Versions(spark, path).current().path
+
+
+def write_csv(frame: DataFrame, path: str) -> str:
     """Export rows as CSV files with headers; file names follow the order of a sorted frame."""
-    _publish(frame, path, "csv", **_CSV_DIALECT)
+    return _publish(frame, path, "csv", **_CSV_DIALECT)
 
 
 def read_csv_files(
@@ -42,21 +51,25 @@ def read_csv_files(
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str, version: str | None = None
+) -> DataFrame:
     """Read a CSV export back with every value as it was written."""
-    return read_csv_files(spark, Versions(spark, path).current().path, schema, **_CSV_DIALECT)
+    return read_csv_files(spark, _version_path(spark, path, version), schema, **_CSV_DIALECT)
 
 
-def write_json(frame: DataFrame, path: str) -> None:
+def write_json(frame: DataFrame, path: str) -> str:
     """Export rows as JSON documents, one per line, with ISO dates and null fields kept."""
-    _publish(frame, path, "json", ignoreNullFields=False)
+    return _publish(frame, path, "json", ignoreNullFields=False)
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_json(
+    spark: SparkSession, path: str, schema: StructType | str, version: str | None = None
+) -> DataFrame:
     """Read a JSON export back; fields outside ``schema`` are ignored."""
-    return spark.read.schema(schema).json(Versions(spark, path).current().path, mode="FAILFAST")
+    return spark.read.schema(schema).json(_version_path(spark, path, version), mode="FAILFAST")
 
 
-def write_text(frame: DataFrame, path: str) -> None:
+def write_text(frame: DataFrame, path: str) -> str:
     """Export a single text column as a plain file."""
-    _publish(frame, path, "text")
+    return _publish(frame, path, "text")

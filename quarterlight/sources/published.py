@@ -1,11 +1,21 @@
 """The layout and the schemas of the published reports, for those who write and who read them."""
 
+import json
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cached_property
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarterlight.sources.exports import read_csv, read_json, write_csv, write_json, write_text
+from quarterlight.sources.folders import Versions
 from quarterlight.sources.schemas import SOURCE_SCHEMAS, without_load_time
 
+_MANIFEST = "manifest.json"
+
 # The source tables that are exported, and how their rows are sorted.
 EXTRACT_ORDERS = {
     "customer_contracts": (),
@@ -46,13 +56,55 @@ SNAPSHOT_SCHEMA = f"""
 
 
 class Publication:
-    """The reports in one folder: ``raw`` extracts, ``curated`` results, ``dashboard`` data."""
+    """The reports in one folder: ``raw`` extracts, ``curated`` results, ``dashboard`` data.
+
+    Outputs are written inside ``run``, which ends with a new ``manifest/<version>/manifest.json``.
+    That names the current folder of every output, so all of a run's outputs take effect at once.
+    A ``Publication`` keeps to the manifest that it first read, and so never mixes two runs.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._raw = f"{folder}/raw"
-        self._curated = f"{folder}/curated"
-        self._dashboard = f"{folder}/dashboard"
+        self._folder = folder
+        self._manifests = Versions(spark, f"{folder}/manifest")
+        self._pending: dict[str, str] = {}
+
+    @cached_property
+    def current(self) -> dict[str, str]:
+        """For each output, the folder with its files, both relative to the publication."""
+        newest = self._manifests.newest()
+        return json.loads((newest / _MANIFEST).read_text()) if newest else {}
+
+    @contextmanager
+    def run(self) -> Iterator[Self]:
+        """Make all that the block writes current together; if it fails, nothing changes."""
+        try:
+            yield self
+            manifest, version = self.current | self._pending, self._manifests.begin()
+            (version / _MANIFEST).write_text(json.dumps(manifest, indent=2, sort_keys=True))
+            (version / "_SUCCESS").write_text("")
+            self.current = manifest
+        finally:
+            self._pending = {}
+
+    def unused_versions(self) -> list[str]:
+        """The folders of outputs that are not current, for a retention job between runs."""
+        return [
+            version.path
+            for output, current in self.current.items()
+            for version in Versions(self._spark, f"{self._folder}/{output}").finished()
+            if version.path != f"{self._folder}/{current}"
+        ]
+
+    def _write(self, write: Callable[[DataFrame, str], str], output: str, rows: DataFrame) -> None:
+        version = write(rows, f"{self._folder}/{output}")
+        self._pending[output] = f"{output}/{version}"
+
+    def _read(self, read: Callable, output: str, schema: StructType | str) -> DataFrame:
+        current = self._pending.get(output) or self.current.get(output)
+        if current is None:
+            raise FileNotFoundError(f"Nothing has been published to {self._folder}/{output}.")
+        return read(self._spark, self._folder, schema, version=current)
 
     def write_extract(self, table: str, rows: DataFrame) -> None:
         """Publish a source table's business columns as CSV."""
@@ -61,56 +113,54 @@ class Publication:
             # The last sort key lets Spark cut a long run of equal keys into several tasks.
             lanes = extract.withColumn("lane", F.spark_partition_id())
             extract = lanes.orderBy(*order, "lane").drop("lane")
-        write_csv(extract, f"{self._raw}/{table}")
+        self._write(write_csv, f"raw/{table}", extract)
 
     def extract(self, table: str) -> DataFrame:
         """The published extract of a source table."""
-        schema = without_load_time(SOURCE_SCHEMAS[table])
-        return read_csv(self._spark, f"{self._raw}/{table}", schema)
+        return self._read(read_csv, f"raw/{table}", without_load_time(SOURCE_SCHEMAS[table]))
 
     def write_summary(self, summary: DataFrame) -> None:
         """Publish the forecast summary as JSON."""
-        write_json(summary, f"{self._curated}/forecast_summary")
+        self._write(write_json, "curated/forecast_summary", summary)
 
     def summary(self) -> DataFrame:
         """The published forecast summary."""
-        return read_json(self._spark, f"{self._curated}/forecast_summary", SUMMARY_SCHEMA)
+        return self._read(read_json, "curated/forecast_summary", SUMMARY_SCHEMA)
 
     def write_regions(self, regional: DataFrame) -> None:
         """Publish the regional forecast as CSV."""
-        write_csv(regional, f"{self._curated}/regional_forecast")
+        self._write(write_csv, "curated/regional_forecast", regional)
 
     def regions(self) -> DataFrame:
         """The published regional forecast."""
-        return read_csv(self._spark, f"{self._curated}/regional_forecast", REGION_SCHEMA)
+        return self._read(read_csv, "curated/regional_forecast", REGION_SCHEMA)
 
     def write_scores(self, scores: DataFrame) -> None:
         """Publish the account risk scores as CSV."""
-        write_csv(scores, f"{self._curated}/account_risk_scores")
+        self._write(write_csv, "curated/account_risk_scores", scores)
 
     def scores(self) -> DataFrame:
         """The published account risk scores."""
-        return read_csv(self._spark, f"{self._curated}/account_risk_scores", SCORE_SCHEMA)
+        return self._read(read_csv, "curated/account_risk_scores", SCORE_SCHEMA)
 
     def write_snapshot(self, snapshot: DataFrame) -> None:
         """Publish the nested snapshot, and a copy of that file for the dashboard."""
-        curated = f"{self._curated}/dashboard_snapshot"
-        write_json(snapshot, curated)
-        copy = read_json(self._spark, curated, SNAPSHOT_SCHEMA)
-        write_json(copy, f"{self._dashboard}/dashboard_snapshot")
+        self._write(write_json, "curated/dashboard_snapshot", snapshot)
+        copy = self._read(read_json, "curated/dashboard_snapshot", SNAPSHOT_SCHEMA)
+        self._write(write_json, "dashboard/dashboard_snapshot", copy)
 
     def snapshot(self) -> DataFrame:
         """The nested snapshot as the dashboard sees it."""
-        return read_json(self._spark, f"{self._dashboard}/dashboard_snapshot", SNAPSHOT_SCHEMA)
+        return self._read(read_json, "dashboard/dashboard_snapshot", SNAPSHOT_SCHEMA)
 
     def write_scenarios(self, section: DataFrame) -> None:
         """Publish a snapshot that has only the scenarios section."""
-        write_json(section, f"{self._curated}/scenario_snapshot")
+        self._write(write_json, "curated/scenario_snapshot", section)
 
     def scenarios(self) -> DataFrame:
         """The published snapshot of the scenarios."""
-        return read_json(self._spark, f"{self._curated}/scenario_snapshot", SCENARIOS_SCHEMA)
+        return self._read(read_json, "curated/scenario_snapshot", SCENARIOS_SCHEMA)
 
     def write_brief(self, brief: DataFrame) -> None:
         """Publish the executive brief as text."""
-        write_text(brief, f"{self._curated}/executive_brief")
+        self._write(write_text, "curated/executive_brief", brief)

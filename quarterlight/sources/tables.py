@@ -39,6 +39,8 @@ class Sources:
             path = f"{self._data_dir}/{file_name}.csv"
             if Folder(self._spark, path).exists():
                 rows = read_csv_files(self._spark, path, without_load_time(SOURCE_SCHEMAS[name]))
+                # One task reads each file; the work on its rows is spread over many.
+                rows = rows.hint("rebalance")
                 if name not in BUSINESS_DATES:
                     return rows
                 # Extracts have no load time; a row counts as loaded on its own date.

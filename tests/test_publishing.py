@@ -4,6 +4,8 @@ import csv
 import json
 from pathlib import Path
 
+import pytest
+
 from quarterlight.operators.reports import snapshot_section
 from quarterlight.plans import publishing
 from quarterlight.sources.published import EXTRACT_ORDERS, Publication
@@ -75,9 +77,29 @@ def test_sections_without_items_are_empty_lists(spark, empty_data, out):
     assert [snapshot[name] for name in ("regions", "pipeline_risk", "alerts")] == [[], [], []]
 
 
-def test_the_outbox_takes_only_new_notifications(spark, data_of, out):
-    def outbox_after(target):
+def test_the_outbox_takes_only_new_notifications_and_returns_only_due_ones(spark, data_of, out):
+    def due_and_stored_after(target):
         data = data_of(daily_bookings=[booking(amount=0, target=target)])
-        return publishing.notify_high_risk(spark, data, output_dir=out).count()
+        due = publishing.notify_high_risk(spark, data, output_dir=out)
+        return due.count(), spark.read.parquet(f"{out}/risk_outbox").count()
+
+    counts = [due_and_stored_after(target) for target in (500, 500, 700, 0)]
+    assert counts == [(1, 1), (1, 1), (1, 2), (0, 2)]
+
+
+def test_a_run_that_fails_midway_leaves_all_earlier_outputs_current(
+    spark, data_of, empty_data, out, monkeypatch
+):
+    def fail(*_):
+        raise OSError("storage is full")
+
+    publishing.run_all_reports(spark, data_of(**BOUNDARY_TABLES), output_dir=out)
+    monkeypatch.setattr(Publication, "write_snapshot", fail)
+    with pytest.raises(OSError):
+        publishing.run_all_reports(spark, empty_data, output_dir=out)
 
-    assert [outbox_after(target) for target in (500, 500, 700)] == [1, 1, 2]
+    published = Publication(spark, out)
+    assert published.extract("daily_bookings").count() == 4 and published.regions().count() == 3
+    assert f"{out}/raw/daily_bookings/v000002" in published.unused_versions()
+    (manifest,) = Path(out).glob("manifest/*/manifest.json")
+    assert json.loads(manifest.read_text())["raw/daily_bookings"] == "raw/daily_bookings/v000001"
