@@ -1,21 +1,20 @@
 """What each account will book next quarter."""
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterlight.functions.dates import month_start, months_apart
+from quarterlight.functions.dates import month_start, months_apart, quarter_start
 from quarterlight.functions.numbers import as_double, at_least_zero, mean, or_zero, ratio, total
-from quarterlight.models.fitting import Fit, measure_scales, repeatable
+from quarterlight.models.fitting import Fit, repeatable
 from quarterlight.operators.frames import stack
-from quarterlight.operators.periods import newest, newest_quarter
+from quarterlight.operators.periods import newest
 from quarterlight.operators.targets import monthly_rate
 from quarterlight.sources.workspace import materialize
 
 _AMOUNT = "booking_amount_usd"
-# With fewer accounts to learn from, the run rate is a safer guess than a fitted blend.
-_FEWEST_EXAMPLES = 100
+# The belief that an account books its run rate weighs as much as this many examples.
+_PRIOR_EXAMPLES = 10
 _TYPICAL_SATISFACTION = 80
 
 
@@ -55,14 +54,18 @@ def smooth_account_bookings(
 
 def _account_months(bookings: DataFrame, snapshots: DataFrame, usage: DataFrame) -> DataFrame:
     """Monthly activity per account. Month 0 opens the newest quarter; earlier ones are negative."""
-    cut = newest_quarter(bookings, "booking_date")
+    cut = F.lit(bookings.agg(quarter_start(F.max("booking_date"))).first()[0]).cast("date")
 
     def monthly(rows: DataFrame, day: str, *measures: Column) -> DataFrame:
         totals = rows.groupBy("account_id", month_start(day).alias("start")).agg(*measures)
         return totals.withColumn("month", months_apart("start", cut)).drop("start")
 
     def on_eve_of_a_quarter(rows: DataFrame, day: str) -> DataFrame:
-        return rows.where(months_apart(day, cut).isin(-1, -4))
+        last, earlier = (
+            (F.col(day) >= F.add_months(cut, month)) & (F.col(day) < F.add_months(cut, month + 1))
+            for month in (-1, -4)
+        )
+        return rows.where(last | earlier)
 
     return stack(
         [
@@ -109,7 +112,10 @@ def _quarter_cases(contracts: DataFrame, months: DataFrame) -> DataFrame:
 
 
 def _blend(examples: DataFrame) -> Column:
-    """Learn how to mix several estimates of a quarter's bookings, all in dollars."""
+    """Learn how to mix several estimates of a quarter's bookings, all in dollars.
+
+    A ridge regression fits corrections to the run rate, so few examples move it little.
+    """
     active, run_rate = as_double("is_active"), F.col("run_rate")
     mood = or_zero(F.col("satisfaction") / _TYPICAL_SATISFACTION - 1)
     estimates = {
@@ -120,22 +126,16 @@ def _blend(examples: DataFrame) -> Column:
         "by_mood": active * run_rate * mood,
         "by_dormant_rate": (1 - active) * run_rate,
     }
-    count, varying = measure_scales(examples.withColumns(estimates), ["actual_usd", *estimates])
-    usable = [value for name, value in estimates.items() if name in varying]
-    if count < _FEWEST_EXAMPLES or "actual_usd" not in varying or not usable:
-        return estimates["by_run_rate"]
-
+    terms, miss = list(estimates.values()), F.col("actual_usd") - estimates["by_run_rate"]
     # Large accounts vary more; weighting them down keeps one reseller from setting the blend.
     weight = 1 / F.greatest(F.abs(run_rate), F.abs("plan"), F.lit(1_000.0))
-    learner = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1.0)
-    fitted = learner.fit(
-        examples.select(
-            F.col("actual_usd").alias("label"),
-            array_to_vector(F.array(*usable)).alias("features"),
-            weight.alias("weight"),
-        )
-    )
-    return sum(value * repeatable(share) for value, share in zip(usable, fitted.coefficients))
+    products = (F.array(*(total(weight * one * other) for other in [*terms, miss])) for one in terms)
+    count, *sums = examples.agg(F.count("*"), *products).first()
+    gram, with_miss = np.array(sums)[:, :-1], np.array(sums)[:, -1]
+    ridge = np.diag(gram.diagonal() * _PRIOR_EXAMPLES / max(count, 1) + 1)
+    shares = np.linalg.solve(gram + ridge, with_miss)
+    corrections = (term * repeatable(share) for term, share in zip(terms, shares))
+    return sum(corrections, estimates["by_run_rate"])
 
 
 def predict_account_bookings(

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterlight.functions.dates import quarter_start
 from quarterlight.functions.numbers import as_double, mean, ratio
 from quarterlight.functions.text import first_label
 from quarterlight.models.fitting import Fit, clamp, fit_logistic
 from quarterlight.models.ranking import ScoreHistogram
 from quarterlight.operators.frames import stack
-from quarterlight.operators.periods import newest, newest_quarter
 from quarterlight.operators.skew import look_up
 from quarterlight.sources.workspace import materialize
 
@@ -19,9 +19,9 @@ _RECENT_DAYS = 28
 _CASE = ("account_id", "row_role", "as_of_date", "churned")
 
 
-def _cases(outcomes: DataFrame, contracts: DataFrame, usage: DataFrame) -> DataFrame:
+def _cases(outcomes: DataFrame, contracts: DataFrame, last_reading: Column) -> DataFrame:
     """Past decisions to learn from or test on, and every contract as it stands now."""
-    is_past = F.col("decision_date") < newest_quarter(usage, "usage_date")
+    is_past = F.col("decision_date") < quarter_start(last_reading)
     decided = outcomes.select(
         "account_id",
         first_label((is_past, "train"), otherwise="test").alias("row_role"),
@@ -31,17 +31,19 @@ def _cases(outcomes: DataFrame, contracts: DataFrame, usage: DataFrame) -> DataF
     current = contracts.select(
         "account_id",
         F.lit("current").alias("row_role"),
-        F.date_add(newest(usage, "usage_date"), 1).alias("as_of_date"),
+        F.date_add(last_reading, 1).alias("as_of_date"),
     )
     return stack([decided, current])
 
 
-def _activity(usage: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Usage readings and bookings as rows of one table, dated by ``day``."""
-    used = usage.withColumnRenamed("usage_date", "day").drop("loaded_at")
-    booked = bookings.select(
+def _activity(usage: DataFrame, bookings: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The readings and bookings, dated by ``day``, that cases from ``first`` to ``last`` can see."""
+    span = F.date_sub(first, _LOOKBACK_DAYS), F.date_sub(last, 1)
+    used = usage.where(F.col("usage_date").between(*span)).withColumnRenamed("usage_date", "day")
+    booked = bookings.where(F.col("booking_date").between(*span)).select(
         "account_id", F.col("booking_date").alias("day"), "booking_amount_usd", "target_amount_usd"
     )
+    used = used.drop("loaded_at")
     return stack([used.withColumn("reading", F.lit(1)), booked.withColumn("order", F.lit(1))])
 
 
@@ -81,16 +83,23 @@ def predict_renewal_churn(
     Decisions before the newest usage quarter are learned from; later ones test the model. The
     renewal date and anything dated on or after a decision would give it away, and are not used.
     """
-    cases = _cases(outcomes, contracts, usage)
-    # An account has at most one past case and one current one.
-    case_dates = cases.groupBy("account_id").agg(
-        F.collect_list(F.struct("row_role", "as_of_date")).alias("cases")
+    days = (
+        *usage.agg(F.max("usage_date")).first(),
+        *outcomes.agg(F.min("decision_date"), F.max("decision_date")).first(),
     )
+    last_reading, *decision_span = (F.lit(day).cast("date") for day in days)
+    cases, today = _cases(outcomes, contracts, last_reading), F.date_add(last_reading, 1)
+
+    # Current cases share their date, so their activity is summed without any join.
+    current = _activity(usage, bookings, today, today).withColumns(
+        {"row_role": F.lit("current"), "as_of_date": today}
+    )
+    decided = cases.where(F.col("row_role") != "current").drop("churned")
+    past = look_up(_activity(usage, bookings, *decision_span), decided, "account_id")
     age = F.datediff("as_of_date", "day")
     behaviour, standing = _behaviour(age), _standing()
     observed = (
-        look_up(_activity(usage, bookings), case_dates, "account_id")
-        .select("*", F.inline("cases"))
+        stack([past, current])
         .where(age.between(1, _LOOKBACK_DAYS))
         .groupBy("account_id", "row_role")
         .agg(*(value.alias(name) for name, value in behaviour.items()))

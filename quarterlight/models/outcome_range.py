@@ -1,55 +1,47 @@
 """The range of a region's quarter, if each open deal converts by chance.
 
-Spark reduces a region's deals to its largest distinct values, which shape the range and are
-drawn one by one, and to the sum and sum of squares of all others. Those many smaller deals act
-like a number of equal ones with the same mean and variance. Every deal counts, and the random
-trials cost the same at any size of table.
+A region's distinct deal values are ranked by size and binned on a grid that widens by 2% of the
+rank. So the few largest deals, which shape the range, have a bin each, and a billion values need
+fewer than a thousand bins per sign. The deals in a bin are drawn as equal ones with the same sum
+and, to the nearest deal, the same sum of squares. Trials are drawn in seeded blocks, a task each.
 """
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.functions.numbers import as_double, or_zero, ratio
 from quarterlight.operators.forecast import projection
-from quarterlight.operators.frames import stack
+from quarterlight.operators.ordering import running_sums
 from quarterlight.operators.periods import latest_opportunities
 from quarterlight.policy import DEFAULT_POLICY, Policy
-from quarterlight.sources.workspace import materialize
-
-# Up to this rank, Spark applies a rank filter in every task before the shuffle.
-_DRAWN_SINGLY = 1_000
 
-_SCHEMA = """
-    region_code string, bookings_usd double, target_usd double, expected_usd double,
-    miss_probability double, p10_usd double, p50_usd double, p90_usd double
+_BIN_GROWTH = 1.02
+_TRIALS_PER_BLOCK = 2_500
+_REGION = ["region_code", "bookings_usd", "target_usd", "expected_usd"]
+_TRIALS = """
+    region_code string, bookings_usd double, target_usd double, expected_usd double, outcome double
 """
 
 
-def _deal_classes(snapshots: DataFrame) -> DataFrame:
-    """Per region, a bounded list of classes: a number of ``deals``, each worth ``cents``."""
-    value, deals = F.col("value"), F.col("deals")
-    histogram = materialize(
+def _deal_bins(snapshots: DataFrame) -> DataFrame:
+    """Per region and bin, a number of ``deals`` that are each worth ``cents``."""
+    value, deals = F.col("value"), F.col("count")
+    histogram = (
         latest_opportunities(snapshots)
         .where(F.col("weighted_pipeline_usd") != 0)
         .groupBy("region_code", F.col("weighted_pipeline_usd").alias("value"))
-        .agg(F.count("*").alias("deals"))
+        .count()
     )
-    rank = F.row_number().over(Window.partitionBy("region_code").orderBy(-F.abs(value), value))
-    largest = histogram.withColumn("rank", rank).where(F.col("rank") <= _DRAWN_SINGLY).drop("rank")
-    others = (
-        stack([histogram, largest.withColumn("deals", -deals)])
-        .groupBy("region_code", value > 0)
+    return (
+        running_sums(histogram, ["region_code"], [-F.abs(value), value], rank=F.lit(1))
+        .groupBy("region_code", value > 0, F.floor(F.log(_BIN_GROWTH, "rank")))
         .agg(F.sum(value * deals).alias("sum"), F.sum(value * value * deals).alias("squares"))
-        .where(F.col("sum") != 0)
         .withColumn("deals", F.round(ratio(as_double("sum") ** 2, "squares")).cast("long"))
-    )
-    return stack(
-        [
-            largest.select("region_code", deals, as_double(value * 100).alias("cents")),
-            others.select("region_code", deals, (ratio("sum", deals) * 100).alias("cents")),
-        ]
+        .select("region_code", "deals", (ratio("sum", "deals") * 100).alias("cents"))
     )
 
 
@@ -63,26 +55,30 @@ def regional_forecast_range(
     """For each row of the regional forecast, quantiles of the outcome and the chance of a miss."""
     chance = policy.conversion_factor
 
-    def run_trials(classes: pd.DataFrame) -> pd.DataFrame:
-        region = classes[["region_code", "bookings_usd", "target_usd", "expected_usd"]].head(1)
-        generator = np.random.default_rng(seed)
-        outcomes = np.full(trials, np.rint(region["bookings_usd"].item() * 100))
-        for cents, deals in sorted(zip(classes["cents"], classes["deals"])):
-            if deals == 1:
-                outcomes += cents * (generator.random(trials, np.float32) < chance)
-            else:
-                outcomes += cents * generator.binomial(deals, chance, trials)
-        outcomes = np.rint(outcomes) / 100
-        low, middle, high = np.quantile(outcomes, [0.1, 0.5, 0.9], method="inverted_cdf")
-        missed = np.mean(outcomes < region["target_usd"].item())
-        return region.assign(miss_probability=missed, p10_usd=low, p50_usd=middle, p90_usd=high)
+    def draw_block(bins: pd.DataFrame) -> pd.DataFrame:
+        region = bins.iloc[0]
+        size = min(_TRIALS_PER_BLOCK, trials - region["block"] * _TRIALS_PER_BLOCK)
+        generator = np.random.default_rng([seed, region["block"]])
+        outcomes = np.full(size, np.rint(region["bookings_usd"] * 100))
+        for cents, deals in sorted(zip(bins["cents"], bins["deals"])):
+            outcomes += cents * generator.binomial(deals, chance, size)
+        return pd.DataFrame({**region[_REGION], "outcome": np.rint(outcomes) / 100})
 
+    blocks = F.sequence(F.lit(0), F.lit(math.ceil(trials / _TRIALS_PER_BLOCK) - 1))
+    quantiles = (
+        F.expr(f"percentile_disc({level / 100}) WITHIN GROUP (ORDER BY outcome) AS p{level}_usd")
+        for level in (10, 50, 90)
+    )
+    missed = as_double(F.col("outcome") < F.col("target_usd"))
     return (
         regional.withColumn("expected_usd", projection(policy))
-        .join(_deal_classes(snapshots), "region_code", "left")
-        .withColumns({"deals": or_zero("deals"), "cents": or_zero("cents")})
+        .join(_deal_bins(snapshots), "region_code", "left")
+        .select(*_REGION, *(or_zero(name).alias(name) for name in ("deals", "cents")))
+        .withColumn("block", F.explode(blocks))
         # The rows are few but costly, so they are not to be coalesced into one task.
-        .repartition(regional.sparkSession.sparkContext.defaultParallelism, "region_code")
-        .groupBy("region_code")
-        .applyInPandas(run_trials, _SCHEMA)
+        .repartition(regional.sparkSession.sparkContext.defaultParallelism, "region_code", "block")
+        .groupBy("region_code", "block")
+        .applyInPandas(draw_block, _TRIALS)
+        .groupBy(*_REGION)
+        .agg(F.avg(missed).alias("miss_probability"), *quantiles)
     )

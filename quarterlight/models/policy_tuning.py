@@ -18,8 +18,6 @@ from quarterlight.policy import DEFAULT_POLICY, Policy
 from quarterlight.sources.workspace import materialize
 
 _SCORED = ["snapshot_date", "account_id", "region_code"]
-# Scores have no upper end, but all above this one rank alike when a policy is rated.
-_TOP_SCORE = 1_000
 
 
 class _Setting(NamedTuple):
@@ -85,7 +83,7 @@ def _fit_weights(examples: DataFrame, policy: Policy) -> Policy:
 
 
 def _ranking(episodes: DataFrame, policy: Policy) -> ScoreHistogram:
-    return ScoreHistogram.of(episodes, "lost", risk_score(policy), _TOP_SCORE)
+    return ScoreHistogram.of(episodes, "lost", risk_score(policy))
 
 
 def _fit_thresholds(examples: DataFrame, policy: Policy) -> Policy:

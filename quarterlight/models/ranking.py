@@ -18,10 +18,13 @@ class ScoreHistogram:
     negatives: np.ndarray
 
     @classmethod
-    def of(cls, rows: DataFrame, label: str, score: Column, top: float = 1.0) -> "ScoreHistogram":
-        """Count the rows labelled 0 or 1 in the 10,001 bins of a scale from 0 to ``top``."""
-        steps_per_unit = _STEPS / top
-        step = F.least(F.greatest(F.rint(score * steps_per_unit), F.lit(0)), F.lit(_STEPS))
+    def of(cls, rows: DataFrame, label: str, score: Column) -> "ScoreHistogram":
+        """Count the rows labelled 0 or 1 by their score's first five digits, units included.
+
+        The scale has no upper end; each further power of ten adds 90,000 bins at most.
+        """
+        steps_per_unit = _STEPS / F.pow(10.0, F.floor(F.log10(F.greatest(F.abs(score), F.lit(1)))))
+        step = F.rint(score * steps_per_unit)
         bins = (
             rows.where(F.col(label).isin(0, 1))
             .groupBy((step / steps_per_unit).alias("score"))

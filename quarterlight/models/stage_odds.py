@@ -1,93 +1,88 @@
-"""The chance of reaching the commit stage, treating a region's stage moves as a Markov chain."""
+"""The chance of reaching the commit stage, treating a region's stage moves as a Markov chain.
+
+Stage labels are typed by hand, so a chain can have any number of them. It is solved exactly by
+state reduction on its sparse table of moves (Grassmann, Taksar and Heyman, 1985): a move into a
+stage is replaced by that stage's own moves, until every move ends in commit or in a loss. Each
+round bypasses many stages at once, the rarely entered first, which keeps the table sparse.
+"""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterlight.functions.numbers import or_zero, total
+from quarterlight.functions.numbers import or_false, or_zero, ratio, total
 from quarterlight.operators.opportunities import FINAL_STAGE
-from quarterlight.operators.skew import look_up
-from quarterlight.sources.workspace import materialize, materialize_step
-
-# Stage labels are typed by hand. With up to this many in a region, its matrix fits one task.
-_MOST_STAGES_PER_TASK = 1_000
-_SETTLED_CHANGE = 1e-13
-
-_SCHEMA = """
-    region_code string, stage_name string, moves bigint, commit_within_3 double, commit_ever double
-"""
-
-
-def _solve_per_region(transitions: DataFrame) -> DataFrame:
-    """Solve each region's linear equations directly."""
-
-    def solve(chain: pd.DataFrame) -> pd.DataFrame:
-        origin, stages = pd.factorize(chain["from_stage"], sort=True)
-        destination = stages.get_indexer(chain["to_stage"])
-        rate = chain["transition_rate"].to_numpy()
-        commits = (chain["to_stage"] == FINAL_STAGE).to_numpy()
-        continues = (destination >= 0) & ~commits
-
-        direct = np.bincount(origin, rate * commits)
-        step = np.zeros((len(stages), len(stages)))
-        step[origin[continues], destination[continues]] = rate[continues]
-        within_3 = direct + step @ (direct + step @ direct)
-
-        # Leaving out the stages with no path to commit makes the equations solvable.
-        hopeful = direct > 0
-        while (reaching := hopeful | (step @ hopeful > 0)).sum() > hopeful.sum():
-            hopeful = reaching
-        ever = np.zeros(len(stages))
-        onward = step[np.ix_(hopeful, hopeful)]
-        ever[hopeful] = np.linalg.solve(np.eye(len(onward)) - onward, direct[hopeful])
-
-        there = stages == FINAL_STAGE
-        return pd.DataFrame(
-            {
-                "region_code": chain["region_code"].iloc[0],
-                "stage_name": stages,
-                "moves": chain["moves"].groupby(origin).sum().to_numpy(),
-                "commit_within_3": np.where(there, 1.0, within_3.clip(0, 1)),
-                "commit_ever": np.where(there, 1.0, np.maximum(ever, within_3).clip(0, 1)),
-            }
+from quarterlight.sources.workspace import Scratch, materialize
+
+_STAGE, _TARGET = ["region_code", "stage_name"], ["region_code", "to_stage"]
+
+
+def _with_dead_ends_lost(moves: DataFrame) -> DataFrame:
+    """The moves, with no ``to_stage`` where that is neither commit nor has moves of its own."""
+    origins = moves.select(*_STAGE, F.lit(True)).distinct().toDF(*_TARGET, "goes_on")
+    target = F.when(F.col("goes_on") | (F.col("to_stage") == FINAL_STAGE), F.col("to_stage"))
+    return moves.join(origins, _TARGET, "left").select(*_STAGE, target.alias("to_stage"), "rate")
+
+
+def _one_step_further(moves: DataFrame, onward: DataFrame) -> DataFrame:
+    """Continue those ``moves`` that end in a stage which ``onward`` has moves for."""
+    second_legs = onward.toDF(*_TARGET, "beyond", "onward_rate")
+    continues = F.col("onward_rate").isNotNull()
+    return (
+        moves.join(second_legs, _TARGET, "left")
+        .groupBy(*_STAGE, F.when(continues, F.col("beyond")).otherwise(F.col("to_stage")))
+        .agg(F.sum(F.col("rate") * F.coalesce("onward_rate", F.lit(1.0))))
+        .toDF(*moves.columns)
+    )
+
+
+def _moves_of_pivots(moves: DataFrame) -> DataFrame:
+    """Where deals go, once they leave, from the stages that are entered less than all they lead to."""
+    stays = or_false(F.col("to_stage") == F.col("stage_name"))
+    rarity = F.struct(F.count("*"), F.xxhash64("to_stage"), "to_stage").alias("rarity")
+    entered = moves.where(F.col("to_stage") != FINAL_STAGE).groupBy(*_TARGET).agg(rarity)
+    pivots = (
+        moves.join(entered, _TARGET, "left")
+        .groupBy(*_STAGE)
+        .agg(F.min("rarity").alias("rarest_next"), total("rate", where=~stays).alias("leaving"))
+        .join(entered.toDF(*_STAGE, "rarity"), _STAGE)
+        .where(~or_false(F.col("rarest_next") < F.col("rarity")))
+    )
+    # Staying drops out of the rates. A deal that can only stay is lost, a move to no stage.
+    is_trapped = F.col("leaving") == 0
+    return (
+        moves.join(pivots, _STAGE)
+        .where(~stays | is_trapped)
+        .select(
+            *_STAGE, F.when(~stays, F.col("to_stage")), F.coalesce(ratio("rate", "leaving"), F.lit(1.0))
         )
+    )
 
-    return transitions.groupBy("region_code").applyInPandas(solve, _SCHEMA)
-
-
-def _step_until_settled(transitions: DataFrame) -> DataFrame:
-    """The same odds for any number of stages, looking one step further ahead with each join."""
-    stage = ["region_code", "stage_name"]
-    moves = transitions.withColumnRenamed("from_stage", "stage_name")
-    onward = F.when(F.col("to_stage") == FINAL_STAGE, 1.0).otherwise(F.col("odds_there"))
-    reached = F.least(total(F.col("transition_rate") * onward), F.lit(1.0))
-    ever = F.when(F.col("stage_name") == FINAL_STAGE, 1.0).otherwise(reached)
 
-    def step(odds: DataFrame) -> DataFrame:
-        there = odds.select(*stage, "commit_ever").toDF("region_code", "to_stage", "odds_there")
-        ahead = look_up(moves, there, "region_code", "to_stage").groupBy(*stage)
-        return materialize_step(ahead.agg(F.sum("moves").alias("moves"), ever.alias("commit_ever")))
-
-    def overall(odds: DataFrame) -> float:
-        return odds.agg(or_zero(F.avg("commit_ever"))).first()[0]
-
-    odds = moves.select(*stage).distinct().withColumn("commit_ever", F.lit(0.0))
-    for _ in range(3):
-        odds = step(odds)
-    within_3 = odds.select(*stage, "moves", F.col("commit_ever").alias("commit_within_3"))
-    # No stage's odds ever fall, so all have settled once their mean has.
-    before, now = -1.0, overall(odds)
-    while now - before > _SETTLED_CHANGE:
-        odds = step(odds)
-        before, now = now, overall(odds)
-    return within_3.join(odds.drop("moves"), stage)
+def _committing(moves: DataFrame, name: str) -> DataFrame:
+    return moves.where(F.col("to_stage") == FINAL_STAGE).select(*_STAGE, F.col("rate").alias(name))
 
 
 def stage_commit_odds(transitions: DataFrame) -> DataFrame:
     """From ``stage_transitions``, each stage's chance to commit within three steps, and ever."""
-    chains = materialize(transitions)
-    stages = chains.groupBy("region_code").agg(F.count_distinct("from_stage").alias("stages"))
-    if stages.where(F.col("stages") > _MOST_STAGES_PER_TASK).isEmpty():
-        return _solve_per_region(chains)
-    return _step_until_settled(chains)
+    is_there = F.col("stage_name") == FINAL_STAGE
+    soon = F.when(is_there, 1.0).otherwise(F.least(or_zero("soon"), F.lit(1.0)))
+    ever = F.least(F.greatest(soon, "ever"), F.lit(1.0))
+    with Scratch(transitions.sparkSession) as scratch:
+        seen = scratch.keep(
+            transitions.withColumnsRenamed({"from_stage": "stage_name", "transition_rate": "rate"})
+        )
+        steps = seen.where(~is_there).select(*_STAGE, "to_stage", "rate")
+        ends = scratch.keep(_with_dead_ends_lost(steps))
+        while not ends.where(F.col("to_stage") != FINAL_STAGE).isEmpty():
+            ends = scratch.keep(_one_step_further(ends, _moves_of_pivots(ends)), instead_of=ends)
+
+        within = steps
+        for _ in range(2):
+            within = _one_step_further(steps, within.where(F.col("to_stage") == FINAL_STAGE))
+        return materialize(
+            seen.groupBy(*_STAGE)
+            .agg(F.sum("moves").alias("moves"))
+            .join(_committing(within, "soon"), _STAGE, "left")
+            .join(_committing(ends, "ever"), _STAGE, "left")
+            .select(*_STAGE, "moves", soon.alias("commit_within_3"), ever.alias("commit_ever"))
+        )

@@ -2,84 +2,42 @@
 
 This is iterative proportional fitting (Deming and Stephan, 1940): starting from past purchases,
 each pass scales the cells to their family's goal, and then to their account's.
+
+An account's scaling follows from its own cells and the families' factors. So each account's cells
+are stored once, as an array, and a pass hands on nothing but one number per product family.
 """
 
-from pyspark.sql import Column, DataFrame
+import json
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterlight.functions.numbers import as_double, total
+from quarterlight.functions.numbers import as_double
+from quarterlight.operators.ordering import running_sums
 from quarterlight.operators.periods import newest_quarter
 from quarterlight.operators.skew import look_up
-from quarterlight.sources.workspace import materialize, materialize_step
-
-# Up to this many product families, each becomes a column of a table with one row per account.
-MOST_FAMILY_COLUMNS = 32
-
-_RESULT = ("account_id", "product_family", "history_usd", "balanced_target_usd")
-
+from quarterlight.sources.workspace import materialize
 
-def _goals(cells: DataFrame, key: str, name: str) -> DataFrame:
-    aimed = cells.where(F.col("goal").isNotNull())
-    return aimed.groupBy(key).agg(as_double(F.sum("goal")).alias(name))
 
-
-def _fit_in_columns(cells: DataFrame, family_goals: dict[str, float], passes: int) -> DataFrame:
-    """Fit with few families. A pass hands on one factor per family, and shuffles no cell."""
-    histories = [f"history_{index}" for index in range(len(family_goals))]
-    accounts = materialize(
-        cells.groupBy("account_id")
-        .agg(
-            as_double(F.sum("goal")).alias("account_goal"),
-            *(
-                total("history_usd", where=F.col("product_family") == family).alias(history)
-                for family, history in zip(family_goals, histories)
-            ),
-        )
-        .where(F.col("account_goal").isNotNull())
+def _fitted(accounts: DataFrame, factors: np.ndarray) -> DataFrame:
+    """One row per cell, with its ``target`` under the factors once its account meets its goal."""
+    factor = F.from_json(F.lit(json.dumps(factors.tolist())), "array<double>")
+    weighted = F.transform(
+        "cells", lambda cell: cell.withField("weight", cell["history_usd"] * factor[cell["family"]])
+    )
+    held = F.aggregate("cells.weight", F.lit(0.0), lambda so_far, weight: so_far + weight)
+    return (
+        accounts.withColumn("cells", weighted)
+        .withColumn("to_goal", F.col("goal") / held)
+        .select("account_id", "to_goal", F.inline("cells"))
+        .withColumn("target", F.col("weight") * F.col("to_goal"))
     )
 
-    def fitted(factors: list[float]) -> list[Column]:
-        weights = [F.col(history) * factor for history, factor in zip(histories, factors)]
-        to_account_goal = F.col("account_goal") / sum(weights)
-        return [weight * to_account_goal for weight in weights]
-
-    factors = [1.0] * len(histories)
-    current = [F.col(history) for history in histories]
-    for _ in range(passes):
-        sums = accounts.agg(*map(F.sum, current)).first()
-        factors = [f * goal / held for f, goal, held in zip(factors, family_goals.values(), sums)]
-        current = fitted(factors)
-
-    entries = [
-        F.struct(F.lit(family).alias("family"), F.col(history).alias("history"), cell.alias("cell"))
-        for family, history, cell in zip(family_goals, histories, current)
-    ]
-    unpivoted = accounts.select("account_id", F.inline(F.array(*entries))).toDF(*_RESULT)
-    return unpivoted.where(F.col("history_usd") > 0)
-
-
-def _fit_by_joins(cells: DataFrame, passes: int) -> DataFrame:
-    """Fit with any number of families, joining each key's factor back to its cells."""
-    sides = ("product_family", "account_id")
-    goals = {key: materialize(_goals(cells, key, "aim")) for key in sides}
-    cell = F.col("balanced_target_usd")
-
-    def scaled_to_goals(current: DataFrame, key: str) -> DataFrame:
-        sums = current.groupBy(key).agg(F.sum(cell).alias("held"))
-        factors = sums.join(goals[key], key).select(key, (F.col("aim") / F.col("held")).alias("by"))
-        scaled = look_up(current, factors, key)
-        scaled = scaled.withColumn("balanced_target_usd", cell * F.col("by"))
-        return materialize_step(scaled.where(cell.isNotNull()).select(*_RESULT))
 
-    current = (
-        look_up(cells, goals["account_id"], "account_id")
-        .where(F.col("aim").isNotNull())
-        .withColumn("balanced_target_usd", F.col("history_usd"))
-        .select(*_RESULT)
-    )
-    for _ in range(passes):
-        current = scaled_to_goals(scaled_to_goals(current, "product_family"), "account_id")
-    return current
+def _per_family(cells: DataFrame, measure: str) -> np.ndarray:
+    sums = cells.groupBy("family").agg(F.sum(measure)).collect()
+    return np.array([value for _, value in sorted(sums)])
 
 
 def balance_quarter_targets(bookings: DataFrame, passes: int = 20) -> DataFrame:
@@ -98,9 +56,23 @@ def balance_quarter_targets(bookings: DataFrame, passes: int = 20) -> DataFrame:
             as_double(F.sum("booking_amount_usd")).alias("history_usd"), F.sum("goal").alias("goal")
         )
     )
-    families = _goals(cells, "product_family", "goal").take(MOST_FAMILY_COLUMNS + 1)
-    if len(families) > MOST_FAMILY_COLUMNS:
-        return _fit_by_joins(cells, passes)
-    if not families:
-        return cells.withColumn("balanced_target_usd", F.col("history_usd")).select(*_RESULT)
-    return _fit_in_columns(cells, dict(sorted(families)), passes)
+    goal, has_goal = as_double(F.sum("goal")).alias("goal"), F.col("goal").isNotNull()
+    aimed = cells.groupBy("product_family").agg(goal).where(has_goal)
+    numbered = running_sums(aimed, [], ["product_family"], rank=F.lit(1))
+    families = materialize(numbered.withColumn("family", (F.col("rank") - 1).cast("int")))
+    listed = F.sort_array(F.collect_list(F.struct("family", "product_family", "history_usd")))
+    accounts = materialize(
+        look_up(cells, families.select("product_family", "family"), "product_family")
+        .where(F.col("family").isNotNull())
+        .groupBy("account_id")
+        .agg(goal, listed.alias("cells"))
+        .where(has_goal)
+    )
+
+    goals = _per_family(families, "goal")
+    factors = goals / _per_family(accounts.select(F.inline("cells")), "history_usd")
+    for _ in range(passes - 1):
+        factors *= goals / _per_family(_fitted(accounts, factors), "target")
+    return _fitted(accounts, factors).select(
+        "account_id", "product_family", "history_usd", F.col("target").alias("balanced_target_usd")
+    )

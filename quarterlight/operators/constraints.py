@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarterlight.functions.literals import literal_records
 from quarterlight.functions.numbers import or_zero, total
 from quarterlight.functions.text import first_label
-from quarterlight.operators.frames import stack
+from quarterlight.operators.frames import add_up, stack
 from quarterlight.operators.skew import find_hot_keys, look_up, salt
 from quarterlight.sources.schemas import PRIMARY_KEYS
 
@@ -92,15 +92,26 @@ def _audit_table(table: str, tables: Mapping[str, DataFrame]) -> list[DataFrame]
         return frame.agg(F.array(*found).alias("findings"))
 
     required = [name for name in rows.columns if name != "loaded_at"]
-    nulls = [_finding(table, "not_null", name, F.count("*") - F.count(name)) for name in required]
-    audits = [findings(rows, *nulls)]
+    # One pass, grouped by all foreign keys, carries the null counts too.
+    groups = rows.groupBy(*(key.column for key in FOREIGN_KEYS[table])).agg(
+        F.count("*").alias("rows"), *(F.count(name).alias(f"with_{name}") for name in required)
+    )
+    found = [
+        _finding(table, "not_null", name, total(F.col("rows") - F.col(f"with_{name}")))
+        for name in required
+    ]
+    # Accounts are looked up first, so that only one row per region is left for the regions.
+    for column, parent, refusal in reversed(FOREIGN_KEYS[table]):
+        known = tables[parent].select(column, F.lit(0).alias(refusal)).distinct()
+        marked = groups.join(known, column, "left").withColumn(refusal, F.coalesce(refusal, "rows"))
+        left = [key.column for key in FOREIGN_KEYS[table] if key.refusal not in marked.columns]
+        groups = add_up(marked.drop(column), left)
+        found.append(_finding(table, "foreign_key", column, total(refusal)))
+    audits = [findings(groups, *found)]
     for kind, keys in (("primary_key", PRIMARY_KEYS), ("unique", UNIQUE_KEYS)):
         if table in keys:
             surplus = _finding(table, kind, ",".join(keys[table]), total(F.col("count") - 1))
             audits.append(findings(rows.groupBy(*keys[table]).count(), surplus))
-    for column, parent, _ in FOREIGN_KEYS[table]:
-        orphans = rows.groupBy(column).count().join(tables[parent], column, "left_anti")
-        audits.append(findings(orphans, _finding(table, "foreign_key", column, total("count"))))
     return audits
 
 

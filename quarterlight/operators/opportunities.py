@@ -19,7 +19,7 @@ from quarterlight.functions.numbers import (
 )
 from quarterlight.functions.text import first_label
 from quarterlight.operators.frames import greatest_per_key
-from quarterlight.operators.periods import latest_opportunities, newest, with_adjacent_snapshots
+from quarterlight.operators.periods import latest_opportunities, with_adjacent_snapshots
 from quarterlight.operators.skew import gather_unless_hot
 
 # The stage and the slippage band that a commit probability below each bound stands for.
@@ -246,8 +246,10 @@ def stalled_opportunities(snapshots: DataFrame, min_days: int = 90) -> DataFrame
     """Open opportunities that have been in their present stage for at least ``min_days``."""
     day, stage = F.col("snapshot_date"), F.col("stage_name")
     state = F.struct("account_id", "region_code", "stage_name", "weighted_pipeline_usd")
+    still_open = latest_opportunities(snapshots).select("opportunity_id").distinct()
     return decimals_as_doubles(
         settled_timelines(snapshots, through="weighted_pipeline_usd")
+        .join(still_open, "opportunity_id", "left_semi")
         .withColumn("moved", ~stage.eqNullSafe(F.lag(stage).over(timeline())))
         .groupBy("opportunity_id")
         .agg(
@@ -256,7 +258,6 @@ def stalled_opportunities(snapshots: DataFrame, min_days: int = 90) -> DataFrame
             F.max(day).alias("last_seen"),
             F.coalesce(F.max(F.when(F.col("moved"), day)), F.min(day)).alias("stage_since"),
         )
-        .where(F.col("last_seen") == newest(snapshots, "snapshot_date"))
         .select(
             "opportunity_id",
             "latest.*",

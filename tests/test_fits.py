@@ -9,10 +9,11 @@ from datetime import date
 import numpy as np
 import pytest
 
+from quarterlight.models.ranking import ScoreHistogram
 from quarterlight.plans import models
 from quarterlight.plans.bookings_sql import MONTHLY_SERIES
 from quarterlight.plans.opportunities_sql import SETTLED_SNAPSHOTS, STAGE_TRANSITIONS
-from tests.building import booking, by_key, deal
+from tests.building import booking, by_key, contract, deal
 from tests.comparing import assert_same_rows, sql_rows
 
 WINS_BY_PROBABILITY = f"""
@@ -107,6 +108,19 @@ def test_commit_odds_with_more_stage_labels_than_fit_a_matrix(spark, data_of):
     assert_same_rows(odds.collect(), [*expected, ("NA", "ping", 1, 0.0, 0.0)])
 
 
+def test_commit_odds_with_many_labels_that_lead_back_and_mostly_stay(spark, data_of):
+    typos = [f"typo{n}" for n in range(1001)]
+    moves = [("a", typo) for typo in typos] + [(typo, "a") for typo in typos]
+    moves += [("a", "a")] * 9_000 + [("a", "commit")] * 3 + [("a", "lost")]
+    rows = [
+        deal(day, f"O{number}", stage_name=stage)
+        for number, move in enumerate(moves)
+        for day, stage in zip(["2026-02-25", "2026-03-25"], move)
+    ]
+    odds = models.stage_commit_odds(spark, data_of(opportunity_snapshots=rows)).collect()
+    assert [row.commit_ever for row in odds] == pytest.approx([0.75] * 1002, abs=1e-12)
+
+
 def exact_outcomes(values):
     """All whole-dollar sums that the converting deals can have, and the chance of each."""
     chances, lowest = np.ones(1), sum(value for value in values if value < 0)
@@ -151,5 +165,38 @@ def test_forecast_range_is_within_two_percent_of_the_exact_distribution(spark, d
     assert by_key(relaid, "region_code") == found
 
 
+def test_forecast_range_holds_for_fifty_thousand_heavy_tailed_values(spark, data_of):
+    dice = np.random.default_rng(3)
+    values = np.unique(np.round(1_000 * dice.pareto(1.1, 70_000) + 1, 2))[-50_000:]
+    simulated = np.array(
+        [dice.choice(values, n, replace=False).sum() for n in dice.binomial(50_000, 0.08, 15_000)]
+    )
+    target = round(0.08 * values.sum())
+    data = data_of(
+        daily_bookings=[booking(amount=0, target=target)],
+        opportunity_snapshots=[deal(value=usd) for usd in values.tolist()],
+    )
+    row = models.regional_forecast_range(spark, data).first()
+    below = [np.mean(simulated < usd) for usd in (target, *row[5:])]
+    assert below == pytest.approx([row.miss_probability, 0.1, 0.5, 0.9], abs=0.02)
+
+
+def test_scores_are_ranked_however_high_they_are(spark):
+    rows = spark.createDataFrame([(0, 62.0), (0, 1_200.0), (1, 1_200.1), (1, 8.95e7)], "lost int, score double")
+    ranking = ScoreHistogram.of(rows, "lost", rows["score"])
+    assert (ranking.area_under_curve(), ranking.best_cut()) == (1, 1_200.1)
+
+
+def test_a_few_accounts_already_move_the_prediction_off_the_run_rate(spark, data_of):
+    # Each account booked twice its run rate of 300 last quarter, which makes that rate 450 now.
+    amounts = {"2025-07-01": 200, "2025-09-01": 100, "2025-12-01": 600, "2026-01-01": 0}
+    data = data_of(
+        customer_contracts=[contract(name) for name in "ABCDE"],
+        daily_bookings=[booking(day, name, usd) for name in "ABCDE" for day, usd in amounts.items()],
+    )
+    predicted = models.predict_account_bookings(spark, data).collect()
+    assert len(predicted) == 5 and all(500 < row.predicted_usd < 900 for row in predicted)
+
+
 def test_forecast_range_without_bookings(spark, empty_data):
     assert models.regional_forecast_range(spark, empty_data).isEmpty()

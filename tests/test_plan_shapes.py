@@ -7,8 +7,18 @@ from contextlib import redirect_stdout
 import pytest
 
 from quarterlight.operators import signals
-from quarterlight.plans import bookings, forecast, forecast_sql, opportunities, publishing, risk
+from quarterlight.plans import (
+    bookings,
+    forecast,
+    forecast_sql,
+    models,
+    opportunities,
+    publishing,
+    risk,
+    warehouse,
+)
 from quarterlight.sources.tables import Sources
+from quarterlight.sources.workspace import materialize
 from tests.comparing import assert_matches_sql
 
 
@@ -62,5 +72,34 @@ def test_top_accounts_need_no_full_sort(spark, small_data):
 
 def test_a_payload_is_parsed_once_and_each_field_is_stripped_once(spark, small_data):
     booked = signals.booking_signals(Sources(spark, small_data).signal_envelopes)
-    assert plan_of(booked).count('"sealed":true') == 1
+    assert plan_of(booked).count('":true}]}') == 1
     assert plan_of(booked).count("regexp_replace") == 4
+
+
+def test_the_audit_scans_each_fact_twice(spark, small_data):
+    plan = plan_of(warehouse.audit_constraints(spark, small_data))
+    for day in ("booking_date", "snapshot_date", "usage_date"):
+        assert len(re.findall(f"ReadSchema: struct<{day}", plan)) == 2
+
+
+@pytest.mark.parametrize(
+    ("job", "module", "days"),
+    [
+        (models.predict_renewal_churn, "churn", ["usage_date", "booking_date"]),
+        (models.predict_account_bookings, "account_bookings", ["usage_date", "snapshot_date"]),
+    ],
+)
+def test_models_push_their_date_ranges_into_the_scans(
+    spark, small_data, monkeypatch, job, module, days
+):
+    plans = []
+
+    def note_and_materialize(frame):
+        plans.append(plan_of(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(f"quarterlight.models.{module}.materialize", note_and_materialize)
+    job(spark, small_data)
+    for day in days:
+        pushed = re.findall(rf"(.*)\nReadSchema: struct<{day}", plans[0])
+        assert pushed and all(f"GreaterThanOrEqual({day},20" in filters for filters in pushed)

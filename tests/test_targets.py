@@ -5,7 +5,6 @@ from datetime import date
 
 import pytest
 
-from quarterlight.operators import balancing
 from quarterlight.plans import bookings
 from quarterlight.plans.forecast_sql import LATEST_OPPORTUNITIES, REGIONAL_FORECAST
 from tests.building import booking, columns, contract, deal, read_tables
@@ -77,7 +76,7 @@ def test_balancing_matches_scaling_by_hand(spark, request, data):
     assert_same_rows(bookings.balance_quarter_targets(spark, data_dir).collect(), expected)
 
 
-@pytest.mark.parametrize("families", [3, balancing.MOST_FAMILY_COLUMNS + 5])
+@pytest.mark.parametrize("families", [3, 40])
 def test_balancing_with_few_and_with_many_families(spark, data_of, as_if_large, families):
     rows = [
         booking(account=f"A{n % 7}", product_family=f"F{n % families}", amount=n + 1, target=n % 9)
@@ -86,8 +85,8 @@ def test_balancing_with_few_and_with_many_families(spark, data_of, as_if_large,
     rows += [booking("2025-05-05", "lapsed", product_family="F1")]
     rows += [booking("2025-05-05", "A1", product_family="retired")]
     data = data_of(daily_bookings=rows)
-    expected = balance_by_hand(read_tables(data)["daily_bookings"], passes=2)
-    assert_same_rows(bookings.balance_quarter_targets(spark, data, passes=2).collect(), expected)
+    expected = balance_by_hand(read_tables(data)["daily_bookings"], passes=20)
+    assert_same_rows(bookings.balance_quarter_targets(spark, data).collect(), expected)
 
 
 def test_the_plan_follows_its_calendar(spark, data_of):
