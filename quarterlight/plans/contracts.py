@@ -43,6 +43,6 @@ def bookings_by_segment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_value_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much contract value each region gained from new accounts and expansion, and lost."""
+    """Each region's contract value from quarter to quarter: what it won, lost and handed over."""
     tables = Sources(spark, data_dir)
     return contracts.contract_value_bridge(tables.contracts, tables.contract_updates)

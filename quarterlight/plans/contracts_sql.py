@@ -57,31 +57,42 @@ SELECT date_trunc('quarter', booking_date)::DATE AS quarter_start,
 FROM placed GROUP BY 1, 2, 3
 """
 
-CONTRACT_VALUE_BRIDGE = """
-WITH quarter_ends AS (
-    SELECT *, date_trunc('quarter', effective_at)::DATE AS quarter_start FROM contract_updates
-    QUALIFY row_number() OVER (
-        PARTITION BY account_id, quarter_start ORDER BY effective_at DESC, update_id DESC
-    ) = 1
+CONTRACT_VALUE_BRIDGE = f"""
+WITH versions AS ({CONTRACT_HISTORY}),
+amended AS (
+    SELECT DISTINCT account_id, date_trunc('quarter', effective_at)::DATE AS quarter_start
+    FROM contract_updates
+),
+books AS (
+    SELECT quarter_start, months, account_id, region_code, contract_value_usd AS usd
+    FROM (SELECT DISTINCT quarter_start, unnest([0, 3]) AS months FROM amended) JOIN versions
+        ON coalesce(valid_from < quarter_start + to_months(months), true)
+        AND coalesce(valid_to >= quarter_start + to_months(months), true)
 ),
 compared AS (
-    SELECT quarter_start, region_code, coalesce(contract_value_usd, 0) AS now, coalesce(
-        (
-            SELECT coalesce(contract_value_usd, 0) FROM contract_updates
-            WHERE account_id = q.account_id AND effective_at < q.quarter_start
-            ORDER BY effective_at DESC, update_id DESC LIMIT 1
-        ),
-        (
-            SELECT coalesce(contract_value_usd, 0) FROM customer_contracts
-            WHERE account_id = q.account_id
-        )
-    ) AS was
-    FROM quarter_ends q
+    SELECT quarter_start, account_id, c.region_code AS home, o.region_code AS was_home,
+           c.usd AS now, o.usd AS was,
+           unnest(list_distinct([c.region_code, o.region_code])) AS region
+    FROM (FROM books WHERE months = 3) c
+    LEFT JOIN (FROM books WHERE months = 0) o USING (quarter_start, account_id)
+),
+bridged AS (
+    SELECT quarter_start, region AS region_code,
+           count(is_amended) FILTER (home = region) AS amended_accounts,
+           sum(was) FILTER (was_home = region) AS opening_usd,
+           sum(now) FILTER (was_home IS NULL) AS new_usd,
+           sum(was) FILTER (was_home != region) AS moved_in_usd,
+           sum(now - was) FILTER (home = region AND now > was) AS expansion_usd,
+           sum(was - now) FILTER (home = region AND now < was) AS contraction_usd,
+           sum(coalesce(now, -was))
+               FILTER (home = region AND was_home IS NOT NULL AND now + was IS NULL) AS unknown_usd,
+           sum(was) FILTER (home != region) AS moved_out_usd,
+           coalesce(sum(now) FILTER (home = region), 0) - coalesce(opening_usd, 0) AS net_change_usd,
+           sum(now) FILTER (home = region) AS closing_usd
+    FROM compared LEFT JOIN (SELECT *, true AS is_amended FROM amended)
+        USING (quarter_start, account_id)
+    GROUP BY 1, 2 HAVING count(is_amended) > 0
 )
-SELECT quarter_start, region_code, count(*) AS amended_accounts,
-       sum(if(was IS NULL, now, 0))::DOUBLE AS new_usd,
-       sum(greatest(now - was, 0))::DOUBLE AS expansion_usd,
-       sum(greatest(was - now, 0))::DOUBLE AS contraction_usd,
-       (sum(now) - coalesce(sum(was), 0))::DOUBLE AS net_change_usd
-FROM compared GROUP BY 1, 2
+SELECT quarter_start, region_code, amended_accounts, coalesce(COLUMNS('_usd'), 0)::DOUBLE
+FROM bridged
 """
