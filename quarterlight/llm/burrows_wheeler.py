@@ -7,6 +7,7 @@ that it has not parted by then share a whole window.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -96,10 +97,16 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     return shared
 
 
-def repeated_windows(
-    strings: Sequence[bytes], length: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where ``length`` bytes start that also start elsewhere, as runs: string, first, last."""
+class Runs(NamedTuple):
+    """Runs of window starts: in string ``owner[i]``, from ``first[i]`` to ``last[i]``."""
+
+    owner: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+
+def classify_windows(strings: Sequence[bytes], length: int) -> tuple[Runs, Runs]:
+    """The windows of ``length`` bytes that occur more than once, and each window's first place."""
     sizes = np.array([len(string) for string in strings])
     separators = np.cumsum(sizes + 1) - 1
     begins = separators - sizes
@@ -108,11 +115,14 @@ def repeated_windows(
 
     order = suffix_order(symbols, length)
     joined = common_prefixes(symbols[order - 1], length) == length
-    repeats = np.empty(len(symbols), bool)
+    repeats, leads, whole = np.zeros((3, len(symbols)), bool)
     repeats[order] = joined[:-1] | joined[1:]
-
-    whole = np.zeros(len(symbols), bool)
+    leads[np.minimum.reduceat(order, np.flatnonzero(~joined[:-1]))] = True
     whole[ranges(begins, np.maximum(sizes - length + 1, 0))] = True
-    edges = np.flatnonzero(np.diff(repeats & whole, prepend=False))
-    owner = np.searchsorted(separators, edges[0::2])
-    return owner, edges[0::2] - begins[owner], edges[1::2] - 1 - begins[owner]
+
+    def runs(marked: np.ndarray) -> Runs:
+        edges = np.flatnonzero(np.diff(marked & whole, prepend=False))
+        owner = np.searchsorted(separators, edges[0::2])
+        return Runs(owner, edges[0::2] - begins[owner], edges[1::2] - 1 - begins[owner])
+
+    return runs(repeats), runs(leads)

@@ -71,6 +71,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= int(limit)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table for a join: marked for broadcast if it fits, else left to be shuffled."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def attach(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join a stored table with one row per key: broadcast if it fits, else salted."""
     if fits_broadcast(table):

@@ -15,8 +15,8 @@ from quarterlight.functions.numbers import or_zero
 from quarterlight.llm.columns import (
     attach,
     beside_row,
+    broadcast_if_small,
     document_key,
-    fits_broadcast,
     lower_ascii,
     or_empty,
 )
@@ -52,8 +52,7 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _among(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
-    hashes = wanted.select("shingle")
-    return shingles.join(F.broadcast(hashes) if fits_broadcast(hashes) else hashes, "shingle", "semi")
+    return shingles.join(broadcast_if_small(wanted.select("shingle")), "shingle", "semi")
 
 
 def _prefixes(window_shingles: DataFrame, corpus_counts: DataFrame) -> DataFrame:

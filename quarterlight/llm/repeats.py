@@ -7,9 +7,10 @@ such a way that equal windows always meet:
    equal anchors, and neighbouring windows mostly share one, so a row covers a run of windows.
 2. Runs whose anchor occurs once cannot repeat. The others go to their anchor's home, which is
    named after one place that holds the anchor, so that a copied passage travels in one stretch.
-3. Equal stretches are counted instead of moved. A home that is still too large for a block is
-   split by taking its stretches through these steps again with longer anchors. The longest
-   anchor is the window itself, which leaves one stretch per home, so the splitting ends.
+3. Equal stretches are counted instead of moved. A home that is still too large is dealt out over
+   several blocks. Each settles its own repeats and hands on one copy of every distinct window,
+   and those go through these steps again with longer anchors. The longest anchor is the window
+   itself, which leaves one stretch per home, so the splitting ends.
 
 Within the blocks, ``burrows_wheeler`` decides what repeats. Hashes only route.
 """
@@ -26,8 +27,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.functions.numbers import or_false
-from quarterlight.llm.burrows_wheeler import repeated_windows
-from quarterlight.llm.columns import beside_row, digest, let, or_empty, unwrap_row
+from quarterlight.llm.burrows_wheeler import classify_windows
+from quarterlight.llm.columns import (
+    beside_row,
+    broadcast_if_small,
+    digest,
+    let,
+    or_empty,
+    unwrap_row,
+)
 from quarterlight.llm.text_arrays import chunks, flat_bytes, ranges, span_hashes
 from quarterlight.sources.workspace import Scratch, materialize_step
 
@@ -37,6 +45,8 @@ _CELL_WINDOWS = 1 << 16
 _WORKING_BYTES = 1 << 17
 
 _RUNS = "piece binary, first bigint, last bigint"
+_ENDS = ("first", "last")
+_Relation = Callable[[Column, Column], Column]
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -79,10 +89,10 @@ def _anchor_runs(
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
-    """Stretches, sorted by home, in blocks of whole homes."""
+    """Sorted stretches in blocks, none of which ends within a home's lane."""
     rows = (row for chunk in chunks(batches, "data", _WORKING_BYTES) for row in chunk.to_pylist())
     block, size = [], 0
-    for _, stretches in groupby(rows, itemgetter("home")):
+    for _, stretches in groupby(rows, itemgetter("home", "lane")):
         for stretch in stretches:
             block.append(stretch)
             size += len(stretch["data"]) * stretch["copies"]
@@ -94,29 +104,55 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
 
 
 def _search_blocks(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs that repeat within their block, and those that other lanes have yet to meet."""
     for block in _blocks(batches):
         second_copies = [stretch for stretch in block if stretch["copies"] > 1]
-        strings = [stretch["data"] for stretch in block + second_copies]
-        owner, first, last = repeated_windows(strings, window)
-        own = owner < len(block)
-        pieces = pa.array([stretch["piece"] for stretch in block]).take(owner[own])
-        yield pa.record_batch({"piece": pieces, "first": first[own], "last": last[own]})
-
-
-def _merged(runs: Column, continues: Callable[[Column, Column], Column]) -> Column:
+        repeats, leads = classify_windows([one["data"] for one in block + second_copies], window)
+        pieces = pa.array([stretch["piece"] for stretch in block])
+        is_dealt_out = np.array([stretch["lane"] is not None for stretch in block])
+        for is_repeat, runs, wanted in (
+            (True, repeats, repeats.owner < len(block)),
+            (False, leads, is_dealt_out[leads.owner]),
+        ):
+            owner, first, last = (values[wanted] for values in runs)
+            columns = [pieces.take(owner), first, last, np.full(len(owner), is_repeat)]
+            yield pa.record_batch(columns, ["piece", "first", "last", "is_repeat"])
+
+
+def _merged(runs: Column, continues: _Relation) -> Column:
     """Sorted runs, with each joined to the one before it where ``continues`` holds for the two."""
     heads = F.filter(runs, lambda run, i: ~or_false(continues(F.get(runs, i - 1), run)))
     tails = F.filter(runs, lambda run, i: ~or_false(continues(run, F.get(runs, i + 1))))
     return F.zip_with(heads, tails, lambda head, tail: head.withField("last", tail["last"]))
 
 
-def _runs_per_piece(runs: DataFrame, *fields: str) -> DataFrame:
-    return runs.groupBy("piece").agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("runs"))
+def _merged_per_piece(runs: DataFrame, fields: Sequence[str], continues: _Relation) -> DataFrame:
+    listed = runs.groupBy("piece").agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("runs"))
+    # Sorting the ends on their own covers the same windows, and leaves no run inside another.
+    unnested = F.zip_with("runs", F.sort_array("runs.last"), lambda run, last: run.withField("last", last))
+    return listed.withColumn("runs", let(unnested, lambda each: _merged(each, continues)))
+
+
+def _adjoin(run: Column, following: Column) -> Column:
+    return following["first"] <= run["last"] + 1
 
 
 def _travel_together(run: Column, following: Column) -> Column:
-    adjoins = (following["first"] == run["last"] + 1) & (following["first"] % _CELL_WINDOWS != 0)
-    return adjoins & (following["home"] == run["home"])
+    same_cell = following["first"] % _CELL_WINDOWS != 0
+    return _adjoin(run, following) & same_cell & (following["home"] == run["home"])
+
+
+def _distinct(stretches: DataFrame, *further: str) -> DataFrame:
+    return stretches.groupBy("piece", "size", *further).agg(
+        F.least(F.sum("copies"), F.lit(2)).alias("copies"), F.any_value("data").alias("data")
+    )
+
+
+def _in_parents(stretches: DataFrame, runs: DataFrame) -> DataFrame:
+    """Runs within stretches, as runs within the pieces that those were cut from."""
+    shifted = ((F.col("offset") + F.col(end)).alias(end) for end in _ENDS)
+    places = stretches.select("parent", "offset", "piece").distinct()
+    return places.join(runs, "piece").select(F.col("parent").alias("piece"), *shifted)
 
 
 @dataclass(frozen=True)
@@ -136,8 +172,9 @@ class _Search:
             .agg(F.sum("copies").alias("occurrences"), F.min(home).alias("home"))
             .where(F.col("occurrences") > 1)
         )
-        routed = _runs_per_piece(runs.join(homes, "anchor"), "first", "last", "home")
-        routes = self.scratch.keep(routed.withColumn("runs", _merged(F.col("runs"), _travel_together)))
+        routes = self.scratch.keep(
+            _merged_per_piece(runs.join(homes, "anchor"), [*_ENDS, "home"], _travel_together)
+        )
         self.scratch.drop(runs, homes)
         return routes
 
@@ -149,33 +186,33 @@ class _Search:
             pieces.join(routes, "piece")
             .select(F.col("piece").alias("parent"), "data", "copies", F.inline("runs"))
             .withColumns({"data": data, "size": size, "offset": F.col("first")})
-            .select("parent", "offset", "home", digest("data").alias("piece"), "size", "copies", "data")
+            .withColumn("piece", digest("data"))
+            .drop("first", "last")
         )
 
-    def repeated_runs(self, pieces: DataFrame, slacks: Sequence[int], home: Column) -> DataFrame:
-        """The runs ``first`` to ``last`` of each ``piece`` at which a repeated window starts."""
-        stretches = self._stretches(pieces, self._routes(pieces, slacks[0], home))
-        distinct = stretches.groupBy("piece", "home", "size").agg(
-            F.least(F.sum("copies"), F.lit(2)).alias("copies"), F.any_value("data").alias("data")
-        )
-        crowded = self.scratch.keep(
-            distinct.groupBy("home")
-            .agg(F.sum(F.col("size") * F.col("copies")).alias("bytes"))
-            .where(F.col("bytes") > self.block_bytes)
+    def _searched(self, distinct: DataFrame, may_split: bool) -> DataFrame:
+        """The findings of all blocks. A stretch has a ``lane`` only if its home is dealt out."""
+        lanes = F.ceil(F.sum(F.col("size") * F.col("copies")) / self.block_bytes).alias("lanes")
+        crowded = distinct.groupBy("home").agg(lanes).where((F.col("lanes") > 1) & may_split)
+        return self.scratch.keep(
+            distinct.join(self.scratch.keep(crowded), "home", "left")
+            .withColumn("lane", F.pmod(F.xxhash64("piece"), "lanes"))
+            .repartition("home", "lane")
+            .sortWithinPartitions("home", "lane", "piece")
+            .mapInArrow(partial(_search_blocks, self.window), f"{_RUNS}, is_repeat boolean")
         )
-        if slacks[1:] and not crowded.isEmpty():
-            overflow = self.scratch.keep(distinct.join(crowded, "home", "semi"))
-            found = self._searched(distinct.join(crowded, "home", "anti")).unionByName(
-                self.repeated_runs(overflow, slacks[1:], home=F.col("anchor"))
-            )
-        else:
-            found = self._searched(distinct)
-        shifted = ((F.col("offset") + F.col(end)).alias(end) for end in ("first", "last"))
-        return stretches.join(found, "piece").select(F.col("parent").alias("piece"), *shifted)
 
-    def _searched(self, stretches: DataFrame) -> DataFrame:
-        by_home = stretches.repartition("home").sortWithinPartitions("home")
-        return self.scratch.keep(by_home.mapInArrow(partial(_search_blocks, self.window), _RUNS))
+    def repeated_runs(self, pieces: DataFrame, slacks: Sequence[int], home: Column) -> DataFrame:
+        """Per ``piece``, the maximal ``runs``, ``first`` to ``last``, of repeated window starts."""
+        slack, *tighter = slacks
+        stretches = self._stretches(pieces, self._routes(pieces, slack, home))
+        found = self._searched(_distinct(stretches, "home"), may_split=bool(tighter))
+        repeated, unmet = found.where("is_repeat").drop("is_repeat"), found.where("NOT is_repeat")
+        if not unmet.isEmpty():
+            rest = self._stretches(_distinct(stretches), _merged_per_piece(unmet, _ENDS, _adjoin))
+            met = self.repeated_runs(_distinct(rest), tighter, home=F.col("anchor"))
+            repeated = repeated.union(_in_parents(rest, met.select("piece", F.inline("runs"))))
+        return _merged_per_piece(_in_parents(stretches, repeated), _ENDS, _adjoin)
 
 
 def _repeated_spans(contents: DataFrame, window: int, block_bytes: int) -> DataFrame:
@@ -189,8 +226,7 @@ def _repeated_spans(contents: DataFrame, window: int, block_bytes: int) -> DataF
     )
     with Scratch(contents.sparkSession) as scratch:
         runs = _Search(window, block_bytes, scratch).repeated_runs(pieces, slacks, home=place)
-        per_piece = _runs_per_piece(runs, "first", "last")
-        return materialize_step(per_piece.select("piece", spans.alias("removed_spans")))
+        return materialize_step(runs.select("piece", spans.alias("removed_spans")))
 
 
 def _outside(data: Column, spans: Column) -> Column:
@@ -210,8 +246,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, block_bytes: int = 3 <
     ``min_bytes`` that also starts at any other place, in the same text or another, overlapping or
     not. All occurrences go, so repeated rows of that length lose everything. Matches never cross
     texts, and ids play no part. A null text counts as empty. A span may begin or end inside a
-    character; ``make_valid_utf8`` turns ``kept_bytes`` back into text. ``block_bytes`` bounds
-    what a task searches at once, at about 100 bytes of memory each, and does not change results.
+    character; ``make_valid_utf8`` turns ``kept_bytes`` back into text. ``block_bytes`` is about
+    the most that a task searches at once, with 100 bytes of memory each; it does not change results.
     """
     if min_bytes < 1:
         raise ValueError("A repeat needs at least one byte.")
@@ -219,7 +255,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, block_bytes: int = 3 <
     rows = beside_row(docs).withColumn("piece", digest(data))
     spans = _repeated_spans(rows.select("piece", data.alias("data")), min_bytes, block_bytes)
     cut = (
-        rows.join(spans, "piece", "left")
+        rows.join(broadcast_if_small(spans), "piece", "left")
         .withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
         .withColumn("kept_bytes", let(data, lambda whole: _outside(whole, F.col("removed_spans"))))
     )

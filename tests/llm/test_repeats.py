@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quarterlight.llm import jobs
-from quarterlight.llm.burrows_wheeler import common_prefixes, repeated_windows, suffix_order
+from quarterlight.llm.burrows_wheeler import classify_windows, common_prefixes, suffix_order
 from quarterlight.llm.repeats import remove_repeats
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, edited, prose, table_rows, with_clashing_columns
@@ -57,10 +57,14 @@ def test_common_prefixes_equal_those_of_sorted_suffixes(data, limit):
 @settings(deadline=None, database=None, max_examples=150)
 @given(st.lists(BYTE_STRINGS, min_size=1, max_size=5), st.integers(1, 9))
 def test_a_block_gives_the_windows_that_counting_gives(strings, length):
-    found = [[] for _ in strings]
-    for owner, first, last in zip(*repeated_windows(strings, length)):
-        found[owner] += range(first, last + 1)
-    assert found == repeated_starts(strings, length)
+    repeats, leads = (
+        [(owner, at) for owner, first, last in zip(*runs) for at in range(first, last + 1)]
+        for runs in classify_windows(strings, length)
+    )
+    counted = repeated_starts(strings, length)
+    assert repeats == [(owner, at) for owner, starts in enumerate(counted) for at in starts]
+    windows = {data[at : at + length] for data in strings for at in range(len(data) - length + 1)}
+    assert sorted(strings[owner][at : at + length] for owner, at in leads) == sorted(windows)
 
 
 def test_digests_equal_those_of_counting_every_window(spark, any_corpus):
@@ -100,4 +104,5 @@ def test_a_passage_too_common_for_one_block_is_split_without_losing_a_match(spar
         return "".join(draw.choices("ab", k=draw.randrange(60)))
 
     texts = [flank() + passage[: draw.randrange(40, 80)] + flank() for _ in range(300)]
-    assert_cut_right(spark, texts + texts[:20], 64, block_bytes=300)
+    periodic = [("tick tock " * 30)[start : start + draw.randrange(60, 200)] for start in range(40)]
+    assert_cut_right(spark, texts + texts[:20] + periodic, 64, block_bytes=300)
