@@ -18,8 +18,8 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, groupby
-from operator import itemgetter
+from itertools import chain, compress, groupby
+from operator import itemgetter, not_
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from quarterlight.functions.numbers import or_zero
 from quarterlight.llm.columns import readable
@@ -78,7 +79,11 @@ def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
         splitter.get("type") == "ByteLevel"
         and splitter["use_regex"]
         and not (splitter["add_prefix_space"] or spec["normalizer"] or spec["model"].get("dropout"))
-        and not any(added["rstrip"] or " " in added["content"] for added in spec["added_tokens"])
+        and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+        and all(
+            re.fullmatch("[!-~]+", added["content"]) and not (added["lstrip"] or added["rstrip"])
+            for added in spec["added_tokens"]
+        )
     )
 
 
@@ -86,30 +91,43 @@ class _Encoder:
     """Turns texts into packed token ids, asking the tokenizer only once for a frequent word."""
 
     def __init__(self, spark: SparkSession, tokenizer: Tokenizer, end_id: int):
-        self.width = 2 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else 4
-        self._end = self._pack([end_id])
+        vocabulary = tokenizer.get_vocab()
+        self.width = 2 if max(end_id, *vocabulary.values()) < 1 << 16 else 4
+        self._end = self._array([end_id]).tobytes()
         self._by_word = _encodes_word_by_word(tokenizer)
+        # A byte-level vocabulary spells each byte of a token as one character.
+        token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         # A Python worker keeps a broadcast value between tasks, and with it the words it has seen.
-        self._shared: Broadcast = spark.sparkContext.broadcast((tokenizer, {}))
-
-    def _pack(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
+        self._shared: Broadcast = spark.sparkContext.broadcast((tokenizer, token_bytes, {}))
+
+    def _array(self, ids: list[int]) -> np.ndarray:
+        return np.array(ids, f"<u{self.width}")
+
+    def _ids(self, text: str) -> np.ndarray:
+        tokenizer, _, _ = self._shared.value
+        return self._array(tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        """Encode words in one call, each after a space, and part the ids where each word ends."""
+        _, token_bytes, known = self._shared.value
+        ids = self._ids(" ".join(["", *words]))
+        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        cuts = (np.cumsum(token_bytes[ids]).searchsorted(word_ends, "right") * self.width).tolist()
+        packed = ids.tobytes()
+        learnt = {word: packed[start:end] for word, start, end in zip(words, [0, *cuts], cuts)}
+        if len(known) < _REMEMBERED_WORDS:
+            known.update(item for item in learnt.items() if len(item[0]) <= _LONGEST_REMEMBERED_WORD)
+        return learnt
 
     def encode(self, text: str) -> bytes:
-        tokenizer, known = self._shared.value
-
-        def whole(piece: str) -> bytes:
-            return self._pack(tokenizer.encode(piece, add_special_tokens=False).ids)
-
-        def learn(word: str) -> bytes:
-            ids = whole(" " + word)
-            if len(known) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
-                known[word] = ids
-            return ids
-
         first, *words = _WORD_BREAK.split(text) if self._by_word else [text]
-        recall = known.get
-        return b"".join([whole(first), *[recall(word) or learn(word) for word in words], self._end])
+        parts = list(map(self._shared.value[2].get, words))
+        if unknown := list(compress(range(len(parts)), map(not_, parts))):
+            learnt = self._learn(list({words[at]: None for at in unknown}))
+            for at in unknown:
+                parts[at] = learnt[words[at]]
+        return b"".join([self._ids(first).tobytes(), *parts, self._end])
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
