@@ -43,10 +43,14 @@ class Similarity:
 
     A pair of similarity ``s`` shares no bucket with probability ``(1 - s**band_samples)**bands``.
     By default that is 1 in 20,000 at the threshold and 1 in 2 million at 0.85.
+
+    Under undamped IDF, the more often a text is copied the less its shared shingles weigh against
+    an edit, so that the largest groups of near copies fall apart. ``idf_power`` damps that.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
+    idf_power: float = 0.5
     bands: int = 25
     band_samples: int = 5
 
@@ -196,10 +200,9 @@ def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     with Scratch(docs.sparkSession) as scratch:
         texts = scratch.keep(in_blocks(distinct))
+        width, power = similarity.shingle_words, similarity.idf_power
         sign = partial(_sign, similarity)
-        vectors = scratch.keep(
-            map_weighted_texts(texts, similarity.shingle_words, sign, _VECTORS_DDL, scratch)
-        )
+        vectors = scratch.keep(map_weighted_texts(texts, width, power, sign, _VECTORS_DDL, scratch))
         copies = scratch.keep(texts.select("digest", "doc_id", "copies"))
         scratch.drop(texts)
 

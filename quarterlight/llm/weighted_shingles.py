@@ -101,7 +101,9 @@ def _answer(asked: pa.Table) -> pa.Table:
     return pa.table(answers).filter(np.diff(bounds) > 0)
 
 
-def _weigh(texts: pa.Table, answers: pa.Table, width: int, n_texts: int) -> Iterator[WeightedText]:
+def _weigh(
+    texts: pa.Table, answers: pa.Table, width: int, n_texts: int, idf_power: float
+) -> Iterator[WeightedText]:
     # The last entry, with a frequency of 1, stands for every shingle that got no answer.
     known = np.append(flat_bytes(answers["hashes"])[0].view(np.uint64), ~np.uint64(0))
     totals = np.append(flat_bytes(answers["totals"])[0].view(np.float64), 1)
@@ -111,13 +113,15 @@ def _weigh(texts: pa.Table, answers: pa.Table, width: int, n_texts: int) -> Iter
     for digest, (hashes, counts) in zip(texts["digest"].to_pylist(), shingles):
         at = known.searchsorted(hashes)
         frequency = np.where(known[at] == hashes, totals[at], 1)
-        weights = (1 + np.log(counts)) * (1 + np.log((1 + n_texts) / (1 + frequency)))
+        idf = 1 + np.log((1 + n_texts) / (1 + frequency))
+        weights = (1 + np.log(counts)) * idf**idf_power
         yield WeightedText(digest, hashes, weights.astype(np.float32), frequency > 1)
 
 
 def map_weighted_texts(
     texts: DataFrame,
     width: int,
+    idf_power: float,
     step: Callable[[Iterator[WeightedText]], pa.Table],
     schema: str,
     scratch: Scratch,
@@ -126,7 +130,7 @@ def map_weighted_texts(
 
     ``texts`` has ``digest``, ``text`` and the ``block`` from ``in_blocks``. A shingle that a text
     has ``tf`` times, and that ``df`` of the ``n`` texts have, weighs
-    ``(1 + ln tf) * (1 + ln((1 + n) / (1 + df)))``.
+    ``(1 + ln tf) * (1 + ln((1 + n) / (1 + df))) ** idf_power``.
     """
     n_texts, n_bytes = texts.agg(F.count("*"), total(F.octet_length("text"))).first()
     ask = partial(_ask, width, n_bytes // _BLOCK_BYTES + 1)
@@ -138,5 +142,5 @@ def map_weighted_texts(
     )
     blocks = texts.select("block", "digest", "text").groupBy("block")
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda block, answered: step(_weigh(block, answered, width, n_texts)), schema
+        lambda block, answered: step(_weigh(block, answered, width, n_texts, idf_power)), schema
     )

@@ -31,7 +31,7 @@ def tf_idf(texts):
     frequency = Counter(shingle for found in counts.values() for shingle in found)
     idf = {one: 1 + math.log((1 + len(counts)) / (1 + df)) for one, df in frequency.items()}
     return {
-        text: {shingle: (1 + math.log(tf)) * idf[shingle] for shingle, tf in found.items()}
+        text: {shingle: (1 + math.log(tf)) * idf[shingle] ** 0.5 for shingle, tf in found.items()}
         for text, found in counts.items()
     }
 
@@ -82,6 +82,14 @@ def test_no_link_is_lost_in_buckets_that_hold_several_classes(spark, as_if_large
     assert_same_rows(result.collect(), expected)
 
 
+def test_a_large_group_of_near_copies_holds_together(spark):
+    text = prose(300, "popular")
+    copies = [(number, edited(text, number % 300, mark=number)) for number in range(600)]
+    others = [(number, prose(30, number)) for number in range(600, 1_800)]
+    classes = near_duplicate_classes(documents(spark, copies + others)).collect()
+    assert all(row.class_id == (0 if row.doc_id < 600 else row.doc_id) for row in classes)
+
+
 @pytest.mark.parametrize("size", [3, 40, 1_000])
 def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(size):
     draw = np.random.default_rng(size)
