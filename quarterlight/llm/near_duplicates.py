@@ -5,9 +5,11 @@ weighted sampling (Ioffe, 2010), under which two texts draw the same sample with
 equal to their weighted Jaccard similarity. Texts that agree on a whole band of samples share a
 bucket. Only the exact similarity makes a link, and classes are the components of the links.
 
-A bucket is not expanded into all its pairs. Its members are compared with one pivot, which
-settles a group of near copies in linear time. Only a member that then lies outside the pivot's
-class meets further members, those of other classes, so no link that joins two classes is skipped.
+A bucket is never expanded into all its pairs. Its members are compared with one pivot, which
+settles a group of near copies in linear time. Where a bucket still holds several classes, its
+members are regrouped by their rarest shingles, one of which any two similar texts must share.
+These narrower groups get pivots of their own, and only what is then left outside a pivot's class
+meets the other members whose weights allow a link. So no link that joins two classes is skipped.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quarterlight.llm.columns import beside_row, digest, readable
 from quarterlight.llm.components import connected_components
@@ -26,11 +29,16 @@ from quarterlight.llm.weighted_shingles import WeightedText, in_blocks, map_weig
 from quarterlight.sources.workspace import Scratch, materialize_step
 
 _VECTORS = pa.schema(
-    [(name, pa.binary()) for name in ("node", "hashes", "weights")]
-    + [("total", pa.float64()), ("shared", pa.float64()), ("buckets", pa.list_(pa.int64()))]
-)
-_VECTORS_DDL = (
-    "node binary, hashes binary, weights binary, total double, shared double, buckets array<bigint>"
+    {
+        "node": pa.binary(),
+        "hashes": pa.binary(),
+        "weights": pa.binary(),
+        "total": pa.float64(),
+        "buckets": pa.list_(pa.int64()),
+        # The rarest shared shingles, and the weight of all from each of them on.
+        "rarest": pa.list_(pa.int64()),
+        "reach": pa.list_(pa.float64()),
+    }
 )
 _UNIFORMS_PER_DRAW = 5
 _SHINGLES_AT_ONCE = 128
@@ -97,14 +105,26 @@ def _sign(similarity: Similarity, texts: Iterator[WeightedText]) -> pa.Table:
     """The buckets of each text, and as much of its vector as another text can share."""
     cuts = np.arange(similarity.bands + 1) * similarity.band_samples
     sampler, vectors = WeightedSampler(cuts[-1]), []
-    for node, hashes, weights, is_shared in texts:
-        total, shared = weights.sum(dtype=float), weights[is_shared].sum(dtype=float)
+    for node, hashes, weights, frequencies in texts:
+        total, shared = weights.sum(dtype=float), np.flatnonzero(frequencies > 1)
         # A text whose weight lies mostly in shingles of its own cannot be near any other.
-        if shared > 0 and similarity.is_reached(shared, total):
-            bands = span_hashes(sampler.sample(hashes, weights), cuts[:-1], cuts[1:])
-            sharable = hashes[is_shared].tobytes(), weights[is_shared].tobytes()
-            vector = node, *sharable, total, shared, bands.view(np.int64) ^ cuts[:-1]
-            vectors.append(dict(zip(_VECTORS.names, vector)))
+        if not (len(shared) and similarity.is_reached(weights[shared].sum(dtype=float), total)):
+            continue
+        bands = span_hashes(sampler.sample(hashes, weights), cuts[:-1], cuts[1:])
+        by_rarity = shared[np.argsort(frequencies[shared], kind="stable")]
+        reach = np.cumsum(weights[by_rarity[::-1]], dtype=float)[::-1]
+        can_be_first = similarity.is_reached(reach, total)
+        vectors.append(
+            {
+                "node": node,
+                "hashes": hashes[shared].tobytes(),
+                "weights": weights[shared].tobytes(),
+                "total": total,
+                "buckets": bands.view(np.int64) ^ cuts[:-1],
+                "rarest": hashes[by_rarity[can_be_first]].view(np.int64),
+                "reach": reach[can_be_first],
+            }
+        )
     return pa.Table.from_pylist(vectors, _VECTORS)
 
 
@@ -130,20 +150,23 @@ def _keep_similar(
 
 
 def _verified(pairs: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs of ``node`` and ``other`` whose exact similarity meets the threshold."""
+    """The distinct pairs of nodes whose exact similarity meets the threshold."""
     packed = vectors.select("node", F.struct("hashes", "weights", "total"))
     return (
-        pairs.distinct()
+        pairs.toDF("node", "other")
+        .distinct()
         .join(packed.toDF("node", "node_vector"), "node")
         .join(packed.toDF("other", "other_vector"), "other")
         .mapInArrow(partial(_keep_similar, similarity), "node binary, other binary")
     )
 
 
-def _followers(vectors: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each bucket's members but for its ``pivot``, the one with the least weight of its own."""
-    members = vectors.select("node", "total", "shared", F.explode("buckets").alias("bucket"))
-    most_typical = F.min(F.struct(-F.col("shared") / F.col("total"), "node"))["node"]
+def _followers(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of each ``bucket`` but for its ``pivot``, the one with the least to lose.
+
+    A member has its ``total`` weight, and can share its ``reach`` at most with another.
+    """
+    most_typical = F.min(F.struct(-F.col("reach") / F.col("total"), "total", "node"))["node"]
     buckets = scratch.keep(
         members.groupBy("bucket")
         .agg(most_typical.alias("pivot"), F.count("*").alias("members"))
@@ -156,18 +179,24 @@ def _with_root(frame: DataFrame, roots: DataFrame, node: str, root: str) -> Data
     return frame.join(roots.toDF(node, root), node, "left").withColumn(root, F.coalesce(root, node))
 
 
-def _open_pairs(followers: DataFrame, similarity: Similarity) -> DataFrame:
+def _placed(followers: DataFrame, roots: DataFrame) -> DataFrame:
+    """The followers with their class's ``root``, and whether that ``is_outside`` their pivot's."""
+    rooted = _with_root(_with_root(followers, roots, "node", "root"), roots, "pivot", "pivot_root")
+    return rooted.withColumn("is_outside", F.col("root") != F.col("pivot_root"))
+
+
+def _open_pairs(placed: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs in a bucket that lie in different classes and whose weights allow a link.
 
     A large bucket is dealt out in tiles, and each outsider visits every tile.
     """
     tiles = F.ceil(F.col("members") / _TILE_MEMBERS)
-    member = F.struct("node", "root", "total", "shared")
-    seated = followers.select("bucket", F.pmod(F.xxhash64("node"), tiles), member)
-    outsiders = followers.where(F.col("root") != F.col("pivot_root")).select(
+    member = F.struct("node", "root", "total", "reach")
+    seated = placed.select("bucket", F.pmod(F.xxhash64("node"), tiles), member)
+    outsiders = placed.where("is_outside").select(
         "bucket", F.explode(F.sequence(F.lit(0), tiles - 1)), member
     )
-    most = F.least("guest.shared", "host.shared")
+    most = F.least("guest.reach", "host.reach")
     may_link = similarity.is_reached(most, F.col("guest.total") + F.col("host.total") - most)
     ends = "guest.node", "host.node"
     return (
@@ -180,16 +209,30 @@ def _open_pairs(followers: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _roots(vectors: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The components of all verified links, as ``connected_components`` gives them."""
-    followers = _followers(vectors, scratch)
-    with_pivot = followers.select("node", F.col("pivot").alias("other"))
-    roots = connected_components(_verified(with_pivot, vectors, similarity), scratch)
 
-    placed = _with_root(followers.where(F.col("members") > 2), roots, "node", "root")
-    placed = scratch.keep(_with_root(placed, roots, "pivot", "pivot_root"))
-    pairs = scratch.keep(_open_pairs(placed, similarity).distinct())
-    if pairs.isEmpty():
-        return roots
-    return connected_components(roots.union(_verified(pairs, vectors, similarity)), scratch)
+    def extended(roots: DataFrame, candidates: DataFrame) -> DataFrame:
+        links = scratch.keep(_verified(candidates, vectors, similarity))
+        return roots if links.isEmpty() else connected_components(roots.union(links), scratch)
+
+    sharable = F.col("reach")[0].alias("reach")
+    banded = _followers(
+        vectors.select("node", "total", sharable, F.explode("buckets").alias("bucket")), scratch
+    )
+    to_pivots = _verified(banded.select("node", "pivot"), vectors, similarity)
+    roots = connected_components(to_pivots, scratch)
+
+    mixed = _placed(banded.where(F.col("members") > 2), roots).where("is_outside")
+    unsettled = banded.join(scratch.keep(mixed.select("bucket").distinct()), "bucket", "semi")
+    regrouped = _followers(
+        scratch.keep(
+            vectors.join(unsettled.select("node").distinct(), "node")
+            .select("node", "total", F.inline(F.arrays_zip("rarest", "reach")))
+            .withColumnRenamed("rarest", "bucket")
+        ),
+        scratch,
+    )
+    roots = extended(roots, _placed(regrouped, roots).where("is_outside").select("node", "pivot"))
+    return extended(roots, _open_pairs(scratch.keep(_placed(regrouped, roots)), similarity))
 
 
 def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -202,7 +245,7 @@ def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         texts = scratch.keep(in_blocks(distinct))
         width, power = similarity.shingle_words, similarity.idf_power
         sign = partial(_sign, similarity)
-        vectors = scratch.keep(map_weighted_texts(texts, width, power, sign, _VECTORS_DDL, scratch))
+        vectors = scratch.keep(map_weighted_texts(texts, width, power, sign, from_arrow_schema(_VECTORS), scratch))
         copies = scratch.keep(texts.select("digest", "doc_id", "copies"))
         scratch.drop(texts)
 

@@ -32,12 +32,12 @@ _BLOCK_BYTES = 4 << 20
 
 
 class WeightedText(NamedTuple):
-    """A text's distinct shingles in ascending hash order; ``is_shared`` if another text has one."""
+    """A text's distinct shingles in ascending hash order, and how many texts have each."""
 
     digest: bytes
     hashes: np.ndarray
     weights: np.ndarray
-    is_shared: np.ndarray
+    frequencies: np.ndarray
 
 
 def _shingle_counts(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -115,7 +115,7 @@ def _weigh(
         frequency = np.where(known[at] == hashes, totals[at], 1)
         idf = 1 + np.log((1 + n_texts) / (1 + frequency))
         weights = (1 + np.log(counts)) * idf**idf_power
-        yield WeightedText(digest, hashes, weights.astype(np.float32), frequency > 1)
+        yield WeightedText(digest, hashes, weights.astype(np.float32), frequency)
 
 
 def map_weighted_texts(
