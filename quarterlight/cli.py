@@ -6,9 +6,10 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import fields, replace
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,12 +20,8 @@ from quarterlight.session import build_session
 Job = Callable[..., DataFrame]
 
 
-def find_jobs() -> dict[str, Job]:
-    """All jobs by name: the functions in ``quarterlight.plans`` that take a data folder."""
-    modules = (
-        importlib.import_module(module.name)
-        for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
-    )
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """The modules' jobs by name: their own functions that take a session and a data folder."""
     return {
         name: function
         for module in modules
@@ -34,6 +31,12 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
+def find_jobs() -> dict[str, Job]:
+    """All jobs in ``quarterlight.plans``, by name."""
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    return jobs_in(importlib.import_module(module.name) for module in found)
+
+
 def _with_dates(value: object) -> object:
     if isinstance(value, list):
         return [_with_dates(item) for item in value]
@@ -54,7 +57,7 @@ def _assignment(text: str) -> tuple[str, object]:
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="quarterlight", description="Run a sales-planning job.")
+    parser = argparse.ArgumentParser(prog="quarterlight", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     assignments = {"type": _assignment, "action": "append", "metavar": "NAME=VALUE"}
     for name, job in sorted(jobs.items()):
@@ -74,9 +77,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run the job that the arguments name. Values are JSON, ISO dates or plain text."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     parser = _parser(jobs)
     request = parser.parse_args(arguments)
     job, options = jobs[request.job], dict(request.set)

@@ -129,7 +129,9 @@ def _blend(examples: DataFrame) -> Column:
     terms, miss = list(estimates.values()), F.col("actual_usd") - estimates["by_run_rate"]
     # Large accounts vary more; weighting them down keeps one reseller from setting the blend.
     weight = 1 / F.greatest(F.abs(run_rate), F.abs("plan"), F.lit(1_000.0))
-    products = (F.array(*(total(weight * one * other) for other in [*terms, miss])) for one in terms)
+    products = (
+        F.array(*(total(weight * one * other) for other in [*terms, miss])) for one in terms
+    )
     count, *sums = examples.agg(F.count("*"), *products).first()
     gram, with_miss = np.array(sums)[:, :-1], np.array(sums)[:, -1]
     ridge = np.diag(gram.diagonal() * _PRIOR_EXAMPLES / max(count, 1) + 1)

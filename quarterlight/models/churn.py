@@ -37,7 +37,7 @@ def _cases(outcomes: DataFrame, contracts: DataFrame, last_reading: Column) -> D
 
 
 def _activity(usage: DataFrame, bookings: DataFrame, first: Column, last: Column) -> DataFrame:
-    """The readings and bookings, dated by ``day``, that cases from ``first`` to ``last`` can see."""
+    """Readings and bookings, dated by ``day``, that cases from ``first`` to ``last`` can see."""
     span = F.date_sub(first, _LOOKBACK_DAYS), F.date_sub(last, 1)
     used = usage.where(F.col("usage_date").between(*span)).withColumnRenamed("usage_date", "day")
     booked = bookings.where(F.col("booking_date").between(*span)).select(

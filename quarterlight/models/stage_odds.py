@@ -36,7 +36,7 @@ def _one_step_further(moves: DataFrame, onward: DataFrame) -> DataFrame:
 
 
 def _moves_of_pivots(moves: DataFrame) -> DataFrame:
-    """Where deals go, once they leave, from the stages that are entered less than all they lead to."""
+    """Where deals go on leaving the stages that are entered less than all they lead to."""
     stays = or_false(F.col("to_stage") == F.col("stage_name"))
     rarity = F.struct(F.count("*"), F.xxhash64("to_stage"), "to_stage").alias("rarity")
     entered = moves.where(F.col("to_stage") != FINAL_STAGE).groupBy(*_TARGET).agg(rarity)
@@ -53,7 +53,9 @@ def _moves_of_pivots(moves: DataFrame) -> DataFrame:
         moves.join(pivots, _STAGE)
         .where(~stays | is_trapped)
         .select(
-            *_STAGE, F.when(~stays, F.col("to_stage")), F.coalesce(ratio("rate", "leaving"), F.lit(1.0))
+            *_STAGE, F.when(~stays, F.col("to_stage")), F.coalesce(
+                ratio("rate", "leaving"), F.lit(1.0)
+            )
         )
     )
 

@@ -44,9 +44,10 @@ def cycle_report(
         for source in BOOKING_SOURCES
     }
     by_region = current_quarter_bookings(bookings).groupBy("region_code")
+    by_source = by_region.agg(*(usd.alias(name) for name, usd in parts.items()))
     raw_gaps = raw_regional.select("region_code", F.col("forecast_gap_usd").alias("raw_gap_usd"))
     return (
-        regional.join(by_region.agg(*(usd.alias(name) for name, usd in parts.items())), "region_code")
+        regional.join(by_source, "region_code")
         .join(raw_gaps, "region_code", "left")
         .join(notifications.groupBy("region_code").count(), "region_code", "left")
         .select(

@@ -60,7 +60,7 @@ class Outlook:
         )
 
     def materialized(self, riskiest: int | None = None) -> "Outlook":
-        """The results computed once, with all scores or only the ``riskiest`` that a report shows."""
+        """The results computed once, with all scores or only so many of the ``riskiest``."""
         scores = self.scores.orderBy(*risk_order()).limit(riskiest) if riskiest else self.scores
         parts = (self.summary, self.regional, scores)
         spark = self.summary.sparkSession

@@ -110,7 +110,8 @@ def risk_order() -> list[Column]:
 
 def open_deals(snapshots: DataFrame) -> DataFrame:
     """The ``deal_measures`` of each account and region in the newest snapshot."""
-    return latest_opportunities(snapshots).groupBy("account_id", "region_code").agg(*deal_measures())
+    grouped = latest_opportunities(snapshots).groupBy("account_id", "region_code")
+    return grouped.agg(*deal_measures())
 
 
 def account_health(usage: DataFrame, *further: Column) -> DataFrame:

@@ -185,6 +185,7 @@ def reconcile_bookings(signals: DataFrame, bookings: DataFrame) -> DataFrame:
     fed = bookings.where(F.col("booking_date").between(first_day, last_day)).select(
         "account_id", "booking_date", or_zero("booking_amount_usd").alias("fed")
     )
+    difference = whole_value(total("signalled") - total("fed"), total("outsized"))
     days = (
         stack([signalled, fed])
         .groupBy("account_id", "booking_date")
@@ -193,7 +194,7 @@ def reconcile_bookings(signals: DataFrame, bookings: DataFrame) -> DataFrame:
             whole_value(total("signalled"), total("outsized")).alias("signal_usd"),
             F.count("fed").alias("feed_count"),
             total("fed").alias("feed_usd"),
-            whole_value(total("signalled") - total("fed"), total("outsized")).alias("difference_usd"),
+            difference.alias("difference_usd"),
         )
     )
     status = first_label(

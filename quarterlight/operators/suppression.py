@@ -93,7 +93,9 @@ def _follow_links(moments: DataFrame, wait: Column) -> DataFrame:
         nodes = scratch.keep(linked.select(*_NODE, "next", is_first.alias("notified")))
         while not nodes.where(is_first & F.col("next").isNotNull()).isEmpty():
             nodes = scratch.keep(_doubled(nodes), instead_of=nodes)
-        return materialize(linked.join(nodes.where("notified"), _NODE, "semi").drop("place", "next"))
+        return materialize(
+            linked.join(nodes.where("notified"), _NODE, "semi").drop("place", "next")
+        )
 
 
 def suppress_repeats(alerts: DataFrame, wait: timedelta) -> DataFrame:

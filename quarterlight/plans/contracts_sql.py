@@ -87,7 +87,8 @@ bridged AS (
            sum(coalesce(now, -was))
                FILTER (home = region AND was_home IS NOT NULL AND now + was IS NULL) AS unknown_usd,
            sum(was) FILTER (home != region) AS moved_out_usd,
-           coalesce(sum(now) FILTER (home = region), 0) - coalesce(opening_usd, 0) AS net_change_usd,
+           coalesce(sum(now) FILTER (home = region), 0)
+               - coalesce(opening_usd, 0) AS net_change_usd,
            sum(now) FILTER (home = region) AS closing_usd
     FROM compared LEFT JOIN (SELECT *, true AS is_amended FROM amended)
         USING (quarter_start, account_id)

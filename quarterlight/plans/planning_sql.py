@@ -33,7 +33,8 @@ readings AS (
     FROM product_usage GROUP BY ALL
 )
 SELECT g.account_id, month_start, region_code, segment,
-       contract_value_usd::DOUBLE AS contract_value_usd, coalesce(amount, 0)::DOUBLE AS bookings_usd,
+       contract_value_usd::DOUBLE AS contract_value_usd,
+       coalesce(amount, 0)::DOUBLE AS bookings_usd,
        coalesce(target, 0)::DOUBLE AS target_usd, coalesce(n, 0) AS open_opportunities,
        coalesce(usd, 0)::DOUBLE AS weighted_pipeline_usd, r.* EXCLUDE (account_id)
 FROM grid g

@@ -24,6 +24,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system spelled out, for readers and writers other than Spark's."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is stored at the path."""
         return self._file_system.exists(self._hadoop_path)

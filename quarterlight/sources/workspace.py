@@ -10,7 +10,8 @@ from quarterlight.sources.folders import Versions
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Nothing reads the shuffle files behind a written table again, so Spark may free them at once.
+# Small row groups let the next step split a table finely, and keep the writers' memory low.
+_ROW_GROUP_BYTES = 16 << 20
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -48,10 +49,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def _through_table(frame: DataFrame, path: str) -> DataFrame:
-    spark = frame.sparkSession
-    with session_settings(spark, _FREE_SHUFFLE_FILES):
-        frame.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
-    return spark.read.schema(frame.schema).parquet(path)
+    frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def materialize_step(frame: DataFrame) -> DataFrame:
@@ -66,10 +65,13 @@ def materialize_step(frame: DataFrame) -> DataFrame:
 class Scratch:
     """The intermediate tables of one computation, which are removed when its block ends.
 
-    A result that is read after the block must be stored with ``materialize_step``.
+    A result that is read after the block must be stored with ``materialize_step``. With
+    ``free_shuffles``, the shuffle files behind a table are removed as soon as it is written. That
+    is a session setting for the length of the write, so run nothing else in the session meanwhile.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, free_shuffles: bool = False):
+        self._settings = _FREE_SHUFFLE_FILES if free_shuffles else {}
         self._steps = Versions(spark, output_folder(spark, None))
         self._paths: dict[DataFrame, str] = {}
 
@@ -82,7 +84,8 @@ class Scratch:
     def keep(self, frame: DataFrame, instead_of: DataFrame | None = None) -> DataFrame:
         """Compute a frame once into the shared folder, and drop the table that it supersedes."""
         path = self._steps.begin(uuid.uuid4().hex).path
-        table = _through_table(frame, path)
+        with session_settings(frame.sparkSession, self._settings):
+            table = _through_table(frame, path)
         self._paths[table] = path
         if instead_of is not None:
             self.drop(instead_of)

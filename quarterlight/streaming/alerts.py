@@ -134,7 +134,9 @@ class AlertFollowup(MergingJob):
         return stack(
             [
                 alerted.select("account_id", alert_day, F.lit(1).alias("high_alerts")),
-                booked.select("account_id", "day", "amount", "outsized", F.lit(1).alias("bookings")),
+                booked.select(
+                    "account_id", "day", "amount", "outsized", F.lit(1).alias("bookings")
+                ),
             ]
         )
 

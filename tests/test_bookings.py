@@ -100,7 +100,9 @@ def test_an_outlier_lies_more_than_six_deviations_off(spark, data_of):
 def test_the_variance_adds_up_within_its_quarter_only(spark, data_of):
     data = data_of(
         customer_contracts=[contract(value=4_000), contract("blank", value=None)],
-        daily_bookings=[booking(amount=130.1, region="EU"), booking(account="blank"), booking(account="?")],
+        daily_bookings=[
+            booking(amount=130.1, region="EU"), booking(account="blank"), booking(account="?")
+        ],
     )
     plan = bookings.plan_vs_actual(spark, data)
     assert plan.count() == 36
@@ -114,7 +116,9 @@ def test_the_variance_adds_up_within_its_quarter_only(spark, data_of):
 
 
 def test_smoothing_counts_idle_months_as_zero(spark, data_of):
-    rows = [booking("2026-01-01"), booking("2026-03-01", amount=200), booking("2026-03-01", "B", -5)]
+    rows = [
+        booking("2026-01-01"), booking("2026-03-01", amount=200), booking("2026-03-01", "B", -5)
+    ]
     # Level and trend of A: 100 and 0, then 70 and -3, then 106.9 and 0.99.
     assert_rows(
         models.smooth_account_bookings(spark, data_of(daily_bookings=rows)),
@@ -133,5 +137,7 @@ def test_the_conversion_factor_fits_what_closed_quarters_booked_afterwards(spark
         ],
     )
     assert_rows(
-        models.fit_conversion_factor(spark, data), ("NA", 2, 0.15, 5, 74**0.5), ("EU", 1, None, None, 0)
+        models.fit_conversion_factor(spark, data),
+        ("NA", 2, 0.15, 5, 74**0.5),
+        ("EU", 1, None, None, 0),
     )

@@ -182,7 +182,9 @@ def test_forecast_range_holds_for_fifty_thousand_heavy_tailed_values(spark, data
 
 
 def test_scores_are_ranked_however_high_they_are(spark):
-    rows = spark.createDataFrame([(0, 62.0), (0, 1_200.0), (1, 1_200.1), (1, 8.95e7)], "lost int, score double")
+    rows = spark.createDataFrame(
+        [(0, 62.0), (0, 1_200.0), (1, 1_200.1), (1, 8.95e7)], "lost int, score double"
+    )
     ranking = ScoreHistogram.of(rows, "lost", rows["score"])
     assert (ranking.area_under_curve(), ranking.best_cut()) == (1, 1_200.1)
 
@@ -192,7 +194,9 @@ def test_a_few_accounts_already_move_the_prediction_off_the_run_rate(spark, data
     amounts = {"2025-07-01": 200, "2025-09-01": 100, "2025-12-01": 600, "2026-01-01": 0}
     data = data_of(
         customer_contracts=[contract(name) for name in "ABCDE"],
-        daily_bookings=[booking(day, name, usd) for name in "ABCDE" for day, usd in amounts.items()],
+        daily_bookings=[
+            booking(day, name, usd) for name in "ABCDE" for day, usd in amounts.items()
+        ],
     )
     predicted = models.predict_account_bookings(spark, data).collect()
     assert len(predicted) == 5 and all(500 < row.predicted_usd < 900 for row in predicted)

@@ -20,7 +20,9 @@ def test_each_probability_falls_into_its_bands(spark, data_of):
         (0.75, "commit", "low", False, True),
         (None, None, None, None, None),
     ]
-    rows = [deal(odds=odds) for odds, *_ in expected] + [deal(odds=1.2, slippage="LOW", stage_name=None)]
+    rows = [deal(odds=odds) for odds, *_ in expected] + [
+        deal(odds=1.2, slippage="LOW", stage_name=None)
+    ]
     classified = opportunities.classify_opportunities(spark, data_of(opportunity_snapshots=rows))
     shown = classified.drop("snapshot_date", "opportunity_id")
     assert_rows(shown, *expected, (1.2, "commit", "low", None, False))
@@ -34,7 +36,9 @@ def test_the_last_load_wins_and_ties_go_to_the_greatest(spark, data_of):
         deal(MAR, "tied", "B", value=None),
         deal(MAR, "tied", "B", value=-1),
     ]
-    merged = opportunities.merge_opportunity_restatements(spark, data_of(opportunity_snapshots=rows))
+    merged = opportunities.merge_opportunity_restatements(
+        spark, data_of(opportunity_snapshots=rows)
+    )
     shown = merged.select("opportunity_id", "account_id", "weighted_pipeline_usd")
     assert_rows(shown, ("late", "A", None), ("tied", "B", -1))
 
@@ -58,8 +62,9 @@ def test_close_dates_fall_into_their_buckets(spark, data_of):
         for days in (-1, 0, 30, 31, 60, 61, 120, 121)
     ]
     rows += [deal(value=20, slippage="high", expected_close_date=None), deal(FEB)]
+    calendar = opportunities.close_calendar(spark, data_of(opportunity_snapshots=rows))
     assert_rows(
-        opportunities.close_calendar(spark, data_of(opportunity_snapshots=rows)).drop("region_code"),
+        calendar.drop("region_code"),
         ("overdue", 1, 10, 0, 0.1),
         ("days_0_30", 2, 20, 0, 0.2),
         ("days_31_60", 2, 20, 0, 0.2),
@@ -118,9 +123,13 @@ def test_pushes_are_counted_across_undated_rows(spark, data_of):
 
 
 def test_a_deal_stalls_after_exactly_ninety_days_in_its_stage(spark, data_of):
-    rows = [deal("2025-11-25", "stuck"), *(deal(when, "stuck", stage_name=None) for when in (DEC, MAR))]
+    rows = [
+        deal("2025-11-25", "stuck"), *(deal(when, "stuck", stage_name=None) for when in (DEC, MAR))
+    ]
     rows += [deal(when, "a day short") for when in ("2025-12-26", MAR)]
-    rows += [deal(DEC, "came back"), deal(JAN, "came back", stage_name="commit"), deal(MAR, "came back")]
+    rows += [
+        deal(DEC, "came back"), deal(JAN, "came back", stage_name="commit"), deal(MAR, "came back")
+    ]
     rows += [deal(when, "closed") for when in ("2025-01-25", FEB)]
     found = opportunities.stalled_opportunities(spark, data_of(opportunity_snapshots=rows))
     assert_rows(found, ("stuck", "A", "NA", None, 1000, day(DEC), 90, 120))

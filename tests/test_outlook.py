@@ -50,7 +50,9 @@ def test_each_lever_of_the_grid_acts_on_its_own_base(spark, data):
     grid = forecast.scenario_grid(spark, data)
     assert grid.count() == 3 * 48
     assert_rows(
-        grid.where("booking_lift_pct = 5 AND conversion_lift_pct = 3 AND renewal_recovery_pct = 12"),
+        grid.where(
+            "booking_lift_pct = 5 AND conversion_lift_pct = 3 AND renewal_recovery_pct = 12"
+        ),
         ("NA", 5, 3, 12, 68_000, 176 / 6, 424_000),
         ("EU", 5, 3, 12, 6_000, 125, 0),
         ("AP", 5, 3, 12, 6_500, 82.5, 3_500),

@@ -43,7 +43,9 @@ def test_the_trend_compares_two_spans_of_twenty_eight_days(spark, data_of):
 def test_only_a_healthy_reading_breaks_a_streak(spark, data_of):
     scores = {90: 70, 89: 60, 40: 75.99, 30: 76, 20: 50, 19: 50, 10: None, 3: 70, 2: 70, 0: 90}
     rows = [reading(days_ago(days), satisfaction=score) for days, score in scores.items()]
-    data = data_of(product_usage=[*rows, reading(tickets=12), reading(days_ago(19), satisfaction=50)])
+    data = data_of(
+        product_usage=[*rows, reading(tickets=12), reading(days_ago(19), satisfaction=50)]
+    )
     assert_rows(
         renewals.unhealthy_usage_streaks(spark, data),
         ("A", TODAY - timedelta(90), TODAY - timedelta(40), 3, 60, 1, False),
