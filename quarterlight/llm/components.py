@@ -21,8 +21,8 @@ def _downwards(links: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node has one root at most, and is then no root itself."""
     roles = edges.select(F.posexplode(F.array("root", "node")).alias("is_leaf", "node"))
-    counts = roles.groupBy("node").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("links"))
-    return counts.where("is_leaf = 1 AND links > 1").isEmpty()
+    counts = roles.groupBy("node").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("n"))
+    return counts.where("is_leaf = 1 AND n > 1").isEmpty()
 
 
 def _hook(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -32,7 +32,8 @@ def _hook(edges: DataFrame, scratch: Scratch) -> DataFrame:
         edges.join(above, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
     )
     least = scratch.keep(raised.groupBy("node").agg(F.min("root").alias("least")))
-    hooked = scratch.keep(_downwards(raised.join(least, "node").select("root", "least").union(least)))
+    other_roots = raised.join(least, "node").select("root", "least")
+    hooked = scratch.keep(_downwards(other_roots.union(least)))
     scratch.drop(edges, above, raised, least)
     return hooked
 

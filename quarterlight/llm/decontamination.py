@@ -39,7 +39,9 @@ def _positions(count: Column) -> Column:
 def _shingles(texts: DataFrame) -> DataFrame:
     """One row for each run of ``width`` of the ``words``, with its ``position`` and ``shingle``."""
     width = F.col("width")
-    words = (F.when(width > i, F.get("words", F.col("position") + i)) for i in range(_SHINGLE_WORDS))
+    words = (
+        F.when(width > i, F.get("words", F.col("position") + i)) for i in range(_SHINGLE_WORDS)
+    )
     placed = texts.withColumn("position", _positions(F.size("words") - width + 1))
     return placed.withColumn("shingle", F.xxhash64(*words))
 

@@ -71,7 +71,9 @@ def _prose_before(tokens: Sequence[Token], fixed: Collection[int]) -> list[int]:
 
 def _headline(tokens: Sequence[Token], fixed: Collection[int]) -> int:
     """The position of the first headline that is not the same on every page, or else -1."""
-    own = (at for at, token in enumerate(tokens) if token.kind == HEADLINE and token.key not in fixed)
+    own = (
+        at for at, token in enumerate(tokens) if token.kind == HEADLINE and token.key not in fixed
+    )
     return next(own, -1)
 
 

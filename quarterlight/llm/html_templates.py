@@ -44,7 +44,7 @@ class Evidence:
     """How much it takes for something to count as part of a template.
 
     A token must be on ``min_support`` of its host's pages, and a text on ``min_text_pages`` too.
-    A class must be sound, in one and the same order, on ``min_agreement`` of the pages that have it.
+    A class must be sound, in the same order, on ``min_agreement`` of the pages that have it.
     """
 
     min_support: float = 0.1
@@ -119,7 +119,7 @@ def _examine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _assemble(classes: DataFrame, findings: DataFrame, evidence: Evidence) -> DataFrame:
-    """One template per host, from its valid classes and the slots that most of their pages chose."""
+    """One template per host, from its valid classes and the slots that most pages chose."""
     found = findings.join(classes, ["host", "vector"])
     agreed = F.col("token_order").isNotNull() & (
         F.col("count") >= F.col("pages") * evidence.min_agreement
@@ -158,10 +158,10 @@ def deduce_templates(pages: DataFrame, evidence: Evidence = Evidence()) -> DataF
     with Scratch(pages.sparkSession) as scratch:
         outlines = scratch.keep(sources.mapInArrow(_outline, from_arrow_schema(_OUTLINES)))
         classes = scratch.keep(_equivalence_classes(outlines, evidence, scratch))
-        by_host = scratch.keep(
-            classes.groupBy("host").agg(F.collect_list(F.struct("vector", "tokens")).alias("classes"))
-        )
-        findings = attach(outlines, by_host, "host").mapInArrow(_examine, from_arrow_schema(_FINDINGS))
+        listed = F.collect_list(F.struct("vector", "tokens")).alias("classes")
+        by_host = scratch.keep(classes.groupBy("host").agg(listed))
+        with_classes = attach(outlines, by_host, "host")
+        findings = with_classes.mapInArrow(_examine, from_arrow_schema(_FINDINGS))
         counted = scratch.keep(findings.groupBy(*_FINDINGS.names).count())
         return materialize_step(_assemble(classes, counted, evidence))
 

@@ -48,9 +48,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str, folds: int = 5) -> DataF
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
-def shard_assignment(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
-    """Each document's shard and slot, and where it would go if there were one shard more."""
-    text = or_empty("text")
+def shard_assignment(spark: SparkSession, data_dir: str, regions: int = 2) -> DataFrame:
+    """Each document's shard and slot, and where it would go if there were one shard more.
+
+    A region has twelve shards. The next shard opens a new one, and so takes rows only into itself.
+    """
+    shards, text = regions * sharding.RACKS_PER_REGION * sharding.SHARDS_PER_RACK, or_empty("text")
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.octet_length(text).cast("long") + 8).alias("size"),
@@ -68,7 +71,9 @@ def shard_assignment(spark: SparkSession, data_dir: str, shards: int = 24) -> Da
     )
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str, window_words: int = 10) -> DataFrame:
+def benchmark_contamination(
+    spark: SparkSession, data_dir: str, window_words: int = 10
+) -> DataFrame:
     """How many words of each document repeat a benchmark passage, and from which items."""
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     listed = F.concat_ws(",", F.sort_array(F.col("item_ids").cast("array<string>")))

@@ -39,7 +39,8 @@ class LabelModel(NamedTuple):
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance that the label is 1, for each row of 0 and 1 votes."""
-        marginals, log_odds = self._marginals, np.full(len(votes), np.log(self.prior[1] / self.prior[0]))
+        marginals = self._marginals
+        log_odds = np.full(len(votes), np.log(self.prior[1] / self.prior[0]))
         for voter, parent in enumerate(self.parents):
             chance = marginals[:, voter, votes[:, voter]]
             if parent != voter:

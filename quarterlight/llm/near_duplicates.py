@@ -239,13 +239,17 @@ def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per distinct text's ``digest``: its class's ``leader`` (id and digest) and ``class_size``."""
     text = readable("text")
     distinct = docs.groupBy(digest(text).alias("digest")).agg(
-        F.any_value(text).alias("text"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+        F.any_value(text).alias("text"),
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("copies"),
     )
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession, free_shuffles=True) as scratch:
         texts = scratch.keep(in_blocks(distinct))
         width, power = similarity.shingle_words, similarity.idf_power
         sign = partial(_sign, similarity)
-        vectors = scratch.keep(map_weighted_texts(texts, width, power, sign, from_arrow_schema(_VECTORS), scratch))
+        vectors = scratch.keep(
+            map_weighted_texts(texts, width, power, sign, from_arrow_schema(_VECTORS), scratch)
+        )
         copies = scratch.keep(texts.select("digest", "doc_id", "copies"))
         scratch.drop(texts)
 
@@ -257,7 +261,8 @@ def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 F.sum("copies").alias("class_size"),
             )
         )
-        return materialize_step(rooted.join(classes, "root").select("digest", "leader", "class_size"))
+        classed = rooted.join(classes, "root")
+        return materialize_step(classed.select("digest", "leader", "class_size"))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

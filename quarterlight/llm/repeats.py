@@ -129,7 +129,9 @@ def _merged(runs: Column, continues: _Relation) -> Column:
 def _merged_per_piece(runs: DataFrame, fields: Sequence[str], continues: _Relation) -> DataFrame:
     listed = runs.groupBy("piece").agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("runs"))
     # Sorting the ends on their own covers the same windows, and leaves no run inside another.
-    unnested = F.zip_with("runs", F.sort_array("runs.last"), lambda run, last: run.withField("last", last))
+    unnested = F.zip_with(
+        "runs", F.sort_array("runs.last"), lambda run, last: run.withField("last", last)
+    )
     return listed.withColumn("runs", let(unnested, lambda each: _merged(each, continues)))
 
 
@@ -157,7 +159,7 @@ def _in_parents(stretches: DataFrame, runs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps over ``pieces``: byte strings in ``data`` that occur ``copies`` times, 2 at most."""
+    """The steps over ``pieces``: byte strings in ``data``, with their ``copies`` up to 2."""
 
     window: int
     block_bytes: int
@@ -166,7 +168,8 @@ class _Search:
     def _routes(self, pieces: DataFrame, slack: int, home: Column) -> DataFrame:
         """Per piece, the runs of its windows that may repeat, each with its ``home``."""
         schema = f"{_RUNS}, anchor bigint, copies bigint"
-        runs = self.scratch.keep(pieces.mapInArrow(partial(_anchor_runs, self.window, slack), schema))
+        anchored = pieces.mapInArrow(partial(_anchor_runs, self.window, slack), schema)
+        runs = self.scratch.keep(anchored)
         homes = self.scratch.keep(
             runs.groupBy("anchor")
             .agg(F.sum("copies").alias("occurrences"), F.min(home).alias("home"))
@@ -224,7 +227,7 @@ def _repeated_spans(contents: DataFrame, window: int, block_bytes: int) -> DataF
         _merged(F.col("runs"), lambda run, following: following["first"] <= run["last"] + window),
         lambda run: F.struct(run["first"].alias("start"), (run["last"] + window).alias("end")),
     )
-    with Scratch(contents.sparkSession) as scratch:
+    with Scratch(contents.sparkSession, free_shuffles=True) as scratch:
         runs = _Search(window, block_bytes, scratch).repeated_runs(pieces, slacks, home=place)
         return materialize_step(runs.select("piece", spans.alias("removed_spans")))
 
@@ -247,7 +250,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, block_bytes: int = 3 <
     not. All occurrences go, so repeated rows of that length lose everything. Matches never cross
     texts, and ids play no part. A null text counts as empty. A span may begin or end inside a
     character; ``make_valid_utf8`` turns ``kept_bytes`` back into text. ``block_bytes`` is about
-    the most that a task searches at once, with 100 bytes of memory each; it does not change results.
+    the most that a task searches at once, with 100 bytes of memory each; results ignore it.
     """
     if min_bytes < 1:
         raise ValueError("A repeat needs at least one byte.")

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from quarterlight.llm.columns import beside_row, uniform, unwrap_row
 from quarterlight.operators.ordering import running_sums
 
+SHARDS_PER_RACK, RACKS_PER_REGION = 4, 3
+
 _LEVELS = ("region", "rack", "shard")
 _NODES = "array<struct<name: int, weight: double{}>>"
 _TREE = _NODES.format(", children: " + _NODES.format(", children: " + _NODES.format("")))
@@ -32,7 +34,9 @@ class Shard(NamedTuple):
     weight: float = 1.0
 
 
-def even_layout(count: int, shards_per_rack: int = 4, racks_per_region: int = 3) -> list[Shard]:
+def even_layout(
+    count: int, shards_per_rack: int = SHARDS_PER_RACK, racks_per_region: int = RACKS_PER_REGION
+) -> list[Shard]:
     """Shards 0 to ``count - 1`` of equal weight, filling one rack and region after the other.
 
     When all regions are full, one more shard opens a region and takes rows only into itself.

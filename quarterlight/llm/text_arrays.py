@@ -37,7 +37,9 @@ def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 
 def binary_slices(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The raw bytes of ``values`` between consecutive ``bounds``; the inverse of ``flat_bytes``."""
-    buffers = [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    buffers = [
+        None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)
+    ]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 

@@ -11,7 +11,6 @@ executor leaves behind is never read.
 """
 
 import json
-import os
 import re
 import struct
 import uuid
@@ -27,11 +26,13 @@ from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from quarterlight.functions.numbers import or_zero
 from quarterlight.llm.columns import readable
+from quarterlight.sources.folders import Folder
 
 _LENGTH, _CHECKSUM, _HEADER = "<Q", "<I", "<?qB"
 _MASK_OFFSET = 0xA282EAD8
@@ -40,7 +41,6 @@ _INDEX = pa.schema(
     [("file", pa.string())]
     + [(name, pa.int64()) for name in ("doc_id", "offset", "length", "n_tokens", "part", "before")]
 )
-_INDEX_DDL = ", ".join(["file string", *(f"{name} bigint" for name in _INDEX.names[1:])])
 _SEQUENCES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary())])
 
 # A space after a visible character: no token of a byte-level vocabulary reaches across it.
@@ -117,7 +117,9 @@ class _Encoder:
         packed = ids.tobytes()
         learnt = {word: packed[start:end] for word, start, end in zip(words, [0, *cuts], cuts)}
         if len(known) < _REMEMBERED_WORDS:
-            known.update(item for item in learnt.items() if len(item[0]) <= _LONGEST_REMEMBERED_WORD)
+            known.update(
+                item for item in learnt.items() if len(item[0]) <= _LONGEST_REMEMBERED_WORD
+            )
         return learnt
 
     def encode(self, text: str) -> bytes:
@@ -136,15 +138,11 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*batch.slice(start, 256).to_pydict().values())
 
 
-def _file_system(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(path if re.match(r"[a-z][a-z0-9]*:/", path) else os.path.abspath(path))
-
-
 def _write_part(
     encoder: _Encoder, folder: str, file_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write one range of documents to as many files as it needs, and yield their index rows."""
-    files, root = _file_system(folder)
+    files, root = FileSystem.from_uri(folder)
     part, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex[:12]
     rows, tokens_before = _rows(batches), 0
     for number, first in enumerate(rows):
@@ -178,9 +176,9 @@ def write_token_records(
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    write = partial(
-        _write_part, _Encoder(docs.sparkSession, tokenizer, end_id), f"{path}/records", file_bytes
-    )
+    encoder = _Encoder(docs.sparkSession, tokenizer, end_id)
+    records = Folder(docs.sparkSession, f"{path}/records")
+    write = partial(_write_part, encoder, records.uri(), file_bytes)
     # The lane lets Spark cut a long run of identical rows into several ranges.
     order = ("doc_id", "text_hash", "lane")
     texts = docs.select(
@@ -190,15 +188,15 @@ def write_token_records(
         F.spark_partition_id().alias("lane"),
     )
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    ordered.mapInArrow(write, _INDEX_DDL).write.parquet(f"{path}/index")
+    ordered.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{path}/index")
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """Per record: ``doc_id``, its ``file``, byte ``offset`` and ``length``, ``n_tokens``, ``start``.
+    """Per record: ``doc_id``, ``file``, byte ``offset``, ``length``, ``n_tokens``, ``start``.
 
     ``start`` is the number of token ids in all records before it.
     """
-    entries = spark.read.schema(_INDEX_DDL).parquet(f"{path}/index")
+    entries = spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{path}/index")
     # Sees one row per writing task.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = (
@@ -207,11 +205,12 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
         .select("part", or_zero(F.sum("tokens").over(earlier)).alias("base"))
     )
     start = (F.col("base") + F.col("before")).alias("start")
-    return entries.join(bases, "part").select("doc_id", "file", "offset", "length", "n_tokens", start)
+    based = entries.join(bases, "part")
+    return based.select("doc_id", "file", "offset", "length", "n_tokens", start)
 
 
 def _read_part(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = _file_system(folder)
+    files, root = FileSystem.from_uri(folder)
     sequences, size = [], 0
     for name, entries in groupby(_rows(batches), itemgetter(0)):
         with files.open_input_file(f"{root}/{name}") as file:
@@ -228,7 +227,9 @@ def _read_part(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         yield pa.record_batch(list(map(list, zip(*sequences))), _SEQUENCES)
 
 
-def read_token_records(spark: SparkSession, path: str, shuffle_seed: int | None = None) -> DataFrame:
+def read_token_records(
+    spark: SparkSession, path: str, shuffle_seed: int | None = None
+) -> DataFrame:
     """Read and verify every record: ``doc_id``, ``start``, and ``ids`` as little-endian u32 bytes.
 
     With a seed, records come in a repeatable random order. Only the index is shuffled for that;
@@ -239,6 +240,6 @@ def read_token_records(spark: SparkSession, path: str, shuffle_seed: int | None
         index = index.sortWithinPartitions("start")
     else:
         index = index.orderBy(F.xxhash64(F.lit(shuffle_seed), "start"), "start")
-    return index.select("file", "offset", "length", "start").mapInArrow(
-        partial(_read_part, f"{path}/records"), "doc_id bigint, start bigint, ids binary"
-    )
+    read = partial(_read_part, Folder(spark, f"{path}/records").uri())
+    places = index.select("file", "offset", "length", "start")
+    return places.mapInArrow(read, from_arrow_schema(_SEQUENCES))

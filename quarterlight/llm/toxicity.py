@@ -134,7 +134,9 @@ def fit_toxicity(
         voters = _with_mined(voters, mine_cues(describe_sample(labelled, max_cues)))
         label_model = _model_of_voters(voters, corpus, labelled)
         sample = _sample(corpus, max_training_docs)
-        taught = scratch.keep(sample.mapInArrow(partial(_relabel, voters, label_model), sample.schema))
+        taught = scratch.keep(
+            sample.mapInArrow(partial(_relabel, voters, label_model), sample.schema)
+        )
         return ToxicityModel(voters, label_model, fit_classifier(describe_sample(taught, max_cues)))
 
 

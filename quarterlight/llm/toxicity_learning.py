@@ -76,7 +76,7 @@ def _cue_rows(cues: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterato
 
 
 def describe_sample(texts: DataFrame, max_cues: int) -> Sample:
-    """Reduce ``text_hash``, ``text`` and ``label`` to the ``max_cues`` most toxic words and stems."""
+    """Reduce ``text_hash``, ``text`` and ``label`` to the ``max_cues`` most toxic cues."""
     length = F.octet_length("text")
     (share,) = texts.agg(or_zero(ratio(F.sum(F.col("label") * length), F.sum(length)))).first()
     base_rate = min(max(round(share, 4), 0.001), 0.5)
@@ -89,7 +89,7 @@ def describe_sample(texts: DataFrame, max_cues: int) -> Sample:
         .orderBy(F.desc(F.col("toxic") * F.log(precision / base_rate)), -F.length("cue"), "cue")
     )
     cues = [row.cue for row in best.take(max_cues)]
-    schema = "text_hash bigint, label double, n_words bigint, cues array<bigint>, counts array<bigint>"
+    schema = "text_hash long, label double, n_words long, cues array<long>, counts array<long>"
     rows = texts.mapInArrow(partial(_cue_rows, cues), schema).toArrow().sort_by("text_hash")
     cue_lists, count_lists = (rows[name].combine_chunks() for name in ("cues", "counts"))
     found = CueCounts(
@@ -140,7 +140,8 @@ def fit_classifier(sample: Sample) -> LinearClassifier:
     """
     found, labels = sample.found, sample.labels
     by_cue = np.argsort(found.cue, kind="stable")
-    cells = np.split(by_cue, np.searchsorted(found.cue[by_cue], np.arange(len(found.vocabulary))))[1:]
+    starts = np.searchsorted(found.cue[by_cue], np.arange(len(found.vocabulary)))
+    cells = np.split(by_cue, starts)[1:]
     features = [(found.text[cell], np.log1p(found.count[cell])) for cell in cells]
     features.append((np.arange(len(labels)), _brevity(found.n_words)))
 
@@ -160,4 +161,6 @@ def fit_classifier(sample: Sample) -> LinearClassifier:
         slope, curvature = chance.sum() - labels.sum() - 0.01, chance @ (1 - chance) + _L2_PENALTY
         bias += np.clip(-slope / curvature, -1, 1)
     used = np.flatnonzero(weights[:-1])
-    return LinearClassifier(found.vocabulary.take(used).to_pylist(), weights[used], weights[-1], bias)
+    return LinearClassifier(
+        found.vocabulary.take(used).to_pylist(), weights[used], weights[-1], bias
+    )

@@ -43,7 +43,7 @@ MAX_VOTERS = 20
 
 
 class CueCounts(NamedTuple):
-    """A sparse matrix: text ``text[i]`` has cue ``cue[i]`` of ``vocabulary``, ``count[i]`` times."""
+    """Sparse counts: text ``text[i]`` has cue ``cue[i]`` of ``vocabulary``, ``count[i]`` times."""
 
     text: np.ndarray
     cue: np.ndarray
@@ -66,7 +66,8 @@ def count_cues(texts: pa.Array, cues: Sequence[str] | None = None) -> CueCounts:
     vocabulary = every_form.unique().drop_null() if cues is None else pa.array(cues, pa.string())
 
     size, cells = max(len(vocabulary), 1), []
-    for cue_of in pc.index_in(every_form, vocabulary).fill_null(-1).to_numpy().reshape(len(forms), -1):
+    numbers = pc.index_in(every_form, vocabulary).fill_null(-1).to_numpy()
+    for cue_of in numbers.reshape(len(forms), -1):
         hits = np.flatnonzero((cue_of >= 0)[spelling])
         cells.append(owner[hits] * size + cue_of[spelling[hits]])
     cell, count = np.unique(np.concatenate(cells), return_counts=True)
@@ -102,5 +103,7 @@ class Voters:
         every = hits(cues)
         votes = [count > 0 for count in counts]
         votes += [every > 1, every * _WORDS_PER_DENSE_CUE > found.n_words]
-        votes += [np.asarray(pc.match_substring_regex(texts, one)) for one in self.patterns.values()]
+        votes += [
+            np.asarray(pc.match_substring_regex(texts, one)) for one in self.patterns.values()
+        ]
         return (1 << np.arange(len(votes))) @ np.array(votes)

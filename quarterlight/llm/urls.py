@@ -67,9 +67,10 @@ def _parsed(pages: DataFrame) -> DataFrame:
 
 def _ruling(rules: Sequence[UrlRule]) -> Column:
     """The ``rule`` and ``verdict`` of the longest rule that fits; of equally long ones, a block."""
+    dotted_host = F.concat(F.lit("."), "host")
     rulings = (
         F.when(
-            F.concat(F.lit("."), "host").endswith(f".{host.lower()}") & F.col("path").startswith(path),
+            dotted_host.endswith(f".{host.lower()}") & F.col("path").startswith(path),
             F.struct(F.lit(host + path).alias("rule"), F.lit(verdict).alias("verdict")),
         )
         for verdict, host, path in sorted(
@@ -136,7 +137,7 @@ def _suffix_statistics(corpus: DataFrame, examples: DataFrame, block_rate: float
         stack([corpus.select("host", F.lit(1).alias("urls")), examples.select("host", "label")])
         .withColumn("suffix", F.explode(F.array_distinct(F.array(*map(_suffix, _SUFFIX_LABELS)))))
         .groupBy("suffix")
-        .agg(F.struct(total("urls").alias("urls"), smoothed.alias("block_rate")).alias("statistics"))
+        .agg(F.struct(total("urls").alias("urls"), smoothed.alias("block_rate")).alias("figures"))
     )
 
 

@@ -29,7 +29,9 @@ def prose(words: int, seed: object) -> str:
 def edited(text: str, *positions: int, mark: object = "") -> str:
     """The text with the words at the given positions replaced."""
     words = text.split(" ")
-    return " ".join(f"edit{mark}x{at}" if at in positions else word for at, word in enumerate(words))
+    return " ".join(
+        f"edit{mark}x{at}" if at in positions else word for at, word in enumerate(words)
+    )
 
 
 # Nulls in each column, empty, blank and very long texts, a repeated row and a repeated id.

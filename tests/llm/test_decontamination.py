@@ -50,8 +50,8 @@ def scanned(data):
                 if found := owners.get(words[at : at + size]):
                     hit.update(range(at, at + size))
                     items |= found - {None}
-        listed = ",".join(sorted(map(str, items))).encode()
-        yield doc_id, len(words), len(hit), len(items), hashlib.sha256(listed).hexdigest(), bool(hit)
+        listed = hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest()
+        yield doc_id, len(words), len(hit), len(items), listed, bool(hit)
 
 
 def test_hits_equal_those_of_a_plain_scan(spark, any_corpus):

@@ -27,7 +27,9 @@ def unmarked_page(number):
     title, *paragraphs = article(number)
     body = "".join(f"<p>{paragraph}" for paragraph in paragraphs)
     offer = "<blockquote>Try us free for a month</blockquote>" * (number % 2)
-    replies = "".join(f"<div><p>{prose(12, (number, 'reply', one))}</div>" for one in range(number % 4))
+    replies = "".join(
+        f"<div><p>{prose(12, (number, 'reply', one))}</div>" for one in range(number % 4)
+    )
     return f"""<html><body><div>The Daily Example</div><div><p>{prose(9, (number, "teaser"))}</div>
         <div><h1>{title}</h1>{body}{offer}<p>Tell your friends about us</div>
         <div><h3>What readers say</h3>{replies}</div><div>Imprint {number}</div></body></html>"""
@@ -56,7 +58,7 @@ def texts_of(spark, rows, templates=None):
         ("<div class='has-sidebar'><p>kept<div id='rightSidebar'><p>gone</div></div>", "kept"),
         (
             "<p>outside</p><article><header><h1>Title</h1></header><p>a <span class=ad>buy</span>b"
-            "<p><a href=/>link</a><p hidden>x<section class=comments><article>no</article></section>",
+            "<p><a href=/>link</a><p hidden>x<div class=comments><article>no</article></div>",
             "Title\na b\nlink",
         ),
         ("<nav>only a menu</nav>", ""),
@@ -111,7 +113,11 @@ def test_a_stored_template_serves_later_pages_of_its_own_host_only(spark):
 def test_copied_articles_and_common_lines_are_not_taken_for_template(spark):
     copies = [(at, "http://copies.example/", marked_page(0)) for at in range(6)]
     quoting = [
-        (at, "http://quotes.example/", marked_page(at).replace("</h1>", "</h1><p>Said often" * (at % 2)))
+        (
+            at,
+            "http://quotes.example/",
+            marked_page(at).replace("</h1>", "</h1><p>Said often" * (at % 2)),
+        )
         for at in range(6, 18)
     ]
     texts = texts_of(spark, copies + quoting)
@@ -122,7 +128,9 @@ def test_copied_articles_and_common_lines_are_not_taken_for_template(spark):
 def test_odd_rows_and_no_rows(spark, corpus_of):
     long = prose(50_000, "long")
     rows = [(1, None, None), (None, "", ""), (2, None, "<p>é😀"), (3, "http://x/", f"<p>{long}")]
-    expected = [(1, None, "", 0), (None, "", "", 0), (2, None, "é😀", 2), (3, "http://x/", long, len(long))]
+    expected = [
+        (1, None, "", 0), (None, "", "", 0), (2, None, "é😀", 2), (3, "http://x/", long, len(long))
+    ]
     assert_same_rows(jobs.page_texts(spark, corpus_of(pages=rows * 2)).collect(), expected * 2)
     assert jobs.page_texts(spark, corpus_of()).isEmpty()
 
@@ -133,4 +141,6 @@ def test_sample_pages_give_exactly_their_article_elements(spark, medium_data):
         inside = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
         blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", inside))
         expected.append((page_id, "\n".join(filter(None, blocks))))
-    assert_same_rows(jobs.page_texts(spark, medium_data).select("page_id", "text").collect(), expected)
+    assert_same_rows(
+        jobs.page_texts(spark, medium_data).select("page_id", "text").collect(), expected
+    )

@@ -61,7 +61,9 @@ def test_a_hot_source_is_thinned_and_a_rare_one_repeated_to_its_target(spark, wi
     docs = documents(spark, [(at, "two words", source) for at, source in enumerate(sources)])
     mix = Mix({"hot": 2, None: 3})
     mixed = mix_sources(docs, mix).collect()
-    assert Counter(row.source for row in mixed) == pytest.approx({"hot": 1604, None: 2406}, rel=0.05)
+    assert Counter(row.source for row in mixed) == pytest.approx(
+        {"hot": 1604, None: 2406}, rel=0.05
+    )
     assert_same_rows(mix_sources(docs.repartition(5), mix).collect(), mixed)
 
 

@@ -113,7 +113,9 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
 def test_one_unchanged_row_of_each_class_stays(spark):
     text, lone = prose(300, "copied"), prose(300, "lone")
     rows = [(7, text), (3, edited(text, 9)), (3, edited(text, 9)), (None, text.upper())]
-    docs = with_clashing_columns(documents(spark, [*rows, (3, lone), (None, "x"), (8, None), (9, "")]))
+    docs = with_clashing_columns(
+        documents(spark, [*rows, (3, lone), (None, "x"), (8, None), (9, "")])
+    )
     kept = drop_near_duplicates(docs).collect()
     assert set(kept) <= set(docs.collect())
     assert_same_rows([row[:2] for row in kept], [rows[1], (3, lone), (None, "x"), (8, None)])

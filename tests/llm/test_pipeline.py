@@ -45,7 +45,9 @@ def test_the_whole_run_gives_one_gapless_token_stream(spark, any_corpus):
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.shard_assignment, jobs.duplicate_classes, jobs.repeated_passages, jobs.token_export]
+    "job", [
+        jobs.shard_assignment, jobs.duplicate_classes, jobs.repeated_passages, jobs.token_export
+    ]
 )
 def test_results_outlive_the_executors(spark, small_data, job):
     result = job(spark, small_data)

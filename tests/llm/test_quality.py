@@ -70,7 +70,9 @@ def test_each_kind_of_junk_fails_its_own_rule(spark):
 
 def test_verdicts_agree_with_the_quality_labels(spark, medium_data):
     labels = dict(table_rows(medium_data, "labels", "doc_id", "quality"))
-    judged = [row for row in jobs.quality_verdicts(spark, medium_data).collect() if row[0] in labels]
+    judged = [
+        row for row in jobs.quality_verdicts(spark, medium_data).collect() if row[0] in labels
+    ]
     assert all(row.kept or row.base_failed for row in judged if labels[row.doc_id])
     junk = [row.kept for row in judged if not labels[row.doc_id]]
     assert sum(junk) < 0.05 * len(junk)
@@ -80,5 +82,7 @@ def test_own_rules_filter_rows_unchanged_without_python_or_a_shuffle(spark):
     docs = with_clashing_columns(documents(spark, [(1, "a b"), (2, "a b c"), (3, None)]))
     kept = drop_low_quality(docs, [Rule("long", "n_words", at_most=2)])
     assert_same_rows(kept.collect(), docs.where("doc_id != 2").collect())
-    assert not re.search("Python|Arrow|Exchange", kept._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Exchange", kept._jdf.queryExecution().executedPlan().toString()
+    )
     assert drop_low_quality(docs, []).count() == 3

@@ -70,9 +70,13 @@ def test_a_block_gives_the_windows_that_counting_gives(strings, length):
 def test_digests_equal_those_of_counting_every_window(spark, any_corpus):
     stored = table_rows(any_corpus, "documents", "doc_id", "text")
     expected = []
-    for (doc_id, text), (spans, kept) in zip(stored, cut_by_counting([row[1] for row in stored], 400)):
+    for (doc_id, text), (spans, kept) in zip(
+        stored, cut_by_counting([row[1] for row in stored], 400)
+    ):
         size = len((text or "").encode())
-        expected.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        expected.append(
+            (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        )
     assert_same_rows(jobs.repeated_passages(spark, any_corpus).collect(), expected)
 
 

@@ -53,7 +53,9 @@ def test_records_read_back_as_the_tokenizer_encodes_them(spark, any_corpus):
     assert [row.start for row in result] == ends[:-1].tolist()
 
 
-@pytest.mark.parametrize("name, end_id", [(jobs.DEFAULT_TOKENIZER, 0), ("word_bpe_49k.json", 70_000)])
+@pytest.mark.parametrize(
+    "name, end_id", [(jobs.DEFAULT_TOKENIZER, 0), ("word_bpe_49k.json", 70_000)]
+)
 def test_odd_spacing_other_tokenizers_and_wide_ids_round_trip(spark, out, name, end_id):
     docs = with_clashing_columns(documents(spark, enumerate(SPACINGS)))
     write_token_records(docs, out, tokenizer_file(name), end_id)

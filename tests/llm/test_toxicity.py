@@ -42,7 +42,9 @@ def test_every_row_gets_a_score_that_only_its_text_decides(spark, any_corpus):
 def test_held_out_labels_are_predicted_well_and_never_used(spark, medium_data, corpus_of):
     result = {row.doc_id: row for row in jobs.toxicity_scores(spark, medium_data).collect()}
     labels = table_rows(medium_data, "labels", "doc_id", "toxic")
-    tested = [(toxic, result[doc_id].predicted) for doc_id, toxic in labels if result[doc_id].held_out]
+    tested = [
+        (toxic, result[doc_id].predicted) for doc_id, toxic in labels if result[doc_id].held_out
+    ]
     assert tested.count((1, 1)) >= 0.8 * sum(toxic for toxic, _ in tested) > 0
     assert tested.count((0, 1)) <= 0.02 * len(tested)
 
@@ -77,7 +79,9 @@ def test_voters_fire_on_whole_words_stems_and_phrases():
         {name for bit, name in enumerate(voters.names) if votes >> bit & 1} - {"dense_cues"}
         for votes in voters.vote(pa.array(texts))
     ]
-    assert fired == [set(), {"stem"}, {"word", "several_cues"}, {"personal_attack"}, {"masked_profanity"}, set()]
+    assert fired == [
+        set(), {"stem"}, {"word", "several_cues"}, {"personal_attack"}, {"masked_profanity"}, set()
+    ]
 
 
 def test_the_label_model_finds_accuracies_and_an_echo_without_any_label():

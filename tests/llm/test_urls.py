@@ -18,7 +18,13 @@ CASES = [
     ("http://example.net/EN/a", "example.net", "/EN/a", "net/", "block"),
     ("http://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
     ("http://net/", "net", "/", "net/", "block"),
-    ("http://a.example.com/de/" + "x" * 9_000, "a.example.com", "/de/" + "x" * 9_000, "example.com/de/", "block"),
+    (
+        "http://a.example.com/de/" + "x" * 9_000,
+        "a.example.com",
+        "/de/" + "x" * 9_000,
+        "example.com/de/",
+        "block",
+    ),
     ("x://É.org/fr/\n1#http://b.net/", "É.org", "/fr/\n1", "org/fr/", "allow"),
     ("http://example.net", "example.net", "", None, None),
     ("http://example.net?to=/en/", "example.net", "", None, None),
@@ -47,7 +53,8 @@ def test_no_pages_give_no_verdicts(spark, corpus_of):
 def made_up_urls(count, seed):
     draw = random.Random(seed)
     for _ in range(count):
-        site, number = draw.choice(("news", "wiki", "shop")), draw.randrange(10 ** draw.randint(1, 4))
+        site = draw.choice(("news", "wiki", "shop"))
+        number = draw.randrange(10 ** draw.randint(1, 4))
         yield draw.choice(
             [
                 (f"https://{site}.example.org/story/{number}", False),
@@ -60,7 +67,9 @@ def made_up_urls(count, seed):
 
 def test_the_trees_tell_held_out_urls_apart_by_shape_and_by_suffix(spark, without_broadcasts):
     training, held_out = (
-        with_clashing_columns(spark.createDataFrame(made_up_urls(300, seed), "url string, blocked boolean"))
+        with_clashing_columns(
+            spark.createDataFrame(made_up_urls(300, seed), "url string, blocked boolean")
+        )
         for seed in (1, 2)
     )
     model = fit_url_model(training, held_out, max_training_urls=200, trees=4)
