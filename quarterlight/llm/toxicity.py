@@ -102,7 +102,7 @@ def _model_of_voters(voters: Voters, corpus: DataFrame, labelled: DataFrame) ->
     tallies = add_up(voted.select("votes", *shares), ["votes"]).toArrow().sort_by("votes")
     packed, unknown, *known = (column.to_numpy() for column in tallies.columns)
     votes = _unpacked(packed, voters)
-    guess = np.where(votes[:, : len(voters.lexicons)].any(axis=1), 0.95, 0.001)
+    guess = np.where(votes[:, : len(voters.lexicons)].any(axis=1), 0.999, 0.001)
     return fit_label_model(votes, unknown, np.stack(known), guess, _TRUST_IN_LEXICONS)
 
 

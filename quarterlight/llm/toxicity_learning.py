@@ -36,22 +36,17 @@ class Sample(NamedTuple):
 
 
 class LinearClassifier(NamedTuple):
-    """Log odds that rise with the logarithm of each cue's count, and fall with a text's length."""
+    """Log odds that rise with the logarithm of each cue's count."""
 
     cues: list[str]
     weights: np.ndarray
-    length_weight: float
     bias: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic."""
         found = count_cues(texts, self.cues)
         cues = np.bincount(found.text, self.weights[found.cue] * np.log1p(found.count), len(texts))
-        return sigmoid(self.bias + self.length_weight * _brevity(found.n_words) + cues)
-
-
-def _brevity(n_words: np.ndarray) -> np.ndarray:
-    return -np.log1p(n_words / 1_000)
+        return sigmoid(self.bias + cues)
 
 
 def _cue_evidence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +138,6 @@ def fit_classifier(sample: Sample) -> LinearClassifier:
     starts = np.searchsorted(found.cue[by_cue], np.arange(len(found.vocabulary)))
     cells = np.split(by_cue, starts)[1:]
     features = [(found.text[cell], np.log1p(found.count[cell])) for cell in cells]
-    features.append((np.arange(len(labels)), _brevity(found.n_words)))
 
     weights, sums = np.zeros(len(features)), np.zeros(len(labels))
     # One imagined clean text keeps the bias finite, and negative for an empty sample.
@@ -160,7 +154,5 @@ def fit_classifier(sample: Sample) -> LinearClassifier:
         chance = sigmoid(bias + np.append(sums, 0))
         slope, curvature = chance.sum() - labels.sum() - 0.01, chance @ (1 - chance) + _L2_PENALTY
         bias += np.clip(-slope / curvature, -1, 1)
-    used = np.flatnonzero(weights[:-1])
-    return LinearClassifier(
-        found.vocabulary.take(used).to_pylist(), weights[used], weights[-1], bias
-    )
+    used = np.flatnonzero(weights)
+    return LinearClassifier(found.vocabulary.take(used).to_pylist(), weights[used], bias)
