@@ -1,5 +1,6 @@
 """One page against its host's template: which classes hold on it, and what fills the slots."""
 
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from itertools import accumulate
@@ -119,6 +120,25 @@ def _contents(tokens: Sequence[Token], key: int) -> list[Token]:
     return [token for slot in filled for token in tokens[slot.start : slot.end + 1]]
 
 
+def _without_labelled_boxes(tokens: Sequence[Token], fixed: Collection[int]) -> Sequence[Token]:
+    """Leave out containers that open with template text, such as "Advertisement" or "Replies".
+
+    One that holds the headline, or the bulk of the prose up to its end, is the article's body.
+    """
+    before, headline = _prose_before(tokens, fixed), _headline(tokens, fixed)
+    texts = [at for at, token in enumerate(tokens) if token.text]
+    boxes_opened = [0] * (len(tokens) + 1)
+    for slot in _slots(tokens):
+        first = bisect(texts, slot.start)
+        is_labelled = first < bisect(texts, slot.end) and tokens[texts[first]].key in fixed
+        is_late = before[slot.start] > _HINTED_SHARE * before[slot.end]
+        is_small = before[slot.end] - before[slot.start] < _HINTED_SHARE * before[-1]
+        if is_labelled and (is_late or is_small) and not slot.start < headline < slot.end:
+            boxes_opened[slot.start] += 1
+            boxes_opened[slot.end + 1] -= 1
+    return [token for token, depth in zip(tokens, accumulate(boxes_opened)) if not depth]
+
+
 def main_text(tokens: Sequence[Token], fixed: Collection[int], article_slots: Sequence[int]) -> str:
     """The text in the first of the host's article slots that the page has, less the template's own.
 
@@ -133,4 +153,6 @@ def main_text(tokens: Sequence[Token], fixed: Collection[int], article_slots: Se
         tokens = _contents(tokens, marked.key)
     else:
         tokens = [token for token in tokens if token.prose >= _HINTED_SHARE * len(token.text)]
+    if fixed:
+        tokens = _without_labelled_boxes(tokens, fixed)
     return "\n".join(token.text for token in tokens if token.text and token.key not in fixed)

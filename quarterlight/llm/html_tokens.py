@@ -8,6 +8,7 @@ ones are ignored. What the markup itself declares to be furniture yields its out
 import html
 import re
 from collections import Counter
+from collections.abc import Collection
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -54,6 +55,9 @@ _FURNITURE_WORDS = frozenset(
 )
 # Names such as "has-sidebar" describe the layout around an article.
 _LAYOUT_WORDS = frozenset(("has", "no", "with", "without", "tag", "category"))
+# Any other furniture, such as a form or a "sidebar-left" layout, may turn out to wrap the article.
+_CERTAIN_FURNITURE = frozenset(("aside", "footer", "header", "nav"))
+_MOST_NESTED_WRAPPERS = 4
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
@@ -84,6 +88,8 @@ class _Element(NamedTuple):
     is_furniture: bool
     in_article: bool
     children: Counter
+    # Counts the page's blocks; whatever lies inside furniture carries that furniture's number.
+    number: int = 0
 
 
 def _key(parent: int, label: str) -> int:
@@ -108,7 +114,9 @@ def _describe(name: str, attribute_text: str, in_article: bool) -> tuple[str, bo
 class _Page:
     """Follows the open elements while a page is read, and collects its tokens."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: Collection[int]):
+        self._wrappers, self._opened = wrappers, 0
+        self._skipped_text, self._skipped_articles = Counter(), set()
         self.tokens = [Token(0, CONTAINER)]
         self._blocks = [_Element("", 0, True, False, False, Counter())]
         self._open = Counter()
@@ -118,8 +126,10 @@ class _Page:
         # The inline furniture being skipped, and how many elements of that name are open.
         self._skipping, self._skip_depth = "", 0
 
-    def add_text(self, raw: str) -> None:
-        if not (self._blocks[-1].is_furniture or self._skip_depth):
+    def _add_text(self, raw: str) -> None:
+        if self._blocks[-1].is_furniture:
+            self._skipped_text[self._blocks[-1].number] += len(raw.strip())
+        elif not self._skip_depth:
             text = html.unescape(raw)
             self._parts.append(text)
             self._prose += 0 if self._in_link else len(text.strip())
@@ -148,7 +158,10 @@ class _Page:
             self._close_block()
         parent = self._blocks[-1]
         self._open[name] += 1
+        self._opened += 1
         if (parent.is_furniture or self._skip_depth) and name != "main":
+            if name in ("h1", "article"):
+                self._skipped_articles.add(parent.number)
             self._blocks.append(parent._replace(name=name, has_tokens=False, is_furniture=True))
             return
         kind = _KINDS[name]
@@ -157,10 +170,12 @@ class _Page:
             parent.children[label] += 1
             label += f" {min(parent.children[label], _NUMBERED_SIBLINGS)}"
         key, in_article = _key(parent.key, label), parent.in_article or kind >= MAIN
-        self._blocks.append(_Element(name, key, True, is_furniture, in_article, Counter()))
+        number = 0 if name in _CERTAIN_FURNITURE else self._opened
+        is_furniture = is_furniture and number not in self._wrappers
+        self._blocks.append(_Element(name, key, True, is_furniture, in_article, Counter(), number))
         self.tokens.append(Token(key, kind))
 
-    def start_tag(self, name: str, attribute_text: str) -> None:
+    def _start_tag(self, name: str, attribute_text: str) -> None:
         if name in _KINDS:
             self._open_block(name, attribute_text)
         elif name in ("br", "hr"):
@@ -174,7 +189,7 @@ class _Page:
         elif name == "a":
             self._in_link = True
 
-    def end_tag(self, name: str) -> None:
+    def _end_tag(self, name: str) -> None:
         if name in _KINDS:
             self._end_text_block()
             while self._open[name] and self._close_block() != name:
@@ -184,28 +199,42 @@ class _Page:
         elif name == "a":
             self._in_link = False
 
-    def finish(self) -> list[Token]:
+    def read(self, markup: str) -> None:
+        position = int(markup.startswith("\ufeff"))
+        while tag := _MARKUP.search(markup, position):
+            if tag.start() > position:
+                self._add_text(markup[position : tag.start()])
+            position = tag.end()
+            closes, name, attribute_text = tag.groups()
+            if not name:
+                continue
+            name = name.lower()
+            if closes:
+                self._end_tag(name)
+            elif name not in _RAW_TEXT_END:
+                self._start_tag(name, attribute_text)
+            elif not attribute_text.endswith("/"):
+                position = _RAW_TEXT_END[name].search(markup, position).end()
+        self._add_text(markup[position:])
         while self._blocks:
             self._close_block()
-        return self.tokens
+
+    def mistaken_wrapper(self) -> int | None:
+        """The number of supposed furniture that has most of the text and the only article in it."""
+        suspects = self._skipped_articles - {0}
+        if not suspects or any(token.kind in (HEADLINE, ARTICLE) for token in self.tokens):
+            return None
+        all_text = self._skipped_text.total() + sum(len(token.text) for token in self.tokens)
+        return next((one for one in suspects if 2 * self._skipped_text[one] > all_text), None)
 
 
 def page_tokens(markup: str) -> list[Token]:
     """The well-nested tokens of a whole page, inside one container that stands for the page."""
-    page, position = _Page(), int(markup.startswith("\ufeff"))
-    while tag := _MARKUP.search(markup, position):
-        if tag.start() > position:
-            page.add_text(markup[position : tag.start()])
-        position = tag.end()
-        closes, name, attribute_text = tag.groups()
-        if not name:
-            continue
-        name = name.lower()
-        if closes:
-            page.end_tag(name)
-        elif name not in _RAW_TEXT_END:
-            page.start_tag(name, attribute_text)
-        elif not attribute_text.endswith("/"):
-            position = _RAW_TEXT_END[name].search(markup, position).end()
-    page.add_text(markup[position:])
-    return page.finish()
+    wrappers = []
+    while True:
+        page = _Page(wrappers)
+        page.read(markup)
+        wrapper = page.mistaken_wrapper()
+        if wrapper is None or len(wrappers) == _MOST_NESTED_WRAPPERS:
+            return page.tokens
+        wrappers.append(wrapper)

@@ -62,6 +62,11 @@ def texts_of(spark, rows, templates=None):
             "Title\na b\nlink",
         ),
         ("<nav>only a menu</nav>", ""),
+        ("<header><h1>Only the site's name</h1></header>", ""),
+        (
+            "<form><div class=sidebar-left><h1>All</h1><p>is wrapped<div class=ad>x",
+            "All\nis wrapped",
+        ),
         pytest.param("<div>" * 5_000 + "deep", "deep", id="deep"),
     ],
 )
@@ -101,6 +106,17 @@ def test_the_template_removes_furniture_that_no_markup_gives_away(spark, without
     assert texts_of(spark, rows) == ["\n".join(article(at)) for at in range(18)]
 
 
+def test_boxes_that_the_template_labels_are_cut_out_of_the_article(spark):
+    def page(number):
+        title, *paragraphs = article(number)
+        return f"""<div><h1>{title}</h1><div><p>From our partners<p>{prose(6, (number, "ad"))}</div>
+            <div><p>Listen to this story<p>{"<p>".join(paragraphs)}</div>
+            <div><h3>What readers say</h3><p>{prose(60, (number, "reply"))}</div></div>"""
+
+    rows = [(at, "http://boxes.example/", page(at)) for at in range(6)]
+    assert texts_of(spark, rows) == ["\n".join(article(at)) for at in range(6)]
+
+
 def test_a_stored_template_serves_later_pages_of_its_own_host_only(spark):
     crawl = [(at, "http://a.example/", unmarked_page(at)) for at in range(10)]
     templates = deduce_templates(spark.createDataFrame(crawl, PAGES))
