@@ -79,6 +79,16 @@ def test_each_slice_follows_its_own_newest_date(spark, data):
     )
 
 
+def test_the_risk_export_comes_back_with_its_types_nulls_and_the_code_na(spark, data):
+    reloaded = publishing.reload_risk_export(spark, data).where("account_id != 'A2'")
+    texts = ("account_name", "segment", "product_family", "recommended_action")
+    assert_rows(
+        reloaded.drop(*texts),
+        ("A1", "NA", 100_000, 0.2, 2, 500_000, date(2026, 7, 20), 50, 0, 80, 62),
+        ("A4", "LA", 25_000, 0.3, 1, 300_000, date(2026, 4, 1), None, None, None, None),
+    )
+
+
 def test_action_lists_name_each_scores_terms_and_leave_out_the_unscored(spark, data):
     assert_rows(
         risk.regional_action_lists(spark, data).drop("account_name", "recommended_action"),
