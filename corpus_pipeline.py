@@ -31,9 +31,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix_sources(docs)
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the documents as token records; returns each record's place and checksum."""
-    return jobs.export_and_verify_tokens(docs)
+    return jobs.export_and_verify_tokens(docs, output_dir)
 
 
 STAGES = [
@@ -45,8 +47,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, with a Parquet table after each."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take the folder's documents through all stages, with a Parquet table after each.
+
+    The token records go to ``output_dir``, or else to a new folder in the shared one.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *document_stages, (_, last_stage) = STAGES
     with Scratch(spark) as scratch:
@@ -55,4 +60,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = scratch.keep(stage(spark, docs, sf_dir))
             scratch.drop(*stored)
             stored = [docs]
-        return materialize_step(last_stage(spark, docs, sf_dir))
+        return materialize_step(last_stage(spark, docs, sf_dir, output_dir))

@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from quarterlight.llm import jobs
 from quarterlight.llm.tables import read_table
+from quarterlight.llm.token_records import read_index
 from quarterlight.sources.workspace import materialize_step
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import edited, prose, with_clashing_columns
@@ -36,11 +37,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_of):
     assert ids["token_output"] == ids["mixing"]
 
 
-def test_the_whole_run_gives_one_gapless_token_stream(spark, any_corpus):
+def test_the_whole_run_gives_one_gapless_token_stream(spark, any_corpus, out):
     position = 0
-    for row in corpus_pipeline.run(spark, any_corpus).orderBy("start").collect():
+    for row in corpus_pipeline.run(spark, any_corpus, out).orderBy("start").collect():
         assert row.start == position
         position += row.n_tokens
+    assert position == sum(row.n_tokens for row in read_index(spark, out).collect())
     assert (position == 0) == read_table(spark, any_corpus, "documents").isEmpty()
 
 
