@@ -10,15 +10,13 @@ one attempt only. So the index, which is Parquet, names exactly the files that c
 executor leaves behind is never read.
 """
 
-import json
-import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, compress, groupby
-from operator import itemgetter, not_
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +25,11 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from quarterlight.functions.numbers import or_zero
 from quarterlight.llm.columns import readable
+from quarterlight.llm.text_arrays import chunks
+from quarterlight.llm.token_encoding import Encoder
 from quarterlight.sources.folders import Folder
 
 _LENGTH, _CHECKSUM, _HEADER = "<Q", "<I", "<?qB"
@@ -43,10 +41,7 @@ _INDEX = pa.schema(
 )
 _SEQUENCES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary())])
 
-# A space after a visible character: no token of a byte-level vocabulary reaches across it.
-_WORD_BREAK = re.compile(r" (?<=\S )")
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 40
+_CHUNK_BYTES = 4 << 20
 _BATCH_BYTES = 8 << 20
 
 
@@ -71,89 +66,36 @@ def unframe_record(record: bytes) -> bytes:
     return payload
 
 
-def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether a text gives the same ids as its pieces between word breaks do one by one."""
-    spec = json.loads(tokenizer.to_str())
-    splitter = spec["pre_tokenizer"] or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter["use_regex"]
-        and not (splitter["add_prefix_space"] or spec["normalizer"] or spec["model"].get("dropout"))
-        and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
-        and all(
-            re.fullmatch("[!-~]+", added["content"]) and not (added["lstrip"] or added["rstrip"])
-            for added in spec["added_tokens"]
-        )
-    )
-
-
-class _Encoder:
-    """Turns texts into packed token ids, asking the tokenizer only once for a frequent word."""
-
-    def __init__(self, spark: SparkSession, tokenizer: Tokenizer, end_id: int):
-        vocabulary = tokenizer.get_vocab()
-        self.width = 2 if max(end_id, *vocabulary.values()) < 1 << 16 else 4
-        self._end = self._array([end_id]).tobytes()
-        self._by_word = _encodes_word_by_word(tokenizer)
-        # A byte-level vocabulary spells each byte of a token as one character.
-        token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        # A Python worker keeps a broadcast value between tasks, and with it the words it has seen.
-        self._shared: Broadcast = spark.sparkContext.broadcast((tokenizer, token_bytes, {}))
-
-    def _array(self, ids: list[int]) -> np.ndarray:
-        return np.array(ids, f"<u{self.width}")
-
-    def _ids(self, text: str) -> np.ndarray:
-        tokenizer, _, _ = self._shared.value
-        return self._array(tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        """Encode words in one call, each after a space, and part the ids where each word ends."""
-        _, token_bytes, known = self._shared.value
-        ids = self._ids(" ".join(["", *words]))
-        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
-        cuts = (np.cumsum(token_bytes[ids]).searchsorted(word_ends, "right") * self.width).tolist()
-        packed = ids.tobytes()
-        learnt = {word: packed[start:end] for word, start, end in zip(words, [0, *cuts], cuts)}
-        if len(known) < _REMEMBERED_WORDS:
-            known.update(
-                item for item in learnt.items() if len(item[0]) <= _LONGEST_REMEMBERED_WORD
-            )
-        return learnt
-
-    def encode(self, text: str) -> bytes:
-        first, *words = _WORD_BREAK.split(text) if self._by_word else [text]
-        parts = list(map(self._shared.value[2].get, words))
-        if unknown := list(compress(range(len(parts)), map(not_, parts))):
-            learnt = self._learn(list({words[at]: None for at in unknown}))
-            for at in unknown:
-                parts[at] = learnt[words[at]]
-        return b"".join([self._ids(first).tobytes(), *parts, self._end])
-
-
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, len(batch), 256):
             yield from zip(*batch.slice(start, 256).to_pydict().values())
 
 
+def _records(
+    encoder: Encoder, batches: Iterable[pa.RecordBatch]
+) -> Iterator[tuple[int | None, int, bytes]]:
+    """Each document's id, number of tokens and framed record."""
+    for chunk in chunks(batches, "text", _CHUNK_BYTES):
+        for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"])):
+            header = struct.pack(_HEADER, doc_id is not None, doc_id or 0, encoder.width)
+            yield doc_id, len(ids) // encoder.width, frame_record(header + ids)
+
+
 def _write_part(
-    encoder: _Encoder, folder: str, file_bytes: int, batches: Iterable[pa.RecordBatch]
+    encoder: Broadcast, folder: str, file_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write one range of documents to as many files as it needs, and yield their index rows."""
     files, root = FileSystem.from_uri(folder)
     part, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex[:12]
-    rows, tokens_before = _rows(batches), 0
-    for number, first in enumerate(rows):
+    records, tokens_before = _records(encoder.value, batches), 0
+    for number, first in enumerate(records):
         name, entries = f"part-{part:06d}-{number:05d}-{attempt}.rec", []
         files.create_dir(root)
         with files.open_output_stream(f"{root}/{name}", buffer_size=1 << 20) as file:
             offset = 0
-            for doc_id, text in chain([first], rows):
-                ids = encoder.encode(text)
-                header = struct.pack(_HEADER, doc_id is not None, doc_id or 0, encoder.width)
-                length, n_tokens = file.write(frame_record(header + ids)), len(ids) // encoder.width
+            for doc_id, n_tokens, record in chain([first], records):
+                length = file.write(record)
                 entries.append((name, doc_id, offset, length, n_tokens, part, tokens_before))
                 offset += length
                 tokens_before += n_tokens
@@ -173,10 +115,8 @@ def write_token_records(
     the end id. Other columns are ignored, and no rows give an empty index. ``path`` must lie on a
     shared file system that both Spark and Arrow can reach.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    encoder = _Encoder(docs.sparkSession, tokenizer, end_id)
+    # A Python worker keeps a broadcast value between tasks, and with it the words it has seen.
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_file, end_id))
     records = Folder(docs.sparkSession, f"{path}/records")
     write = partial(_write_part, encoder, records.uri(), file_bytes)
     # The lane lets Spark cut a long run of identical rows into several ranges.

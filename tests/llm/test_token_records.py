@@ -1,15 +1,18 @@
 """Token ids as framed binary records."""
 
 import os
+import random
 import struct
 import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from quarterlight.llm import jobs
+from quarterlight.llm.token_encoding import Encoder
 from quarterlight.llm.token_records import (
     frame_record,
     read_token_records,
@@ -63,6 +66,20 @@ def test_odd_spacing_other_tokenizers_and_wide_ids_round_trip(spark, out, name,
     assert found == encoded(SPACINGS, tokenizer_file(name), end_id)
 
 
+@pytest.mark.parametrize("batch_size", [0, 1, 3, 200])
+def test_cutting_texts_into_pieces_never_changes_their_ids(batch_size):
+    spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
+    others = [*"aZs17.,'|<_\x00\x7féàß²«“漢ぁ😀\u180e\u200b", "the", "'re", "ll", "<|endoftext|>"]
+    alphabet = [*spaces, *others * 2, *" \n" * 10]
+    draw, encoder = random.Random(batch_size), Encoder(tokenizer_file(), 70_000)
+    batches = [
+        ["".join(draw.choices(alphabet, k=draw.choice([0, 1, 2, 30]))) for _ in range(batch_size)]
+        for _ in range(100)
+    ]
+    found = [ids for texts in batches for ids in encoder.encode(pa.array(texts, pa.string()))]
+    assert found == encoded(sum(batches, []), tokenizer_file(), 70_000)
+
+
 @pytest.fixture
 def record_files(spark, out, as_if_large):
     docs = documents(spark, [(doc_id, prose(40, doc_id)) for doc_id in reversed(range(60))])
