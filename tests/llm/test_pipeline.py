@@ -8,7 +8,7 @@ from quarterlight.llm.tables import read_table
 from quarterlight.llm.token_records import read_index
 from quarterlight.sources.workspace import materialize_step
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import edited, prose, with_clashing_columns
+from tests.llm.corpus import ODD_DOCUMENTS, edited, prose, with_clashing_columns
 from tests.test_executor_loss import lose_all_executor_data
 
 
@@ -37,6 +37,30 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_of):
     assert ids["token_output"] == ids["mixing"]
 
 
+@pytest.mark.parametrize(
+    "stage, dropped",
+    [
+        (corpus_pipeline.remove_toxic, []),
+        # The empty text and the null one without an id, and the repeated row's second copy.
+        (corpus_pipeline.remove_near_duplicates, [1, 4, 6]),
+        (corpus_pipeline.remove_contaminated, [3]),
+    ],
+)
+def test_a_filter_stage_keeps_odd_rows_as_it_says(spark, corpus_of, stage, dropped):
+    data = corpus_of(documents=ODD_DOCUMENTS, benchmark=[(None, prose(12, "no id")), (1, None)])
+    docs = with_clashing_columns(read_table(spark, data, "documents").replace("en", None, "lang"))
+    expected = [row for at, row in enumerate(docs.collect()) if at not in dropped]
+    assert_same_rows(stage(spark, docs, data).collect(), expected)
+
+
+def test_the_mix_leaves_out_a_source_without_words_and_keeps_other_odd_rows(spark, corpus_of):
+    without_source = [(doc_id, text, None) for doc_id, text, _ in ODD_DOCUMENTS]
+    data = corpus_of(documents=[*without_source, (7, " ", "blank")])
+    docs = with_clashing_columns(read_table(spark, data, "documents"))
+    mixed = corpus_pipeline.mix_sources(spark, docs, data)
+    assert_same_rows(mixed.collect(), docs.where("source IS NULL").collect())
+
+
 def test_the_whole_run_gives_one_gapless_token_stream(spark, any_corpus, out):
     position = 0
     for row in corpus_pipeline.run(spark, any_corpus, out).orderBy("start").collect():
