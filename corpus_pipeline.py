@@ -1,6 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, mix and encode.
 
-Each stage takes the documents that the one before it kept. All but the last return documents.
+Each stage takes the documents that the one before it kept. All but the last return documents,
+with every column unchanged, whatever its name. Texts are judged whole, however long; a null in a
+column that a stage does not read makes no difference; and no rows give none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,30 +13,50 @@ from quarterlight.sources.workspace import Scratch, materialize_step
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a weakly supervised classifier does not find toxic."""
+    """The documents that a weakly supervised classifier does not find toxic.
+
+    Only the text is scored, so repeated rows stay or go together. A null or empty text scores as
+    one without any abusive cue. Without labels, the built-in voters alone teach the classifier.
+    """
     labels = read_table(spark, sf_dir, "labels").where(~jobs.is_held_out())
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of exact and near copies."""
+    """One document of each group of exact and near copies.
+
+    That with the least id stays, a null id counting as the greatest, and a repeated row stays once.
+    Null and empty texts form one group.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no passage of the benchmark."""
+    """The documents that hold no passage of the benchmark.
+
+    Each row is judged by its own text, even if its id is null or repeated. Null and empty texts
+    stay, and so does everything if the benchmark is empty.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents, repeated or thinned out until their sources have the target weights."""
+    """The documents, repeated or thinned out until their sources have the target weights.
+
+    The null source is one like any other. A null or empty text has no words but is drawn at its
+    source's rate, and a source without any words is left out. Repeated rows share one draw.
+    """
     return mixing.mix_sources(docs)
 
 
 def encode_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the documents as token records; returns each record's place and checksum."""
+    """Write the documents as token records; returns each record's place and checksum.
+
+    Every row gives a record, repeated ones too, in the order of the ids with null first. That of a
+    null or empty text holds only the end id.
+    """
     return jobs.export_and_verify_tokens(docs, output_dir)
 
 
