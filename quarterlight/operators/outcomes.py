@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.functions.dates import quarter_start
-from quarterlight.functions.numbers import decimals_as_doubles, mean, ratio, total
+from quarterlight.functions.numbers import decimals_as_doubles, mean, or_false, ratio, total
 from quarterlight.operators.opportunities import settled_timelines
 from quarterlight.operators.renewals import low_satisfaction, many_tickets, unhealthy
 from quarterlight.operators.skew import gather_unless_hot
@@ -40,6 +40,38 @@ def deal_win_rates(snapshots: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def renewal_retention(decisions: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per region and quarter of decision, the share of terms and of their value that was renewed.
+
+    A term counts with the value that it had before the decision, and a redelivered decision counts
+    once. One whose label is not 0 or 1 is ``undecided`` and no part of any rate or sum. The region
+    is the account's present one, or null if it has no contract.
+    """
+    is_renewed, is_lost = F.col("churned") == 0, F.col("churned") == 1
+    figures = {
+        "decisions": F.count("*"),
+        "decided_late": F.count_if(F.col("decision_date") > F.col("renewal_date")),
+        "undecided": F.count_if(~or_false(is_renewed | is_lost)),
+        "renewed": F.count_if(is_renewed),
+        "lost": F.count_if(is_lost),
+        "renewed_usd": total("contract_value_usd", where=is_renewed),
+        "lost_usd": total("contract_value_usd", where=is_lost),
+    }
+    rates = {
+        "renewal_rate": ratio("renewed", F.col("renewed") + F.col("lost")),
+        "value_renewal_rate": ratio("renewed_usd", F.col("renewed_usd") + F.col("lost_usd")),
+    }
+    return decimals_as_doubles(
+        decisions.distinct()
+        .groupBy("account_id", quarter_start("decision_date").alias("quarter_start"))
+        .agg(*(value.alias(name) for name, value in figures.items()))
+        .join(contracts.select("account_id", "region_code"), "account_id", "left")
+        .groupBy("region_code", "quarter_start")
+        .agg(*(F.sum(name).alias(name) for name in figures))
+        .withColumns(rates)
+    )
+
+
 def renewal_rule_backtest(
     outcomes: DataFrame,
     usage: DataFrame,

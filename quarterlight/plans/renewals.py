@@ -23,6 +23,12 @@ def renewal_exposure(
     return renewals.renewal_exposure(tables.contracts, tables.usage, quarters, policy)
 
 
+def renewal_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many terms, and how much of their value, each region renewed in every past quarter."""
+    tables = Sources(spark, data_dir)
+    return outcomes.renewal_retention(tables.renewal_decisions, tables.contracts)
+
+
 def renewal_rule_backtest(
     spark: SparkSession, data_dir: str, *, notice_days: int = 30, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

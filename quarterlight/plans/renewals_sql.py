@@ -94,6 +94,20 @@ SELECT account_id, min(usage_date) AS start_date, max(usage_date) AS end_date, c
 FROM islands GROUP BY account_id, island HAVING count(*) >= 3
 """
 
+RENEWAL_RETENTION = """
+SELECT region_code, date_trunc('quarter', decision_date)::DATE AS quarter_start,
+       count(*) AS decisions, count(*) FILTER (decision_date > d.renewal_date) AS decided_late,
+       count(*) FILTER (churned IS NULL OR churned NOT IN (0, 1)) AS undecided,
+       count(*) FILTER (churned = 0) AS renewed, count(*) FILTER (churned = 1) AS lost,
+       coalesce(sum(d.contract_value_usd) FILTER (churned = 0), 0)::DOUBLE AS renewed_usd,
+       coalesce(sum(d.contract_value_usd) FILTER (churned = 1), 0)::DOUBLE AS lost_usd,
+       renewed / nullif(renewed + lost, 0) AS renewal_rate,
+       renewed_usd / nullif(renewed_usd + lost_usd, 0) AS value_renewal_rate
+FROM (SELECT DISTINCT ON (decision_id) * FROM renewal_decisions) d
+     LEFT JOIN customer_contracts USING (account_id)
+GROUP BY 1, 2
+"""
+
 RENEWAL_RULE_BACKTEST = """
 WITH decisions AS (
     SELECT *, (

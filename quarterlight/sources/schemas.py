@@ -87,6 +87,15 @@ FILE_LINES = _schema(file_name=TEXT, line_no=LONG, line_text=TEXT)
 
 RENEWAL_OUTCOMES = _schema(account_id=TEXT, decision_date=DATE, churned=INT)
 
+RENEWAL_DECISIONS = _schema(
+    decision_id=LONG,
+    account_id=TEXT,
+    decision_date=DATE,
+    renewal_date=DATE,
+    contract_value_usd=MONEY,
+    churned=INT,
+)
+
 OPPORTUNITY_OUTCOMES = _schema(opportunity_id=TEXT, closed_date=DATE, won=INT)
 
 SOURCE_SCHEMAS = {
@@ -100,6 +109,7 @@ SOURCE_SCHEMAS = {
     "alert_envelopes": ENVELOPES,
     "booking_csv_lines": FILE_LINES,
     "renewal_outcomes": RENEWAL_OUTCOMES,
+    "renewal_decisions": RENEWAL_DECISIONS,
     "opportunity_outcomes": OPPORTUNITY_OUTCOMES,
 }
 

@@ -70,4 +70,5 @@ class Sources:
     alert_envelopes = _table("alert_envelopes")
     booking_lines = _table("booking_csv_lines")
     renewal_outcomes = _table("renewal_outcomes")
+    renewal_decisions = _table("renewal_decisions")
     opportunity_outcomes = _table("opportunity_outcomes")

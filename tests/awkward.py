@@ -6,7 +6,7 @@ Everything in them is made up for the tests, the corrupted payloads and lines in
 import random
 from datetime import date, datetime, timedelta
 
-from tests.building import alert, booking, contract, deal, envelope, event, reading
+from tests.building import alert, booking, contract, deal, decision, envelope, event, reading
 
 ACCOUNTS = [f"A{number}" for number in range(14)] + ["a1", "A1 ", "", "Ä", "\U0001f600", "Ａ", "7"]
 REGIONS = ["NA", "NA", "NA", "EU", "EU", "AP", "ME", "na", "EU ", "ZZ"]
@@ -96,6 +96,16 @@ class _Dice(random.Random):
             loaded_at=self.loaded(day),
         )
 
+    def decision(self, number):
+        return decision(
+            number,
+            self.day("2026-03-20", 250),
+            self.account(),
+            self.choice([0, 0, 1, 1, None, 2]),
+            self.choice([None, 0, 100, 99.99, 250_000]),
+            self.choice(RENEWALS),
+        )
+
     def event(self):
         day = self.day("2026-03-28", 45, step=2).isoformat()
         return event(
@@ -165,4 +175,5 @@ def awkward_tables(seed):
             }
             for number in range(5, 65)
         ],
+        "renewal_decisions": dice.with_repeats([dice.decision(number) for number in range(80)]),
     }

@@ -74,6 +74,17 @@ def reading(day="2026-03-22", account="A", tickets=1, satisfaction=90, users=50,
     }
 
 
+def decision(decision_id, day="2026-02-10", account="A", churned=0, value=100, due="2026-03-01"):
+    return {
+        "decision_id": decision_id,
+        "account_id": account,
+        "decision_date": day,
+        "renewal_date": due,
+        "contract_value_usd": value,
+        "churned": churned,
+    }
+
+
 def event(day="2026-02-10", account="A", value=10, kind="booking"):
     return {"event_type": kind, "account_id": account, "event_date": day, "value": value}
 

@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 
 from quarterlight.plans import renewals
-from tests.building import assert_rows, contract, reading
+from tests.building import assert_rows, contract, decision, reading
 
 TODAY = date(2026, 3, 22)
 
@@ -75,3 +75,24 @@ def test_a_rule_is_credited_only_with_warnings_that_came_in_time(spark, data_of)
         ("either", 4, 2, 0.5, 0.5, 0.5),
         ("unmonitored", 4, 1, 0, 2 / 3, 0),
     )
+
+
+def test_retention_counts_each_decision_once_with_the_value_of_its_own_term(spark, data_of):
+    data = data_of(
+        customer_contracts=[contract("A", value=999), contract("idle", "EU")],
+        renewal_decisions=[
+            decision(1, "2025-12-31", value=0),
+            *[decision(2, "2026-01-01", value=300)] * 2,
+            decision(3, "2026-03-01", value=None),
+            decision(4, "2026-03-02", churned=1),
+            decision(5, "2026-03-31", churned=None, due=None),
+            decision(6, account="stranger", churned=1, value=7),
+            decision(7, account="stranger", churned=2),
+        ],
+    )
+    assert_rows(
+        renewals.renewal_retention(spark, data),
+        ("NA", date(2025, 10, 1), 1, 0, 0, 1, 0, 0, 0, 1, None),
+        ("NA", date(2026, 1, 1), 4, 1, 1, 2, 1, 300, 100, 2 / 3, 0.75),
+        (None, date(2026, 1, 1), 2, 0, 1, 0, 1, 0, 7, 0, 0),
+    )
