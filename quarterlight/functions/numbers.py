@@ -59,6 +59,11 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.try_divide(as_double(numerator), as_double(denominator))
 
 
+def scaled_quotient(scale: int, numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
+    """The whole part of ``scale * numerator / denominator``; the product may pass 64 bits."""
+    return F.call_function("div", column(numerator).cast("decimal(19)") * scale, column(denominator))
+
+
 def mean(value: ColumnOrName) -> Column:
     """The exact sum over the count. Spark's ``avg`` would cut a decimal mean after a few places."""
     return ratio(F.sum(value), F.count(value))

@@ -11,7 +11,8 @@ from quarterlight.sources.folders import Versions
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Small row groups let the next step split a table finely, and keep the writers' memory low.
-_ROW_GROUP_BYTES = 16 << 20
+# Parquet would take a hundred rows before it first looks at their size, however large they are.
+_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -49,7 +50,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def _through_table(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
+    frame.write.options(**_ROW_GROUPS).parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
