@@ -1,12 +1,13 @@
 """Column expressions and joins that the corpus operators share."""
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.functions.numbers import ColumnOrName, total
+from quarterlight.operators.frames import add_up
 from quarterlight.operators.skew import look_up
 
 # A run of anything but ASCII white space.
@@ -76,8 +77,19 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def attach(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def attach(facts: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     """Left-join a stored table with one row per key: broadcast if it fits, else salted."""
     if fits_broadcast(table):
-        return facts.join(F.broadcast(table), key, "left")
-    return look_up(facts, table, key)
+        return facts.join(F.broadcast(table), list(keys), "left")
+    return look_up(facts, table, *keys)
+
+
+def add_up_among(facts: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """Totals by ``keys``, for the facts that agree with a row of the stored table ``wanted``.
+
+    If that table fits, it thins the facts out before the shuffle. Otherwise it is joined with
+    their totals, among which no key is hot.
+    """
+    if fits_broadcast(wanted):
+        return add_up(facts.join(F.broadcast(wanted), wanted.columns, "semi"), keys)
+    return add_up(facts, keys).join(wanted, wanted.columns, "semi")

@@ -1,6 +1,6 @@
 """Batches of texts as NumPy arrays, for the work that tasks do on bytes and words."""
 
-import string
+import re
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -10,18 +10,36 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _HASH_BASE = 0x9E3779B97F4A7C15
-_IS_WORD_BYTE = np.array(
-    [byte > 0x7F or chr(byte) in string.ascii_letters + string.digits for byte in range(256)]
-)
+# The prefix sums of this many bytes stay within the processor's cache.
+_HASHED_BYTES = 1 << 15
+
+
+def byte_class(pattern: bytes) -> np.ndarray:
+    """For each of the 256 bytes, whether the pattern matches it."""
+    return np.array([bool(re.fullmatch(pattern, bytes([byte]))) for byte in range(256)])
+
+
+_IS_WORD_BYTE = byte_class(rb"[a-zA-Z0-9\x80-\xFF]")
+
+
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, and where the last one ends."""
+    is_bound = np.ones(len(values) + 1, bool)
+    is_bound[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_bound)
+
+
+def portions(sizes: np.ndarray, size: int) -> Iterator[slice]:
+    """Consecutive items in slices that stay below ``size`` but for their last item."""
+    before = np.cumsum(sizes, dtype=np.int64) - sizes
+    return (slice(*ends) for ends in pairwise(run_bounds(before // size).tolist()))
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """The rows in slices that hold about ``size`` bytes of ``column``; no value is ever cut."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // size)) + 1
-        for start, end in pairwise([0, *cuts, len(batch)] if len(batch) else []):
-            yield batch.slice(start, end - start)
+        for rows in portions(pc.binary_length(batch[column]).to_numpy(), size):
+            yield batch[rows]
 
 
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,28 +85,55 @@ def span_hashes(
     return scramble(unshifted * pow(_HASH_BASE, -len(values), 1 << 64))
 
 
+def value_hashes(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text or byte string."""
+    data, offsets = flat_bytes(values)
+    hashes = np.empty(len(values), np.uint64)
+    for part in portions(np.diff(offsets), _HASHED_BYTES):
+        bounds = offsets[part.start : part.stop + 1]
+        within = bounds - bounds[0]
+        hashes[part] = span_hashes(data[bounds[0] : bounds[-1]], within[:-1], within[1:])
+    return hashes
+
+
 class Words(NamedTuple):
-    """The lower-cased words of some texts; those of text ``i`` are ``bounds[i]:bounds[i + 1]``."""
+    """The words of some texts; those of text ``i`` are ``bounds[i]:bounds[i + 1]``."""
 
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
 
+    def owners(self) -> np.ndarray:
+        """The text that each word belongs to."""
+        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return span_hashes(self.data, self.starts, self.ends)
+        return value_hashes(self.strings())
 
     def strings(self) -> pa.Array:
         """The words themselves."""
-        offsets = np.concatenate([[0], np.cumsum(self.ends - self.starts)])
-        return binary_slices(self.data[_IS_WORD_BYTE[self.data]], offsets).view(pa.string())
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        words_and_gaps = binary_slices(self.data, edges).view(pa.string())
+        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
-    """Find the runs of ASCII letters, digits and characters beyond ASCII."""
-    space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
-    data, offsets = flat_bytes(pc.binary_join_element_wise(pc.utf8_lower(texts), space, nothing))
-    edges = np.flatnonzero(np.diff(_IS_WORD_BYTE[data], prepend=False))
+def followed_by(values: pa.Array | pa.ChunkedArray, separator: str) -> pa.Array | pa.ChunkedArray:
+    """Each text with the separator at its end."""
+    return pc.binary_join_element_wise(
+        values, pa.scalar(separator, values.type), pa.scalar("", values.type)
+    )
+
+
+def find_words(texts: pa.Array | pa.ChunkedArray, is_word_byte: np.ndarray) -> Words:
+    """Find the runs of a ``byte_class``, which must lack the line feed that is put after texts."""
+    data, offsets = flat_bytes(followed_by(texts, "\n"))
+    edges = np.flatnonzero(np.diff(is_word_byte[data], prepend=False))
     starts, ends = edges[0::2], edges[1::2]
     return Words(data, starts, ends, np.searchsorted(starts, offsets))
+
+
+def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
+    """The runs of ASCII letters, digits and characters beyond ASCII, in lower case."""
+    return find_words(pc.utf8_lower(texts), _IS_WORD_BYTE)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from quarterlight.llm.blocks import BLOCK_BYTES_SETTING, FAN_OUT_SETTING
 from quarterlight.llm.columns import BROADCAST_BYTES_SETTING
 from quarterlight.session import session_settings
 from tests.llm.corpus import ODD_DOCUMENTS, prose, write_corpus
@@ -30,3 +31,10 @@ def any_corpus(request, small_data, corpus_of):
 def without_broadcasts(spark, as_if_large):
     with session_settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
         yield
+
+
+@pytest.fixture
+def tiny_blocks(spark):
+    """Makes a small corpus fill many blocks, whose hashes are added up in several hops."""
+    with session_settings(spark, {BLOCK_BYTES_SETTING: "4000", FAN_OUT_SETTING: "4"}):
+        yield
