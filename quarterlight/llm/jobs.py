@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from quarterlight.functions.numbers import or_false
 from quarterlight.llm import (
+    collocations,
+    copied_passages,
     decontamination,
+    divergence,
     html_templates,
     mixing,
     near_duplicates,
@@ -20,6 +23,7 @@ from quarterlight.llm import (
 )
 from quarterlight.llm.columns import or_empty
 from quarterlight.llm.tables import read_table
+from quarterlight.operators.frames import stack
 from quarterlight.sources.workspace import output_folder
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -100,6 +104,40 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400)
     )
 
 
+def first_copies(spark: SparkSession, data_dir: str, window_words: int = 50) -> DataFrame:
+    """What each document loses when long passages stay only in the first document with them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_removed = F.aggregate(
+        "removed_spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]
+    )
+    return copied_passages.remove_copied_passages(docs, window_words).select(
+        "doc_id",
+        "n_words",
+        n_removed.alias("n_removed"),
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str, top: int = 2_000) -> DataFrame:
+    """Each language's most tightly bound phrases of two to four words.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the parts of its weakest cut, and ``n`` all words.
+    """
+    found = collocations.mine_collocations(read_table(spark, data_dir, "documents"), top)
+    letters = {"count": "a", "left_count": "l", "right_count": "r", "lang_words": "n"}
+    figures = (F.col(name).alias(letter) for name, letter in letters.items())
+    return found.select("lang", F.col("rank").cast("long"), "phrase", *figures, "score")
+
+
+def source_divergence(spark: SparkSession, data_dir: str, min_documents: int = 10) -> DataFrame:
+    """How far each source lies from the others of its language, and the terms that it overuses."""
+    audit = divergence.audit_sources(read_table(spark, data_dir, "documents"), min_documents)
+    return stack(
+        rows.select("lang", "source", F.lit(part).alias("part"), "item", "value", "rank")
+        for part, rows in (("pair", audit.pairs), ("term", audit.terms))
+    )
+
+
 def duplicate_classes(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Each document's class of exact and near copies, named after its least id."""
     docs = read_table(spark, data_dir, "documents")
