@@ -2,16 +2,41 @@
 
 from bisect import bisect
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
-from quarterlight.llm.html_tokens import BLOCK, CLOSE, CONTAINER, HEADLINE, MAIN, TEXT, Token
+from quarterlight.llm.html_hints import CERTAIN, NAMED, SUSPECT
+from quarterlight.llm.html_tokens import (
+    ARTICLE,
+    BLOCK,
+    CLOSE,
+    CONTAINER,
+    HEADING,
+    HEADLINE,
+    MAIN,
+    TEXT,
+    TEXT_KINDS,
+    Token,
+)
 
 # The share of a page's prose that makes an element its article: if the markup or the headline
 # points to it, and if nothing does.
 _HINTED_SHARE = 1 / 4
 _PLAIN_SHARE = 2 / 3
+# How much more prose counts under a headline, in an article element, and outside of furniture.
+_HEADLINE_ODDS, _MARKED_ODDS, _UNHINTED_ODDS = 8, 2, 8
+# A box with less prose than this is a teaser or a notice rather than a passage.
+_BLURB_CHARACTERS = 200
+
+
+class Template(NamedTuple):
+    """Token keys: the host's own texts, where its articles are, and the boxes that it adds."""
+
+    fixed_texts: Collection[int] = ()
+    article_slots: Sequence[int] = ()
+    boxes: Collection[int] = ()
 
 
 class Slot(NamedTuple):
@@ -23,15 +48,37 @@ class Slot(NamedTuple):
     end: int
 
 
-def _slots(tokens: Sequence[Token]) -> Iterator[Slot]:
-    """The elements that could be an article, inner ones before those around them."""
+@dataclass(slots=True)
+class _Zone:
+    """The page, or an element that is named as furniture, less the zones within it."""
+
+    hint: int
+    start: int
+    end: int = 0
+    prose: int = 0
+    has_headline: bool = False
+    is_marked: bool = False
+
+    def claim(self, page: "_Zone") -> int:
+        """How strongly the zone claims to hold the article."""
+        signs = self.has_headline + self.is_marked
+        if self is not page and (
+            signs < 1 + (self.hint == CERTAIN) or page.has_headline > self.has_headline
+        ):
+            return 0
+        odds = _HEADLINE_ODDS**self.has_headline * _MARKED_ODDS**self.is_marked
+        return self.prose * odds * _UNHINTED_ODDS ** (self is page)
+
+
+def _slots(tokens: Sequence[Token], least_kind: int = CONTAINER) -> Iterator[Slot]:
+    """The elements from ``least_kind`` on, inner ones before those around them."""
     opened = []
     for position, token in enumerate(tokens):
         if token.kind >= BLOCK:
             opened.append(position)
         elif token.kind == CLOSE:
             start = opened.pop()
-            if tokens[start].kind >= CONTAINER:
+            if tokens[start].kind >= least_kind:
                 yield Slot(tokens[start].key, tokens[start].kind, start, position)
 
 
@@ -45,7 +92,7 @@ def class_orders(tokens: Sequence[Token], class_of: Mapping[int, int]) -> dict[i
     sequences = defaultdict(list)
     for token in members:
         sequences[class_of[token.key]].append(token.key)
-    texts = {token.key for token in members if token.kind in (TEXT, HEADLINE)}
+    texts = {token.key for token in members if token.kind in TEXT_KINDS}
     orders = {}
     for group, keys in sequences.items():
         order = list(dict.fromkeys(keys))
@@ -65,9 +112,41 @@ def class_orders(tokens: Sequence[Token], class_of: Mapping[int, int]) -> dict[i
     return {group: hash(tuple(orders[group])) if group in orders else None for group in sequences}
 
 
+def _own_prose(token: Token, fixed: Collection[int]) -> int:
+    return token.prose if token.prose and token.kind != HEADLINE and token.key not in fixed else 0
+
+
 def _prose_before(tokens: Sequence[Token], fixed: Collection[int]) -> list[int]:
-    counted = (token.prose * (token.kind == TEXT and token.key not in fixed) for token in tokens)
-    return list(accumulate(counted, initial=0))
+    return list(accumulate((_own_prose(token, fixed) for token in tokens), initial=0))
+
+
+def _without(tokens: Sequence[Token], elements: Iterable[Slot | _Zone]) -> list[Token]:
+    opened = [0] * (len(tokens) + 1)
+    for element in elements:
+        opened[element.start] += 1
+        opened[element.end + 1] -= 1
+    return [token for token, depth in zip(tokens, accumulate(opened)) if not depth]
+
+
+def _without_furniture(tokens: Sequence[Token], fixed: Collection[int]) -> list[Token]:
+    """One element less the named furniture in it, unless that turns out to wrap the article."""
+    page = _Zone(0, 0, len(tokens) - 1)
+    zones, around = [page], [page]
+    for at, token in enumerate(tokens[1:-1], 1):
+        zone = around[-1]
+        if token.kind >= BLOCK:
+            if token.hint >= NAMED:
+                zone = _Zone(max(token.hint, zone.hint), at)
+                zones.append(zone)
+            zone.is_marked |= token.kind >= MAIN
+            around.append(zone)
+        elif token.kind == CLOSE:
+            around.pop().end = max(at, zone.end)
+        else:
+            zone.prose += _own_prose(token, fixed)
+            zone.has_headline |= token.kind == HEADLINE and token.key not in fixed
+    home = max(zones, key=lambda zone: zone.claim(page))
+    return _without(tokens, (zone for zone in zones if not zone.start <= home.start < zone.end))
 
 
 def _headline(tokens: Sequence[Token], fixed: Collection[int]) -> int:
@@ -96,7 +175,11 @@ def _marked_article(tokens: Sequence[Token], fixed: Collection[int]) -> Slot | N
 
 
 def article_vote(tokens: Sequence[Token], template: Collection[int]) -> tuple[Slot, bool] | None:
-    """The template's slot that holds this page's article, and whether any text in it varies."""
+    """The template's slot that holds this page's article, and whether that is the page's own.
+
+    It is not if most of its prose, and any headline, stand on all the other pages too.
+    """
+    tokens = _without_furniture(tokens, template)
     slot = _marked_article(tokens, template)
     if slot is None or slot.key not in template:
         before, headline = _prose_before(tokens, template), _headline(tokens, template)
@@ -112,47 +195,89 @@ def article_vote(tokens: Sequence[Token], template: Collection[int]) -> tuple[Sl
     if slot is None:
         return None
     inside = tokens[slot.start : slot.end]
-    return slot, any(token.prose and token.key not in template for token in inside)
+    own, every = (_prose_before(inside, fixed)[-1] for fixed in (template, ()))
+    return slot, _headline(inside, template) >= 0 or 2 * own > every
 
 
-def _contents(tokens: Sequence[Token], key: int) -> list[Token]:
-    filled = (slot for slot in _slots(tokens) if slot.key == key)
-    return [token for slot in filled for token in tokens[slot.start : slot.end + 1]]
+def _captioned(tokens: Sequence[Token], fixed: Collection[int]) -> Iterator[tuple[Slot, Token, range]]:
+    """The inner elements with text but no headline: each with its first text and its prose."""
+    before, headline = _prose_before(tokens, fixed), _headline(tokens, fixed)
+    texts = [at for at, token in enumerate(tokens) if token.kind in TEXT_KINDS]
+    for slot in _slots(tokens, BLOCK):
+        first = bisect(texts, slot.start)
+        if slot.start and first < bisect(texts, slot.end) and not slot.start < headline < slot.end:
+            yield slot, tokens[texts[first]], range(before[slot.start], before[slot.end])
+
 
+def vacant_boxes(tokens: Sequence[Token], template: Collection[int]) -> set[int]:
+    """The template's containers that show their caption over nothing, as no author's section does."""
+    return {
+        slot.key
+        for slot, caption, prose in _captioned(tokens, template)
+        if slot.kind == CONTAINER and slot.key in template and caption.key in template and not prose
+    }
 
-def _without_labelled_boxes(tokens: Sequence[Token], fixed: Collection[int]) -> Sequence[Token]:
-    """Leave out containers that open with template text, such as "Advertisement" or "Replies".
 
-    One that holds the headline, or the bulk of the prose up to its end, is the article's body.
+def _boxes(tokens: Sequence[Token], template: Template) -> Iterator[Slot]:
+    """The containers in an article that its host has put there.
+
+    A recurring heading alone proves nothing: papers and recipes have those too.
     """
-    before, headline = _prose_before(tokens, fixed), _headline(tokens, fixed)
-    texts = [at for at, token in enumerate(tokens) if token.text]
-    boxes_opened = [0] * (len(tokens) + 1)
-    for slot in _slots(tokens):
-        first = bisect(texts, slot.start)
-        is_labelled = first < bisect(texts, slot.end) and tokens[texts[first]].key in fixed
-        is_late = before[slot.start] > _HINTED_SHARE * before[slot.end]
-        is_small = before[slot.end] - before[slot.start] < _HINTED_SHARE * before[-1]
-        if is_labelled and (is_late or is_small) and not slot.start < headline < slot.end:
-            boxes_opened[slot.start] += 1
-            boxes_opened[slot.end + 1] -= 1
-    return [token for token, depth in zip(tokens, accumulate(boxes_opened)) if not depth]
+    all_prose = _prose_before(tokens, template.fixed_texts)[-1]
+    for slot, caption, prose in _captioned(tokens, template.fixed_texts):
+        is_small = len(prose) < _HINTED_SHARE * all_prose
+        is_late = prose.start > _HINTED_SHARE * prose.stop
+        is_known = slot.kind >= CONTAINER and (caption.hint == NAMED or slot.key in template.boxes)
+        is_suspect = tokens[slot.start].hint == SUSPECT or (
+            caption.key in template.fixed_texts and tokens[0].kind != ARTICLE
+        )
+        is_blurb = len(prose) < (_BLURB_CHARACTERS if caption.kind == TEXT else 1)
+        if (is_known and (is_small or is_late or caption.kind == HEADING)) or (
+            is_suspect and is_blurb and is_small and slot.kind == CONTAINER
+        ):
+            yield slot
+
+
+def _contents(tokens: Sequence[Token], key: int) -> list[Sequence[Token]]:
+    return [tokens[slot.start : slot.end + 1] for slot in _slots(tokens) if slot.key == key]
 
 
-def main_text(tokens: Sequence[Token], fixed: Collection[int], article_slots: Sequence[int]) -> str:
+def _article_blocks(tokens: Sequence[Token], template: Template) -> list[str]:
+    """An article's own texts, and the recurring headings and labels that lead up to them."""
+    fixed, tokens = template.fixed_texts, _without(tokens, _boxes(tokens, template))
+    labels = set()
+    if fixed and tokens[0].kind == ARTICLE:
+        labels = {caption.key for _, caption, prose in _captioned(tokens, fixed) if prose}
+    blocks = [
+        token
+        for token in tokens
+        if token.text
+        and (
+            token.key not in fixed
+            or (token.hint != NAMED and (token.kind == HEADING or token.key in labels))
+        )
+    ]
+    while blocks and blocks[-1].key in fixed:
+        blocks.pop()
+    return [token.text for token in blocks]
+
+
+def _articles(tokens: Sequence[Token], template: Template) -> Iterator[Sequence[Token]]:
+    on_page = {token.key for token in tokens}
+    slot = next((key for key in template.article_slots if key in on_page), tokens[0].key)
+    for filling in _contents(tokens, slot):
+        filling = _without_furniture(filling, template.fixed_texts)
+        if marked := _marked_article(filling, template.fixed_texts):
+            yield from _contents(filling, marked.key)
+        else:
+            yield [token for token in filling if token.prose >= _HINTED_SHARE * len(token.text)]
+
+
+def main_text(tokens: Sequence[Token], template: Template = Template()) -> str:
     """The text in the first of the host's article slots that the page has, less the template's own.
 
-    An ``article`` or ``main`` element within narrows it further. Where there is none, blocks that
-    are mostly links are taken for menus.
+    The slot counts whatever its markup suggests, and an ``article`` or ``main`` element within
+    narrows it further. Where there is none, blocks that are mostly links are taken for menus.
     """
-    on_page = {token.key for token in tokens}
-    slot = next((key for key in article_slots if key in on_page), None)
-    if slot is not None:
-        tokens = _contents(tokens, slot)
-    if marked := _marked_article(tokens, fixed):
-        tokens = _contents(tokens, marked.key)
-    else:
-        tokens = [token for token in tokens if token.prose >= _HINTED_SHARE * len(token.text)]
-    if fixed:
-        tokens = _without_labelled_boxes(tokens, fixed)
-    return "\n".join(token.text for token in tokens if token.text and token.key not in fixed)
+    articles = _articles(tokens, template)
+    return "\n".join(block for one in articles for block in _article_blocks(one, template))

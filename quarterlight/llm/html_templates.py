@@ -4,7 +4,7 @@ Tokens that a template emits together occur equally often on every page, so they
 occurrence vector (Arasu and Garcia-Molina, "Extracting Structured Data from Web Pages", 2003).
 Frequent tokens with the same vector form a class. The classes that are ordered and nest within
 each other make up the template, and what varies between their tokens fills its slots. The pages
-then vote on which slot is the article.
+then vote on which slot is the article, and show which boxes the template fills only sometimes.
 
 A vector is fingerprinted by a sum of page hashes, and every later step is a count. So all pages
 of a host take part, but no task ever gathers them.
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quarterlight.llm.columns import attach, readable
-from quarterlight.llm.html_slots import article_vote, class_orders, main_text
-from quarterlight.llm.html_tokens import HEADLINE, MAIN, TEXT, Token, page_tokens
+from quarterlight.llm.html_slots import Template, article_vote, class_orders, main_text, vacant_boxes
+from quarterlight.llm.html_tokens import MAIN, TEXT_KINDS, Token, page_tokens
 from quarterlight.llm.text_arrays import chunks
 from quarterlight.llm.urls import url_host
 from quarterlight.sources.workspace import Scratch, materialize_step
@@ -30,11 +30,11 @@ _PAGES_AT_ONCE = 256
 
 _OUTLINES = pa.schema(
     [("host", pa.string()), ("page_hash", pa.int32())]
-    + [(name, pa.list_(pa.int64())) for name in ("keys", "kinds", "prose")]
+    + [(name, pa.list_(pa.int64())) for name in ("keys", "kinds", "prose", "hints")]
 )
 _FINDINGS = pa.schema(
     [("host", pa.string())]
-    + [(name, pa.int64()) for name in ("vector", "token_order", "slot")]
+    + [(name, pa.int64()) for name in ("vector", "token_order", "slot", "box")]
     + [(name, pa.bool_()) for name in ("is_marked", "varies")]
 )
 
@@ -56,8 +56,8 @@ def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each page's tokens without their texts."""
     for chunk in chunks(batches, "html", _CHUNK_BYTES):
         pages = (zip(*page_tokens(markup)) for markup in chunk["html"].to_pylist())
-        keys, kinds, prose, _ = map(list, zip(*pages))
-        yield pa.record_batch([chunk["host"], chunk["page_hash"], keys, kinds, prose], _OUTLINES)
+        *fields, _ = map(list, zip(*pages))
+        yield pa.record_batch([chunk["host"], chunk["page_hash"], *fields], _OUTLINES)
 
 
 def _equivalence_classes(outlines: DataFrame, evidence: Evidence, scratch: Scratch) -> DataFrame:
@@ -68,7 +68,7 @@ def _equivalence_classes(outlines: DataFrame, evidence: Evidence, scratch: Scrat
         "host", "page_hash", "ordered", F.posexplode("ordered").alias("position", "token")
     )
     is_first = ~F.col("token").eqNullSafe(F.get("ordered", F.col("position") - 1))
-    is_text = F.col("token.kinds").isin(TEXT, HEADLINE)
+    is_text = F.col("token.kinds").isin(*TEXT_KINDS)
     tokens = (
         occurrences.groupBy("host", F.col("token.keys").alias("key"), is_text.alias("is_text"))
         .agg(
@@ -92,12 +92,14 @@ def _equivalence_classes(outlines: DataFrame, evidence: Evidence, scratch: Scrat
 
 
 def _page_findings(page: dict) -> Iterator[dict]:
-    tokens = list(map(Token, page["keys"], page["kinds"], page["prose"]))
+    tokens = list(map(Token, page["keys"], page["kinds"], page["prose"], page["hints"]))
     class_of = {key: group["vector"] for group in page["classes"] or () for key in group["tokens"]}
     orders = class_orders(tokens, class_of)
     for vector, order in orders.items():
         yield {"host": page["host"], "vector": vector, "token_order": order}
     sound = {key for key, vector in class_of.items() if orders.get(vector) is not None}
+    for box in vacant_boxes(tokens, sound):
+        yield {"host": page["host"], "vector": class_of[box], "box": box}
     if vote := article_vote(tokens, sound):
         slot, varies = vote
         yield {
@@ -110,7 +112,7 @@ def _page_findings(page: dict) -> Iterator[dict]:
 
 
 def _examine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page, one row for each class on it and one for its vote."""
+    """Per page, one row for each class on it, each vacant box and its vote."""
     for batch in batches:
         for start in range(0, len(batch), _PAGES_AT_ONCE):
             pages = batch.slice(start, _PAGES_AT_ONCE).to_pylist()
@@ -124,7 +126,7 @@ def _assemble(classes: DataFrame, findings: DataFrame, evidence: Evidence) -> Da
     agreed = F.col("token_order").isNotNull() & (
         F.col("count") >= F.col("pages") * evidence.min_agreement
     )
-    valid = found.where(agreed).select("host", "vector", "texts")
+    valid = found.where(agreed).select("host", "vector")
     slots = (
         found.where(F.col("slot").isNotNull())
         .join(valid, ["host", "vector"], "semi")
@@ -138,14 +140,19 @@ def _assemble(classes: DataFrame, findings: DataFrame, evidence: Evidence) -> Da
             F.bool_or("varies").alias("varies"),
         )
     )
-    texts = valid.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("texts"))
+    is_often_vacant = F.col("count") >= F.col("pages") * evidence.min_support
+    own = found.groupBy("host").agg(
+        F.flatten(F.collect_list(F.when(agreed, F.col("texts")))).alias("texts"),
+        F.collect_list(F.when(is_often_vacant, F.col("box"))).alias("boxes"),
+    )
     # Where all pages carry the same article, that article is not template.
-    fixed = F.when(F.col("varies"), F.col("texts")).alias("fixed_texts")
-    return texts.join(slots, "host").select("host", fixed, "article_slots")
+    fixed, boxes = (F.when(F.col("varies"), F.col(name)) for name in ("texts", "boxes"))
+    assembled = own.join(slots, "host").select("host", fixed, "article_slots", boxes)
+    return assembled.toDF("host", *Template._fields)
 
 
 def deduce_templates(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
-    """Per ``host``, the token keys of its ``fixed_texts`` and of its ``article_slots``.
+    """Per ``host``, the token keys of its ``fixed_texts``, ``article_slots`` and ``boxes``.
 
     The slots of the rarest layouts come first. A template has no more tokens than the host's mean
     page divided by ``min_support``. The table can be stored and applied to later crawls.
@@ -168,10 +175,10 @@ def deduce_templates(pages: DataFrame, evidence: Evidence = Evidence()) -> DataF
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "html", _CHUNK_BYTES):
-        pages = zip(*chunk.select(["html", "fixed_texts", "article_slots"]).to_pydict().values())
+        pages = zip(*chunk.select(["html", *Template._fields]).to_pydict().values())
         texts = [
-            main_text(page_tokens(markup), frozenset(fixed or ()), slots or ())
-            for markup, fixed, slots in pages
+            main_text(page_tokens(markup), Template(set(fixed or ()), slots or (), boxes or ()))
+            for markup, fixed, slots, boxes in pages
         ]
         yield chunk.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
@@ -182,8 +189,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     Templates are deduced from the pages themselves unless given. Character references are decoded
     and white space within a block becomes one space; ``<br>`` ends a block. A null or empty page,
     or one with nothing but furniture, gives the empty text. A page that fits no template is judged
-    by its markup alone, and pages without a host count as one host. Repeated rows give the same
-    text, other columns are ignored, and no rows give none.
+    by its markup alone, and pages without a host count as one host. A page is read whole and in one
+    pass, however long or deeply nested. Repeated rows give the same text, other columns are
+    ignored, and no rows give none.
     """
     if templates is None:
         templates = deduce_templates(pages)

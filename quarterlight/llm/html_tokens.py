@@ -2,22 +2,25 @@
 
 A token's key is a hash of its whole path in the page, so the same tag or text plays a different
 role in each place. Markup may be broken: end tags are implied as browsers imply them, and stray
-ones are ignored. What the markup itself declares to be furniture yields its outer tags only.
+ones are ignored. Every block yields its tokens, however much it looks like furniture.
 """
 
 import html
 import re
-from collections import Counter
-from collections.abc import Collection
+from collections import Counter, defaultdict
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
+from quarterlight.llm.html_hints import CERTAIN, NAMED, UNHINTED, caption_hint, describe
+
 # Kinds of token. From BLOCK on they open an element, and from CONTAINER on it may be the article.
-CLOSE, TEXT, HEADLINE, BLOCK, CONTAINER, MAIN, ARTICLE = range(7)
+CLOSE, TEXT, HEADING, HEADLINE, BLOCK, CONTAINER, SECTION, MAIN, ARTICLE = range(9)
+TEXT_KINDS = (TEXT, HEADING, HEADLINE)
 
 # HTML elements by how they behave.
-_RAW_TEXT = "script style title textarea iframe noembed noframes".split()
+_UNRENDERED = "script style title textarea iframe noembed noframes noscript template".split()
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = frozenset(("html", "head", "body"))
 _KINDS = {
@@ -27,10 +30,14 @@ _KINDS = {
         tbody tfoot th thead tr ul""".split(),
         BLOCK,
     ),
-    **dict.fromkeys(("center", "div", "section", "td"), CONTAINER),
+    **dict.fromkeys(("center", "div", "td"), CONTAINER),
+    "section": SECTION,
     "main": MAIN,
     "article": ARTICLE,
 }
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 caption dt legend summary th".split())
+_BOLD = frozenset(("b", "strong"))
+_LANDMARKS = frozenset(("h1", "main", "article"))
 # The elements that a start tag ends; every block ends a paragraph or a heading.
 _ALWAYS_ENDED = frozenset("p h1 h2 h3 h4 h5 h6".split())
 _ALSO_ENDED = {
@@ -42,34 +49,12 @@ _ALSO_ENDED = {
     "tr": ("td", "th", "tr"),
 }
 
-# Elements, and words in classes, ids and roles, that mark something as no part of an article.
-_FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer form header menu nav noscript object select svg
-    template video""".split()
-)
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies share sharing sidebar
-    social sponsor sponsored subscribe widget""".split()
-)
-# Names such as "has-sidebar" describe the layout around an article.
-_LAYOUT_WORDS = frozenset(("has", "no", "with", "without", "tag", "category"))
-# Any other furniture, such as a form or a "sidebar-left" layout, may turn out to wrap the article.
-_CERTAIN_FURNITURE = frozenset(("aside", "footer", "header", "nav"))
-_MOST_NESTED_WRAPPERS = 4
-
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
     | <(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)(?:>|\Z)""",
     re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_RAW_TEXT_END = {name: re.compile(rf"</{name}(?:[\s/][^>]*)?>|\Z", re.I) for name in _RAW_TEXT}
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-# Sibling containers that look alike are told apart by their position, up to this many.
-_NUMBERED_SIBLINGS = 8
+_UNRENDERED_END = {tag: re.compile(rf"</{tag}(?:[\s/][^>]*)?>|\Z", re.I) for tag in _UNRENDERED}
 
 
 class Token(NamedTuple):
@@ -78,129 +63,110 @@ class Token(NamedTuple):
     key: int
     kind: int
     prose: int = 0
+    hint: int = UNHINTED
     text: str = ""
 
 
-class _Element(NamedTuple):
+@dataclass(slots=True)
+class _Element:
     name: str
-    key: int
-    has_tokens: bool
-    is_furniture: bool
-    in_article: bool
-    children: Counter
-    # Counts the page's blocks; whatever lies inside furniture carries that furniture's number.
-    number: int = 0
+    kind: int
+    label: str = ""
+    hint: int = UNHINTED
+    in_article: bool = False
+    holds_landmark: bool = False
 
 
 def _key(parent: int, label: str) -> int:
     return xxh3_64_intdigest(label.encode(), parent) >> 1
 
 
-def _describe(name: str, attribute_text: str, in_article: bool) -> tuple[str, bool]:
-    """An element's label, from its tag and first class, and whether it is furniture."""
-    is_furniture = name in _FURNITURE_TAGS and not (name == "header" and in_article)
-    if not attribute_text:
-        return name, is_furniture
-    attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attribute_text)}
-    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-    spelled = [[word.lower() for word in _NAME_WORD.findall(one)] for one in names]
-    words = {word for one in spelled if _LAYOUT_WORDS.isdisjoint(one) for word in one}
-    is_hinted = not _FURNITURE_WORDS.isdisjoint(words) or ("header" in words and not in_article)
-    is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
-    label = " ".join([name, *(spelled[0] if spelled else ())])
-    return label, is_furniture or is_hidden or (is_hinted and name != "main")
-
-
 class _Page:
-    """Follows the open elements while a page is read, and collects its tokens."""
+    """Reads markup into ``parts``: an element where it opens, its texts, and None where it ends."""
 
-    def __init__(self, wrappers: Collection[int]):
-        self._wrappers, self._opened = wrappers, 0
-        self._skipped_text, self._skipped_articles = Counter(), set()
-        self.tokens = [Token(0, CONTAINER)]
-        self._blocks = [_Element("", 0, True, False, False, Counter())]
+    def __init__(self, markup: str):
+        self._blocks = [_Element("", CONTAINER)]
+        self.parts: list[_Element | Token | None] = [*self._blocks]
         self._open = Counter()
-        self._parts: list[str] = []
-        self._prose = 0
-        self._in_link = False
-        # The inline furniture being skipped, and how many elements of that name are open.
-        self._skipping, self._skip_depth = "", 0
+        self._pieces: list[str] = []
+        self._prose, self._is_all_bold = 0, True
+        self._in_link = self._in_bold = False
+        # The inline furniture being skipped, such as a button, and the elements open within it.
+        self._skipping, self._open_in_skipped = "", Counter()
+        self._read(markup)
 
     def _add_text(self, raw: str) -> None:
-        if self._blocks[-1].is_furniture:
-            self._skipped_text[self._blocks[-1].number] += len(raw.strip())
-        elif not self._skip_depth:
+        if not self._skipping:
             text = html.unescape(raw)
-            self._parts.append(text)
+            self._pieces.append(text)
             self._prose += 0 if self._in_link else len(text.strip())
+            self._is_all_bold &= self._in_bold or text.isspace()
 
     def _end_text_block(self) -> None:
-        if self._parts:
-            if text := " ".join("".join(self._parts).split()):
-                parent = self._blocks[-1]
-                kind = HEADLINE if parent.name == "h1" else TEXT
-                self.tokens.append(Token(_key(parent.key, "'" + text), kind, self._prose, text))
-            self._parts, self._prose = [], 0
+        if self._pieces:
+            if text := " ".join("".join(self._pieces).split()):
+                tag = self._blocks[-1].name
+                kind = HEADING if tag in _HEADINGS or self._is_all_bold else TEXT
+                kind = HEADLINE if tag == "h1" else kind
+                self.parts.append(Token(0, kind, self._prose, caption_hint(text), text))
+            self._pieces, self._prose, self._is_all_bold = [], 0, True
 
     def _close_block(self) -> str:
         self._end_text_block()
-        element = self._blocks.pop()
-        self._open[element.name] -= 1
-        if element.has_tokens:
-            self.tokens.append(Token(_key(element.key, "/"), CLOSE))
-            self._skip_depth, self._in_link = 0, False
-        return element.name
+        name = self._blocks.pop().name
+        self._open[name] -= 1
+        self.parts.append(None)
+        self._skipping, self._in_link, self._in_bold = "", False, False
+        return name
 
     def _open_block(self, name: str, attribute_text: str) -> None:
         self._end_text_block()
         also_ended = _ALSO_ENDED.get(name, ())
         while self._blocks[-1].name in _ALWAYS_ENDED or self._blocks[-1].name in also_ended:
             self._close_block()
-        parent = self._blocks[-1]
+        kind, in_article = _KINDS[name], self._blocks[-1].in_article
+        label, hint = describe(name, attribute_text, in_article)
+        hint = UNHINTED if name in _HEADINGS and hint < CERTAIN else hint
+        self._blocks.append(_Element(name, kind, label, hint, in_article or kind >= MAIN))
+        self.parts.append(self._blocks[-1])
         self._open[name] += 1
-        self._opened += 1
-        if (parent.is_furniture or self._skip_depth) and name != "main":
-            if name in ("h1", "article"):
-                self._skipped_articles.add(parent.number)
-            self._blocks.append(parent._replace(name=name, has_tokens=False, is_furniture=True))
-            return
-        kind = _KINDS[name]
-        label, is_furniture = _describe(name, attribute_text, parent.in_article)
-        if kind == CONTAINER:
-            parent.children[label] += 1
-            label += f" {min(parent.children[label], _NUMBERED_SIBLINGS)}"
-        key, in_article = _key(parent.key, label), parent.in_article or kind >= MAIN
-        number = 0 if name in _CERTAIN_FURNITURE else self._opened
-        is_furniture = is_furniture and number not in self._wrappers
-        self._blocks.append(_Element(name, key, True, is_furniture, in_article, Counter(), number))
-        self.tokens.append(Token(key, kind))
+        for element in reversed(self._blocks) if name in _LANDMARKS else ():
+            if element.holds_landmark:
+                break
+            element.holds_landmark = True
 
     def _start_tag(self, name: str, attribute_text: str) -> None:
-        if name in _KINDS:
+        if self._skipping and name not in _LANDMARKS:
+            self._open_in_skipped[name] += 1
+        elif name in _KINDS:
+            self._skipping = ""
             self._open_block(name, attribute_text)
         elif name in ("br", "hr"):
             self._end_text_block()
-        elif name in _VOID or name in _FRAME or self._blocks[-1].is_furniture:
-            return
-        elif self._skip_depth:
-            self._skip_depth += name == self._skipping
-        elif _describe(name, attribute_text, True)[1] and not attribute_text.endswith("/"):
-            self._skipping, self._skip_depth = name, 1
-        elif name == "a":
-            self._in_link = True
+        elif name not in _VOID and name not in _FRAME:
+            enough = CERTAIN if self._blocks[-1].name in _HEADINGS else NAMED
+            is_furniture = describe(name, attribute_text, True).hint >= enough
+            if is_furniture and not attribute_text.endswith("/"):
+                self._skipping, self._open_in_skipped = name, Counter([name])
+            else:
+                self._in_link |= name == "a"
+                self._in_bold |= name in _BOLD
 
     def _end_tag(self, name: str) -> None:
-        if name in _KINDS:
+        if self._skipping and self._open_in_skipped[name]:
+            self._open_in_skipped[name] -= 1
+            if not self._open_in_skipped[self._skipping]:
+                self._skipping = ""
+        elif name in _KINDS:
             self._end_text_block()
             while self._open[name] and self._close_block() != name:
                 continue
-        elif self._skip_depth:
-            self._skip_depth -= name == self._skipping
-        elif name == "a":
-            self._in_link = False
+        else:
+            self._in_link &= name != "a"
+            self._in_bold &= name not in _BOLD
 
-    def read(self, markup: str) -> None:
-        position = int(markup.startswith("\ufeff"))
+    def _read(self, markup: str) -> None:
+        position = int(markup.startswith("﻿"))
         while tag := _MARKUP.search(markup, position):
             if tag.start() > position:
                 self._add_text(markup[position : tag.start()])
@@ -211,30 +177,35 @@ class _Page:
             name = name.lower()
             if closes:
                 self._end_tag(name)
-            elif name not in _RAW_TEXT_END:
+            elif name not in _UNRENDERED_END:
                 self._start_tag(name, attribute_text)
             elif not attribute_text.endswith("/"):
-                position = _RAW_TEXT_END[name].search(markup, position).end()
+                position = _UNRENDERED_END[name].search(markup, position).end()
         self._add_text(markup[position:])
         while self._blocks:
             self._close_block()
 
-    def mistaken_wrapper(self) -> int | None:
-        """The number of supposed furniture that has most of the text and the only article in it."""
-        suspects = self._skipped_articles - {0}
-        if not suspects or any(token.kind in (HEADLINE, ARTICLE) for token in self.tokens):
-            return None
-        all_text = self._skipped_text.total() + sum(len(token.text) for token in self.tokens)
-        return next((one for one in suspects if 2 * self._skipped_text[one] > all_text), None)
-
 
 def page_tokens(markup: str) -> list[Token]:
-    """The well-nested tokens of a whole page, inside one container that stands for the page."""
-    wrappers = []
-    while True:
-        page = _Page(wrappers)
-        page.read(markup)
-        wrapper = page.mistaken_wrapper()
-        if wrapper is None or len(wrappers) == _MOST_NESTED_WRAPPERS:
-            return page.tokens
-        wrappers.append(wrapper)
+    """The well-nested tokens of a whole page, inside one container that stands for the page.
+
+    Containers that look alike are numbered. The count starts again after one that holds a headline
+    or an article, so that no role shifts with the number of boxes before it.
+    """
+    tokens, path = [], [(0, defaultdict(int))]
+    for part in _Page(markup).parts:
+        parent, siblings = path[-1]
+        if part is None:
+            tokens.append(Token(_key(path.pop()[0], "/"), CLOSE))
+        elif isinstance(part, _Element):
+            role = f"{part.label} {part.hint}"
+            if part.kind in (CONTAINER, SECTION):
+                siblings["landmarks"] += part.holds_landmark
+                role += f" {siblings['landmarks']} {part.holds_landmark}"
+                siblings[role] += 1
+                role += f" {siblings[role]}"
+            path.append((_key(parent, role), defaultdict(int)))
+            tokens.append(Token(path[-1][0], part.kind, 0, part.hint))
+        else:
+            tokens.append(Token(_key(parent, "'" + part.text), *part[1:]))
+    return tokens

@@ -1,13 +1,15 @@
 """Extracting articles from pages. All pages are made up."""
 
 import html
+import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quarterlight.llm import jobs
+from quarterlight.llm import html_hints, jobs
 from quarterlight.llm.html_slots import article_vote, class_orders, main_text
 from quarterlight.llm.html_templates import deduce_templates, extract_main_text
 from quarterlight.llm.html_tokens import BLOCK, TEXT, Token, page_tokens
@@ -41,6 +43,14 @@ def marked_page(number):
     return f"<nav>Home</nav><main><p>Most read</p><article><h1>{title}</h1>{body}</article></main>"
 
 
+@pytest.fixture
+def without_hints(monkeypatch):
+    for name in ("_FURNITURE_WORDS", "_AMBIGUOUS_WORDS"):
+        monkeypatch.setattr(html_hints, name, frozenset())
+    monkeypatch.setattr(html_hints, "_TAG_HINTS", {})
+    monkeypatch.setattr(html_hints, "_FURNITURE_CAPTION", re.compile("(?!)"))
+
+
 def texts_of(spark, rows, templates=None):
     pages = with_clashing_columns(spark.createDataFrame(rows, PAGES))
     return [row.text for row in extract_main_text(pages, templates).orderBy("page_id").collect()]
@@ -71,7 +81,7 @@ def texts_of(spark, rows, templates=None):
     ],
 )
 def test_a_page_without_a_template_is_judged_by_its_markup(markup, text):
-    assert main_text(page_tokens(markup), (), ()) == text
+    assert main_text(page_tokens(markup)) == text
 
 
 def test_only_ordered_and_nested_classes_are_sound():
@@ -95,14 +105,14 @@ def test_any_tag_soup_gives_trimmed_blocks(markup):
     tokens = page_tokens(markup)
     class_orders(tokens, {token.key: token.key % 3 for token in tokens})
     article_vote(tokens, {token.key for token in tokens if not token.text})
-    text = main_text(tokens, (), ())
+    text = main_text(tokens)
     assert not text or all(line and line == line.strip() for line in text.split("\n"))
 
 
 def test_the_template_removes_furniture_that_no_markup_gives_away(spark, without_broadcasts):
     layouts = [unmarked_page] * 12 + [marked_page] * 6
     rows = [(at, f"https://News.example/{at}", layout(at)) for at, layout in enumerate(layouts)]
-    assert "Imprint" in main_text(page_tokens(rows[0][2]), (), ())
+    assert "Imprint" in main_text(page_tokens(rows[0][2]))
     assert texts_of(spark, rows) == ["\n".join(article(at)) for at in range(18)]
 
 
@@ -151,7 +161,10 @@ def test_odd_rows_and_no_rows(spark, corpus_of):
     assert jobs.page_texts(spark, corpus_of()).isEmpty()
 
 
-def test_sample_pages_give_exactly_their_article_elements(spark, medium_data):
+@pytest.mark.parametrize("hinted", [True, False])
+def test_sample_pages_give_exactly_their_article_elements(spark, medium_data, request, hinted):
+    if not hinted:
+        request.getfixturevalue("without_hints")
     expected = []
     for page_id, markup in table_rows(medium_data, "pages", "page_id", "html"):
         inside = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
@@ -160,3 +173,85 @@ def test_sample_pages_give_exactly_their_article_elements(spark, medium_data):
     assert_same_rows(
         jobs.page_texts(spark, medium_data).select("page_id", "text").collect(), expected
     )
+
+
+SECTIONS = ("Related work", "Methods", "Results", "Social impact", "Market share")
+SECTION_SHAPES = (
+    "<section id={id}><h2>{heading}</h2><p>{body}</section>",
+    "<div class={id}><h3>{heading}</h3><p>{body}</div>",
+    "<h2><span id={id}>{heading}</span></h2><p>{body}",
+    "<p><b>{heading}</b><p id={id}>{body}",
+)
+
+
+def paper(number, shape):
+    """The markup and the text of an article whose headings are those of every other."""
+    title, bodies = prose(4, ("title", number)), [prose(20, (number, one)) for one in SECTIONS]
+    sections = (
+        shape.format(id=heading.lower().replace(" ", "-"), heading=heading, body=body)
+        for heading, body in zip(SECTIONS, bodies)
+    )
+    blocks = [title, *(block for section in zip(SECTIONS, bodies) for block in section)]
+    return f"<h1>{title}</h1>{''.join(sections)}", "\n".join(blocks)
+
+
+def teasers(count, seed):
+    return "".join(f"<div><p>{prose(3, (seed, one))}</div>" for one in range(count))
+
+
+FRAMES = (
+    lambda body, at: f"<nav>Home</nav><article>{body}<div id=comments>No {at}</div></article>",
+    lambda body, at: f"<h1>Site</h1>{'<div class=sidebar-left>' * 10}<article>{body}</article>",
+    lambda body, at: f"{teasers(20, at)}<div>{body}</div>{teasers(20, -at)}",
+    lambda body, at: f"{teasers(at, at)}<div>{body}</div>{teasers(3, -at)}",
+)
+
+
+def test_recurring_headings_topical_ids_wrappers_and_siblings_cost_no_text(spark):
+    rows, expected = [], []
+    for host, (frame, shape) in enumerate((f, s) for f in FRAMES for s in SECTION_SHAPES):
+        for at in range(1, 21):
+            body, text = paper(at, shape)
+            rows.append((len(rows), f"http://host{host}.example/{at}", frame(body, at)))
+            expected.append(text)
+    assert texts_of(spark, rows) == expected
+
+
+@pytest.mark.parametrize("shape", SECTION_SHAPES)
+def test_a_lone_page_keeps_its_article_inside_any_number_of_wrappers(shape):
+    body, text = paper(1, shape)
+    wrapped = "<form><div class=sidebar-left>" * 200 + f"<article>{body}</article>"
+    assert main_text(page_tokens(f"<div class=ad>Buy</div>{wrapped}")) == text
+
+
+def test_a_box_that_is_sometimes_empty_is_cut_out_without_any_hint(spark, without_hints):
+    def page(number):
+        body, _ = paper(number, SECTION_SHAPES[1])
+        return f"<article>{body}<div><h3>Leserpost</h3>{teasers(number % 3, number)}</div></article>"
+
+    rows = [(at, "http://boxes.example/", page(at)) for at in range(9)]
+    assert texts_of(spark, rows) == [paper(at, "")[1] for at in range(9)]
+
+
+def test_fixed_texts_are_those_whose_whole_vector_equals_that_of_a_tag(spark):
+    draw, pages = random.Random(10), []
+    for number in range(40):
+        optional = "".join(
+            f"<div class={name}>Box {name}<p>{draw.choice('xy')}</div>"
+            for name in ("one", "two", "three", "four")
+            if draw.random() < 0.6
+        )
+        pages.append(f"{optional}{marked_page(number)}")
+    counts = [Counter(page_tokens(page)) for page in pages]
+    classes = defaultdict(list)
+    for token in set().union(*counts):
+        classes[tuple(count[token] for count in counts)].append(token)
+    expected = {
+        token.key
+        for vector, tokens in classes.items()
+        for token in tokens
+        if token.text and sum(map(bool, vector)) >= 4 and not all(one.text for one in tokens)
+    }
+    rows = [(at, "http://a.example/", page) for at, page in enumerate(pages)]
+    (template,) = deduce_templates(spark.createDataFrame(rows, PAGES)).collect()
+    assert set(template.fixed_texts) == expected and len(expected) == 6
