@@ -6,65 +6,42 @@ equal to their weighted Jaccard similarity. Texts that agree on a whole band of
 bucket. Only the exact similarity makes a link, and classes are the components of the links.
 
 A bucket is never expanded into all its pairs. Its members are compared with one pivot, which
-settles a group of near copies in linear time. Where a bucket still holds several classes, its
-members are regrouped by their rarest shingles, one of which any two similar texts must share.
-These narrower groups get pivots of their own, and only what is then left outside a pivot's class
-meets the other members whose weights allow a link. So no link that joins two classes is skipped.
+settles a group of near copies in linear time. Buckets that still hold several classes go to
+``mixed_buckets``, so no link that joins two classes is skipped.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quarterlight.llm.columns import beside_row, digest, readable
+from quarterlight.llm.blocks import in_blocks, lean_scratch
+from quarterlight.llm.columns import attach, beside_row, digest, readable
 from quarterlight.llm.components import connected_components
+from quarterlight.llm.mixed_buckets import BucketJoin
 from quarterlight.llm.text_arrays import scramble, span_hashes
-from quarterlight.llm.weighted_shingles import WeightedText, in_blocks, map_weighted_texts
+from quarterlight.llm.weighted_shingles import Similarity, WeightedText, map_weighted_texts
+from quarterlight.operators.skew import look_up
 from quarterlight.sources.workspace import Scratch, materialize_step
 
 _VECTORS = pa.schema(
     {
         "node": pa.binary(),
-        "hashes": pa.binary(),
-        "weights": pa.binary(),
         "total": pa.float64(),
         "buckets": pa.list_(pa.int64()),
-        # The rarest shared shingles, and the weight of all from each of them on.
-        "rarest": pa.list_(pa.int64()),
-        "reach": pa.list_(pa.float64()),
+        # The shingles that other texts have too, their number and their whole weight.
+        "hashes": pa.binary(),
+        "weights": pa.binary(),
+        "n_shingles": pa.int64(),
+        "reach": pa.float64(),
     }
 )
 _UNIFORMS_PER_DRAW = 5
 _SHINGLES_AT_ONCE = 128
-_TILE_MEMBERS = 256
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """What counts as a near duplicate, and how candidates are found.
-
-    A pair of similarity ``s`` shares no bucket with probability ``(1 - s**band_samples)**bands``.
-    By default that is 1 in 20,000 at the threshold and 1 in 2 million at 0.85.
-
-    Under undamped IDF, the more often a text is copied the less its shared shingles weigh against
-    an edit, so that the largest groups of near copies fall apart. ``idf_power`` damps that.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    idf_power: float = 0.5
-    bands: int = 25
-    band_samples: int = 5
-
-    def is_reached(self, overlap: float | Column, union: float | Column) -> bool | Column:
-        """Whether the quotient meets the threshold, allowing for rounding on the boundary."""
-        return overlap >= union * (self.threshold - 1e-9)
 
 
 class WeightedSampler:
@@ -107,164 +84,101 @@ def _sign(similarity: Similarity, texts: Iterator[WeightedText]) -> pa.Table:
     sampler, vectors = WeightedSampler(cuts[-1]), []
     for node, hashes, weights, frequencies in texts:
         total, shared = weights.sum(dtype=float), np.flatnonzero(frequencies > 1)
+        reach = weights[shared].sum(dtype=float)
         # A text whose weight lies mostly in shingles of its own cannot be near any other.
-        if not (len(shared) and similarity.is_reached(weights[shared].sum(dtype=float), total)):
+        if not (len(shared) and similarity.is_reached(reach, total, reach)):
             continue
         bands = span_hashes(sampler.sample(hashes, weights), cuts[:-1], cuts[1:])
-        by_rarity = shared[np.argsort(frequencies[shared], kind="stable")]
-        reach = np.cumsum(weights[by_rarity[::-1]], dtype=float)[::-1]
-        can_be_first = similarity.is_reached(reach, total)
         vectors.append(
             {
                 "node": node,
-                "hashes": hashes[shared].tobytes(),
-                "weights": weights[shared].tobytes(),
                 "total": total,
                 "buckets": bands.view(np.int64) ^ cuts[:-1],
-                "rarest": hashes[by_rarity[can_be_first]].view(np.int64),
-                "reach": reach[can_be_first],
+                "hashes": hashes[shared].tobytes(),
+                "weights": weights[shared].tobytes(),
+                "n_shingles": len(shared),
+                "reach": reach,
             }
         )
     return pa.Table.from_pylist(vectors, _VECTORS)
 
 
-def _overlap(one: dict, other: dict) -> float:
-    """The sum, over all shingles, of the lesser of their two weights."""
-    hashes = [np.frombuffer(vector["hashes"], np.uint64) for vector in (one, other)]
-    weights = [np.frombuffer(vector["weights"], np.float32) for vector in (one, other)]
-    at = np.minimum(hashes[1].searchsorted(hashes[0]), len(hashes[1]) - 1)
-    return np.minimum(weights[0], weights[1][at])[hashes[1][at] == hashes[0]].sum(dtype=float)
-
-
 def _keep_similar(
     similarity: Similarity, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def is_link(one: dict, other: dict) -> bool:
-        overlap = _overlap(one, other)
-        return similarity.is_reached(overlap, one["total"] + other["total"] - overlap)
-
     for batch in batches:
-        pairs = zip(batch["node_vector"], batch["other_vector"])
-        linked = np.array([is_link(one.as_py(), other.as_py()) for one, other in pairs], bool)
-        yield batch.select(["node", "other"]).filter(linked)
+        pairs = zip(batch["node_vector"], batch["pivot_vector"])
+        linked = [similarity.links(one.as_py(), other.as_py()) for one, other in pairs]
+        yield batch.select(["node", "pivot"]).filter(np.array(linked, bool))
 
 
 def _verified(pairs: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs of nodes whose exact similarity meets the threshold."""
+    """The stored pairs of ``node`` and ``pivot`` whose exact similarity meets the threshold."""
     packed = vectors.select("node", F.struct("hashes", "weights", "total"))
-    return (
-        pairs.toDF("node", "other")
-        .distinct()
-        .join(packed.toDF("node", "node_vector"), "node")
-        .join(packed.toDF("other", "other_vector"), "other")
-        .mapInArrow(partial(_keep_similar, similarity), "node binary, other binary")
-    )
+    followers = pairs.join(packed.toDF("node", "node_vector"), "node")
+    met = look_up(followers, packed.toDF("pivot", "pivot_vector"), "pivot", sized_by=pairs)
+    return met.mapInArrow(partial(_keep_similar, similarity), "node binary, pivot binary")
 
 
-def _followers(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of each ``bucket`` but for its ``pivot``, the one with the least to lose.
-
-    A member has its ``total`` weight, and can share its ``reach`` at most with another.
-    """
-    most_typical = F.min(F.struct(-F.col("reach") / F.col("total"), "total", "node"))["node"]
-    buckets = scratch.keep(
-        members.groupBy("bucket")
-        .agg(most_typical.alias("pivot"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
+def _with_pivots(vectors: DataFrame) -> DataFrame:
+    """The members of each shared ``bucket``, with its ``pivot``: the one with the least to lose."""
+    members = vectors.select(
+        "node", "total", "reach", "n_shingles", F.explode("buckets").alias("bucket")
     )
-    return scratch.keep(members.join(buckets, "bucket").where(F.col("node") != F.col("pivot")))
+    most_typical = F.min(F.struct(-F.col("reach") / F.col("total"), "total", "node"))["node"]
+    buckets = members.groupBy("bucket").agg(most_typical.alias("pivot"), F.count("*").alias("size"))
+    return look_up(members, buckets, "bucket").where(F.col("size") > 1)
 
 
 def _with_root(frame: DataFrame, roots: DataFrame, node: str, root: str) -> DataFrame:
-    return frame.join(roots.toDF(node, root), node, "left").withColumn(root, F.coalesce(root, node))
-
-
-def _placed(followers: DataFrame, roots: DataFrame) -> DataFrame:
-    """The followers with their class's ``root``, and whether that ``is_outside`` their pivot's."""
-    rooted = _with_root(_with_root(followers, roots, "node", "root"), roots, "pivot", "pivot_root")
-    return rooted.withColumn("is_outside", F.col("root") != F.col("pivot_root"))
-
-
-def _open_pairs(placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs in a bucket that lie in different classes and whose weights allow a link.
-
-    A large bucket is dealt out in tiles, and each outsider visits every tile.
-    """
-    tiles = F.ceil(F.col("members") / _TILE_MEMBERS)
-    member = F.struct("node", "root", "total", "reach")
-    seated = placed.select("bucket", F.pmod(F.xxhash64("node"), tiles), member)
-    outsiders = placed.where("is_outside").select(
-        "bucket", F.explode(F.sequence(F.lit(0), tiles - 1)), member
-    )
-    most = F.least("guest.reach", "host.reach")
-    may_link = similarity.is_reached(most, F.col("guest.total") + F.col("host.total") - most)
-    ends = "guest.node", "host.node"
-    return (
-        outsiders.toDF("bucket", "tile", "guest")
-        .join(seated.toDF("bucket", "tile", "host"), ["bucket", "tile"])
-        .where((F.col("guest.root") != F.col("host.root")) & may_link)
-        .select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
-    )
+    return attach(frame, roots.toDF(node, root), node).withColumn(root, F.coalesce(root, node))
 
 
 def _roots(vectors: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The components of all verified links, as ``connected_components`` gives them."""
+    members = scratch.keep(_with_pivots(vectors))
+    pairs = scratch.keep(members.where("node != pivot").select("node", "pivot").distinct())
+    roots = connected_components(_verified(pairs, vectors, similarity), scratch)
 
-    def extended(roots: DataFrame, candidates: DataFrame) -> DataFrame:
-        links = scratch.keep(_verified(candidates, vectors, similarity))
-        return roots if links.isEmpty() else connected_components(roots.union(links), scratch)
-
-    sharable = F.col("reach")[0].alias("reach")
-    banded = _followers(
-        vectors.select("node", "total", sharable, F.explode("buckets").alias("bucket")), scratch
-    )
-    to_pivots = _verified(banded.select("node", "pivot"), vectors, similarity)
-    roots = connected_components(to_pivots, scratch)
-
-    mixed = _placed(banded.where(F.col("members") > 2), roots).where("is_outside")
-    unsettled = banded.join(scratch.keep(mixed.select("bucket").distinct()), "bucket", "semi")
-    regrouped = _followers(
-        scratch.keep(
-            vectors.join(unsettled.select("node").distinct(), "node")
-            .select("node", "total", F.inline(F.arrays_zip("rarest", "reach")))
-            .withColumnRenamed("rarest", "bucket")
-        ),
-        scratch,
-    )
-    roots = extended(roots, _placed(regrouped, roots).where("is_outside").select("node", "pivot"))
-    return extended(roots, _open_pairs(scratch.keep(_placed(regrouped, roots)), similarity))
+    homed = _with_root(members.where(F.col("size") > 2), roots, "pivot", "home")
+    rooted = _with_root(homed, roots, "node", "root").drop("pivot", "size")
+    links = scratch.keep(BucketJoin(vectors, similarity, scratch).links(rooted))
+    return roots if links.isEmpty() else connected_components(roots.union(links), scratch)
 
 
 def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per distinct text's ``digest``: its class's ``leader`` (id and digest) and ``class_size``."""
+    """Per ``digest`` of a text with copies: its class's ``leader`` (id, digest) and ``class_size``."""
     text = readable("text")
     distinct = docs.groupBy(digest(text).alias("digest")).agg(
         F.any_value(text).alias("text"),
         F.min("doc_id").alias("doc_id"),
         F.count("*").alias("copies"),
     )
-    with Scratch(docs.sparkSession, free_shuffles=True) as scratch:
-        texts = scratch.keep(in_blocks(distinct))
-        width, power = similarity.shingle_words, similarity.idf_power
-        sign = partial(_sign, similarity)
-        vectors = scratch.keep(
-            map_weighted_texts(texts, width, power, sign, from_arrow_schema(_VECTORS), scratch)
-        )
-        copies = scratch.keep(texts.select("digest", "doc_id", "copies"))
-        scratch.drop(texts)
+    with lean_scratch(docs.sparkSession) as scratch:
+        blocks = scratch.keep(in_blocks(distinct))
+        sign, schema = partial(_sign, similarity), from_arrow_schema(_VECTORS)
+        vectors = scratch.keep(map_weighted_texts(blocks, similarity, sign, schema, scratch))
+        unblocked = blocks.select(F.inline(F.arrays_zip("digest", "doc_id", "copies")))
+        copies = scratch.keep(unblocked, instead_of=blocks)
 
         rooted = _with_root(copies, _roots(vectors, similarity, scratch), "digest", "root")
         member = F.struct("doc_id", "digest")
-        classes = scratch.keep(
-            rooted.groupBy("root").agg(
-                F.min_by(member, F.struct(F.isnull("doc_id"), member)).alias("leader"),
-                F.sum("copies").alias("class_size"),
-            )
+        classes = rooted.groupBy("root").agg(
+            F.min_by(member, F.struct(F.isnull("doc_id"), member)).alias("leader"),
+            F.sum("copies").alias("class_size"),
         )
-        classed = rooted.join(classes, "root")
+        classed = look_up(rooted, classes, "root").where(F.col("class_size") > 1)
         return materialize_step(classed.select("digest", "leader", "class_size"))
 
 
+def _with_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``row`` with its ``own`` id and digest, those of its ``leader``, and ``class_size``."""
+    rows = beside_row(docs, doc_id=F.col("doc_id"), digest=digest(readable("text")))
+    own = F.struct("doc_id", "digest")
+    alone = {"leader": F.coalesce("leader", own), "class_size": F.coalesce("class_size", F.lit(1))}
+    return attach(rows, _text_classes(docs, similarity), "digest").withColumns({"own": own} | alone)
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: ``doc_id``, ``class_id`` (its class's least id) and ``class_size`` in rows.
 
@@ -272,24 +186,19 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     shingle is one shingle. Frequencies count distinct texts, so copies change no similarity. Equal
     texts always share a class, null counting as empty; a text without words is near no other. Rows
     with a null or repeated ``doc_id`` are classed by their text, and a class without any id has a
-    null ``class_id``. Other columns are ignored, and no rows give none.
+    null ``class_id``. A very long text is sampled and compared whole, in a block of its own. Other
+    columns are ignored, and no rows give none.
     """
-    return (
-        docs.select("doc_id", digest(readable("text")).alias("digest"))
-        .join(_text_classes(docs, similarity), "digest")
-        .select("doc_id", F.col("leader.doc_id").alias("class_id"), "class_size")
-    )
+    class_id = F.col("leader.doc_id").alias("class_id")
+    return _with_classes(docs, similarity).select("doc_id", class_id, "class_size")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One unchanged row of each class: that with the least ``doc_id``, once if it is repeated."""
-    classes = _text_classes(docs, similarity)
-    leaders = classes.where(F.col("digest") == F.col("leader.digest")).select("leader")
+    """One row of each class of ``near_duplicate_classes``, with all its columns unchanged.
+
+    That with the least ``doc_id`` stays, a null id counting as the greatest, and only once if it is
+    repeated. Null and empty texts form one class, and no rows give none.
+    """
     other_columns = F.to_json(F.col("row").dropFields("text"))
-    return (
-        beside_row(docs, leader=F.struct("doc_id", digest(readable("text")).alias("digest")))
-        .groupBy("leader")
-        .agg(F.min_by("row", other_columns).alias("row"))
-        .join(leaders, "leader")
-        .select("row.*")
-    )
+    leaders = _with_classes(docs, similarity).where(F.col("leader") == F.col("own"))
+    return leaders.groupBy("digest").agg(F.min_by("row", other_columns).alias("row")).select("row.*")

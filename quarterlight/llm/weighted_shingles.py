@@ -1,34 +1,55 @@
 """TF-IDF vectors over word shingles, with exact document frequencies from the whole corpus.
 
-Nearly all shingles occur once, and a row for each would be many times the size of the corpus. So
-texts are cut into blocks. A block sends its sorted shingle hashes as one packed array per hash
-range, and each range answers only with the hashes that it has seen in more than one text.
+Blocks of texts tally their shingle hashes, and learn which of them more than one text has.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.functions.numbers import total
-from quarterlight.llm.text_arrays import (
-    binary_slices,
-    chunks,
-    flat_bytes,
-    ranges,
-    span_hashes,
-    split_words,
-)
+from quarterlight.llm.blocks import ASKS, Tally, block_column, unpacked
+from quarterlight.llm.text_arrays import ranges, span_hashes, split_words
 from quarterlight.sources.workspace import Scratch
 
-# The text in a block, and the text whose shingles make up one hash range.
-_BLOCK_BYTES = 4 << 20
+Figure = float | np.ndarray | Column
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """What counts as a near duplicate, and how candidates are found.
+
+    A pair of similarity ``s`` shares no bucket with probability ``(1 - s**band_samples)**bands``.
+    By default that is 1 in 20,000 at the threshold and 1 in 2 million at 0.85.
+
+    Under undamped IDF, the more often a text is copied the less its shared shingles weigh against
+    an edit, so that the largest groups of near copies fall apart. ``idf_power`` damps that.
+    """
+
+    threshold: float = 0.8
+    shingle_words: int = 5
+    idf_power: float = 0.5
+    bands: int = 25
+    band_samples: int = 5
+
+    def is_reached(self, overlap: Figure, one_total: Figure, other_total: Figure) -> bool | Figure:
+        """Whether two texts of these weights are similar, allowing for rounding on the boundary."""
+        return overlap >= (one_total + other_total - overlap) * (self.threshold - 1e-9)
+
+    def links(self, one: dict, other: dict) -> bool:
+        """The same for two vectors, each with its packed ``hashes`` and ``weights`` and ``total``."""
+        hashes = [np.frombuffer(vector["hashes"], np.uint64) for vector in (one, other)]
+        weights = [np.frombuffer(vector["weights"], np.float32) for vector in (one, other)]
+        at = np.minimum(hashes[1].searchsorted(hashes[0]), len(hashes[1]) - 1)
+        overlap = np.minimum(weights[0], weights[1][at])[hashes[1][at] == hashes[0]].sum(dtype=float)
+        return self.is_reached(overlap, one["total"], other["total"])
 
 
 class WeightedText(NamedTuple):
@@ -52,65 +73,22 @@ def _shingle_counts(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, n
         yield np.unique(hashes[start:end], return_counts=True)
 
 
-def _number_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    first = TaskContext.get().partitionId() << 32
-    for block, chunk in enumerate(chunks(batches, "text", _BLOCK_BYTES), first):
-        yield chunk.append_column("block", pa.array(np.full(len(chunk), block)))
-
-
-def in_blocks(texts: DataFrame) -> DataFrame:
-    """The rows with a ``block`` number. It depends on their order, so store the result."""
-    schema = texts.withColumn("block", F.lit(None).cast("long")).schema
-    return texts.mapInArrow(_number_blocks, schema)
-
-
-def _ask(width: int, n_ranges: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block and hash range: the hashes, and in how many of the block's texts each is."""
+def _ask(tally: Tally, width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        start = 0
-        for block, rows in groupby(batch["block"].to_pylist()):
-            texts = batch["text"].slice(start, len(list(rows)))
-            start += len(texts)
-            every = np.concatenate([hashes for hashes, _ in _shingle_counts(texts, width)])
-            hashes, counts = np.unique(every, return_counts=True)
-            range_of = ((hashes >> 32) * n_ranges >> 32).astype(np.int64)
-            bounds = np.append(np.flatnonzero(np.diff(range_of, prepend=-1)), len(hashes))
-            yield pa.record_batch(
-                {
-                    "hash_range": range_of[bounds[:-1]],
-                    "block": np.full(len(bounds) - 1, block),
-                    "hashes": binary_slices(hashes, bounds),
-                    "counts": binary_slices(counts.astype(np.uint32), bounds),
-                }
-            )
-
-
-def _answer(asked: pa.Table) -> pa.Table:
-    """Add up one hash range, and tell each block the totals of its shared shingles."""
-    packed, offsets = flat_bytes(asked["hashes"])
-    hashes, counts = packed.view(np.uint64), flat_bytes(asked["counts"])[0].view(np.uint32)
-    _, shingle = np.unique(hashes, return_inverse=True)
-    totals = np.bincount(shingle, counts)[shingle]
-    shared = np.flatnonzero(totals > 1)
-    bounds = np.searchsorted(shared, offsets // hashes.itemsize)
-    answers = {
-        "block": asked["block"],
-        "hashes": binary_slices(hashes[shared], bounds),
-        "totals": binary_slices(totals[shared], bounds),
-    }
-    return pa.table(answers).filter(np.diff(bounds) > 0)
+        for block, texts in zip(batch["block"].to_pylist(), batch["text"]):
+            every = np.concatenate([hashes for hashes, _ in _shingle_counts(texts.values, width)])
+            hashes, n_texts = np.unique(every, return_counts=True)
+            yield from tally.ask(block, np.stack([hashes, n_texts.view(np.uint64)])).to_batches()
 
 
 def _weigh(
-    texts: pa.Table, answers: pa.Table, width: int, n_texts: int, idf_power: float
+    block: pa.Table, answers: pa.Table, width: int, n_texts: int, idf_power: float
 ) -> Iterator[WeightedText]:
     # The last entry, with a frequency of 1, stands for every shingle that got no answer.
-    known = np.append(flat_bytes(answers["hashes"])[0].view(np.uint64), ~np.uint64(0))
-    totals = np.append(flat_bytes(answers["totals"])[0].view(np.float64), 1)
-    order = np.argsort(known)
-    known, totals = known[order], totals[order]
-    shingles = _shingle_counts(texts["text"], width)
-    for digest, (hashes, counts) in zip(texts["digest"].to_pylist(), shingles):
+    told = np.hstack([unpacked(answers, 2), np.array([[2**64 - 1], [1]], np.uint64)])
+    known, totals = told.take(np.argsort(told[0]), axis=1)
+    shingles = _shingle_counts(block_column(block, "text"), width)
+    for digest, (hashes, counts) in zip(block_column(block, "digest").to_pylist(), shingles):
         at = known.searchsorted(hashes)
         frequency = np.where(known[at] == hashes, totals[at], 1)
         idf = 1 + np.log((1 + n_texts) / (1 + frequency))
@@ -119,28 +97,22 @@ def _weigh(
 
 
 def map_weighted_texts(
-    texts: DataFrame,
-    width: int,
-    idf_power: float,
+    blocks: DataFrame,
+    similarity: Similarity,
     step: Callable[[Iterator[WeightedText]], pa.Table],
     schema: str,
     scratch: Scratch,
 ) -> DataFrame:
-    """Apply ``step`` to the vectors of each block of stored, distinct ``texts``.
+    """Apply ``step`` to the vectors in each of the stored ``blocks`` of ``digest`` and ``text``.
 
-    ``texts`` has ``digest``, ``text`` and the ``block`` from ``in_blocks``. A shingle that a text
-    has ``tf`` times, and that ``df`` of the ``n`` texts have, weighs
-    ``(1 + ln tf) * (1 + ln((1 + n) / (1 + df))) ** idf_power``.
+    The texts are distinct. A shingle that a text has ``tf`` times, and that ``df`` of the ``n``
+    texts have, weighs ``(1 + ln tf) * (1 + ln((1 + n) / (1 + df))) ** idf_power``.
     """
-    n_texts, n_bytes = texts.agg(F.count("*"), total(F.octet_length("text"))).first()
-    ask = partial(_ask, width, n_bytes // _BLOCK_BYTES + 1)
-    answers = scratch.keep(
-        texts.select("block", "text")
-        .mapInArrow(ask, "hash_range bigint, block bigint, hashes binary, counts binary")
-        .groupBy("hash_range")
-        .applyInArrow(_answer, "block bigint, hashes binary, totals binary")
-    )
-    blocks = texts.select("block", "digest", "text").groupBy("block")
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda block, answered: step(_weigh(block, answered, width, n_texts, idf_power)), schema
+    width, power = similarity.shingle_words, similarity.idf_power
+    (n_texts,) = blocks.agg(total(F.size("digest"))).first()
+    tally = Tally.over(blocks, least=2)
+    asks = blocks.select("block", "text").mapInArrow(partial(_ask, tally, width), ASKS)
+    texts = blocks.select("block", "digest", "text").groupBy("block")
+    return texts.cogroup(tally.answers(asks, scratch).groupBy("block")).applyInArrow(
+        lambda block, answers: step(_weigh(block, answers, width, n_texts, power)), schema
     )

@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from quarterlight.llm import jobs
+from quarterlight.llm import jobs, mixed_buckets
 from quarterlight.llm.components import connected_components
 from quarterlight.llm.near_duplicates import (
     Similarity,
@@ -20,6 +20,7 @@ from quarterlight.llm.near_duplicates import (
 from quarterlight.sources.workspace import Scratch
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, edited, prose, table_rows, with_clashing_columns
+from tests.measuring import rows_out_of
 
 
 def tf_idf(texts):
@@ -82,6 +83,40 @@ def test_no_link_is_lost_in_buckets_that_hold_several_classes(spark, as_if_large
     assert_same_rows(result.collect(), expected)
 
 
+def form_letters(count):
+    """One text of 300 words, with 17 fields that take four values each. Some are sent twice."""
+    draw, words, filled = random.Random(11), prose(300, "form").split(), []
+    for _ in range(count):
+        values = draw.choices(range(4), k=17)
+        if filled and draw.random() < 0.1:
+            kept = draw.sample(range(17), draw.randint(9, 13))
+            earlier = draw.choice(filled)
+            values = [earlier[at] if at in kept else value for at, value in enumerate(values)]
+        filled.append(values)
+        words[8:297:17] = [f"field{at}is{value}" for at, value in enumerate(values)]
+        yield " ".join(words)
+
+
+def test_form_letters_are_settled_in_work_that_grows_with_their_number(spark):
+    def joined_rows(count):
+        rows = list(enumerate(form_letters(count)))
+        with rows_out_of(spark, "Join") as joined:
+            result = near_duplicate_classes(documents(spark, rows)).collect()
+        return rows, result, sum(joined)
+
+    (rows, result, few), (_, _, many) = joined_rows(300), joined_rows(1_200)
+    assert_same_rows(result, classes_from_all_pairs(rows))
+    assert many < 6 * few and many < 200 * 1_200
+
+
+@pytest.mark.parametrize("texts", [form_letters, drifting_copies])
+def test_crowded_buckets_are_split_without_losing_a_link(spark, monkeypatch, tiny_blocks, texts):
+    monkeypatch.setattr(mixed_buckets, "_MEMBERS_PER_TASK", 6)
+    rows = list(enumerate(texts(250)))
+    result = near_duplicate_classes(documents(spark, rows), Similarity(bands=8, band_samples=1))
+    assert_same_rows(result.collect(), classes_from_all_pairs(rows))
+
+
 def test_a_large_group_of_near_copies_holds_together(spark):
     text = prose(300, "popular")
     copies = [(number, edited(text, number % 300, mark=number)) for number in range(600)]
