@@ -6,6 +6,9 @@ corpus. A set of ``n`` shingles that must overlap another in ``t`` has one of it
 ``n``, so the necessary prefix is the single rarest shingle, and only that is joined with the
 documents. Its offset in the window fixes where the window would start; where the document is long
 enough on both sides, the words are compared. Hashes only propose, so no collision gives a hit.
+
+Items often share a prompt. Windows that the same items have are given one id for that set, which
+is spelled out once per document, so no step multiplies occurrences by items.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +16,10 @@ from pyspark.sql import functions as F
 
 from quarterlight.functions.numbers import or_zero
 from quarterlight.llm.columns import (
+    add_up_among,
     attach,
     beside_row,
-    broadcast_if_small,
+    digest,
     document_key,
     lower_ascii,
     or_empty,
@@ -50,80 +54,94 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
     starts = _positions(F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     window = F.slice("words", F.col("start") + 1, window_words)
-    return items.withColumn("start", starts).select("item_id", window.alias("window")).distinct()
-
-
-def _among(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
-    return shingles.join(broadcast_if_small(wanted.select("shingle")), "shingle", "semi")
+    return items.withColumn("start", starts).select("item_id", window.alias("window"))
 
 
 def _prefixes(window_shingles: DataFrame, corpus_counts: DataFrame) -> DataFrame:
-    """Each window's rarest ``shingle``, and the ``offset`` at which it stands."""
-    by_rarity = F.struct(or_zero("count"), "shingle", F.col("position").alias("offset"))
+    """Each ``shingle`` that is the rarest of some window, with the ``shapes`` of such windows.
+
+    A shape is the ``offset`` of the shingle and the window's ``length``, so there are only a few.
+    """
+    shape = F.struct(F.col("position").alias("offset"), F.size("words").alias("length"))
+    by_rarity = F.struct(or_zero("count"), "shingle", shape.alias("shape"))
     return (
         attach(window_shingles, corpus_counts, "shingle")
-        .groupBy(F.col("words").alias("window"))
+        .groupBy("words")
         .agg(F.min(by_rarity).alias("rarest"))
-        .select("window", "rarest.shingle", "rarest.offset")
+        .groupBy(F.col("rarest.shingle").alias("shingle"))
+        .agg(F.collect_set("rarest.shape").alias("shapes"))
     )
 
 
-def _occurrences(doc_shingles: DataFrame, prefixes: DataFrame, window_words: int) -> DataFrame:
-    """Every ``start`` at which a ``window`` stands in a ``document``."""
-    # A candidate carries only the words that a window around its position can reach.
+def _candidates(doc_shingles: DataFrame, prefixes: DataFrame, window_words: int) -> DataFrame:
+    """The ``start`` and the words of each ``window`` that a prefix proposes in a ``document``."""
+    # A shingle carries only the words that a window around its position can reach.
     reach = F.greatest(F.col("position") - window_words + 1, F.lit(0))
-    candidates = _among(
-        doc_shingles.select(
-            "document",
-            "shingle",
-            "position",
-            F.size("words").alias("n_words"),
-            F.slice("words", reach + 1, 2 * window_words - 1).alias("context"),
-        ),
-        prefixes,
+    context = F.slice("words", reach + 1, 2 * window_words - 1).alias("context")
+    placed = doc_shingles.select(
+        "document", "shingle", "position", F.size("words").alias("n_words"), context
     )
-    start, length = F.col("position") - F.col("offset"), F.size("window")
-    has_room = (start >= 0) & (start + length <= F.col("n_words"))
-    is_contained = F.slice("context", start - reach + 1, length) == F.col("window")
+    start, length = F.col("position") - F.col("offset"), F.col("length")
     return (
-        candidates.join(prefixes, "shingle")
-        .where(F.when(has_room, is_contained))
-        .select("document", "window", start.alias("start"))
+        attach(placed, prefixes, "shingle")
+        .where(F.col("shapes").isNotNull())
+        .select("*", F.inline("shapes"))
+        .where((start >= 0) & (start + length <= F.col("n_words")))
+        .select("document", start, F.slice("context", start - reach + 1, length))
+        .toDF("document", "start", "window")
     )
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    """The ``hit_words`` and ``item_ids`` of each ``document`` that has any."""
+def _occurrences(
+    docs: DataFrame, windows: DataFrame, window_words: int, scratch: Scratch
+) -> DataFrame:
+    """Every ``start`` at which a ``window`` stands in a ``document``, with its ``item_set``."""
+    width = F.least(F.size("window"), F.lit(_SHINGLE_WORDS)).alias("width")
+    window_shingles = scratch.keep(_shingles(windows.select(F.col("window").alias("words"), width)))
+
+    # Narrower shingles are made only if some item is shorter than the usual one.
+    (widths,) = window_shingles.agg(F.collect_set("width")).first()
+    texts = docs.select(document_key().alias("document"), _words().alias("words"))
+    doc_shingles = _shingles(texts.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))))
+    seen = doc_shingles.select("shingle", F.lit(1).alias("count"))
+    counts = scratch.keep(add_up_among(seen, ["shingle"], window_shingles.select("shingle")))
+    prefixes = scratch.keep(_prefixes(window_shingles, counts))
+    candidates = scratch.keep(_candidates(doc_shingles, prefixes, window_words))
+    return attach(candidates, windows, "window").where(F.col("item_set").isNotNull())
+
+
+def _window_owners(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Each distinct ``window`` with its ``item_ids``, and ``item_set``, a digest of those."""
     if window_words < 1:
         raise ValueError("A window needs at least one word.")
+    return (
+        _item_windows(benchmark, window_words)
+        .groupBy("window")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("item_set", digest(F.to_json("item_ids")))
+    )
+
+
+def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+    """The ``hit_words`` and ``item_ids`` of each ``document`` that has any."""
+    covered = F.sequence("start", F.col("start") + F.size("window") - 1)
+    hit_words = F.sort_array(F.array_distinct(F.flatten(F.collect_set(covered))))
     with Scratch(docs.sparkSession) as scratch:
-        windows = scratch.keep(_item_windows(benchmark, window_words))
-        width = F.least(F.size("window"), F.lit(_SHINGLE_WORDS)).alias("width")
-        distinct = windows.select(F.col("window").alias("words"), width).distinct()
-        window_shingles = scratch.keep(_shingles(distinct))
-
-        # Narrower shingles are made only if some item is shorter than the usual one.
-        (widths,) = window_shingles.agg(F.collect_set("width")).first()
-        texts = docs.select(document_key().alias("document"), _words().alias("words"))
-        doc_shingles = _shingles(
-            texts.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-        )
-        counts = scratch.keep(
-            _among(doc_shingles.select("shingle"), window_shingles).groupBy("shingle").count()
+        owners = scratch.keep(_window_owners(benchmark, window_words))
+        hits = scratch.keep(
+            _occurrences(docs, owners.drop("item_ids"), window_words, scratch)
+            .groupBy("document")
+            .agg(hit_words.alias("hit_words"), F.collect_set("item_set").alias("item_sets"))
         )
-        prefixes = scratch.keep(_prefixes(window_shingles, counts))
-
-        covered = F.sequence("start", F.col("start") + F.size("window") - 1)
-        hit_words = F.array_distinct(F.flatten(F.collect_set(covered)))
-        return materialize_step(
-            _occurrences(doc_shingles, prefixes, window_words)
-            .join(windows, "window")
+        item_sets = scratch.keep(owners.drop("window").distinct())
+        met = hits.select("document", F.explode("item_sets").alias("item_set"))
+        items = (
+            attach(met, item_sets, "item_set")
+            .select("document", F.explode("item_ids").alias("item_id"))
             .groupBy("document")
-            .agg(
-                F.sort_array(hit_words).alias("hit_words"),
-                F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            )
+            .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         )
+        return materialize_step(hits.join(items, "document", "left"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
@@ -138,14 +156,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     """
     n_words = F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("long")
     lists = (F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids"))
-    return (
-        docs.select(document_key().alias("document"), n_words.alias("n_words"))
-        .join(_hits(docs, benchmark, window_words), "document", "left")
-        .select("document.doc_id", "n_words", *lists)
-    )
+    sized = docs.select(document_key().alias("document"), n_words.alias("n_words"))
+    judged = attach(sized, _hits(docs, benchmark, window_words), "document")
+    return judged.select("document.doc_id", "n_words", *lists)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` hits no word."""
-    hits = _hits(docs, benchmark, window_words).select("document")
-    return beside_row(docs, document=document_key()).join(hits, "document", "anti").select("row.*")
+    with Scratch(docs.sparkSession) as scratch:
+        windows = scratch.keep(_window_owners(benchmark, window_words).drop("item_ids"))
+        found = _occurrences(docs, windows, window_words, scratch)
+        hits = materialize_step(found.groupBy("document").agg(F.count("*").alias("occurrences")))
+    judged = attach(beside_row(docs, document=document_key()), hits, "document")
+    return judged.where(F.col("occurrences").isNull()).select("row.*")

@@ -7,6 +7,7 @@ from quarterlight.llm import jobs
 from quarterlight.llm.decontamination import drop_contaminated, find_contamination
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, edited, prose, table_rows, with_clashing_columns
+from tests.measuring import rows_out_of
 
 ITEM = prose(14, "item")
 BENCHMARK = [
@@ -77,3 +78,14 @@ def test_clean_rows_stay_unchanged_even_under_the_id_of_a_contaminated_one(spark
     items = spark.createDataFrame(BENCHMARK, "item_id bigint, text string")
     expected = [row for row in docs.collect() if row.text != ITEM]
     assert_same_rows(drop_contaminated(docs, with_clashing_columns(items)).collect(), expected)
+
+
+def test_a_prompt_that_all_items_share_does_not_multiply_its_occurrences(spark, corpus_of):
+    prompt = prose(30, "prompt")
+    items = [(number, f"{prompt} {prose(12, number)}") for number in range(1_000)]
+    text = " ".join(f"{prompt} {prose(5, number)}" for number in range(200))
+    data = corpus_of(documents=[(1, text), (2, "clean")], benchmark=items)
+    with rows_out_of(spark, "Join") as joined:
+        result = jobs.benchmark_contamination(spark, data).collect()
+    assert_same_rows(result, scanned(data))
+    assert 4_000 < max(joined) < 110_000
