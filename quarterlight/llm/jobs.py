@@ -145,9 +145,9 @@ def duplicate_classes(spark: SparkSession, data_dir: str, threshold: float = 0.8
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block for each page. The URLs that the rules decide teach the model the rest."""
+    """Allow or block for each page. The rules and a list of host words teach the model."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    model = urls.fit_url_model(urls.labelled_by_rules(pages), pages)
+    model = urls.fit_url_model(urls.labelled_by_lists(pages), pages)
     judged = urls.judge_urls(pages, model)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 

@@ -2,9 +2,14 @@
 
 The trees see only what can be read off a URL, and statistics of its host's suffixes, so a page
 can be judged before it is fetched.
+
+A training URL must not see its own label in those statistics, so it gets them from the other folds
+only. Half of the training URLs are also told nothing about their site's labels, which makes the
+trees learn what to do on sites that they have never seen.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -24,6 +29,7 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _SUFFIX_LABELS = (1, 2)
 # A suffix's block rate starts from the overall one, as if that had been seen so many times.
 _PRIOR_URLS = 20
+_FOLDS = 5
 
 
 class UrlRule(NamedTuple):
@@ -41,6 +47,9 @@ DEFAULT_RULES = (
     UrlRule(ALLOW, "org", "/fr/"),
 )
 
+# Words that give away gambling, adult, drug, advertising and spam sites in a host name.
+BLOCKED_HOST_WORDS = tuple("casino bets betting poker adult porn xxx pills viagra ads spam".split())
+
 
 class UrlModel(NamedTuple):
     """What was learnt from labelled URLs. With one kind of label or none, there are no trees."""
@@ -98,7 +107,9 @@ def entropy(text: Column) -> Column:
     return let(F.sort_array(F.split(text, "")), of_sorted)
 
 
-def _lexical_features() -> dict[str, Column]:
+def lexical_features() -> dict[str, Column]:
+    """What the trees read off the columns ``url``, ``host`` and ``path``, by name."""
+
     def count(name: str, pattern: str) -> Column:
         return F.regexp_count(name, F.lit(pattern))
 
@@ -120,24 +131,54 @@ def _suffix(labels: int) -> Column:
     return F.substring_index("host", ".", -labels)
 
 
-def _with_features(parsed: DataFrame, suffixes: DataFrame, block_rate: float) -> DataFrame:
-    features = list(_lexical_features().values())
+def _fold() -> Column:
+    return F.pmod(F.xxhash64("url"), F.lit(_FOLDS))
+
+
+def _block_rate(figures: Column, is_visible: Callable[[int], Column], prior: float) -> Column:
+    """A suffix's smoothed share of blocked URLs, over the folds that a URL may see."""
+    blocked, labelled = (
+        sum(or_zero(F.when(is_visible(fold), figures[name][fold])) for fold in range(_FOLDS))
+        for name in ("blocked", "labelled")
+    )
+    return (blocked + _PRIOR_URLS * prior) / (labelled + _PRIOR_URLS)
+
+
+def _visible_in_training(labels: int, fold: int) -> Column:
+    as_if_new_site = (F.hash("url") % 2 == 0) & (labels > 1)
+    return (_fold() != fold) & ~as_if_new_site
+
+
+def _with_features(
+    parsed: DataFrame,
+    suffixes: DataFrame,
+    prior: float,
+    is_visible: Callable[[int, int], Column] = lambda labels, fold: F.lit(True),
+) -> DataFrame:
+    features = list(lexical_features().values())
     for labels in _SUFFIX_LABELS:
         name = f"suffix_{labels}"
         keyed = parsed.withColumn("suffix", _suffix(labels))
         parsed = attach(keyed, suffixes.toDF("suffix", name), "suffix")
-        features += [or_zero(f"{name}.urls"), F.coalesce(f"{name}.block_rate", F.lit(block_rate))]
+        block_rate = _block_rate(F.col(name), partial(is_visible, labels), prior)
+        features += [or_zero(f"{name}.urls"), block_rate]
     return parsed.withColumn("features", array_to_vector(F.array(*features).cast("array<double>")))
 
 
-def _suffix_statistics(corpus: DataFrame, examples: DataFrame, block_rate: float) -> DataFrame:
-    """Per suffix, its URLs in the whole corpus and its block rate among all labelled URLs."""
-    smoothed = (total("label") + _PRIOR_URLS * block_rate) / (F.count("label") + _PRIOR_URLS)
+def _suffix_statistics(corpus: DataFrame, examples: DataFrame) -> DataFrame:
+    """Per suffix, its ``urls`` in the whole corpus, and per fold those ``labelled`` and ``blocked``."""
+    folds = [F.when(F.col("fold") == fold, F.col("label")) for fold in range(_FOLDS)]
+    figures = F.struct(
+        total("urls").alias("urls"),
+        F.array(*map(F.count, folds)).alias("labelled"),
+        F.array(*map(total, folds)).alias("blocked"),
+    )
+    seen = corpus.select("host", F.lit(1).alias("urls"))
     return (
-        stack([corpus.select("host", F.lit(1).alias("urls")), examples.select("host", "label")])
+        stack([seen, examples.select("host", "label", _fold().alias("fold"))])
         .withColumn("suffix", F.explode(F.array_distinct(F.array(*map(_suffix, _SUFFIX_LABELS)))))
         .groupBy("suffix")
-        .agg(F.struct(total("urls").alias("urls"), smoothed.alias("block_rate")).alias("figures"))
+        .agg(figures.alias("figures"))
     )
 
 
@@ -152,20 +193,30 @@ def fit_url_model(
     examples = _parsed(labelled).withColumn("label", F.col("row.blocked").cast("int"))
     examples = examples.drop("row").where(F.col("label").isNotNull())
     (block_rate,) = examples.agg(or_zero(F.avg("label"))).first()
-    suffixes = materialize_step(_suffix_statistics(_parsed(pages), examples, block_rate))
+    suffixes = materialize_step(_suffix_statistics(_parsed(pages), examples))
     if block_rate in (0, 1):
         return UrlModel(None, suffixes, block_rate)
     sample = examples.distinct().orderBy(F.xxhash64("url"), "url", "label").limit(max_training_urls)
     with Scratch(pages.sparkSession) as scratch:
-        featured = _with_features(sample, suffixes, block_rate).select("features", "label")
+        featured = _with_features(sample, suffixes, block_rate, _visible_in_training)
+        training = scratch.keep(featured.select("features", "label"))
         learner = GBTClassifier(maxIter=trees, maxDepth=4, stepSize=0.3, seed=0)
-        return UrlModel(learner.fit(scratch.keep(featured)), suffixes, block_rate)
+        return UrlModel(learner.fit(training), suffixes, block_rate)
 
 
-def labelled_by_rules(pages: DataFrame, rules: Sequence[UrlRule] = DEFAULT_RULES) -> DataFrame:
-    """The ``url`` of each page that a rule decides, and whether it is ``blocked``."""
-    decided = _parsed(pages).select("url", (_ruling(rules)["verdict"] == BLOCK).alias("blocked"))
-    return decided.where(F.col("blocked").isNotNull())
+def labelled_by_lists(
+    pages: DataFrame,
+    rules: Sequence[UrlRule] = DEFAULT_RULES,
+    host_words: Sequence[str] = BLOCKED_HOST_WORDS,
+) -> DataFrame:
+    """Each ``url`` and whether it is ``blocked``, for a crawl that nobody has labelled.
+
+    A rule decides where one fits. Other URLs count as blocked if their host has a listed word.
+    """
+    words = F.lit(list(host_words)).cast("array<string>")
+    is_listed = F.arrays_overlap(F.split("host", "[^a-z]+"), words)
+    blocked = F.coalesce(_ruling(rules)["verdict"] == BLOCK, is_listed)
+    return _parsed(pages).select("url", blocked.alias("blocked"))
 
 
 def judge_urls(
@@ -176,7 +227,8 @@ def judge_urls(
     These replace input columns of the same name. The longest fitting rule decides. Without one,
     ``rule`` is null and a ``block_score`` above 0.5 blocks; a model without trees gives every URL
     its block rate, which is 0 if it saw no labels. A null URL, or one without ``://``, has an
-    empty host and path. Repeated rows get the same verdict, and no rows give none.
+    empty host and path, and a very long one is measured whole. Repeated rows get the same verdict,
+    and no rows give none.
     """
     scored = _parsed(pages).withColumn("block_score", F.lit(float(model.block_rate)))
     if model.trees is not None:

@@ -2,13 +2,22 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from quarterlight.llm import jobs
-from quarterlight.llm.urls import UrlRule, entropy, fit_url_model, judge_urls
+from quarterlight.llm.urls import (
+    DEFAULT_RULES,
+    UrlModel,
+    UrlRule,
+    entropy,
+    fit_url_model,
+    judge_urls,
+    lexical_features,
+)
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import with_clashing_columns
 
@@ -93,3 +102,74 @@ def test_entropy_equals_its_formula(spark):
     for text, bits in zip(texts, found):
         shares = [count / len(text) for count in Counter(text).values()]
         assert bits == pytest.approx(-sum(share * math.log2(share) for share in shares))
+
+
+def urls_of_fresh_sites(sites, per_site, noise, seed):
+    """Blocked sites show in the digits of their paths; a share of the labels is wrong."""
+    draw = random.Random(seed)
+    for _ in range(sites):
+        name, blocked = "".join(draw.choices("abcdefghij", k=10)), draw.random() < 0.5
+        for _ in range(per_site):
+            path = "".join(draw.choices("0123456789" if blocked else "klmnopqrst", k=12))
+            yield f"https://{name}.test/{path}", blocked != (draw.random() < noise)
+
+
+@pytest.mark.parametrize("per_site, noise", [(1, 0.05), (20, 0.0)])
+def test_the_trees_judge_sites_that_training_never_saw(spark, per_site, noise):
+    training, unseen = (
+        spark.createDataFrame(rows, "url string, blocked boolean")
+        for rows in (
+            urls_of_fresh_sites(2_000 // per_site, per_site, noise, seed=1),
+            urls_of_fresh_sites(500, 1, noise, seed=2),
+        )
+    )
+    model = fit_url_model(training, training.union(unseen), trees=3)
+    judged = judge_urls(unseen, model, rules=[]).collect()
+    assert sum((row.verdict == "block") == row.blocked for row in judged) >= 0.9 * 500
+
+
+def read_by_hand(url):
+    """A URL's host, path, rule and lexical features."""
+    located = re.split("[?#]", url.partition("://")[2])[0]
+    host, slash, rest = located.partition("/")
+    host, path = host.encode().lower().decode(), slash + rest
+    fitting = [
+        rule.host + rule.path
+        for rule in DEFAULT_RULES
+        if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+    ]
+    query = url.partition("#")[0].partition("?")[2]
+    shares = [count / len(url) for count in Counter(url).values()]
+
+    def parts(text, separators):
+        return sum(map(bool, re.split(separators, text)))
+
+    return (
+        *(host, path, max(fitting, key=len, default=None)),
+        *(len(url), len(host), parts(host, "[.]"), host.count("-"), parts(path, "/")),
+        sum(map(str.isdigit, url)) / len(url),
+        0.0 - sum(share * math.log2(share) for share in shares),
+        *(parts(query, "[&;]"), len(query)),
+    )
+
+
+def test_rules_and_features_equal_those_read_by_hand(spark):
+    draw = random.Random(9)
+    hosts = ["example.", "Example.", "a-b.", "net", "net", "com", "org", "É", ":8"]
+    tails = ["/", "/en/", "/de/", "/fr/", "?", "#", "a=1", "&", ";", "://", "42"]
+    urls = [
+        draw.choice(["http://", "x://", "//"])
+        + "".join(draw.choices(hosts, k=draw.randrange(4)) + draw.choices(tails, k=draw.randrange(6)))
+        for _ in range(2_000)
+    ]
+    pages = spark.createDataFrame([(url,) for url in urls], "url string")
+    judged = judge_urls(pages, UrlModel(None, pages, 0.0))
+    found = judged.select("host", "path", "rule", *lexical_features().values()).collect()
+    assert len({row.rule for row in found}) == 5
+    assert_same_rows(found, map(read_by_hand, urls))
+
+
+def test_unruled_sample_pages_are_told_apart_within_a_site_suffix(spark, medium_data):
+    judged = jobs.url_verdicts(spark, medium_data).where("rule IS NULL").collect()
+    is_spam = [bool(re.search("casino|bets|adult|pills|ads|spam", row.host)) for row in judged]
+    assert [row.verdict == "block" for row in judged] == is_spam and any(is_spam)
