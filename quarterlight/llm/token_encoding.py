@@ -61,8 +61,8 @@ def _break_table(added_tokens: Iterable[str]) -> np.ndarray:
 class Encoder:
     """Gives each text's ids, and then ``end_id``, as little-endian numbers of ``width`` bytes."""
 
-    def __init__(self, tokenizer_file: str, end_id: int):
-        self._tokenizer = tokenizer = Tokenizer.from_file(tokenizer_file)
+    def __init__(self, tokenizer_json: str, end_id: int):
+        self._tokenizer = tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         vocabulary = tokenizer.get_vocab()

@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -82,13 +83,21 @@ def _records(
             yield doc_id, len(ids) // encoder.width, frame_record(header + ids)
 
 
+def _worker_encoder(recipe: Broadcast) -> Encoder:
+    """A worker keeps a broadcast value between tasks, and so the encoder and the words it knows."""
+    kept = recipe.value
+    if "encoder" not in kept:
+        kept["encoder"] = Encoder(kept["tokenizer_json"], kept["end_id"])
+    return kept["encoder"]
+
+
 def _write_part(
-    encoder: Broadcast, folder: str, file_bytes: int, batches: Iterable[pa.RecordBatch]
+    recipe: Broadcast, folder: str, file_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write one range of documents to as many files as it needs, and yield their index rows."""
     files, root = FileSystem.from_uri(folder)
     part, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex[:12]
-    records, tokens_before = _records(encoder.value, batches), 0
+    records, tokens_before = _records(_worker_encoder(recipe), batches), 0
     for number, first in enumerate(records):
         name, entries = f"part-{part:06d}-{number:05d}-{attempt}.rec", []
         files.create_dir(root)
@@ -115,10 +124,11 @@ def write_token_records(
     the end id. Other columns are ignored, and no rows give an empty index. ``path`` must lie on a
     shared file system that both Spark and Arrow can reach.
     """
-    # A Python worker keeps a broadcast value between tasks, and with it the words it has seen.
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_file, end_id))
-    records = Folder(docs.sparkSession, f"{path}/records")
-    write = partial(_write_part, encoder, records.uri(), file_bytes)
+    # Only plain data is broadcast, since a worker could not import a class to rebuild an object.
+    recipe = {"tokenizer_json": Path(tokenizer_file).read_text("utf-8"), "end_id": end_id}
+    spark = docs.sparkSession
+    records = Folder(spark, f"{path}/records")
+    write = partial(_write_part, spark.sparkContext.broadcast(recipe), records.uri(), file_bytes)
     # The lane lets Spark cut a long run of identical rows into several ranges.
     order = ("doc_id", "text_hash", "lane")
     texts = docs.select(

@@ -71,7 +71,8 @@ def test_cutting_texts_into_pieces_never_changes_their_ids(batch_size):
     spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
     others = [*"aZs17.,'|<_\x00\x7féàß²«“漢ぁ😀\u180e\u200b", "the", "'re", "ll", "<|endoftext|>"]
     alphabet = [*spaces, *others * 2, *" \n" * 10]
-    draw, encoder = random.Random(batch_size), Encoder(tokenizer_file(), 70_000)
+    draw = random.Random(batch_size)
+    encoder = Encoder(Path(tokenizer_file()).read_text("utf-8"), 70_000)
     batches = [
         ["".join(draw.choices(alphabet, k=draw.choice([0, 1, 2, 30]))) for _ in range(batch_size)]
         for _ in range(100)
