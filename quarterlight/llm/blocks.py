@@ -33,6 +33,7 @@ DEFAULT_FAN_OUT = 2_048
 
 ASKS = "stop bigint, sender bigint, entries bigint, parcel binary"
 _ANSWERS = "block bigint, entries bigint, parcel binary"
+_END_OF_PLANE = zstandard.COMPRESSOBJ_FLUSH_BLOCK
 
 
 @contextmanager
@@ -73,10 +74,19 @@ def block_column(block: pa.Table | pa.RecordBatch, name: str) -> pa.Array:
 
 
 def _packed(entries: np.ndarray, bounds: np.ndarray, **addresses: np.ndarray) -> pa.Table:
-    """Parcels of the columns between ``bounds``. Bytes of like rank lie together, to compress."""
-    planes = np.ascontiguousarray(entries)[:, :, None].view(np.uint8).transpose(0, 2, 1)
-    compress = zstandard.ZstdCompressor(level=1).compress
-    parcels = [compress(planes[:, :, start:end].tobytes()) for start, end in pairwise(bounds)]
+    """Parcels of the entries between ``bounds``.
+
+    The first field keeps only the bits in which it differs from the entry before, which for sorted
+    hashes are few. Bytes of like rank are then compressed together.
+    """
+    compressor, parcels = zstandard.ZstdCompressor(level=1), []
+    for start, end in pairwise(bounds):
+        part = entries[:, start:end].copy()
+        part[0, 1:] ^= part[0, :-1]
+        stream = compressor.compressobj(part.nbytes)
+        planes = (field[rank::8].tobytes() for field in part.view(np.uint8) for rank in range(8))
+        pieces = [stream.compress(plane) + stream.flush(_END_OF_PLANE) for plane in planes]
+        parcels.append(b"".join([*pieces, stream.flush()]))
     contents = {"entries": np.diff(bounds), "parcel": pa.array(parcels, pa.binary())}
     return pa.table(addresses | contents).filter(np.diff(bounds) > 0)
 
@@ -84,13 +94,15 @@ def _packed(entries: np.ndarray, bounds: np.ndarray, **addresses: np.ndarray) ->
 def unpacked(parcels: pa.Table, fields: int) -> np.ndarray:
     """The entries of all parcels, as a matrix with one row per field."""
     bounds = np.append(0, np.cumsum(parcels["entries"].to_numpy()))
-    entries = np.empty((fields, bounds[-1], 8), np.uint8)
+    entries = np.empty((fields, bounds[-1]), np.uint64)
     decompress = zstandard.ZstdDecompressor().decompress
     for (start, end), parcel in zip(pairwise(bounds), parcels["parcel"]):
         planes = np.frombuffer(decompress(parcel.as_buffer()), np.uint8).reshape(fields, 8, -1)
+        part = entries[:, start:end]
         for rank in range(8):
-            entries[:, start:end, rank] = planes[:, rank]
-    return entries.view(np.uint64)[:, :, 0]
+            part.view(np.uint8)[:, rank::8] = planes[:, rank]
+        np.bitwise_xor.accumulate(part[0], out=part[0])
+    return entries
 
 
 def _summed(entries: np.ndarray) -> np.ndarray:
@@ -105,23 +117,24 @@ def _summed(entries: np.ndarray) -> np.ndarray:
 class Tally:
     """Finds the entries whose hash reaches a total count of ``least`` over all blocks.
 
-    Entries are a matrix of unsigned 64-bit numbers with ``fields`` rows: the hashes, their counts
-    in the block, and whatever else is to come back with them. Answers have one more, the totals.
+    Entries are a matrix of unsigned 64-bit numbers: a row of hashes and a row of their counts in
+    the block. The answer has those hashes and their totals. ``with_pointers``, a third row says
+    where each entry stands, and the answer has instead the pointers and the block's own counts.
     """
 
     least: int
-    fields: int
+    with_pointers: bool
     hops: int
     fan_out: int
 
     @classmethod
-    def over(cls, blocks: DataFrame, least: int, fields: int = 2) -> "Tally":
+    def over(cls, blocks: DataFrame, least: int, with_pointers: bool = False) -> "Tally":
         """A tally in which each stop gets about as much as one of the stored ``blocks`` sends."""
         spark = blocks.sparkSession
         stops = blocks.agg(total("n_bytes")).first()[0] // _block_bytes(spark) + 1
         widest = int(spark.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT)))
         hops = max(1, math.ceil(math.log(stops, widest)))
-        return cls(least, fields, hops, math.ceil(stops ** (1 / hops)))
+        return cls(least, with_pointers, hops, math.ceil(stops ** (1 / hops)))
 
     def ask(self, sender: int, entries: np.ndarray, hop: int = 1) -> pa.Table:
         """The rows of ``ASKS`` for a block's entries."""
@@ -136,12 +149,13 @@ class Tally:
         at = hashes.searchsorted(entries[0])
         found = np.flatnonzero((at < len(hashes)) & (np.pad(hashes, (0, 1))[at] == entries[0]))
         bounds = found.searchsorted(np.append(0, np.cumsum(asked["entries"].to_numpy())))
-        answered = np.vstack([entries[:, found], totals[at[found]]])
-        return _packed(answered, bounds, block=asked["sender"].to_numpy())
+        own_hashes, counts, *pointers = entries[:, found]
+        answered = [*pointers, counts] if pointers else [own_hashes, totals[at[found]]]
+        return _packed(np.stack(answered), bounds, block=asked["sender"].to_numpy())
 
     def answers(self, asks: DataFrame, scratch: Scratch, hop: int = 1) -> DataFrame:
         """A stored table of parcels, each for the ``block`` whose frequent entries it holds."""
-        fields = self.fields if hop == 1 else 2
+        fields = 3 if self.with_pointers and hop == 1 else 2
 
         def settle(asked: pa.Table) -> pa.Table:
             entries = unpacked(asked, fields)
@@ -151,7 +165,7 @@ class Tally:
             return self.ask(asked["stop"][0].as_py(), _summed(unpacked(asked, fields)), hop + 1)
 
         def pass_back(asked: pa.Table, told: pa.Table) -> pa.Table:
-            return self._reply(asked, unpacked(asked, fields), _summed(unpacked(told, 3)[::2]))
+            return self._reply(asked, unpacked(asked, fields), _summed(unpacked(told, 2)))
 
         if hop == self.hops:
             return scratch.keep(asks.groupBy("stop").applyInArrow(settle, _ANSWERS))

@@ -142,13 +142,13 @@ def _phrase_counts(
     """The ``count`` of each frequent word and ``phrase`` per ``lang``; all words under ``''``."""
 
     def spell_out(row: pa.Table, answers: pa.Table) -> pa.Table:
-        _, counts, pointers, _ = unpacked(answers, 4).view(np.int64)
+        pointers, counts = unpacked(answers, 2).view(np.int64)
         return _Block(row, phrasing.max_words).spelled_out(pointers, counts)
 
     lang = readable(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)))
     blocks = scratch.keep(in_blocks(docs.select(lang.alias("lang"), readable("text").alias("text"))))
     bits = bits or blocks.agg(total("n_bytes")).first()[0].bit_length() + _SPARE_BITS
-    tally = Tally.over(blocks, phrasing.min_count, fields=3)
+    tally = Tally.over(blocks, phrasing.min_count, with_pointers=True)
     asks = blocks.mapInArrow(partial(_ask, tally, phrasing.max_words, bits), ASKS)
     answers = tally.answers(asks, scratch)
     met = blocks.groupBy("block").cogroup(answers.groupBy("block"))
