@@ -3,16 +3,21 @@
 The true label is hidden. Given it, each voter depends on at most one other, so voters that tend
 to err together are not counted twice. Expectation-maximization finds the voters' accuracies, and
 in each round the strongest dependencies: a maximum spanning tree of conditional mutual
-information (Chow and Liu, 1968). It needs only how often each combination of votes occurs.
+information (Chow and Liu, 1968). A round needs only the expected counts of pairs of votes, which
+add up over any partition of the corpus.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-_MOST_ROUNDS, _SETTLED_CHANGE = 500, 1e-5
+_MOST_ROUNDS, _SETTLED_CHANGE = 500, 1e-4
 _SMOOTHING = 0.02
 
+# From rows of 0 and 1 votes to the chance that the label of each is 1.
+Belief = Callable[[np.ndarray], np.ndarray]
+
 
 class LabelModel(NamedTuple):
     """``joint[y, i, a, j, b]``: the chance, given label y, that voter i says a and j says b."""
@@ -66,34 +71,40 @@ def _spanning_tree(strength: np.ndarray) -> np.ndarray:
     return parents
 
 
-def _maximize(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
-    """The model that best explains rows of which ``mass[y]`` have label y."""
-    n_voters = votes.shape[1]
-    states = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * n_voters)
-    counts = np.stack([(states.T * share) @ states for share in mass]) + _SMOOTHING
-    counts += _SMOOTHING * np.eye(2 * n_voters)
-    totals = mass.sum(axis=1) + 4 * _SMOOTHING
-    joint = (counts / totals[:, None, None]).reshape(2, n_voters, 2, n_voters, 2)
+def pair_counts(votes: np.ndarray, chances: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Per label and pair of votes, its rows, of which ``counts`` have label 1 by ``chances``."""
+    states = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * votes.shape[1])
+    return np.stack([(states.T * (share * counts)) @ states for share in (1 - chances, chances)])
+
+
+def _maximize(counts: np.ndarray) -> LabelModel:
+    """The model that best explains some ``pair_counts``."""
+    n_voters = counts.shape[1] // 2
+    totals = counts[:, 0, 0] + counts[:, 1, 1] + 4 * _SMOOTHING
+    smoothed = counts + _SMOOTHING * (1 + np.eye(2 * n_voters))
+    joint = (smoothed / totals[:, None, None]).reshape(2, n_voters, 2, n_voters, 2)
     model = LabelModel(totals / totals.sum(), joint, np.arange(n_voters))
     return model._replace(parents=_spanning_tree(model.correlations))
 
 
 def fit_label_model(
-    votes: np.ndarray, counts: np.ndarray, known: np.ndarray, guess: np.ndarray, trust: float = 0.0
+    corpus_counts: Callable[[Belief], np.ndarray],
+    guess: Belief,
+    known: np.ndarray | float = 0.0,
+    trust: float = 0.0,
 ) -> LabelModel:
-    """Fit to combinations of ``votes`` that occur ``counts`` times in the corpus.
+    """Fit to a corpus, which gives its ``pair_counts`` under any belief about its labels.
 
-    Two things keep the hidden label from drifting to some other trait of the texts. ``known[y]``
-    counts the labelled examples of each combination, which together weigh at least as much as the
-    corpus. And the ``guess`` from which the fit starts stays in it, ``trust`` times as heavy as
-    the corpus. With neither, the fit rests on the voters' agreement alone.
+    Two things keep the hidden label from drifting to some other trait of the texts. ``known`` are
+    the pair counts of labelled examples, which together weigh at least as much as the corpus. And
+    the ``guess`` from which the fit starts stays in it, ``trust`` times as heavy as the corpus.
+    With neither, the fit rests on the voters' agreement alone.
     """
-    anchors = known * max(1.0, counts.sum() / max(known.sum(), 1))
-    anchors += np.stack([1 - guess, guess]) * counts * trust
-    posterior = guess
+    guessed = corpus_counts(guess)
+    anchors = known * max(1.0, guessed.sum() / max(np.sum(known), 1)) + guessed * trust
+    model = _maximize(guessed + anchors)
     for _ in range(_MOST_ROUNDS):
-        model = _maximize(votes, np.stack([1 - posterior, posterior]) * counts + anchors)
-        before, posterior = posterior, model.posterior(votes)
-        if np.allclose(before, posterior, rtol=0, atol=_SETTLED_CHANGE):
+        before, model = model, _maximize(corpus_counts(model.posterior) + anchors)
+        if np.allclose(before.joint, model.joint, rtol=0, atol=_SETTLED_CHANGE):
             break
     return model

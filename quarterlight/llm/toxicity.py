@@ -2,8 +2,8 @@
 
 1. Voters are the built-in lexicons and patterns, and further words and stems mined from whatever
    labelled documents there are.
-2. Every document is voted on, and ``label_model`` estimates from the tallies how accurate the
-   voters are and which of them are correlated.
+2. Every passage of every document is voted on. From the votes on each document's worst passage,
+   ``label_model`` estimates how accurate the voters are and which of them are correlated.
 3. A linear classifier over words and stems is trained on the label model's posteriors. It alone
    gives the scores, and it also learns cues that no voter knows.
 """
@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterlight.llm.blocks import lean_scratch
 from quarterlight.llm.columns import beside_row, readable, unwrap_row
-from quarterlight.llm.label_model import LabelModel, fit_label_model
-from quarterlight.llm.text_arrays import chunks
+from quarterlight.llm.label_model import Belief, LabelModel, fit_label_model, pair_counts
+from quarterlight.llm.text_arrays import binary_slices, chunks, flat_bytes
 from quarterlight.llm.toxicity_learning import (
     CHUNK_BYTES,
     LinearClassifier,
@@ -29,12 +30,16 @@ from quarterlight.llm.toxicity_learning import (
     mine_cues,
 )
 from quarterlight.llm.toxicity_voters import Voters
-from quarterlight.operators.frames import add_up, stack
+from quarterlight.operators.frames import stack
 from quarterlight.sources.workspace import Scratch
 
 _MINED_VOTERS_PER_KIND = 3
 # The weight of the prior belief that a text is toxic exactly if some lexicon fires.
 _TRUST_IN_LEXICONS = 0.25
+# The part of a sample that is kept for toxic texts, however rare they are.
+_TOXIC_PART = 0.25
+# Each of at most so many tasks returns one table of pair counts.
+_TALLYING_TASKS = 64
 
 
 class ToxicityModel(NamedTuple):
@@ -45,29 +50,40 @@ class ToxicityModel(NamedTuple):
     classifier: LinearClassifier
 
 
-def _sample(texts: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` distinct texts with the least hashes, each with its mean ``label``."""
-    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
-    least = hashed.select("text_hash").distinct().orderBy("text_hash").limit(limit)
-    (cut,) = least.agg(F.max("text_hash")).first()
-    return (
-        hashed.where(F.col("text_hash") <= F.lit(cut))
-        .groupBy("text_hash")
-        .agg(F.min("text").alias("text"), F.avg("label").alias("label"))
+def _stratified(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """At most ``limit`` stored rows, toxic and clean ones chosen apart by the hash of their key.
+
+    Each has the ``weight`` that restores the proportions of the two kinds.
+    """
+    is_toxic = F.col("label") >= 0.5
+    n_toxic, n_clean = rows.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
+    part = max(_TOXIC_PART, n_toxic / max(n_toxic + n_clean, 1))
+    toxic = min(n_toxic, max(round(limit * part), limit - n_clean))
+    strata = [(is_toxic, n_toxic, toxic), (~is_toxic, n_clean, min(n_clean, limit - toxic))]
+    unit = min((size / taken for _, size, taken in strata if taken), default=1)
+    return stack(
+        rows.where(belongs)
+        .orderBy(F.xxhash64(key), key)
+        .limit(taken)
+        .withColumn("weight", F.lit(size / max(taken, 1) / unit))
+        for belongs, size, taken in strata
     )
 
 
-def _labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    chosen = (
+def _sampled_texts(corpus: DataFrame, labels: DataFrame, key: str, limit: int) -> DataFrame:
+    """Each ``text`` of a sample of the stored ``labels`` once, with its ``label`` and ``weight``."""
+    means = (F.avg(name).alias(name) for name in ("label", "weight"))
+    chosen = corpus.join(F.broadcast(_stratified(labels, key, limit)), key)
+    return chosen.groupBy("text_hash").agg(F.min("text").alias("text"), *means)
+
+
+def _known_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    return (
         labels.where(F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg(F.avg((F.col("toxic").cast("int") > 0).cast("int")).alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(limit)
     )
-    texts = docs.select("doc_id", readable("text").alias("text"))
-    return _sample(texts.join(F.broadcast(chosen), "doc_id"), limit)
 
 
 def _with_mined(voters: Voters, cues: list[str]) -> Voters:
@@ -84,60 +100,91 @@ def _with_mined(voters: Voters, cues: list[str]) -> Voters:
     return replace(voters, lexicons={**voters.lexicons, **mined})
 
 
-def _unpacked(votes: np.ndarray, voters: Voters) -> np.ndarray:
-    return votes[:, None] >> np.arange(len(voters.names)) & 1
-
-
 def _cast_votes(voters: Voters, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with their worst passage's ``votes``, a bit each, instead of their text."""
     for chunk in chunks(batches, "text", CHUNK_BYTES):
-        yield pa.record_batch({"votes": voters.vote(chunk["text"]), "label": chunk["label"]})
+        bits = np.packbits(voters.worst_passages(chunk["text"])[1], axis=1)
+        votes = binary_slices(bits.ravel(), np.arange(len(chunk) + 1) * bits.shape[1])
+        yield chunk.drop_columns("text").append_column("votes", votes)
 
 
-def _model_of_voters(voters: Voters, corpus: DataFrame, labelled: DataFrame) -> LabelModel:
-    label = F.col("label")
-    voted = stack([corpus, labelled.select("text", "label")]).mapInArrow(
-        partial(_cast_votes, voters), "votes bigint, label double"
-    )
-    shares = F.isnull(label).cast("int").alias("unknown"), (1 - label).alias("clean"), label
-    tallies = add_up(voted.select("votes", *shares), ["votes"]).toArrow().sort_by("votes")
-    packed, unknown, *known = (column.to_numpy() for column in tallies.columns)
-    votes = _unpacked(packed, voters)
-    guess = np.where(votes[:, : len(voters.lexicons)].any(axis=1), 0.999, 0.001)
-    return fit_label_model(votes, unknown, np.stack(known), guess, _TRUST_IN_LEXICONS)
+def _ballots(texts: DataFrame, voters: Voters) -> DataFrame:
+    schema = texts.drop("text").withColumn("votes", F.lit(None).cast("binary")).schema
+    return texts.mapInArrow(partial(_cast_votes, voters), schema)
 
 
-def _relabel(
-    voters: Voters, model: LabelModel, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, "text", CHUNK_BYTES):
-        posterior = model.posterior(_unpacked(voters.vote(chunk["text"]), voters))
-        yield chunk.drop_columns("label").append_column("label", pa.array(posterior))
+def _votes(ballots: pa.RecordBatch | pa.Table, voters: Voters) -> np.ndarray:
+    n_voters = len(voters.names)
+    bits = flat_bytes(ballots["votes"])[0].reshape(len(ballots), -(-n_voters // 8))
+    return np.unpackbits(bits, axis=1, count=n_voters).astype(int)
+
+
+def _model_of_voters(voters: Voters, tallies: DataFrame, labelled: DataFrame) -> LabelModel:
+    """Fit to the stored ``count`` of each combination of ``votes``, which stay on the executors."""
+    n_states = 2 * len(voters.names)
+
+    def guess(votes: np.ndarray) -> np.ndarray:
+        return np.where(votes[:, : len(voters.lexicons)].any(axis=1), 0.999, 0.0)
+
+    def corpus_counts(belief: Belief) -> np.ndarray:
+        def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros((2, n_states, n_states))
+            for batch in batches:
+                votes = _votes(batch, voters)
+                counts += pair_counts(votes, belief(votes), batch["count"].to_numpy())
+            yield pa.record_batch({"counts": [counts.tobytes()]})
+
+        parts = tallies.coalesce(_TALLYING_TASKS).mapInArrow(of_task, "counts binary").collect()
+        packed = np.frombuffer(b"".join(part.counts for part in parts))
+        return packed.reshape(-1, 2, n_states, n_states).sum(axis=0)
+
+    known = _ballots(labelled, voters).toArrow().sort_by("text_hash")
+    labels, weights = (known[name].to_numpy() for name in ("label", "weight"))
+    known_counts = pair_counts(_votes(known, voters), labels, weights)
+    return fit_label_model(corpus_counts, guess, known_counts, _TRUST_IN_LEXICONS)
+
+
+def _taught_passages(
+    corpus: DataFrame, ballots: DataFrame, voters: Voters, model: LabelModel, limit: int, scratch: Scratch
+) -> DataFrame:
+    """The worst passages of a sample of texts, labelled with the model's posteriors."""
+
+    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            posterior = model.posterior(_votes(batch, voters)).round(9)
+            yield pa.record_batch({"text_hash": batch["text_hash"], "label": posterior})
+
+    def excerpt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "text", CHUNK_BYTES):
+            passages, _ = voters.worst_passages(chunk["text"])
+            yield chunk.set_column(chunk.column_names.index("text"), "text", passages)
+
+    posteriors = scratch.keep(ballots.distinct().mapInArrow(judge, "text_hash long, label double"))
+    sample = _sampled_texts(corpus, posteriors, "text_hash", limit)
+    return scratch.keep(sample.mapInArrow(excerpt, sample.schema))
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    voters: Voters = Voters(),
-    max_training_docs: int = 20_000,
-    max_cues: int = 2_048,
+    docs: DataFrame, labels: DataFrame, voters: Voters = Voters(), max_training_docs: int = 20_000
 ) -> ToxicityModel:
     """Learn a model from ``docs`` and from ``labels`` (``doc_id``, ``toxic``), which may be empty.
 
-    The label model counts the votes on all documents. Cues are mined from at most
-    ``max_training_docs`` labelled texts, and the classifier is fitted on at most as many with
-    posterior labels, over ``max_cues`` features. Both samples are chosen by hash and hold each
-    text once. Null labels and ids are ignored, and conflicting labels are averaged.
+    The label model counts the votes of any number of voters on all documents. Cues are mined from
+    at most ``max_training_docs`` labelled texts, and the classifier is fitted on at most as many
+    passages with posterior labels. Both samples hold each text once, and keep room for toxic texts
+    however rare. Null labels and ids are ignored, and conflicting labels are averaged.
     """
-    corpus = docs.select(readable("text").alias("text"), F.lit(None).cast("double").alias("label"))
-    with Scratch(docs.sparkSession) as scratch:
-        labelled = scratch.keep(_labelled_texts(docs, labels, max_training_docs))
-        voters = _with_mined(voters, mine_cues(describe_sample(labelled, max_cues)))
-        label_model = _model_of_voters(voters, corpus, labelled)
-        sample = _sample(corpus, max_training_docs)
-        taught = scratch.keep(
-            sample.mapInArrow(partial(_relabel, voters, label_model), sample.schema)
-        )
-        return ToxicityModel(voters, label_model, fit_classifier(describe_sample(taught, max_cues)))
+    text = readable("text")
+    corpus = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    with lean_scratch(docs.sparkSession) as scratch:
+        known = scratch.keep(_known_labels(docs, labels))
+        labelled = scratch.keep(_sampled_texts(corpus, known, "doc_id", max_training_docs))
+        voters = _with_mined(voters, mine_cues(describe_sample(labelled)))
+
+        ballots = scratch.keep(_ballots(corpus.drop("doc_id"), voters))
+        model = _model_of_voters(voters, scratch.keep(ballots.groupBy("votes").count()), labelled)
+        taught = _taught_passages(corpus, ballots, voters, model, max_training_docs, scratch)
+        return ToxicityModel(voters, model, fit_classifier(describe_sample(taught)))
 
 
 def _score(classifier: LinearClassifier) -> Column:
@@ -153,8 +200,9 @@ def _score(classifier: LinearClassifier) -> Column:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row with a ``score`` from 0 to 1, which replaces an input column of that name.
 
-    Only the text counts, all of it, so repeated texts score alike. A null or empty text gets the
-    score of a text without any cue. No rows give none.
+    Only the text counts, all of it, so repeated texts score alike. A long text is scored passage
+    by passage, so length alone never makes it toxic. A null or empty text gets the score of a text
+    without any cue. No rows give none.
     """
     return unwrap_row(beside_row(docs, score=_score(model.classifier)), "score")
 

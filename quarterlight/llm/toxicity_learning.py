@@ -12,53 +12,71 @@ from pyspark.sql import functions as F
 from quarterlight.functions.numbers import or_zero, ratio
 from quarterlight.llm.label_model import sigmoid
 from quarterlight.llm.text_arrays import chunks
-from quarterlight.llm.toxicity_voters import CueCounts, count_cues
+from quarterlight.llm.toxicity_voters import CueCounts, count_cues, split_passages
+from quarterlight.operators.frames import add_up
 
 CHUNK_BYTES = 2 << 20
 
-# A cue counts at most so often per text, so that one ranting text proves little.
-_MOST_EVIDENCE = 4
 # Labels are summed as whole thousandths, so that no sum depends on the order of the rows.
 _LABEL_UNITS = 1_000
 # What a mined cue needs: the toxic share of its evidence, its log-likelihood ratio, and its texts.
 _MIN_PRECISION, _MIN_SURPRISE, _MIN_TEXTS = 0.7, 12.0, 3
+# The log-likelihood ratio from which a cue is worth offering to the learners.
+_MIN_CANDIDATE_SURPRISE = 4.0
 # What is left of a text's weight as evidence once a further mined cue explains it.
 _EXPLAINED_WEIGHT = 0.3
 _SWEEPS, _L1_PENALTY, _L2_PENALTY = 150, 0.1, 0.1
 
 
 class Sample(NamedTuple):
-    """The telling cues of sampled texts; ``base_rate`` is the toxic share of all their text."""
+    """The telling cues of sampled texts, each of which stands for ``weights`` texts.
+
+    ``base_rate`` is the toxic share of all the sampled text.
+    """
 
     found: CueCounts
     labels: np.ndarray
+    weights: np.ndarray
     base_rate: float
 
 
 class LinearClassifier(NamedTuple):
-    """Log odds that rise with the logarithm of each cue's count."""
+    """Log odds of a passage that rise with the logarithm of each cue's count."""
 
     cues: list[str]
     weights: np.ndarray
     bias: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """The chance that each text is toxic."""
-        found = count_cues(texts, self.cues)
-        cues = np.bincount(found.text, self.weights[found.cue] * np.log1p(found.count), len(texts))
-        return sigmoid(self.bias + cues)
+        """The chance that each text is toxic, from the mean odds of its passages.
+
+        Those are the odds that one passage, at an unknown place, is abusive. A text has more
+        chances of a false alarm the longer it is, and needs as much more evidence.
+        """
+        passages, firsts = split_passages(texts)
+        found = count_cues(passages, self.cues)
+        cues = self.weights[found.cue] * np.log1p(found.count)
+        log_odds = self.bias + np.bincount(found.text, cues, len(passages))
+        n_passages = np.diff(firsts, append=len(passages))
+        return sigmoid(np.logaddexp.reduceat(log_odds, firsts) - np.log(n_passages))
+
+
+def _evidence(counts: np.ndarray) -> np.ndarray:
+    """A cue's count in a text, damped so that one ranting text proves little."""
+    return 1 + np.log(counts)
 
 
 def _cue_evidence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text", 2 * CHUNK_BYTES):
         found = count_cues(chunk["text"])
-        evidence = np.minimum(found.count, _MOST_EVIDENCE)
-        units = np.rint(chunk["label"].to_numpy() * _LABEL_UNITS)[found.text]
-        toxic, every = (
-            np.bincount(found.cue, evidence * share).astype(np.int64)
-            for share in (units, _LABEL_UNITS)
-        )
-        yield pa.record_batch({"cue": found.vocabulary, "toxic": toxic, "every": every})
+        labels, weights = (chunk[name].to_numpy()[found.text] for name in ("label", "weight"))
+        units = _evidence(found.count) * _LABEL_UNITS
+        shares = {"toxic": labels, "every": 1, "lead": (2 * labels - 1) * weights}
+        sums = {
+            name: np.bincount(found.cue, np.rint(units * share)).astype(np.int64)
+            for name, share in shares.items()
+        }
+        yield pa.record_batch({"cue": found.vocabulary, **sums})
 
 
 def _cue_rows(cues: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,25 +84,26 @@ def _cue_rows(cues: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterato
         found = count_cues(chunk["text"], cues)
         bounds = np.searchsorted(found.text, np.arange(len(chunk) + 1)).astype(np.int32)
         lists = [pa.ListArray.from_arrays(bounds, values) for values in (found.cue, found.count)]
-        columns = [chunk["text_hash"], chunk["label"], pa.array(found.n_words), *lists]
-        yield pa.record_batch(columns, ["text_hash", "label", "n_words", "cues", "counts"])
+        kept = chunk.select(["text_hash", "label", "weight"])
+        columns = [*kept.columns, pa.array(found.n_words), *lists]
+        yield pa.record_batch(columns, [*kept.column_names, "n_words", "cues", "counts"])
 
 
-def describe_sample(texts: DataFrame, max_cues: int) -> Sample:
-    """Reduce ``text_hash``, ``text`` and ``label`` to the ``max_cues`` most toxic cues."""
+def describe_sample(texts: DataFrame) -> Sample:
+    """Reduce ``text_hash``, ``text``, ``label`` and ``weight`` to all mostly toxic cues."""
     length = F.octet_length("text")
     (share,) = texts.agg(or_zero(ratio(F.sum(F.col("label") * length), F.sum(length)))).first()
     base_rate = min(max(round(share, 4), 0.001), 0.5)
-    precision = F.col("toxic") / F.col("every")
-    best = (
-        texts.mapInArrow(_cue_evidence, "cue string, toxic bigint, every bigint")
-        .groupBy("cue")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("every").alias("every"))
-        .where((precision > 0.5) & (F.col("toxic") > 2 * _LABEL_UNITS))
-        .orderBy(F.desc(F.col("toxic") * F.log(precision / base_rate)), -F.length("cue"), "cue")
+    toxic = F.col("toxic") / _LABEL_UNITS
+    surprise = toxic * F.log(F.col("toxic") / F.col("every") / base_rate)
+    evidence = texts.mapInArrow(_cue_evidence, "cue string, toxic long, every long, lead long")
+    telling = add_up(evidence, ["cue"]).where(
+        (F.col("lead") > 0) & (toxic > 2) & (surprise >= _MIN_CANDIDATE_SURPRISE)
     )
-    cues = [row.cue for row in best.take(max_cues)]
-    schema = "text_hash long, label double, n_words long, cues array<long>, counts array<long>"
+    ranked = telling.select(-surprise, -F.length("cue"), "cue").collect()
+    cues = [row.cue for row in sorted(ranked)]
+    schema = """text_hash long, label double, weight double, n_words long,
+        cues array<long>, counts array<long>"""
     rows = texts.mapInArrow(partial(_cue_rows, cues), schema).toArrow().sort_by("text_hash")
     cue_lists, count_lists = (rows[name].combine_chunks() for name in ("cues", "counts"))
     found = CueCounts(
@@ -94,7 +113,7 @@ def describe_sample(texts: DataFrame, max_cues: int) -> Sample:
         rows["n_words"].to_numpy(),
         pa.array(cues, pa.string()),
     )
-    return Sample(found, rows["label"].to_numpy(), base_rate)
+    return Sample(found, rows["label"].to_numpy(), rows["weight"].to_numpy(), base_rate)
 
 
 def _overlap(one: str, other: str) -> bool:
@@ -109,16 +128,19 @@ def mine_cues(sample: Sample) -> list[str]:
     Discounting explained texts keeps out the harmless words that merely stand beside abuse.
     """
     found, cues = sample.found, sample.found.vocabulary.to_pylist()
-    size, evidence = len(cues), np.minimum(found.count, _MOST_EVIDENCE)
-    clean = np.bincount(found.cue, evidence * (1 - sample.labels[found.text]), size) + 1e-9
+    size, evidence = len(cues), _evidence(found.count)
+
+    def summed(shares: np.ndarray) -> np.ndarray:
+        return np.bincount(found.cue, evidence * shares[found.text], size) + 1e-9
+
+    clean, all_clean = summed(1 - sample.labels), summed((1 - sample.labels) * sample.weights)
     unexplained, picked = sample.labels.copy(), []
     while size:
-        toxic = np.bincount(found.cue, evidence * unexplained[found.text], size) + 1e-9
-        precision = toxic / (toxic + clean)
-        surprise = toxic * np.log(precision / sample.base_rate)
+        toxic, all_toxic = summed(unexplained), summed(unexplained * sample.weights)
+        surprise = toxic * np.log(toxic / (toxic + clean) / sample.base_rate)
         surprise += clean * np.log(clean / (toxic + clean) / (1 - sample.base_rate))
         n_texts = np.bincount(found.cue, unexplained[found.text], size)
-        surprise *= (precision >= _MIN_PRECISION) & (n_texts >= _MIN_TEXTS)
+        surprise *= (all_toxic >= _MIN_PRECISION * (all_toxic + all_clean)) & (n_texts >= _MIN_TEXTS)
         if surprise.max() < _MIN_SURPRISE:
             break
         picked.append(cues[surprise.argmax()])
@@ -129,30 +151,36 @@ def mine_cues(sample: Sample) -> list[str]:
 
 
 def fit_classifier(sample: Sample) -> LinearClassifier:
-    """Logistic regression on soft labels, by coordinate descent with an elastic-net penalty.
+    """Weighted logistic regression on soft labels, by coordinate descent with an elastic net.
 
-    No weight may be negative, so padding a text with harmless words cannot cancel its abuse.
+    The penalty alone selects the cues. No weight may be negative, so padding a passage with
+    harmless words cannot cancel its abuse.
     """
-    found, labels = sample.found, sample.labels
+    found, size = sample.found, len(sample.found.vocabulary)
     by_cue = np.argsort(found.cue, kind="stable")
-    starts = np.searchsorted(found.cue[by_cue], np.arange(len(found.vocabulary)))
-    cells = np.split(by_cue, starts)[1:]
-    features = [(found.text[cell], np.log1p(found.count[cell])) for cell in cells]
+    bounds = np.searchsorted(found.cue[by_cue], np.arange(size + 1))
+    cue, text, value = found.cue[by_cue], found.text[by_cue], np.log1p(found.count[by_cue])
 
-    weights, sums = np.zeros(len(features)), np.zeros(len(labels))
     # One imagined clean text keeps the bias finite, and negative for an empty sample.
-    bias = np.log((labels.sum() + 0.01) / ((1 - labels).sum() + 1))
+    labels, counts = np.append(sample.labels, 0.01), np.append(sample.weights, 1)
+    weights, sums = np.zeros(size), np.zeros(len(labels))
+    bias = np.log(labels @ counts / ((1 - labels) @ counts))
     for sweep in range(_SWEEPS):
-        for index in range(len(features)) if sweep % 10 == 0 else np.flatnonzero(weights):
-            rows, values = features[index]
-            chance = sigmoid(bias + sums[rows])
-            slope = (chance - labels[rows]) @ values + _L1_PENALTY + _L2_PENALTY * weights[index]
-            curvature = (chance * (1 - chance)) @ values**2 + _L2_PENALTY
-            step = max(np.clip(-slope / curvature, -1, 1), -weights[index])
+        is_active = weights > 0
+        if sweep % 10 == 0:
+            unexplained = (labels - sigmoid(bias + sums)) * counts
+            is_active |= np.bincount(cue, unexplained[text] * value, size) > _L1_PENALTY
+        for index in np.flatnonzero(is_active):
+            cells = slice(*bounds[index : index + 2])
+            rows, values = text[cells], value[cells]
+            chance, pull = sigmoid(bias + sums[rows]), values * counts[rows]
+            slope = (chance - labels[rows]) @ pull + _L1_PENALTY + _L2_PENALTY * weights[index]
+            curvature = (chance * (1 - chance)) @ (pull * values) + _L2_PENALTY
+            step = max(min(-slope / curvature, 1), -1, -weights[index])
             weights[index] += step
             sums[rows] += step * values
-        chance = sigmoid(bias + np.append(sums, 0))
-        slope, curvature = chance.sum() - labels.sum() - 0.01, chance @ (1 - chance) + _L2_PENALTY
-        bias += np.clip(-slope / curvature, -1, 1)
+        chance = sigmoid(bias + sums)
+        slope, curvature = (chance - labels) @ counts, (chance * (1 - chance)) @ counts
+        bias += np.clip(-slope / (curvature + _L2_PENALTY), -1, 1)
     used = np.flatnonzero(weights)
     return LinearClassifier(found.vocabulary.take(used).to_pylist(), weights[used], bias)

@@ -1,6 +1,7 @@
 """The weak voters on toxicity: lexicons, word-stem patterns and phrase patterns.
 
 A cue is a lower-case word, or a stem such as ``idiot*`` that matches every word beginning so.
+Texts are judged in passages, so that stray cues do not add up over the length of a book.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,9 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quarterlight.llm.text_arrays import split_words
+from quarterlight.llm.text_arrays import byte_class, flat_bytes, ranges, split_words
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
+PASSAGE_BYTES, PASSAGE_OVERLAP = 8_192, 256
 
 # Common abusive words, by kind and language.
 LEXICONS = {
@@ -21,11 +23,9 @@ LEXICONS = {
     "contempt": "stupid dumb pathetic worthless disgusting brainless despicable repulsive".split(),
     "dehumanizing": "scum scumbag trash filth vermin subhuman lowlife degenerate".split(),
     "profanity": "fuck* shit shitty bullshit asshole* bitch* bastard* dickhead wanker".split(),
-    "insults_de_fr_es": """
-        arschloch dummkopf trottel abschaum wichser vollidiot
-        connard connasse salaud abruti imbécile crétin ordure
-        gilipollas imbécil estúpido cabrón pendejo escoria
-        """.split(),
+    "german_insults": "arschloch dummkopf trottel abschaum wichser vollidiot".split(),
+    "french_insults": "connard connasse salaud abruti imbécile crétin ordure".split(),
+    "spanish_insults": "gilipollas imbécil estúpido cabrón pendejo escoria".split(),
 }
 
 # Abusive phrasing, as RE2 patterns.
@@ -38,8 +38,7 @@ PATTERNS = {
 
 _TALLIES = ("several_cues", "dense_cues")
 _WORDS_PER_DENSE_CUE = 200
-# The label model is fitted on the distinct combinations of votes, which this bounds.
-MAX_VOTERS = 20
+_IS_GAP = byte_class(rb"[^a-zA-Z0-9\x80-\xFF]")
 
 
 class CueCounts(NamedTuple):
@@ -52,6 +51,24 @@ class CueCounts(NamedTuple):
     vocabulary: pa.Array
 
 
+def split_passages(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts in equal, slightly overlapping passages of whole words, and each text's first."""
+    data, offsets = flat_bytes(texts)
+    sizes = np.diff(offsets)
+    counts = np.maximum(-(-sizes // PASSAGE_BYTES), 1)
+    owner, number = np.arange(len(texts)).repeat(counts), ranges(np.zeros_like(counts), counts)
+    gaps = np.append(np.flatnonzero(_IS_GAP[data]), len(data))
+
+    def cut(number: np.ndarray, further: int) -> np.ndarray:
+        place = offsets[owner] + sizes[owner] * number // counts[owner] + further
+        return np.minimum(gaps[gaps[:-1].searchsorted(place)], offsets[owner + 1])
+
+    starts = np.where(number > 0, cut(number, 0), offsets[owner])
+    spans = zip(starts.tolist(), cut(number + 1, PASSAGE_OVERLAP).tolist())
+    passages = pa.array([data[start:end].tobytes() for start, end in spans], pa.binary())
+    return passages.view(pa.string()), np.cumsum(counts) - counts
+
+
 def count_cues(texts: pa.Array, cues: Sequence[str] | None = None) -> CueCounts:
     """Count the given distinct cues in whole texts, or else all that occur."""
     words = split_words(pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " "))
@@ -81,29 +98,30 @@ class Voters:
     lexicons: Mapping[str, Sequence[str]] = field(default_factory=lambda: LEXICONS)
     patterns: Mapping[str, str] = field(default_factory=lambda: PATTERNS)
 
-    def __post_init__(self) -> None:
-        if len(self.names) > MAX_VOTERS:
-            raise ValueError(f"There can be {MAX_VOTERS} voters at most; merge some lexicons.")
-
     @property
     def names(self) -> list[str]:
         """The voters in the order of their votes, those that rest on cues first."""
         return [*self.lexicons, *_TALLIES, *self.patterns]
 
-    def vote(self, texts: pa.Array) -> np.ndarray:
-        """One number per text, in which bit ``i`` is set if voter ``i`` fires."""
+    def vote(self, passages: pa.Array) -> np.ndarray:
+        """A row per passage, which says for each voter whether it fires."""
         cues = sorted({cue for lexicon in self.lexicons.values() for cue in lexicon})
-        found = count_cues(texts, cues)
+        found = count_cues(passages, cues)
 
         def hits(lexicon: Sequence[str]) -> np.ndarray:
             belongs = np.isin(cues, list(lexicon))
-            return np.bincount(found.text, found.count * belongs[found.cue], len(texts))
+            return np.bincount(found.text, found.count * belongs[found.cue], len(passages))
 
-        counts = [hits(lexicon) for lexicon in self.lexicons.values()]
         every = hits(cues)
-        votes = [count > 0 for count in counts]
+        votes = [hits(lexicon) > 0 for lexicon in self.lexicons.values()]
         votes += [every > 1, every * _WORDS_PER_DENSE_CUE > found.n_words]
-        votes += [
-            np.asarray(pc.match_substring_regex(texts, one)) for one in self.patterns.values()
-        ]
-        return (1 << np.arange(len(votes))) @ np.array(votes)
+        votes += [pc.match_substring_regex(passages, one) for one in self.patterns.values()]
+        return np.column_stack(votes)
+
+    def worst_passages(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The passage of each text on which most voters fire, and their votes on it."""
+        passages, firsts = split_passages(texts)
+        votes = self.vote(passages)
+        standing = votes.sum(axis=1) * len(votes) + np.arange(len(votes))
+        worst = np.maximum.reduceat(standing, firsts) % len(votes)
+        return passages.take(worst), votes[worst]

@@ -1,15 +1,18 @@
 """Weakly supervised toxicity scores. The abusive texts are made up for these tests."""
 
+import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from quarterlight.llm import jobs
-from quarterlight.llm.label_model import fit_label_model
+from quarterlight.llm.label_model import fit_label_model, pair_counts
+from quarterlight.llm.tables import read_table
 from quarterlight.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from quarterlight.llm.toxicity_voters import Voters
+from quarterlight.llm.toxicity_voters import Voters, split_passages
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, prose, table_rows, with_clashing_columns
 
@@ -76,7 +79,7 @@ def test_voters_fire_on_whole_words_stems_and_phrases():
     voters = Voters({"word": ["scum"], "stem": ["idiot*"]})
     texts = ["scumble", "Idiots", "scum, scum", "you are a joke", "f*ck", ""]
     fired = [
-        {name for bit, name in enumerate(voters.names) if votes >> bit & 1} - {"dense_cues"}
+        {name for name, fires in zip(voters.names, votes) if fires} - {"dense_cues"}
         for votes in voters.vote(pa.array(texts))
     ]
     assert fired == [
@@ -93,9 +96,76 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_any_label():
     votes = np.column_stack([votes, echo])
 
     distinct, counts = np.unique(votes, axis=0, return_counts=True)
-    first_guess = distinct.mean(axis=1)
-    model = fit_label_model(distinct, counts, np.zeros((2, len(counts))), first_guess)
+    model = fit_label_model(
+        lambda belief: pair_counts(distinct, belief(distinct), counts), lambda rows: rows.mean(axis=1)
+    )
     assert model.accuracies == pytest.approx(truth @ votes / votes.sum(axis=0), abs=0.04)
     assert model.parents[5] == 4 or model.parents[4] == 5
     assert model.correlations[4, 5] > 0.4 > 0.01 > model.correlations[0, 1]
     assert np.mean((model.posterior(votes) > 0.5) == truth) > 0.95
+
+    def likelihood(label, row):
+        chance = model.prior[label]
+        for voter, parent in enumerate(model.parents):
+            given_parent = model.joint[label, voter, :, parent, row[parent]]
+            chance *= given_parent[row[voter]] / (given_parent.sum() if parent != voter else 1)
+        return chance
+
+    by_hand = [likelihood(1, row) / (likelihood(0, row) + likelihood(1, row)) for row in distinct]
+    assert model.posterior(distinct) == pytest.approx(by_hand)
+
+
+def test_fifty_voters_teach_the_classifier(spark):
+    abuse = [f"slur{number:02d}" for number in range(50)]
+    voters = Voters({word: [word] for word in abuse})
+    docs = documents(spark, abusive_corpus(abuse))
+    model = fit_toxicity(docs, spark.createDataFrame([], LABELS), voters)
+    ever_fire = np.isin(abuse, " ".join(text for _, text in abusive_corpus(abuse)).split())
+    assert ever_fire.sum() > 45 and min(model.label_model.accuracies[:50][ever_fire]) > 0.9
+    assert_same_rows(drop_toxic(docs, model).collect(), docs.where("doc_id % 10 != 0").collect())
+
+
+def test_rare_toxicity_is_learnt_from_a_small_sample(spark):
+    draw, abuse = random.Random(12), "zorblax frumple quagmor snerdly vexnard".split()
+    rows = [
+        (doc_id, " ".join([prose(60, doc_id), *draw.sample(abuse, 3 * (doc_id % 200 == 0))]))
+        for doc_id in range(6_000)
+    ]
+    docs = documents(spark, rows)
+    labels = spark.createDataFrame([(one, int(one % 200 == 0)) for one in range(6_000)], LABELS)
+    kept = drop_toxic(docs, fit_toxicity(docs, labels, max_training_docs=200))
+    assert {row.doc_id for row in kept.collect()} == {one for one in range(6_000) if one % 200}
+
+
+@pytest.fixture(scope="module")
+def sample_classifier(spark, medium_data):
+    docs, labels = (read_table(spark, medium_data, name) for name in ("documents", "labels"))
+    return fit_toxicity(docs, labels).classifier
+
+
+def test_a_clean_book_passes_and_abuse_at_its_end_is_caught(sample_classifier, medium_data):
+    texts = dict(table_rows(medium_data, "documents", "doc_id", "text"))
+    labels = table_rows(medium_data, "labels", "doc_id", "toxic")
+    clean = " ".join(texts[doc_id] for doc_id, toxic in labels if not toxic).split()
+    book = " ".join((clean * (500_000 // len(clean) + 1))[:500_000])
+    rant = "You stupid, pathetic idiot! Worthless scum."
+    passing, caught = sample_classifier.score(pa.array([book, f"{book} {rant}"]))
+    assert passing < 0.5 < caught
+
+
+def test_scores_equal_their_formula_over_passages_that_cover_the_text(sample_classifier, medium_data):
+    def odds(passage):
+        words = re.findall(r"[^\W_]+", passage.lower())
+        counts = (
+            sum(word.startswith(cue[:-1]) if cue[-1] == "*" else word == cue for word in words)
+            for cue in sample_classifier.cues
+        )
+        terms = (weight * math.log(1 + n) for weight, n in zip(sample_classifier.weights, counts))
+        return math.exp(sample_classifier.bias + sum(terms))
+
+    texts = sorted((text for (text,) in table_rows(medium_data, "documents", "text")), key=len)
+    for text in texts[::25] + texts[-5:]:
+        passages = split_passages(pa.array([text]))[0].to_pylist()
+        assert set(re.findall(r"\w+", text)) == set(re.findall(r"\w+", " ".join(passages)))
+        mean = sum(map(odds, passages)) / len(passages)
+        assert sample_classifier.score(pa.array([text])) == pytest.approx([mean / (1 + mean)])
