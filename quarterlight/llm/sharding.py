@@ -96,7 +96,11 @@ def assign_shards(docs: DataFrame, layout: Sequence[Shard], key: str = "doc_id")
 
 
 def write_shards(docs: DataFrame, layout: Sequence[Shard], path: str, key: str = "doc_id") -> None:
-    """Write the rows to a new Parquet folder, as ``region=…/rack=…/shard=…`` sub-folders."""
+    """Write the rows to a new Parquet folder, as ``region=…/rack=…/shard=…`` sub-folders.
+
+    Input columns with one of those three names are replaced. Rows are placed as by
+    ``assign_shards``, and no rows give a folder without any.
+    """
     placed = beside_row(docs, place=placement(F.col(key), layout)).select("row", "place.*")
     rows = unwrap_row(placed, *_LEVELS).hint("rebalance", "shard")
     rows.write.partitionBy(*_LEVELS).parquet(path)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from xxhash import xxh64_intdigest
 
 from quarterlight.llm.tables import CORPUS_SCHEMAS
 
@@ -14,7 +15,8 @@ _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu zä ké".split()
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = """
     row size salt key piece data digest leader document words rate copies col rank lane suffix
-    features label probability block host order_slice carry odd.name
+    features label probability block host order_slice carry odd.name shard slot score kept kept_bytes
+    verdict n_words kept_text removed_spans text_hash count term phrase value
 """.split()
 
 
@@ -34,6 +36,14 @@ def edited(text: str, *positions: int, mark: object = "") -> str:
     )
 
 
+def drawn(*values: bytes) -> float:
+    """The number between 0 and 1 that Spark's chained hash of the values stands for."""
+    state = 42
+    for value in values:
+        state = xxh64_intdigest(value, state)
+    return ((state >> 12) + 0.5) / 2**52
+
+
 # Nulls in each column, empty, blank and very long texts, a repeated row and a repeated id.
 ODD_DOCUMENTS = [
     (1, None, "a"),

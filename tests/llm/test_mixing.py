@@ -2,6 +2,7 @@
 
 import math
 import re
+import struct
 from collections import Counter
 
 import pytest
@@ -9,7 +10,14 @@ import pytest
 from quarterlight.llm import jobs
 from quarterlight.llm.mixing import Mix, mix_sources, plan_copies, source_rates
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, table_rows, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_DOCUMENTS,
+    documents,
+    drawn,
+    prose,
+    table_rows,
+    with_clashing_columns,
+)
 
 
 def words_in(text):
@@ -79,3 +87,12 @@ def test_the_mix_repeats_rows_unchanged_whatever_their_columns(spark):
 def test_an_impossible_mix_is_refused(mistake):
     with pytest.raises(ValueError):
         Mix(**mistake)
+
+
+def test_copies_are_the_whole_rate_and_one_draw_from_the_hash(spark):
+    rows = [(doc_id, prose(1 + doc_id % 9, doc_id), "aaaaaabbc"[doc_id % 9]) for doc_id in range(600)]
+    planned = plan_copies(documents(spark, rows), Mix(seed=7)).collect()
+    for row in planned:
+        draw = drawn(struct.pack("<i", 7), struct.pack("<q", row.doc_id), row.text.encode())
+        assert row.copies == math.floor(row.rate) + (draw < row.rate % 1)
+    assert {row.copies for row in planned} == {0, 1, 2, 3}

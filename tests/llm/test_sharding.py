@@ -1,5 +1,7 @@
 """Placing documents with a weighted hash tree."""
 
+import math
+import struct
 import zlib
 from collections import Counter, defaultdict
 
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from quarterlight.llm import jobs
 from quarterlight.llm.sharding import Shard, assign_shards, even_layout, placement, write_shards
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import ODD_DOCUMENTS, documents, table_rows, with_clashing_columns
+from tests.llm.corpus import ODD_DOCUMENTS, documents, drawn, table_rows, with_clashing_columns
 
 KEYS = 24_000
 
@@ -79,3 +81,23 @@ def test_written_shards_hold_the_assigned_rows(spark, out):
 def test_an_unusable_layout_is_refused(spark, layout):
     with pytest.raises(ValueError):
         placement(F.lit(1), layout)
+
+
+def descended(key, shards):
+    for level in ("region", "rack", "shard"):
+        weights = Counter()
+        for shard in shards:
+            weights[getattr(shard, level)] += shard.weight
+        draws = {
+            name: math.log(drawn(level.encode(), struct.pack("<i", name), struct.pack("<q", key)))
+            for name in weights
+        }
+        winner = max(weights, key=lambda name: draws[name] / weights[name])
+        shards = [shard for shard in shards if getattr(shard, level) == winner]
+    return shards[0][:3]
+
+
+def test_every_key_lands_where_a_plain_descent_of_an_uneven_tree_ends(spark):
+    layout = [Shard(shard // 7, shard // 3, shard, 0.5 + shard % 4) for shard in range(19)]
+    found = [tuple(place) for (place,) in places(spark, layout)]
+    assert found == [descended(key, layout) for key in range(KEYS)]
