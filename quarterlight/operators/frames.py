@@ -20,6 +20,13 @@ def add_up(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.groupBy(*keys).agg(*(total(name).alias(name) for name in measures))
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that changes when any row does, whatever their order. Runs a job."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28)")
+    count, checksum = rows.agg(F.count("*"), total(row_hash)).first()
+    return f"{count}rows{int(checksum) % 2**64:016x}"
+
+
 def greatest_per_key(frame: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
     """Per key, the greatest combination of the ``ranking`` columns, with nulls lowest.
 

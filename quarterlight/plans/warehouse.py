@@ -10,12 +10,12 @@ from quarterlight.concurrency import run_together
 from quarterlight.functions.dates import quarter_start
 from quarterlight.operators import constraints, views
 from quarterlight.operators.constraints import LOADED
-from quarterlight.operators.frames import stack
+from quarterlight.operators.frames import fingerprint, stack
 from quarterlight.sources.catalog import Database
 from quarterlight.sources.schemas import BUSINESS_DATES, PRIMARY_KEYS, REGIONS, without_load_time
 from quarterlight.sources.stored import StoredTable, store
 from quarterlight.sources.tables import Sources
-from quarterlight.sources.workspace import output_folder
+from quarterlight.sources.workspace import materialize, output_folder
 
 # The warehouse table that each source table is loaded into.
 WAREHOUSE_TABLES = {
@@ -135,19 +135,19 @@ def refresh_quarterly_performance(
 ) -> DataFrame:
     """Show which quarters were restated by rows loaded since the current quarter began.
 
-    The figures as they stood then are stored, and summed again only when a new quarter begins or
-    rows with an earlier load time turn up. A refresh is those figures plus all later loads, so
+    The figures as they stood then are stored, and stored anew only when a new quarter begins or
+    an earlier load is added to or corrected. A refresh is those figures plus all later loads, so
     it neither misses a row nor counts one twice, however often it runs.
     """
     bookings = Sources(spark, data_dir).bookings
     folder = output_folder(spark, output_dir)
     (cut,) = bookings.agg(quarter_start(F.max("booking_date"))).first()
     is_backlog = F.col("loaded_at") < F.lit(cut).cast("timestamp_ntz")
-    backlog = bookings.where(is_backlog)
+    backlog = views.quarterly_increment(bookings.where(is_backlog))
 
-    figures_at_cut = views.fold_quarterly_figures(views.quarterly_increment(backlog))
+    figures_at_cut = materialize(views.fold_quarterly_figures(backlog))
     base = StoredTable(spark, f"{folder}/quarterly_figures_at_cut", figures_at_cut.schema)
-    base.replace(figures_at_cut, label=f"{cut}-{backlog.count()}rows")
+    base.replace(figures_at_cut, label=f"{cut}-{fingerprint(figures_at_cut)}")
     later = views.quarterly_increment(bookings.where(~is_backlog))
     refreshed = views.fold_quarterly_figures(base.read().unionByName(later))
     return views.report_quarterly_figures(store(refreshed, f"{folder}/quarterly_figures"))

@@ -109,6 +109,14 @@ def test_a_refresh_misses_no_delivery_whatever_its_load_time(spark, data_of, out
     assert refreshed_after(9, "2025-12-31 23:59") == [(160, 9, "restated")]
 
 
+def test_a_corrected_old_booking_shows_in_the_next_refresh(spark, data_of, out):
+    for amount in (100, 1_100):
+        old = booking("2025-11-03", amount=amount, loaded_at="2025-11-04")
+        data = data_of(daily_bookings=[old, booking(amount=7)])
+        figures = warehouse.refresh_quarterly_performance(spark, data, output_dir=out)
+        assert sorted(columns(figures, "bookings_usd")) == [(7,), (amount,)]
+
+
 def test_snapshot_loads_merge_in_any_order_and_any_number_of_times(spark, awkward_data, out):
     snapshots = Sources(spark, awkward_data).snapshots
     for load in ("loaded_at >= '2026-01-01'", "loaded_at < '2026-02-01'", "stage_name = 'commit'"):
