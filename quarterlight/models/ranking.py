@@ -2,54 +2,45 @@
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STEPS = 10_000
+from quarterlight.functions.numbers import as_double, ratio, total
+from quarterlight.operators.ordering import running_sums
 
 
 @dataclass(frozen=True)
 class ScoreHistogram:
-    """The number of positive and of negative rows at each of the rising ``scores``."""
+    """Per exact ``score``, its ``positives`` and ``negatives``, and those from it upwards."""
 
-    scores: np.ndarray
-    positives: np.ndarray
-    negatives: np.ndarray
+    steps: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, label: str, score: Column) -> "ScoreHistogram":
-        """Count the rows labelled 0 or 1 by their score's first five digits, units included.
-
-        The scale has no upper end; each further power of ten adds 90,000 bins at most.
-        """
-        steps_per_unit = _STEPS / F.pow(10.0, F.floor(F.log10(F.greatest(F.abs(score), F.lit(1)))))
-        step = F.rint(score * steps_per_unit)
-        bins = (
-            rows.where(F.col(label).isin(0, 1))
-            .groupBy((step / steps_per_unit).alias("score"))
+        """Count the scored rows that are labelled 0 or 1."""
+        counts = (
+            rows.where(F.col(label).isin(0, 1) & score.isNotNull())
+            .groupBy(score.alias("score"))
             .agg(F.count_if(F.col(label) == 1), F.count_if(F.col(label) == 0))
+            .toDF("score", "positives", "negatives")
         )
-        return cls(*np.array(sorted(bins.collect()), dtype=float).reshape(-1, 3).T)
+        flagged = {"hits": F.col("positives"), "false_alarms": F.col("negatives")}
+        return cls(running_sums(counts, [], [-F.col("score")], **flagged))
 
     def from_score(self, lowest: float) -> "ScoreHistogram":
         """The part with scores of at least ``lowest``."""
-        kept = self.scores >= lowest
-        return ScoreHistogram(self.scores[kept], self.positives[kept], self.negatives[kept])
-
-    def _has_both_labels(self) -> bool:
-        return self.positives.any() and self.negatives.any()
+        return ScoreHistogram(self.steps.where(F.col("score") >= lowest))
 
     def area_under_curve(self) -> float | None:
         """The share of pairs in which the positive row outscores the negative; ties count half."""
-        if not self._has_both_labels():
-            return None
-        outscored = np.cumsum(self.negatives) - self.negatives / 2
-        return float(self.positives @ outscored / (self.positives.sum() * self.negatives.sum()))
+        outscoring = F.col("hits") - F.col("positives") / 2
+        pairs = as_double(F.sum("positives")) * F.sum("negatives")
+        return self.steps.agg(ratio(F.sum(outscoring * F.col("negatives")), pairs)).first()[0]
 
     def best_cut(self) -> float | None:
-        """The score from which flagging separates the labels best, by Youden's index."""
-        if not self._has_both_labels():
+        """The highest score from which flagging separates the labels best, by Youden's index."""
+        positives, negatives = self.steps.agg(total("positives"), total("negatives")).first()
+        if not (positives and negatives):
             return None
-        gain = self.positives / self.positives.sum() - self.negatives / self.negatives.sum()
-        return float(self.scores[::-1][np.cumsum(gain[::-1]).argmax()])
+        gain = as_double("hits") * negatives - as_double("false_alarms") * positives
+        return self.steps.agg(F.max(F.struct(gain, "score"))["score"]).first()[0]

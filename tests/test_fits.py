@@ -189,6 +189,14 @@ def test_scores_are_ranked_however_high_they_are(spark):
     assert (ranking.area_under_curve(), ranking.best_cut()) == (1, 1_200.1)
 
 
+def test_scores_are_ranked_to_their_last_digit_and_ties_count_half(spark):
+    scores = [(0, 10_000.1), (1, 10_000.2), (0, 0.5), (1, 0.5), (0, 0.499_999), (1, None)]
+    rows = spark.createDataFrame(scores, "lost int, score double")
+    ranking = ScoreHistogram.of(rows, "lost", rows["score"])
+    assert (ranking.area_under_curve(), ranking.best_cut()) == (4.5 / 6, 10_000.2)
+    assert ranking.from_score(10_000.2).area_under_curve() is None
+
+
 def test_a_few_accounts_already_move_the_prediction_off_the_run_rate(spark, data_of):
     # Each account booked twice its run rate of 300 last quarter, which makes that rate 450 now.
     amounts = {"2025-07-01": 200, "2025-09-01": 100, "2025-12-01": 600, "2026-01-01": 0}
