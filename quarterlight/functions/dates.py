@@ -43,3 +43,9 @@ def utc_now_text() -> Column:
     """Start of the query or micro-batch in UTC, as ISO text ending in ``Z``."""
     now = F.timestamp_add("MICROSECOND", F.unix_micros(F.current_timestamp()), F.expr(_EPOCH))
     return F.concat(F.replace(now.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
+
+
+def week_start(moment: ColumnOrName) -> Column:
+    """The Monday of a day's or a time's week, kept within the years 1 to 9999."""
+    first, last = (F.lit(day).cast("date") for day in ("0001-01-01", "9999-12-31"))
+    return F.trunc(F.least(F.greatest(F.to_date(moment), first), last), "week")

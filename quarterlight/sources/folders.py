@@ -94,6 +94,11 @@ class Versions:
             raise FileNotFoundError(f"Nothing has been published to {self._root.path}.")
         return newest
 
+    def label(self) -> str:
+        """The label of the newest finished version; empty if it has none or there is none."""
+        newest = self.newest()
+        return newest.path.rpartition("/")[2].partition("-")[2] if newest else ""
+
     def is_at(self, label: str) -> bool:
         """Whether the newest finished version was written under this label."""
         newest = self.newest()

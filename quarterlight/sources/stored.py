@@ -1,6 +1,7 @@
 """Parquet tables that jobs replace, merge into or append to, safely across stops and reruns."""
 
 import secrets
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
 
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarterlight.functions.dates import week_start
 from quarterlight.sources.folders import MARK_SUCCESS, Folder, Versions
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -15,6 +17,7 @@ Combine = Callable[[DataFrame], DataFrame]
 _PERIOD = "period"
 _SIGN = "sign"
 _REVISION = "revision"
+_WHOLE = "whole"
 
 
 def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
@@ -86,10 +89,36 @@ def _current_versions(versions: Versions) -> list[str]:
     return paths
 
 
+def _weekly_layers(versions: Versions) -> dict[date, dict[str, str]]:
+    """Per week, its newest whole folder and its revisions after that, by their version's path."""
+    layers = defaultdict(dict)
+    for version in reversed(list(versions.finished())):
+        for is_whole in ("true", "false"):
+            folder = version / f"{_WHOLE}={is_whole}"
+            for week in _periods_in(folder):
+                if is_whole == "true":
+                    layers[week].clear()
+                layers[week][version.path] = f"{folder.path}/{_PERIOD}={week}"
+    return layers
+
+
+def _signed_changes(before: DataFrame, after: DataFrame, schema: StructType) -> DataFrame:
+    came, went = (
+        rows.to(schema).withColumn(_SIGN, F.lit(sign)) for rows, sign in ((after, 1), (before, -1))
+    )
+    return came.unionByName(went)
+
+
+def _net(signed: DataFrame) -> DataFrame:
+    summed = signed.groupBy(*signed.drop(_SIGN).columns).agg(F.sum(_SIGN).alias(_SIGN))
+    return summed.where(F.col(_SIGN) != 0)
+
+
 def unused_versions(spark: SparkSession, path: str) -> list[str]:
     """The versions of a table that later ones have wholly replaced, for a retention job."""
     versions = Versions(spark, path)
     in_use = {*_period_holders(versions).values(), *_current_versions(versions)}
+    in_use.update(*_weekly_layers(versions).values())
     return [version.path for version in versions.finished() if version.path not in in_use]
 
 
@@ -139,31 +168,27 @@ class RevisedTable:
         self._signed = StoredTable(spark, path, StructType.fromDDL(f"{columns}, {_SIGN} bigint"))
         self._compact_after = compact_after
 
-    def _net(self, signed: DataFrame) -> DataFrame:
-        summed = signed.groupBy(*self._schema.names).agg(F.sum(_SIGN).alias(_SIGN))
-        return summed.where(F.col(_SIGN) != 0)
+    def label(self) -> str:
+        """The label of the last write; empty before the first."""
+        return self._signed.versions.label().removeprefix(f"{_REVISION}-")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching`` in its columns."""
         signed = self._signed.read()
         if matching is not None:
             signed = signed.join(matching.distinct(), matching.columns, "left_semi")
-        return self._net(signed).drop(_SIGN)
+        return _net(signed).select(*self._schema.names)
 
     def revise(self, before: DataFrame, after: DataFrame, label: str | None = None) -> None:
         """Replace the stored rows ``before`` by ``after``, unless the last write had ``label``."""
         if label and self._signed.versions.is_at(label):
             return
-        came, went = (
-            rows.to(self._schema).withColumn(_SIGN, F.lit(sign))
-            for rows, sign in ((after, 1), (before, -1))
-        )
-        changes = came.unionByName(went)
+        changes = _signed_changes(before, after, self._schema)
         if len(_current_versions(self._signed.versions)) > self._compact_after:
-            self._signed.replace(self._net(self._signed.read().unionByName(changes)), label)
+            self._signed.replace(_net(self._signed.read().unionByName(changes)), label)
         else:
             name = f"{_REVISION}-{label or secrets.token_hex(4)}"
-            self._signed.replace(self._net(changes), name)
+            self._signed.replace(_net(changes), name)
 
 
 class PeriodTable:
@@ -211,20 +236,80 @@ class PeriodTable:
         self.replace_periods(combine(stored.unionByName(changes)), label=label)
 
 
+class Reach:
+    """For each value of ``keys`` in ``rows``, the weeks from any row's ``first`` to its ``last``."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], first: Column, last: Column):
+        mondays = F.sequence(week_start(first), week_start(last), F.lit(timedelta(weeks=1)))
+        self._cells = rows.select(*keys, F.explode(mondays).alias(_PERIOD)).distinct()
+        # The calendar bounds their number.
+        self.weeks = {week for (week,) in self._cells.select(_PERIOD).distinct().collect()}
+
+    def within(self, rows: DataFrame, dated_by: str) -> DataFrame:
+        """The rows that lie in a week of their own key."""
+        dated = rows.withColumn(_PERIOD, week_start(dated_by))
+        return dated.join(self._cells, self._cells.columns, "left_semi").select(*rows.columns)
+
+
+class WeeklyTable:
+    """Like ``RevisedTable``, but each week is read and compacted on its own."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, columns: str, dated_by: str, compact_after: int = 16
+    ):
+        self._spark, self._versions = spark, Versions(spark, path)
+        self._schema = StructType.fromDDL(columns)
+        self._signed_schema = StructType.fromDDL(f"{columns}, {_SIGN} bigint")
+        self._dated_by, self._compact_after = dated_by, compact_after
+
+    def _signed(self, weeks: Iterable[dict[str, str]]) -> DataFrame:
+        paths = [path for layers in weeks for path in layers.values()]
+        return read_parquet(self._spark, self._signed_schema, paths)
+
+    def read(self, reach: Reach | None = None) -> DataFrame:
+        """The current rows, or only those within ``reach``; no other week's files are opened."""
+        layers = _weekly_layers(self._versions)
+        if reach is None:
+            return _net(self._signed(layers.values())).drop(_SIGN)
+        signed = self._signed(layers[week] for week in reach.weeks)
+        return _net(reach.within(signed, self._dated_by)).drop(_SIGN)
+
+    def revise(self, reach: Reach, change: Combine, label: str) -> None:
+        """Replace the rows within ``reach`` by ``change`` of them, unless ``label`` just did so."""
+        if self._versions.is_at(label):
+            return
+        layers, before = _weekly_layers(self._versions), self.read(reach)
+        due = [week for week in reach.weeks if len(layers[week]) > self._compact_after]
+        changes = _signed_changes(before, change(before), self._schema)
+        signed = _net(changes.unionByName(self._signed(layers[week] for week in due)))
+
+        version = self._versions.begin(label)
+        for week in due:
+            (version / f"{_WHOLE}=true/{_PERIOD}={week}").create()
+        is_due = F.col(_PERIOD).cast("string").isin([week.isoformat() for week in due])
+        laid_out = _by_period(signed, week_start(self._dated_by)).withColumn(_WHOLE, is_due)
+        writer = laid_out.write.options(**MARK_SUCCESS).partitionBy(_WHOLE, _PERIOD)
+        writer.parquet(version.path, "append")
+        self._versions.discard_own({version.path}.union(*layers.values()))
+
+
 class WeeklyLog:
     """Rows that are only ever added, in one folder per week. A repeated write repeats its rows."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, dated_by: str):
         self._folder = Folder(spark, path)
         self._schema = schema
-        self._week = F.trunc(F.col(dated_by).cast("date"), "week")
+        self._dated_by = dated_by
 
     def add(self, rows: DataFrame) -> None:
         """Append rows, without reading or rewriting any."""
-        append(_by_period(rows, self._week), self._folder.path, split_by=[_PERIOD])
+        append(_by_period(rows, week_start(self._dated_by)), self._folder.path, split_by=[_PERIOD])
+
+    def weeks(self) -> set[date]:
+        """The Mondays of the weeks that have rows."""
+        return set(_periods_in(self._folder))
 
-    def read_from(self, day: date) -> DataFrame:
-        """The rows from the week of ``day`` on."""
-        weeks = [week for week in _periods_in(self._folder) if day - week < timedelta(weeks=1)]
-        paths = [f"{self._folder.path}/{_PERIOD}={week}" for week in weeks]
-        return read_parquet(self._folder.spark, self._schema, paths)
+    def read(self, reach: Reach) -> DataFrame:
+        """The rows within ``reach``; no other week's files are opened."""
+        paths = [f"{self._folder.path}/{_PERIOD}={week}" for week in reach.weeks & self.weeks()]
+        return reach.within(read_parquet(self._folder.spark, self._schema, paths), self._dated_by)

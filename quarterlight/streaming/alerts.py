@@ -1,20 +1,23 @@
 """Streams over the alert envelopes.
 
-A batch works on its own accounts alone, and writes only the rows that it changes.
+A batch reads only the weeks that each of its accounts' changes can reach, and writes only the rows
+that it changes.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from quarterlight.functions.dates import week_start
 from quarterlight.operators import alerts, signals
 from quarterlight.operators.frames import add_up, stack
 from quarterlight.operators.spans import alert_bursts, alert_followups, unite_spans
 from quarterlight.operators.suppression import TOPIC, revise_notified
-from quarterlight.sources.stored import RevisedTable, WeeklyLog, read_parquet
+from quarterlight.sources.stored import Reach, WeeklyLog, WeeklyTable, read_parquet
+from quarterlight.sources.workspace import materialize
 from quarterlight.streaming.feeds import first_deliveries
 from quarterlight.streaming.jobs import MergingJob, StreamJob
 
@@ -37,17 +40,6 @@ _FOLLOWUPS = """
 """
 
 
-def _day(day: date) -> Column:
-    """A date literal. Python cannot hand Spark a date before the year 1000 except as text."""
-    return F.lit(day.isoformat()).cast("date")
-
-
-def _first_affected_day(changes: DataFrame, reach: Column) -> date:
-    """The earliest day that a batch can affect, if each of its rows does from ``reach`` on."""
-    first_day = F.greatest(F.min(reach).cast("date"), _day(date.min))
-    return changes.agg(first_day).first()[0]
-
-
 def _new_alerts(envelopes: DataFrame) -> DataFrame:
     return alerts.inbound_alerts(first_deliveries(envelopes))
 
@@ -67,8 +59,9 @@ class AlertRouting(StreamJob):
 class AlertSuppression(MergingJob):
     """Keeps an outbox with at most one alert per ``wait`` for each account and severity.
 
-    A late alert can shift all later notifications of its topic. So every alert is logged, and a
-    topic is decided again from the notification whose wait its earliest new alert falls into.
+    A late alert can shift the later notifications of its topic, up to its next pause of a whole
+    wait. So every alert is logged, and a topic is decided again from the notification whose wait
+    its earliest new alert falls into.
     Redeliveries and replayed batches are dropped when the log is read; the stream has no state.
     """
 
@@ -76,44 +69,64 @@ class AlertSuppression(MergingJob):
         super().__init__(spark, folder)
         self._wait = wait
         self._log = WeeklyLog(spark, f"{folder}/alert_log", StructType.fromDDL(_ALERTS), "sent_at")
-        self._outbox = RevisedTable(spark, f"{folder}/outbox", _NOTIFIED)
+        self._outbox = WeeklyTable(spark, f"{folder}/outbox", _NOTIFIED, "sent_at")
 
     def changes(self, envelopes: DataFrame) -> DataFrame:
         return alerts.inbound_alerts(envelopes).drop("message")
 
+    def _reach(self, changes: DataFrame) -> Reach:
+        """Each topic's weeks around its new alerts, and on until no wait runs over their end."""
+        sent_at, first, last = F.col("sent_at"), F.col("first"), F.col("last")
+        ends = (F.min(sent_at) - self._wait).alias("first"), (F.max(sent_at) + self._wait).alias("last")
+        spans = changes.groupBy(*TOPIC).agg(*ends)
+        newest, stride = F.lit(max(self._log.weeks()).isoformat()).cast("date"), timedelta(0)
+        while True:
+            reach = Reach(spans, TOPIC, first, last)
+            waits = self._log.read(reach).groupBy(*TOPIC).agg(ends[1].alias("until"))
+            runs_on = (week_start("until") > week_start(last)) & (week_start(last) < newest)
+            judged = spans.join(waits, list(TOPIC))
+            if judged.where(runs_on).isEmpty():
+                return reach
+            further = F.when(runs_on, F.col("until") + stride).otherwise(last).alias("last")
+            spans = materialize(judged.select(*TOPIC, first, further))
+            stride = 2 * stride + timedelta(weeks=1)
+
     def merge(self, changes: DataFrame, label: str) -> None:
         self._log.add(changes)
-        first_day = _first_affected_day(changes, F.col("sent_at") - self._wait)
-        topics = changes.select(*TOPIC).distinct()
-        before = self._outbox.read(topics).where(F.col("sent_at") >= _day(first_day))
-        logged = self._log.read_from(first_day).join(topics, list(TOPIC), "left_semi")
-        self._outbox.revise(before, revise_notified(before, changes, logged, self._wait), label)
+        reach = self._reach(changes)
+        logged = self._log.read(reach)
+        self._outbox.revise(
+            reach, lambda notified: revise_notified(notified, changes, logged, self._wait), label
+        )
 
     def result(self) -> DataFrame:
         return self._outbox.read()
 
 
 class AlertIncidents(MergingJob):
-    """Keeps each account's incidents: runs of alerts with no more than ``quiet_gap`` between."""
+    """Keeps each account's incidents: runs of alerts with no more than ``quiet_gap`` between.
+
+    An incident that grows into another week is stored as a piece in each, and read as one.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, quiet_gap: timedelta = timedelta(hours=6)):
         super().__init__(spark, folder)
         self._quiet_gap = quiet_gap
-        self._incidents = RevisedTable(spark, f"{folder}/incidents", _INCIDENTS)
+        self._incidents = WeeklyTable(spark, f"{folder}/incidents", _INCIDENTS, "started_at")
 
     def changes(self, envelopes: DataFrame) -> DataFrame:
         return _new_alerts(envelopes)
 
+    def _united(self, spans: DataFrame) -> DataFrame:
+        return unite_spans(spans, "started_at", "ended_at", F.lit(self._quiet_gap))
+
     def merge(self, changes: DataFrame, label: str) -> None:
-        first_day = _first_affected_day(changes, F.col("sent_at") - self._quiet_gap)
-        stored = self._incidents.read(changes.select("account_id"))
-        before = stored.where(F.col("ended_at") >= _day(first_day))
-        spans = before.unionByName(alert_bursts(changes, self._quiet_gap))
-        united = unite_spans(spans, "started_at", "ended_at", F.lit(self._quiet_gap))
-        self._incidents.revise(before, united, label)
+        reach = Reach(changes, ["account_id"], F.col("sent_at"), F.col("sent_at"))
+        bursts = alert_bursts(changes, self._quiet_gap)
+        self._incidents.revise(reach, lambda known: self._united(known.unionByName(bursts)), label)
 
     def result(self) -> DataFrame:
-        return self._incidents.read()
+        return self._united(self._incidents.read())
 
 
 class AlertFollowup(MergingJob):
@@ -122,8 +135,8 @@ class AlertFollowup(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, within_days: int = 7):
         super().__init__(spark, folder)
         self._within_days = within_days
-        self._activity = RevisedTable(spark, f"{folder}/activity", _ACTIVITY)
-        self._followups = RevisedTable(spark, f"{folder}/followups", _FOLLOWUPS)
+        self._activity = WeeklyTable(spark, f"{folder}/activity", _ACTIVITY, "day")
+        self._followups = WeeklyTable(spark, f"{folder}/followups", _FOLLOWUPS, "alert_date")
 
     def changes(self, alert_envelopes: DataFrame, signal_envelopes: DataFrame) -> DataFrame:
         alerted = _new_alerts(alert_envelopes).where(F.col("severity") == "HIGH")
@@ -141,13 +154,17 @@ class AlertFollowup(MergingJob):
         )
 
     def merge(self, changes: DataFrame, label: str) -> None:
-        accounts, days = changes.select("account_id"), changes.select("account_id", "day")
-        known = self._activity.read(days)
-        self._activity.revise(known, add_up(known.unionByName(changes), days.columns), label)
-        first_day = _first_affected_day(changes, F.date_sub("day", self._within_days))
-        recent = self._activity.read(accounts).where(F.col("day") >= _day(first_day))
-        before = self._followups.read(accounts).where(F.col("alert_date") >= _day(first_day))
-        self._followups.revise(before, alert_followups(recent, self._within_days), label)
+        day, span, account = F.col("day"), self._within_days, ["account_id"]
+        self._activity.revise(
+            Reach(changes, account, day, day),
+            lambda known: add_up(known.unionByName(changes), [*account, "day"]),
+            label,
+        )
+        # Whole weeks of alerts are decided again, each alert from the days that follow it.
+        alerted = Reach(changes, account, day - span, day)
+        followed = Reach(changes, account, day - span, week_start(day) + (6 + span))
+        followups = alert_followups(self._activity.read(followed), span)
+        self._followups.revise(alerted, lambda _: alerted.within(followups, "alert_date"), label)
 
     def result(self) -> DataFrame:
         return self._followups.read()

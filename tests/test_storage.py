@@ -13,9 +13,11 @@ from pyspark.sql.types import StructType
 from quarterlight.sources.folders import Versions
 from quarterlight.sources.stored import (
     PeriodTable,
+    Reach,
     RevisedTable,
     StoredTable,
     WeeklyLog,
+    WeeklyTable,
     append_unseen,
     unused_versions,
 )
@@ -90,11 +92,15 @@ def test_periods_are_replaced_and_emptied_one_by_one(spark, schema, rows, out):
     assert unused_versions(spark, out) == [f"{out}/v000004"]
 
 
+def weeks_between(spark, first, last):
+    return Reach(spark.range(1), [], F.lit(first), F.lit(last))
+
+
 def test_a_day_belongs_to_the_week_that_starts_on_its_monday(spark, schema, rows, out):
     log = WeeklyLog(spark, out, schema, "day")
     log.add(rows((JAN, 1), (FEB, 1)))
-    assert log.read_from(date(2026, 1, 26)).collect() == [(FEB, 1)]
-    assert log.read_from(date(2026, 2, 2)).isEmpty()
+    assert log.read(weeks_between(spark, date(2026, 1, 26), MAR)).collect() == [(FEB, 1)]
+    assert log.read(weeks_between(spark, date(2026, 2, 2), MAR)).isEmpty()
 
 
 def test_revisions_hold_only_what_changed_and_are_compacted(spark, rows, out):
@@ -110,6 +116,20 @@ def test_revisions_hold_only_what_changed_and_are_compacted(spark, rows, out):
     assert version_names(out) == ["v000004-batch4", "v000005-revision-batch5"]
 
 
+def test_a_week_is_compacted_without_touching_the_others(spark, rows, out):
+    table = WeeklyTable(spark, out, "day date, n int", "day", compact_after=1)
+    january, february = (weeks_between(spark, day, day) for day in (JAN, FEB))
+    table.revise(weeks_between(spark, JAN, FEB), lambda _: rows((JAN, 0), (FEB, 0)), "batch0")
+    untouched = table.read(january).inputFiles()
+    for label in ("batch1", "batch2", "batch2", "batch3"):
+        table.revise(february, lambda old: old.withColumn("n", F.col("n") + 1), label)
+    assert sorted(table.read().collect()) == [(JAN, 0), (FEB, 3)]
+    assert len(table.read(february).inputFiles()) == 2
+    table.revise(february, lambda old: old.limit(0), "batch4")
+    assert table.read().collect() == [(JAN, 0)] and table.read().inputFiles() == untouched
+    assert unused_versions(spark, out) == [f"{out}/v000004-batch3", f"{out}/v000003-batch2"]
+
+
 def test_a_loop_leaves_none_of_its_steps_behind(spark):
     with Scratch(spark) as scratch:
         step = scratch.keep(spark.range(3))

@@ -3,7 +3,7 @@
 import logging
 import os
 import time
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -16,6 +16,7 @@ from quarterlight.streaming.reports import RegionalForecast
 from tests.awkward import awkward_tables
 from tests.building import alert, booking, columns, deliver, envelope, event, reading
 from tests.comparing import assert_matches_sql
+from tests.measuring import rows_out_of
 
 FACT_FEEDS = ("daily_bookings", "opportunity_snapshots", "product_usage")
 FEEDS = (*FACT_FEEDS, "signal_envelopes", "alert_envelopes")
@@ -115,6 +116,40 @@ def test_a_late_alert_shifts_the_later_notifications(spark, data_of, out):
     assert notified() == [(11000, 0), (13120, 2), (20120, 1)]
 
 
+ALERT_STREAMS = (
+    streams.stream_alert_suppression, streams.stream_alert_incidents, streams.stream_alert_followup
+)
+
+
+def alerts_hours_ago(hours, account="A"):
+    moments = {hour: datetime(2026, 3, 18, 12) - timedelta(hours=hour) for hour in hours}
+    return [envelope(hour, str(at), alerts=[alert(account)]) for hour, at in moments.items()]
+
+
+@pytest.mark.parametrize("job", ALERT_STREAMS)
+def test_a_batch_reads_no_more_after_ten_times_the_history(spark, data_of, tmp_path, job):
+    def rows_read_after(weeks):
+        folder, week = str(tmp_path / str(weeks)), 7 * 24
+        data = data_of(alert_envelopes=alerts_hours_ago(range(week, weeks * week, week)))
+        job(spark, data, output_dir=folder)
+        very_late = alerts_hours_ago([99 * week], account="B")
+        deliver(data, "alert_envelopes", alerts_hours_ago([0]) + very_late)
+        with rows_out_of(spark, "Scan parquet") as scanned:
+            result = job(spark, data, output_dir=folder)
+        assert_matches_sql(result, data, STATEMENTS[job])
+        return sum(scanned)
+
+    assert 0 < rows_read_after(weeks=4) == rows_read_after(weeks=40)
+
+
+@pytest.mark.parametrize("job", ALERT_STREAMS[:2])
+def test_a_late_alert_before_weeks_without_a_pause_changes_them_all(spark, data_of, out, job):
+    data = data_of(alert_envelopes=alerts_hours_ago(range(0, 1_300, 13)))
+    job(spark, data, output_dir=out)
+    deliver(data, "alert_envelopes", alerts_hours_ago([1_300]))
+    assert_matches_sql(job(spark, data, output_dir=out), data, STATEMENTS[job])
+
+
 def test_a_late_signal_ends_a_silence(spark, data_of, out):
     def used_on(*days):
         return [envelope(1, records=[event(day, kind="usage") for day in days])]
