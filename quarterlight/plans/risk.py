@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlight.functions.numbers import decimals_as_doubles
-from quarterlight.operators import risk, risk_history
+from quarterlight.operators import cases, risk, risk_history
+from quarterlight.operators.frames import fingerprint
+from quarterlight.operators.periods import distinct_dates
 from quarterlight.policy import DEFAULT_POLICY, Policy
-from quarterlight.sources.stored import PeriodTable
+from quarterlight.sources.stored import PeriodTable, RevisedTable, StoredTable
 from quarterlight.sources.tables import Sources
-from quarterlight.sources.workspace import output_folder
+from quarterlight.sources.workspace import materialize, output_folder
 
 
 def account_risk_scores(
@@ -77,3 +80,42 @@ def risk_band_migration(
     tables = Sources(spark, data_dir)
     history = risk_history.risk_score_history(tables.snapshots, tables.usage, policy)
     return risk_history.risk_band_migration(history)
+
+
+def route_action_cases(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    snapshots_per_run: int = 6,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Keep a table of the cases that risky accounts raise, and publish each team's open ones.
+
+    The snapshots that the table has not seen are applied in date order, ``snapshots_per_run`` in
+    each write. A write names the scores that it stands for, so a repeated run changes nothing. If
+    late rows have changed a snapshot that was applied before, the history is applied afresh.
+    """
+    tables, folder = Sources(spark, data_dir), output_folder(spark, output_dir)
+    routed = materialize(cases.routed_scores(tables.snapshots, tables.usage, policy))
+    table, day = RevisedTable(spark, f"{folder}/action_cases", cases.CASES), F.col("snapshot_date")
+
+    def label_through(last: date) -> str:
+        return f"{last}-{fingerprint(routed.where(day <= last))}"
+
+    dates, label = distinct_dates(routed, "snapshot_date").first().dates, table.label()
+    applied = next((last for last in dates if label.startswith(str(last))), None)
+    if applied and label == label_through(applied):
+        dates = [later for later in dates if later > applied]
+    elif label:
+        every_case = cases.advance_cases(table.read().limit(0), routed)
+        table.revise(table.read(), every_case, label_through(dates[-1]) if dates else "emptied")
+        dates = []
+    for run in batched(dates, snapshots_per_run):
+        still_open = cases.open_cases(table.read())
+        advanced = cases.advance_cases(still_open, routed.where(day.isin(*run)))
+        table.revise(still_open, advanced, label_through(run[-1]))
+
+    queues = cases.open_cases(table.read())
+    StoredTable(spark, f"{folder}/open_cases", queues.schema).replace(queues, table.label(), ["team"])
+    return table.read()

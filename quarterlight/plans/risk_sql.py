@@ -87,7 +87,7 @@ SELECT segment, product_family, account_tier, count(*) AS account_rows,
 FROM tiered GROUP BY CUBE (segment, product_family, account_tier) HAVING count(*) > 0
 """
 
-RISK_SCORE_HISTORY = f"""
+_SCORED_SNAPSHOTS = f"""
 WITH deals AS (
     SELECT snapshot_date, account_id, region_code, {_DEAL_MEASURES}
     FROM opportunity_snapshots GROUP BY ALL
@@ -103,10 +103,45 @@ SELECT snapshot_date, account_id, region_code, usage_date, weighted_pipeline_usd
        {_SCORE} AS risk_score,
        CASE WHEN risk_score >= 62 THEN 'escalate' WHEN risk_score >= 44 THEN 'recover'
             WHEN risk_score < 44 THEN 'monitor' ELSE 'unscored'
-       END AS risk_band
+       END AS risk_band,
+       s, t
 FROM inputs
 """
 
+RISK_SCORE_HISTORY = f"SELECT * EXCLUDE (s, t) FROM ({_SCORED_SNAPSHOTS})"
+
+ACTION_CASES = f"""
+WITH routed AS (
+    SELECT *, dense_rank() OVER (ORDER BY snapshot_date) AS turn,
+           CASE WHEN risk_band = 'escalate' THEN 'commercial_leadership'
+                WHEN risk_band = 'recover' AND (s < 76 OR t >= 12) THEN 'customer_success'
+                WHEN risk_band = 'recover' THEN 'sales_operations'
+           END AS team
+    FROM ({_SCORED_SNAPSHOTS})
+),
+numbered AS (
+    SELECT *,
+           turn - row_number() OVER (PARTITION BY account_id, region_code, team ORDER BY turn)
+               AS stretch
+    FROM routed WHERE team IS NOT NULL
+),
+cases AS (
+    SELECT account_id, region_code, min(snapshot_date) AS opened_date, team, count(*) AS snapshots,
+           max(risk_score) AS peak_risk_score,
+           arg_max(weighted_pipeline_usd, turn) AS weighted_pipeline_usd, max(turn) + 1 AS turn
+    FROM numbered GROUP BY account_id, region_code, team, stretch
+)
+SELECT cases.* EXCLUDE (turn), calendar.snapshot_date AS closed_date,
+       CASE WHEN closed_date IS NULL THEN 'open'
+            WHEN later.team IS NOT NULL THEN 'handed_over'
+            WHEN later.risk_band = 'monitor' THEN 'recovered'
+            ELSE coalesce(later.risk_band, 'absent')
+       END AS status
+FROM cases
+LEFT JOIN (SELECT DISTINCT turn, snapshot_date FROM routed) AS calendar USING (turn)
+LEFT JOIN routed AS later USING (account_id, region_code, turn)
+"""
+
 SNAPSHOT_STEPS = """
 SELECT lag(snapshot_date) OVER (ORDER BY snapshot_date) AS from_date, snapshot_date AS to_date
 FROM (SELECT DISTINCT snapshot_date FROM opportunity_snapshots) QUALIFY from_date IS NOT NULL
