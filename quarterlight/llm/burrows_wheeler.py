@@ -19,13 +19,17 @@ _PACKED_SYMBOLS = 4
 
 
 def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys' order, and the keys in it. Sorting keys with their positions attached is faster."""
+    """The order of the keys, which are used up, and the keys in it. Positions ride in spare bits."""
     bits = len(keys).bit_length()
     if int(keys.max()).bit_length() + bits > 63:
         order = np.argsort(keys)
         return order, keys[order]
-    packed = np.sort(keys << bits | np.arange(len(keys)))
-    return packed & ((1 << bits) - 1), packed >> bits
+    keys <<= bits
+    keys |= np.arange(len(keys), dtype=np.int32)
+    keys.sort()
+    order = keys & ((1 << bits) - 1)
+    keys >>= bits
+    return order, keys
 
 
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -34,17 +38,17 @@ def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
     The interval of a string no longer than ``depth`` does not depend on any deeper order.
     """
     size, sorted_to = len(symbols), _PACKED_SYMBOLS
-    padded = np.pad(symbols.astype(np.int64), (0, sorted_to))
+    padded = np.pad(symbols, (0, sorted_to))
     keys = np.zeros(size, np.int64)
     for ahead in range(sorted_to):
         keys = keys << _SYMBOL_BITS | padded[ahead : ahead + size]
     order, keys = _sort(keys)
     while sorted_to < depth:
-        rank = np.zeros(size + sorted_to, np.int64)
-        rank[order] = np.cumsum(np.diff(keys, prepend=-1) != 0)
-        order, keys = _sort(rank[:size] << size.bit_length() | rank[sorted_to:])
+        rank = np.zeros(size + sorted_to, np.int32)
+        rank[order] = np.cumsum(np.append(True, keys[1:] != keys[:-1]), dtype=np.int32)
+        order, keys = _sort(rank[:size].astype(np.int64) << size.bit_length() | rank[sorted_to:])
         sorted_to *= 2
-    return order
+    return order.astype(np.int32)
 
 
 class _BackwardIndex:
@@ -52,21 +56,21 @@ class _BackwardIndex:
 
     def __init__(self, transform: np.ndarray):
         size = len(transform)
-        by_symbol = np.argsort(transform, kind="stable")
         self._step_back = np.empty(size, np.int32)
-        self._step_back[by_symbol] = np.arange(size)
+        self._step_back[np.argsort(transform, kind="stable")] = np.arange(size, dtype=np.int32)
 
         opens_run = np.concatenate([[True], transform[1:] != transform[:-1]])
-        self._run_of = np.cumsum(opens_run) - 1
-        self._run_first = np.flatnonzero(opens_run)
-        self._run_last = np.append(self._run_first[1:], size) - 1
+        self._run_of = np.cumsum(opens_run, dtype=np.int32) - 1
+        self._run_first = np.flatnonzero(opens_run).astype(np.int32)
+        self._run_last = np.append(self._run_first[1:], np.int32(size)) - 1
 
         # For each run, the nearest row on either side that holds the same symbol.
         symbols = transform[self._run_first]
         runs = np.argsort(symbols, kind="stable")
         alike = symbols[runs[1:]] == symbols[runs[:-1]]
         earlier, later = runs[:-1][alike], runs[1:][alike]
-        self._seen_before, self._seen_next = np.full(len(runs), -1), np.full(len(runs), size)
+        self._seen_before = np.full(len(runs), -1, np.int32)
+        self._seen_next = np.full(len(runs), size, np.int32)
         self._seen_before[later] = self._run_last[earlier]
         self._seen_next[earlier] = self._run_first[later]
 

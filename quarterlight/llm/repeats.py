@@ -15,7 +15,7 @@ such a way that equal windows always meet:
 Within the blocks, ``burrows_wheeler`` decides what repeats. Hashes only route.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -26,9 +26,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterlight.functions.numbers import or_false
+from quarterlight.llm.blocks import lean_scratch
 from quarterlight.llm.burrows_wheeler import classify_windows
 from quarterlight.llm.columns import (
+    attach,
     beside_row,
     broadcast_if_small,
     digest,
@@ -36,7 +37,9 @@ from quarterlight.llm.columns import (
     or_empty,
     unwrap_row,
 )
-from quarterlight.llm.text_arrays import chunks, flat_bytes, ranges, span_hashes
+from quarterlight.llm.runs import ENDS, adjoin, covered_spans, merge_runs
+from quarterlight.llm.text_arrays import chunks, flat_bytes, portions, ranges, span_hashes
+from quarterlight.operators.skew import look_up
 from quarterlight.sources.workspace import Scratch, materialize_step
 
 # Runs and stretches end after so many windows, so a very long text has many homes.
@@ -45,8 +48,6 @@ _CELL_WINDOWS = 1 << 16
 _WORKING_BYTES = 1 << 17
 
 _RUNS = "piece binary, first bigint, last bigint"
-_ENDS = ("first", "last")
-_Relation = Callable[[Column, Column], Column]
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -57,35 +58,56 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _runs_in_cells(
+    data: np.ndarray, begins: np.ndarray, counts: np.ndarray, window: int, slack: int
+) -> tuple[np.ndarray, ...]:
+    """Per run in cells of ``counts`` windows: its cell, ends, anchor, and if it may repeat itself."""
+    size = window - slack
+    hashes = span_hashes(data, slice(len(data) - size + 1), slice(size, None)).view(np.int64)
+    anchors = _sliding_minimum(hashes, slack + 1)
+
+    changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
+    cuts = np.unique(np.concatenate([changes, begins, begins + counts]))
+    cell = np.searchsorted(begins, cuts[:-1], "right") - 1
+    is_whole = cuts[:-1] < (begins + counts)[cell]
+    cell, first, end = cell[is_whole], cuts[:-1][is_whole], cuts[1:][is_whole]
+
+    # A run may repeat itself if its anchor enters the window again.
+    entries = np.flatnonzero(hashes[slack:] == anchors)
+    recurs = np.searchsorted(entries, end) > np.searchsorted(entries, first, "right")
+    return cell, first - begins[cell], end - 1 - begins[cell], anchors[first], recurs
+
+
 def _anchor_runs(
     window: int, slack: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The runs of window starts that share an anchor of ``window - slack`` bytes."""
+    """The runs of window starts that share an anchor of ``window - slack`` bytes.
+
+    Pieces are hashed in overlapping cells, so memory does not grow with their length.
+    """
     for chunk in chunks(batches, "data", _WORKING_BYTES):
         data, offsets = flat_bytes(chunk["data"])
-        size = window - slack
-        hashes = span_hashes(data, slice(len(data) - size + 1), slice(size, None)).view(np.int64)
-        anchors = _sliding_minimum(hashes, slack + 1)
-
-        begins, counts = offsets[:-1], np.diff(offsets) - window + 1
-        cells = -(-counts // _CELL_WINDOWS)
-        cell_starts = ranges(np.zeros_like(cells), cells) * _CELL_WINDOWS + begins.repeat(cells)
-        changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
-        cuts = np.unique(np.concatenate([changes, cell_starts, begins + counts]))
-        first, end = cuts[:-1], cuts[1:]
-        owner = np.searchsorted(begins, first, "right") - 1
-
-        # If the anchor enters the window again within a run, the run may repeat itself.
-        entries = np.flatnonzero(hashes[slack:] == anchors)
-        recurs = np.searchsorted(entries, end) > np.searchsorted(entries, first, "right")
-        runs = {
-            "piece": chunk["piece"].take(owner),
-            "first": first - begins[owner],
-            "last": end - 1 - begins[owner],
-            "anchor": anchors[first],
-            "copies": chunk["copies"].to_numpy()[owner] + recurs,
-        }
-        yield pa.record_batch(runs).filter(runs["first"] < counts[owner])
+        windows = np.diff(offsets) - window + 1
+        n_cells = -(-windows // _CELL_WINDOWS)
+        owners = np.arange(len(chunk)).repeat(n_cells)
+        skipped = ranges(np.zeros_like(n_cells), n_cells) * _CELL_WINDOWS
+        begins = offsets[owners] + skipped
+        counts = np.minimum(windows[owners] - skipped, _CELL_WINDOWS)
+        for cells in portions(counts + window, _WORKING_BYTES):
+            start, end = begins[cells][0], (begins + counts)[cells][-1] + window - 1
+            cell, first, last, anchors, recurs = _runs_in_cells(
+                data[start:end], begins[cells] - start, counts[cells], window, slack
+            )
+            owner, before = owners[cells][cell], skipped[cells][cell]
+            yield pa.record_batch(
+                {
+                    "piece": chunk["piece"].take(owner),
+                    "first": before + first,
+                    "last": before + last,
+                    "anchor": anchors,
+                    "copies": chunk["copies"].to_numpy()[owner] + recurs,
+                }
+            )
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
@@ -93,12 +115,13 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
     rows = (row for chunk in chunks(batches, "data", _WORKING_BYTES) for row in chunk.to_pylist())
     block, size = [], 0
     for _, stretches in groupby(rows, itemgetter("home", "lane")):
-        for stretch in stretches:
-            block.append(stretch)
-            size += len(stretch["data"]) * stretch["copies"]
-        if size >= 2 * _WORKING_BYTES:
+        lane = list(stretches)
+        more = sum(len(stretch["data"]) * stretch["copies"] for stretch in lane)
+        if block and size + more > 2 * _WORKING_BYTES:
             yield block
             block, size = [], 0
+        block += lane
+        size += more
     if block:
         yield block
 
@@ -119,44 +142,18 @@ def _search_blocks(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
             yield pa.record_batch(columns, ["piece", "first", "last", "is_repeat"])
 
 
-def _merged(runs: Column, continues: _Relation) -> Column:
-    """Sorted runs, with each joined to the one before it where ``continues`` holds for the two."""
-    heads = F.filter(runs, lambda run, i: ~or_false(continues(F.get(runs, i - 1), run)))
-    tails = F.filter(runs, lambda run, i: ~or_false(continues(run, F.get(runs, i + 1))))
-    return F.zip_with(heads, tails, lambda head, tail: head.withField("last", tail["last"]))
-
-
-def _merged_per_piece(runs: DataFrame, fields: Sequence[str], continues: _Relation) -> DataFrame:
-    listed = runs.groupBy("piece").agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("runs"))
-    # Sorting the ends on their own covers the same windows, and leaves no run inside another.
-    unnested = F.zip_with(
-        "runs", F.sort_array("runs.last"), lambda run, last: run.withField("last", last)
-    )
-    return listed.withColumn("runs", let(unnested, lambda each: _merged(each, continues)))
-
-
-def _adjoin(run: Column, following: Column) -> Column:
-    return following["first"] <= run["last"] + 1
-
-
 def _travel_together(run: Column, following: Column) -> Column:
     same_cell = following["first"] % _CELL_WINDOWS != 0
-    return _adjoin(run, following) & same_cell & (following["home"] == run["home"])
+    return adjoin(run, following) & same_cell & (following["home"] == run["home"])
 
 
 def _distinct(stretches: DataFrame, *further: str) -> DataFrame:
+    """Equal stretches as one row, which has the ``serial`` of one of them instead of its bytes."""
     return stretches.groupBy("piece", "size", *further).agg(
-        F.least(F.sum("copies"), F.lit(2)).alias("copies"), F.any_value("data").alias("data")
+        F.least(F.sum("copies"), F.lit(2)).alias("copies"), F.min("serial").alias("serial")
     )
 
 
-def _in_parents(stretches: DataFrame, runs: DataFrame) -> DataFrame:
-    """Runs within stretches, as runs within the pieces that those were cut from."""
-    shifted = ((F.col("offset") + F.col(end)).alias(end) for end in _ENDS)
-    places = stretches.select("parent", "offset", "piece").distinct()
-    return places.join(runs, "piece").select(F.col("parent").alias("piece"), *shifted)
-
-
 @dataclass(frozen=True)
 class _Search:
     """The steps over ``pieces``: byte strings in ``data``, with their ``copies`` up to 2."""
@@ -175,9 +172,8 @@ class _Search:
             .agg(F.sum("copies").alias("occurrences"), F.min(home).alias("home"))
             .where(F.col("occurrences") > 1)
         )
-        routes = self.scratch.keep(
-            _merged_per_piece(runs.join(homes, "anchor"), [*_ENDS, "home"], _travel_together)
-        )
+        housed = look_up(runs, homes, "anchor").where(F.col("home").isNotNull())
+        routes = self.scratch.keep(merge_runs(housed, ["piece"], _travel_together, ["home"]))
         self.scratch.drop(runs, homes)
         return routes
 
@@ -186,20 +182,27 @@ class _Search:
         size = (F.col("last") - F.col("first") + self.window).cast("int")
         data = F.substring("data", (F.col("first") + 1).cast("int"), size)
         return self.scratch.keep(
-            pieces.join(routes, "piece")
+            attach(pieces, routes, "piece")
             .select(F.col("piece").alias("parent"), "data", "copies", F.inline("runs"))
             .withColumns({"data": data, "size": size, "offset": F.col("first")})
-            .withColumn("piece", digest("data"))
-            .drop("first", "last")
+            .withColumns({"piece": digest("data"), "serial": F.monotonically_increasing_id()})
+            .drop(*ENDS)
         )
 
-    def _searched(self, distinct: DataFrame, may_split: bool) -> DataFrame:
+    def _with_data(self, distinct: DataFrame, stretches: DataFrame) -> DataFrame:
+        chosen = broadcast_if_small(self.scratch.keep(distinct))
+        return stretches.select("serial", "data").join(chosen, "serial").drop("serial")
+
+    def _searched(self, stretches: DataFrame, may_split: bool) -> DataFrame:
         """The findings of all blocks. A stretch has a ``lane`` only if its home is dealt out."""
+        distinct = _distinct(stretches, "home")
         lanes = F.ceil(F.sum(F.col("size") * F.col("copies")) / self.block_bytes).alias("lanes")
         crowded = distinct.groupBy("home").agg(lanes).where((F.col("lanes") > 1) & may_split)
+        seated = attach(distinct, self.scratch.keep(crowded), "home").select(
+            "serial", "piece", "copies", "home", F.pmod(F.xxhash64("piece"), "lanes").alias("lane")
+        )
         return self.scratch.keep(
-            distinct.join(self.scratch.keep(crowded), "home", "left")
-            .withColumn("lane", F.pmod(F.xxhash64("piece"), "lanes"))
+            self._with_data(seated, stretches)
             .repartition("home", "lane")
             .sortWithinPartitions("home", "lane", "piece")
             .mapInArrow(partial(_search_blocks, self.window), f"{_RUNS}, is_repeat boolean")
@@ -209,13 +212,23 @@ class _Search:
         """Per ``piece``, the maximal ``runs``, ``first`` to ``last``, of repeated window starts."""
         slack, *tighter = slacks
         stretches = self._stretches(pieces, self._routes(pieces, slack, home))
-        found = self._searched(_distinct(stretches, "home"), may_split=bool(tighter))
+        found = self._searched(stretches, may_split=bool(tighter))
         repeated, unmet = found.where("is_repeat").drop("is_repeat"), found.where("NOT is_repeat")
         if not unmet.isEmpty():
-            rest = self._stretches(_distinct(stretches), _merged_per_piece(unmet, _ENDS, _adjoin))
-            met = self.repeated_runs(_distinct(rest), tighter, home=F.col("anchor"))
-            repeated = repeated.union(_in_parents(rest, met.select("piece", F.inline("runs"))))
-        return _merged_per_piece(_in_parents(stretches, repeated), _ENDS, _adjoin)
+            routes = self.scratch.keep(merge_runs(unmet, ["piece"]))
+            dealt_out = _distinct(stretches).join(routes, "piece", "semi")
+            rest = self._stretches(self._with_data(dealt_out, stretches), routes)
+            met = self.repeated_runs(self._with_data(_distinct(rest), rest), tighter, F.col("anchor"))
+            repeated = repeated.union(_in_parents(rest, met))
+        return merge_runs(_in_parents(stretches, merge_runs(repeated, ["piece"])), ["piece"])
+
+
+def _in_parents(stretches: DataFrame, merged: DataFrame) -> DataFrame:
+    """The ``runs`` of each stretch, as rows for the pieces that it was cut from."""
+    shifted = ((F.col("offset") + F.col(end)).alias(end) for end in ENDS)
+    places = look_up(stretches.select("parent", "offset", "piece"), merged, "piece")
+    runs = places.select(F.col("parent").alias("piece"), "offset", F.inline("runs"))
+    return runs.select("piece", *shifted)
 
 
 def _repeated_spans(contents: DataFrame, window: int, block_bytes: int) -> DataFrame:
@@ -223,13 +236,10 @@ def _repeated_spans(contents: DataFrame, window: int, block_bytes: int) -> DataF
     pieces = contents.where(F.length("data") >= window).withColumn("copies", F.lit(1).cast("long"))
     slacks = sorted({window // 2, window // 8, window // 64, 0}, reverse=True)
     place = F.xxhash64("piece", F.floor(F.col("first") / _CELL_WINDOWS))
-    spans = F.transform(
-        _merged(F.col("runs"), lambda run, following: following["first"] <= run["last"] + window),
-        lambda run: F.struct(run["first"].alias("start"), (run["last"] + window).alias("end")),
-    )
-    with Scratch(contents.sparkSession, free_shuffles=True) as scratch:
+    spans = covered_spans(F.col("runs"), window).alias("removed_spans")
+    with lean_scratch(contents.sparkSession) as scratch:
         runs = _Search(window, block_bytes, scratch).repeated_runs(pieces, slacks, home=place)
-        return materialize_step(runs.select("piece", spans.alias("removed_spans")))
+        return materialize_step(runs.select("piece", spans))
 
 
 def _outside(data: Column, spans: Column) -> Column:
@@ -242,15 +252,17 @@ def _outside(data: Column, spans: Column) -> Column:
     return F.concat_ws("", parts).cast("binary")
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, block_bytes: int = 3 << 19) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 400, block_bytes: int = 1 << 19) -> DataFrame:
     """Every row with its ``removed_spans`` (UTF-8 byte ``start`` and ``end``) and ``kept_bytes``.
 
     These replace input columns of the same name. A byte is removed if it lies in a string of
     ``min_bytes`` that also starts at any other place, in the same text or another, overlapping or
     not. All occurrences go, so repeated rows of that length lose everything. Matches never cross
     texts, and ids play no part. A null text counts as empty. A span may begin or end inside a
-    character; ``make_valid_utf8`` turns ``kept_bytes`` back into text. ``block_bytes`` is about
-    the most that a task searches at once, with 100 bytes of memory each; results ignore it.
+    character; ``make_valid_utf8`` turns ``kept_bytes`` back into text. No rows give none.
+
+    A very long text is hashed and searched in overlapping cells. ``block_bytes`` is about the most
+    that a task searches at once, with 60 bytes of memory each. Results depend on neither.
     """
     if min_bytes < 1:
         raise ValueError("A repeat needs at least one byte.")
@@ -258,7 +270,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, block_bytes: int = 3 <
     rows = beside_row(docs).withColumn("piece", digest(data))
     spans = _repeated_spans(rows.select("piece", data.alias("data")), min_bytes, block_bytes)
     cut = (
-        rows.join(broadcast_if_small(spans), "piece", "left")
+        attach(rows, spans, "piece")
         .withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
         .withColumn("kept_bytes", let(data, lambda whole: _outside(whole, F.col("removed_spans"))))
     )

@@ -4,15 +4,17 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quarterlight.llm import jobs
 from quarterlight.llm.burrows_wheeler import classify_windows, common_prefixes, suffix_order
-from quarterlight.llm.repeats import remove_repeats
+from quarterlight.llm.repeats import _anchor_runs, remove_repeats
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, edited, prose, table_rows, with_clashing_columns
 
@@ -110,3 +112,16 @@ def test_a_passage_too_common_for_one_block_is_split_without_losing_a_match(spar
     texts = [flank() + passage[: draw.randrange(40, 80)] + flank() for _ in range(300)]
     periodic = [("tick tock " * 30)[start : start + draw.randrange(60, 200)] for start in range(40)]
     assert_cut_right(spark, texts + texts[:20] + periodic, 64, block_bytes=300)
+
+
+def test_a_text_of_16_mb_is_anchored_in_less_memory_than_its_own_size():
+    size = 16 << 20
+    text = pa.record_batch({"piece": [b""], "data": [random.Random(0).randbytes(size)], "copies": [1]})
+    tracemalloc.start()
+    try:
+        runs = pa.Table.from_batches(_anchor_runs(400, 200, [text]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < size
+    assert [*runs["first"].to_numpy(), size - 399] == [0, *runs["last"].to_numpy() + 1]
