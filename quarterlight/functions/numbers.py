@@ -61,7 +61,8 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
 
 def scaled_quotient(scale: int, numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The whole part of ``scale * numerator / denominator``; the product may pass 64 bits."""
-    return F.call_function("div", column(numerator).cast("decimal(19)") * scale, column(denominator))
+    product = column(numerator).cast("decimal(19)") * scale
+    return F.call_function("div", product, column(denominator))
 
 
 def mean(value: ColumnOrName) -> Column:

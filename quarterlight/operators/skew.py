@@ -92,7 +92,8 @@ def salt(frame: DataFrame, is_hot: Column) -> Column:
 
     It depends on the row and its partition, not on row order, so a retried task repeats it.
     """
-    spread = F.hash(F.spark_partition_id(), *frame.columns)
+    hashable = (name for name, kind in frame.dtypes if "map<" not in kind and "variant" not in kind)
+    spread = F.hash(F.spark_partition_id(), *hashable)
     return F.when(is_hot, F.pmod(spread, F.lit(_salt_count(frame.sparkSession)))).otherwise(0)
 
 

@@ -117,5 +117,6 @@ def route_action_cases(
         table.revise(still_open, advanced, label_through(run[-1]))
 
     queues = cases.open_cases(table.read())
-    StoredTable(spark, f"{folder}/open_cases", queues.schema).replace(queues, table.label(), ["team"])
+    published = StoredTable(spark, f"{folder}/open_cases", queues.schema)
+    published.replace(queues, table.label(), split_by=["team"])
     return table.read()

@@ -237,7 +237,7 @@ class PeriodTable:
 
 
 class Reach:
-    """For each value of ``keys`` in ``rows``, the weeks from any row's ``first`` to its ``last``."""
+    """For each value of ``keys``, the weeks from any of its rows' ``first`` to its ``last``."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], first: Column, last: Column):
         mondays = F.sequence(week_start(first), week_start(last), F.lit(timedelta(weeks=1)))

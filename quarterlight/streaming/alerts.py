@@ -77,12 +77,12 @@ class AlertSuppression(MergingJob):
     def _reach(self, changes: DataFrame) -> Reach:
         """Each topic's weeks around its new alerts, and on until no wait runs over their end."""
         sent_at, first, last = F.col("sent_at"), F.col("first"), F.col("last")
-        ends = (F.min(sent_at) - self._wait).alias("first"), (F.max(sent_at) + self._wait).alias("last")
-        spans = changes.groupBy(*TOPIC).agg(*ends)
+        earliest, latest = F.min(sent_at) - self._wait, F.max(sent_at) + self._wait
+        spans = changes.groupBy(*TOPIC).agg(earliest.alias("first"), latest.alias("last"))
         newest, stride = F.lit(max(self._log.weeks()).isoformat()).cast("date"), timedelta(0)
         while True:
             reach = Reach(spans, TOPIC, first, last)
-            waits = self._log.read(reach).groupBy(*TOPIC).agg(ends[1].alias("until"))
+            waits = self._log.read(reach).groupBy(*TOPIC).agg(latest.alias("until"))
             runs_on = (week_start("until") > week_start(last)) & (week_start(last) < newest)
             judged = spans.join(waits, list(TOPIC))
             if judged.where(runs_on).isEmpty():
