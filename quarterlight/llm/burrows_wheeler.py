@@ -19,11 +19,12 @@ _PACKED_SYMBOLS = 4
 
 
 def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the keys, which are used up, and the keys in it. Positions ride in spare bits."""
+    """The order of the keys, which are overwritten, and the keys in that order."""
     bits = len(keys).bit_length()
     if int(keys.max()).bit_length() + bits > 63:
         order = np.argsort(keys)
         return order, keys[order]
+    # Sorting keys with their positions attached is faster.
     keys <<= bits
     keys |= np.arange(len(keys), dtype=np.int32)
     keys.sort()

@@ -73,7 +73,8 @@ class _Block:
         self._max_words = max_words
         self._words = find_words(pc.ascii_lower(block_column(row, "text")), _IS_WORD_BYTE)
         langs = block_column(row, "lang").dictionary_encode()
-        self._langs, self._lang_of = langs.dictionary, langs.indices.to_numpy()[self._words.owners()]
+        self._langs = langs.dictionary
+        self._lang_of = langs.indices.to_numpy()[self._words.owners()]
 
     def entries(self, bits: int) -> np.ndarray:
         """For each distinct n-gram of each language: its fingerprint, count and pointer."""
@@ -145,8 +146,8 @@ def _phrase_counts(
         pointers, counts = unpacked(answers, 2).view(np.int64)
         return _Block(row, phrasing.max_words).spelled_out(pointers, counts)
 
-    lang = readable(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)))
-    blocks = scratch.keep(in_blocks(docs.select(lang.alias("lang"), readable("text").alias("text"))))
+    lang = readable(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))).alias("lang")
+    blocks = scratch.keep(in_blocks(docs.select(lang, readable("text").alias("text"))))
     bits = bits or blocks.agg(total("n_bytes")).first()[0].bit_length() + _SPARE_BITS
     tally = Tally.over(blocks, phrasing.min_count, with_pointers=True)
     asks = blocks.mapInArrow(partial(_ask, tally, phrasing.max_words, bits), ASKS)

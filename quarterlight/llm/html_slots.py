@@ -199,7 +199,9 @@ def article_vote(tokens: Sequence[Token], template: Collection[int]) -> tuple[Sl
     return slot, _headline(inside, template) >= 0 or 2 * own > every
 
 
-def _captioned(tokens: Sequence[Token], fixed: Collection[int]) -> Iterator[tuple[Slot, Token, range]]:
+def _captioned(
+    tokens: Sequence[Token], fixed: Collection[int]
+) -> Iterator[tuple[Slot, Token, range]]:
     """The inner elements with text but no headline: each with its first text and its prose."""
     before, headline = _prose_before(tokens, fixed), _headline(tokens, fixed)
     texts = [at for at, token in enumerate(tokens) if token.kind in TEXT_KINDS]
@@ -210,7 +212,7 @@ def _captioned(tokens: Sequence[Token], fixed: Collection[int]) -> Iterator[tupl
 
 
 def vacant_boxes(tokens: Sequence[Token], template: Collection[int]) -> set[int]:
-    """The template's containers that show their caption over nothing, as no author's section does."""
+    """The template's containers that show a caption over nothing, as no real section does."""
     return {
         slot.key
         for slot, caption, prose in _captioned(tokens, template)

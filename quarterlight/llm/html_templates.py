@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quarterlight.llm.columns import attach, readable
-from quarterlight.llm.html_slots import Template, article_vote, class_orders, main_text, vacant_boxes
+from quarterlight.llm.html_slots import (
+    Template,
+    article_vote,
+    class_orders,
+    main_text,
+    vacant_boxes,
+)
 from quarterlight.llm.html_tokens import MAIN, TEXT_KINDS, Token, page_tokens
 from quarterlight.llm.text_arrays import chunks
 from quarterlight.llm.urls import url_host

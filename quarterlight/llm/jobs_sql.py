@@ -117,7 +117,8 @@ WITH texts AS (
     LEFT JOIN shares AS y ON y.lang = one.lang AND y.source = other.source AND y.term = x.term
     GROUP BY ALL
     UNION ALL
-    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE n > 0 AND p > q
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares WHERE n > 0 AND p > q
 )
 SELECT lang, source, part, item, value::BIGINT AS value,
        (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank

@@ -197,9 +197,11 @@ class BucketJoin:
 
     def _split(self, members: DataFrame) -> Iterator[DataFrame]:
         """The members of the buckets, in several tables, that crowded ones finally fall into."""
-        packed = members.select("bucket", "node").join(self.vectors, "node")
+        packed = self.vectors.select("node", "hashes", "weights")
         schema = "bucket bigint, node binary, trait bigint, weight double"
-        held = packed.select("bucket", "node", "hashes", "weights").mapInArrow(_shingle_rows, schema)
+        seated = members.select("bucket", "node").join(packed, "node")
+        held = seated.mapInArrow(_shingle_rows, schema)
+        may_link = self.similarity.is_reached(F.col("reach"), F.col("total"), F.col("lightest"))
         while not members.isEmpty():
             held = self.scratch.keep(held)
             traits = self._ordered_traits(members, held)
@@ -208,7 +210,7 @@ class BucketJoin:
             children = self._contenders(
                 parents.join(traits, ["parent", "node"])
                 .withColumn("reach", F.col("reach") - F.col("lost"))
-                .where(self.similarity.is_reached(F.col("reach"), F.col("total"), F.col("lightest")))
+                .where(may_link)
                 .withColumn("bucket", F.xxhash64("parent", "trait"))
                 .select("bucket", "home", *_MEMBER, "parent", "place")
             )
@@ -217,7 +219,8 @@ class BucketJoin:
                 for rows, name in ((parents, "whole"), (children, "in_parts"))
             )
             pays = (or_zero("in_parts") < 0.9 * F.col("whole")).alias("pays")
-            verdicts = self.scratch.keep(whole.join(in_parts, "parent", "left").select("parent", pays))
+            compared = whole.join(in_parts, "parent", "left")
+            verdicts = self.scratch.keep(compared.select("parent", pays))
             yield attach(parents, verdicts, "parent").where("NOT pays")
             children = attach(children, verdicts, "parent").where("pays")
             yield children.where(_copies() <= _FEW_COPIES)

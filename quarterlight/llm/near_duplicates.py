@@ -147,7 +147,7 @@ def _roots(vectors: DataFrame, similarity: Similarity, scratch: Scratch) -> Data
 
 
 def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per ``digest`` of a text with copies: its class's ``leader`` (id, digest) and ``class_size``."""
+    """Per ``digest`` of a text with copies: its ``leader`` (id and digest) and ``class_size``."""
     text = readable("text")
     distinct = docs.groupBy(digest(text).alias("digest")).agg(
         F.any_value(text).alias("text"),
@@ -199,6 +199,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     That with the least ``doc_id`` stays, a null id counting as the greatest, and only once if it is
     repeated. Null and empty texts form one class, and no rows give none.
     """
-    other_columns = F.to_json(F.col("row").dropFields("text"))
+    one_row = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
     leaders = _with_classes(docs, similarity).where(F.col("leader") == F.col("own"))
-    return leaders.groupBy("digest").agg(F.min_by("row", other_columns).alias("row")).select("row.*")
+    return leaders.groupBy("digest").agg(one_row).select("row.*")

@@ -61,7 +61,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _runs_in_cells(
     data: np.ndarray, begins: np.ndarray, counts: np.ndarray, window: int, slack: int
 ) -> tuple[np.ndarray, ...]:
-    """Per run in cells of ``counts`` windows: its cell, ends, anchor, and if it may repeat itself."""
+    """Per run in cells of ``counts`` windows: its cell, ends, anchor, and if that recurs."""
     size = window - slack
     hashes = span_hashes(data, slice(len(data) - size + 1), slice(size, None)).view(np.int64)
     anchors = _sliding_minimum(hashes, slack + 1)
@@ -218,7 +218,8 @@ class _Search:
             routes = self.scratch.keep(merge_runs(unmet, ["piece"]))
             dealt_out = _distinct(stretches).join(routes, "piece", "semi")
             rest = self._stretches(self._with_data(dealt_out, stretches), routes)
-            met = self.repeated_runs(self._with_data(_distinct(rest), rest), tighter, F.col("anchor"))
+            handed_on = self._with_data(_distinct(rest), rest)
+            met = self.repeated_runs(handed_on, tighter, home=F.col("anchor"))
             repeated = repeated.union(_in_parents(rest, met))
         return merge_runs(_in_parents(stretches, merge_runs(repeated, ["piece"])), ["piece"])
 

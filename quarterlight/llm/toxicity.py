@@ -71,7 +71,7 @@ def _stratified(rows: DataFrame, key: str, limit: int) -> DataFrame:
 
 
 def _sampled_texts(corpus: DataFrame, labels: DataFrame, key: str, limit: int) -> DataFrame:
-    """Each ``text`` of a sample of the stored ``labels`` once, with its ``label`` and ``weight``."""
+    """Each ``text`` of a sample of the stored ``labels`` once, with ``label`` and ``weight``."""
     means = (F.avg(name).alias(name) for name in ("label", "weight"))
     chosen = corpus.join(F.broadcast(_stratified(labels, key, limit)), key)
     return chosen.groupBy("text_hash").agg(F.min("text").alias("text"), *means)
@@ -145,7 +145,12 @@ def _model_of_voters(voters: Voters, tallies: DataFrame, labelled: DataFrame) ->
 
 
 def _taught_passages(
-    corpus: DataFrame, ballots: DataFrame, voters: Voters, model: LabelModel, limit: int, scratch: Scratch
+    corpus: DataFrame,
+    ballots: DataFrame,
+    voters: Voters,
+    model: LabelModel,
+    limit: int,
+    scratch: Scratch,
 ) -> DataFrame:
     """The worst passages of a sample of texts, labelled with the model's posteriors."""
 

@@ -140,7 +140,8 @@ def mine_cues(sample: Sample) -> list[str]:
         surprise = toxic * np.log(toxic / (toxic + clean) / sample.base_rate)
         surprise += clean * np.log(clean / (toxic + clean) / (1 - sample.base_rate))
         n_texts = np.bincount(found.cue, unexplained[found.text], size)
-        surprise *= (all_toxic >= _MIN_PRECISION * (all_toxic + all_clean)) & (n_texts >= _MIN_TEXTS)
+        precision = all_toxic / (all_toxic + all_clean)
+        surprise *= (precision >= _MIN_PRECISION) & (n_texts >= _MIN_TEXTS)
         if surprise.max() < _MIN_SURPRISE:
             break
         picked.append(cues[surprise.argmax()])

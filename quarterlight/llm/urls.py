@@ -166,7 +166,7 @@ def _with_features(
 
 
 def _suffix_statistics(corpus: DataFrame, examples: DataFrame) -> DataFrame:
-    """Per suffix, its ``urls`` in the whole corpus, and per fold those ``labelled`` and ``blocked``."""
+    """Per suffix, its ``urls`` in the corpus, and per fold those ``labelled`` and ``blocked``."""
     folds = [F.when(F.col("fold") == fold, F.col("label")) for fold in range(_FOLDS)]
     figures = F.struct(
         total("urls").alias("urls"),

@@ -44,12 +44,12 @@ class Similarity:
         return overlap >= (one_total + other_total - overlap) * (self.threshold - 1e-9)
 
     def links(self, one: dict, other: dict) -> bool:
-        """The same for two vectors, each with its packed ``hashes`` and ``weights`` and ``total``."""
+        """The same for two vectors, each a ``total`` with packed ``hashes`` and ``weights``."""
         hashes = [np.frombuffer(vector["hashes"], np.uint64) for vector in (one, other)]
         weights = [np.frombuffer(vector["weights"], np.float32) for vector in (one, other)]
         at = np.minimum(hashes[1].searchsorted(hashes[0]), len(hashes[1]) - 1)
-        overlap = np.minimum(weights[0], weights[1][at])[hashes[1][at] == hashes[0]].sum(dtype=float)
-        return self.is_reached(overlap, one["total"], other["total"])
+        common = np.minimum(weights[0], weights[1][at])[hashes[1][at] == hashes[0]]
+        return self.is_reached(common.sum(dtype=float), one["total"], other["total"])
 
 
 class WeightedText(NamedTuple):

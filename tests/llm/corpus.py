@@ -15,8 +15,8 @@ _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu zä ké".split()
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = """
     row size salt key piece data digest leader document words rate copies col rank lane suffix
-    features label probability block host order_slice carry odd.name shard slot score kept kept_bytes
-    verdict n_words kept_text removed_spans text_hash count term phrase value
+    features label probability block host order_slice carry odd.name shard slot score kept
+    kept_bytes verdict n_words kept_text removed_spans text_hash count term phrase value
 """.split()
 
 

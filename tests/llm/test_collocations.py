@@ -66,13 +66,14 @@ def test_counts_stay_exact_over_many_blocks_and_hops_even_if_fingerprints_collid
     docs = with_clashing_columns(spark.createDataFrame(rows, TEXTS))
     expected = list(mined_by_counting(rows, 300, phrasing))
     assert len(expected) > 600
-    assert_same_rows(mine_collocations(docs, 300, phrasing, bits).select(REPORT).collect(), expected)
+    found = mine_collocations(docs, 300, phrasing, bits)
+    assert_same_rows(found.select(REPORT).collect(), expected)
 
 
 def test_thresholds_overlaps_and_ties_worked_by_hand(spark):
     texts = ["a b c"] * 32 + ["a b"] * 8 + ["b c"] * 9 + ["x y"] * 29 + ["x. y", "o " * 32]
     docs = spark.createDataFrame([(None, text) for text in texts], TEXTS)
-    assert [tuple(row) for row in mine_collocations(docs).select(REPORT).sort("rank").collect()] == [
+    assert mine_collocations(docs).select(REPORT).sort("rank").collect() == [
         ("und", 1, "o o o", 30, 1, 32, 31, 222, 952_380),
         ("und", 2, "b c", 41, 1, 49, 41, 222, 911_111),
         ("und", 3, "a b c", 32, 1, 40, 41, 222, 790_123),

@@ -226,8 +226,8 @@ def test_a_lone_page_keeps_its_article_inside_any_number_of_wrappers(shape):
 
 def test_a_box_that_is_sometimes_empty_is_cut_out_without_any_hint(spark, without_hints):
     def page(number):
-        body, _ = paper(number, SECTION_SHAPES[1])
-        return f"<article>{body}<div><h3>Leserpost</h3>{teasers(number % 3, number)}</div></article>"
+        body, letters = paper(number, SECTION_SHAPES[1])[0], teasers(number % 3, number)
+        return f"<article>{body}<div><h3>Leserpost</h3>{letters}</div></article>"
 
     rows = [(at, "http://boxes.example/", page(at)) for at in range(9)]
     assert texts_of(spark, rows) == [paper(at, "")[1] for at in range(9)]

@@ -90,7 +90,7 @@ def test_an_impossible_mix_is_refused(mistake):
 
 
 def test_copies_are_the_whole_rate_and_one_draw_from_the_hash(spark):
-    rows = [(doc_id, prose(1 + doc_id % 9, doc_id), "aaaaaabbc"[doc_id % 9]) for doc_id in range(600)]
+    rows = [(at, prose(1 + at % 9, at), "aaaaaabbc"[at % 9]) for at in range(600)]
     planned = plan_copies(documents(spark, rows), Mix(seed=7)).collect()
     for row in planned:
         draw = drawn(struct.pack("<i", 7), struct.pack("<q", row.doc_id), row.text.encode())

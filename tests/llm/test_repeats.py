@@ -116,7 +116,8 @@ def test_a_passage_too_common_for_one_block_is_split_without_losing_a_match(spar
 
 def test_a_text_of_16_mb_is_anchored_in_less_memory_than_its_own_size():
     size = 16 << 20
-    text = pa.record_batch({"piece": [b""], "data": [random.Random(0).randbytes(size)], "copies": [1]})
+    data = random.Random(0).randbytes(size)
+    text = pa.record_batch({"piece": [b""], "data": [data], "copies": [1]})
     tracemalloc.start()
     try:
         runs = pa.Table.from_batches(_anchor_runs(400, 200, [text]))

@@ -97,7 +97,8 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_any_label():
 
     distinct, counts = np.unique(votes, axis=0, return_counts=True)
     model = fit_label_model(
-        lambda belief: pair_counts(distinct, belief(distinct), counts), lambda rows: rows.mean(axis=1)
+        lambda belief: pair_counts(distinct, belief(distinct), counts),
+        guess=lambda rows: rows.mean(axis=1),
     )
     assert model.accuracies == pytest.approx(truth @ votes / votes.sum(axis=0), abs=0.04)
     assert model.parents[5] == 4 or model.parents[4] == 5
@@ -153,7 +154,7 @@ def test_a_clean_book_passes_and_abuse_at_its_end_is_caught(sample_classifier, m
     assert passing < 0.5 < caught
 
 
-def test_scores_equal_their_formula_over_passages_that_cover_the_text(sample_classifier, medium_data):
+def test_scores_equal_their_formula_over_all_passages(sample_classifier, medium_data):
     def odds(passage):
         words = re.findall(r"[^\W_]+", passage.lower())
         counts = (

@@ -159,7 +159,8 @@ def test_rules_and_features_equal_those_read_by_hand(spark):
     tails = ["/", "/en/", "/de/", "/fr/", "?", "#", "a=1", "&", ";", "://", "42"]
     urls = [
         draw.choice(["http://", "x://", "//"])
-        + "".join(draw.choices(hosts, k=draw.randrange(4)) + draw.choices(tails, k=draw.randrange(6)))
+        + "".join(draw.choices(hosts, k=draw.randrange(4)))
+        + "".join(draw.choices(tails, k=draw.randrange(6)))
         for _ in range(2_000)
     ]
     pages = spark.createDataFrame([(url,) for url in urls], "url string")
