@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from quarterlight.functions.numbers import ColumnOrName, column, scaled_quotient
 from quarterlight.llm.blocks import lean_scratch
-from quarterlight.llm.columns import add_up_among, attach, lower_ascii, readable
-from quarterlight.llm.iceberg_terms import CHUNK_BYTES, TERM, frequent_terms
+from quarterlight.llm.columns import attach, readable
+from quarterlight.llm.iceberg_terms import CHUNK_BYTES, frequent_terms, term_counts
 from quarterlight.operators.frames import add_up, stack
 from quarterlight.operators.skew import look_up
 from quarterlight.sources.workspace import Scratch, materialize_step
@@ -75,7 +75,9 @@ def _compare_tile(cells: pa.Table) -> pa.Table:
     term as lacking on both sides, and each sheet corrects that for the terms that it has.
     """
     tile = cells.slice(0, 1).to_pylist()[0]
-    sources, terms = (cells[name].combine_chunks().dictionary_encode() for name in ("source", "term"))
+    sources, terms = (
+        cells[name].combine_chunks().dictionary_encode() for name in ("source", "term")
+    )
     source, term = sources.indices.to_numpy(), terms.indices.fill_null(-1).to_numpy()
     share, is_default = cells["share"].to_numpy(), term < 0
     in_order = np.flatnonzero(is_default)[np.argsort(source[is_default])]
@@ -147,12 +149,9 @@ def audit_sources(
     and texts count whole, however long. Other columns are ignored, and no rows give none.
     """
     texts = docs.select(*(readable(name).alias(name) for name in (*_GROUP, "text")))
-    term = F.explode(F.regexp_extract_all(lower_ascii("text"), F.lit(TERM), 0)).alias("term")
     with lean_scratch(docs.sparkSession, CHUNK_BYTES) as scratch:
-        vocabulary = frequent_terms(texts, min_documents, scratch).select("lang", "term")
-        occurrences = texts.select(*_GROUP, term, F.lit(1).alias("count"))
-        counts = scratch.keep(add_up_among(occurrences, [*_GROUP, "term"], vocabulary))
-
+        vocabulary = frequent_terms(texts, min_documents, scratch)
+        counts = scratch.keep(term_counts(texts, vocabulary))
         sizes = scratch.keep(_group_sizes(texts, counts))
         langs = scratch.keep(_language_sizes(sizes, vocabulary))
         groups = scratch.keep(attach(sizes, langs, "lang"))

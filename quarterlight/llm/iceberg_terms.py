@@ -23,29 +23,41 @@ from quarterlight.llm.text_arrays import byte_class, chunks, find_words, run_bou
 from quarterlight.operators.frames import add_up, stack
 from quarterlight.sources.workspace import Scratch
 
-# A run of ASCII letters and characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 CHUNK_BYTES = 8 << 20
 
-_IS_TERM_BYTE = byte_class(TERM.encode())
+# A term is a run of ASCII letters and characters beyond ASCII.
+_IS_TERM_BYTE = byte_class(rb"[a-zA-Z\x80-\xFF]")
 _FIRST_WIDTH = 4
+_USE = ("source", "count")
 
 
-def _distinct_pairs(items: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _counted_pairs(items: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
     pairs = np.sort(items.astype(np.int64) << 32 | owners)
-    pairs = pairs[run_bounds(pairs)[:-1]]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    bounds = run_bounds(pairs)
+    return pairs[bounds[:-1]] >> 32, pairs[bounds[:-1]] & 0xFFFFFFFF, np.diff(bounds)
+
+
+def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms, and for each occurrence its term and its text."""
+    words = find_words(pc.ascii_lower(texts), _IS_TERM_BYTE)
+    spelled = words.strings().dictionary_encode()
+    return spelled.dictionary, spelled.indices.to_numpy(), words.owners()
+
+
+def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
+    for chunk in chunks(batches, "text", CHUNK_BYTES):
+        for lang in chunk["lang"].unique():
+            yield lang, chunk.filter(pc.equal(chunk["lang"], lang))
 
 
 def _prefix_levels(texts: pa.Array) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
     """Per level: its width, the prefixes of the terms that reach it, and the texts with each."""
-    words = find_words(pc.ascii_lower(texts), _IS_TERM_BYTE)
-    spelled = words.strings().view(pa.binary()).dictionary_encode()
-    terms, width = spelled.dictionary, _FIRST_WIDTH
-    term, owner = _distinct_pairs(spelled.indices.to_numpy(), words.owners())
+    spellings, *occurrences = _terms(texts)
+    terms, width = spellings.view(pa.binary()), _FIRST_WIDTH
+    term, owner, _ = _counted_pairs(*occurrences)
     while len(terms):
         prefixes = pc.binary_slice(terms, 0, width).dictionary_encode()
-        prefix, _ = _distinct_pairs(prefixes.indices.to_numpy()[term], owner)
+        prefix, *_ = _counted_pairs(prefixes.indices.to_numpy()[term], owner)
         yield width, prefixes.dictionary, np.bincount(prefix)
         goes_on = pc.binary_length(terms).to_numpy() >= width
         stays = goes_on[term]
@@ -53,24 +65,32 @@ def _prefix_levels(texts: pa.Array) -> Iterator[tuple[int, pa.Array, np.ndarray]
         terms, width = terms.filter(goes_on), 2 * width
 
 
-def _chunk_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, "text", CHUNK_BYTES):
-        for lang in chunk["lang"].unique():
-            texts = chunk["text"].filter(pc.equal(chunk["lang"], lang))
-            for width, prefixes, documents in _prefix_levels(texts):
-                labels = [pa.repeat(label, len(prefixes)) for label in (width, lang)]
-                names = ["width", "lang", "prefix", "documents"]
-                yield pa.record_batch([*labels, prefixes, documents], names)
+def _prefix_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lang, rows in _by_language(batches):
+        for width, prefixes, documents in _prefix_levels(rows["text"]):
+            labels = [pa.repeat(label, len(prefixes)) for label in (width, lang)]
+            names = ["width", "lang", "prefix", "documents"]
+            yield pa.record_batch([*labels, prefixes, documents], names)
+
+
+def _source_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per term of a chunk, with its count in each source that uses it."""
+    for lang, rows in _by_language(batches):
+        sources, (terms, term, owner) = rows["source"].dictionary_encode(), _terms(rows["text"])
+        term, source, counts = _counted_pairs(term, sources.indices.to_numpy()[owner])
+        uses = pa.StructArray.from_arrays([sources.dictionary.take(source), counts], _USE)
+        listed = pa.ListArray.from_arrays(run_bounds(term).astype(np.int32), uses)
+        yield pa.record_batch({"lang": pa.repeat(lang, len(terms)), "term": terms, "uses": listed})
 
 
 def frequent_terms(texts: DataFrame, min_documents: int, scratch: Scratch) -> DataFrame:
-    """Per ``lang``, each ``term`` that ``min_documents`` rows have, with its count of ``documents``.
+    """Per ``lang``, each ``term`` that ``min_documents`` rows have, with its ``documents``.
 
     ``texts`` has ``lang`` and ``text``, both valid UTF-8 and never null. Terms have A to Z in lower
     case. The result is one of the ``scratch`` tables.
     """
     schema, keys = "width bigint, lang string, prefix binary, documents bigint", ["lang", "prefix"]
-    counts = scratch.keep(texts.select("lang", "text").mapInArrow(_chunk_counts, schema))
+    counts = scratch.keep(texts.select("lang", "text").mapInArrow(_prefix_counts, schema))
     width, parents, complete = _FIRST_WIDTH, None, []
     while parents is None or not parents.isEmpty():
         level = counts.where(F.col("width") == width).drop("width")
@@ -86,3 +106,10 @@ def frequent_terms(texts: DataFrame, min_documents: int, scratch: Scratch) -> Da
         width *= 2
     term = F.col("prefix").cast("string").alias("term")
     return scratch.keep(stack(complete).select("lang", term, "documents"), instead_of=counts)
+
+
+def term_counts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The ``count`` in each ``source`` of every ``lang`` and ``term`` of a stored vocabulary."""
+    schema = "lang string, term string, uses array<struct<source: string, count: bigint>>"
+    uses = texts.mapInArrow(_source_counts, schema).select("lang", "term", F.inline("uses"))
+    return add_up_among(uses, ["lang", "source", "term"], vocabulary.select("lang", "term"))
