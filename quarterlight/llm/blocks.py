@@ -127,15 +127,6 @@ class Tally:
     hops: int
     fan_out: int
 
-    @classmethod
-    def over(cls, blocks: DataFrame, least: int, with_pointers: bool = False) -> "Tally":
-        """A tally in which each stop gets about as much as one of the stored ``blocks`` sends."""
-        spark = blocks.sparkSession
-        stops = blocks.agg(total("n_bytes")).first()[0] // _block_bytes(spark) + 1
-        widest = int(spark.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT)))
-        hops = max(1, math.ceil(math.log(stops, widest)))
-        return cls(least, with_pointers, hops, math.ceil(stops ** (1 / hops)))
-
     def ask(self, sender: int, entries: np.ndarray, hop: int = 1) -> pa.Table:
         """The rows of ``ASKS`` for a block's entries."""
         entries = entries.take(np.argsort(entries[0], kind="stable"), axis=1)
@@ -144,7 +135,8 @@ class Tally:
         stops = hash_range[bounds[:-1]] * lanes + sender % lanes
         return _packed(entries, bounds, stop=stops, sender=np.full(len(stops), sender))
 
-    def _reply(self, asked: pa.Table, entries: np.ndarray, sums: np.ndarray) -> pa.Table:
+    def reply(self, asked: pa.Table, entries: np.ndarray, sums: np.ndarray) -> pa.Table:
+        """A parcel for each that was asked, given the sorted hashes and totals of ``sums``."""
         hashes, totals = sums[:, sums[1] >= self.least]
         at = hashes.searchsorted(entries[0])
         found = np.flatnonzero((at < len(hashes)) & (np.pad(hashes, (0, 1))[at] == entries[0]))
@@ -153,25 +145,35 @@ class Tally:
         answered = [*pointers, counts] if pointers else [own_hashes, totals[at[found]]]
         return _packed(np.stack(answered), bounds, block=asked["sender"].to_numpy())
 
-    def answers(self, asks: DataFrame, scratch: Scratch, hop: int = 1) -> DataFrame:
-        """A stored table of parcels, each for the ``block`` whose frequent entries it holds."""
-        fields = 3 if self.with_pointers and hop == 1 else 2
 
-        def settle(asked: pa.Table) -> pa.Table:
-            entries = unpacked(asked, fields)
-            return self._reply(asked, entries, _summed(entries))
+def tally_over(blocks: DataFrame, least: int, with_pointers: bool = False) -> Tally:
+    """A tally in which each stop gets about as much as one of the stored ``blocks`` sends."""
+    spark = blocks.sparkSession
+    stops = blocks.agg(total("n_bytes")).first()[0] // _block_bytes(spark) + 1
+    widest = int(spark.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT)))
+    hops = max(1, math.ceil(math.log(stops, widest)))
+    return Tally(least, with_pointers, hops, math.ceil(stops ** (1 / hops)))
+
+
+def answer(tally: Tally, asks: DataFrame, scratch: Scratch, hop: int = 1) -> DataFrame:
+    """A stored table of parcels, each for the ``block`` whose frequent entries it holds."""
+    fields = 3 if tally.with_pointers and hop == 1 else 2
+
+    def settle(asked: pa.Table) -> pa.Table:
+        entries = unpacked(asked, fields)
+        return tally.reply(asked, entries, _summed(entries))
 
-        def ask_on(asked: pa.Table) -> pa.Table:
-            return self.ask(asked["stop"][0].as_py(), _summed(unpacked(asked, fields)), hop + 1)
+    def ask_on(asked: pa.Table) -> pa.Table:
+        return tally.ask(asked["stop"][0].as_py(), _summed(unpacked(asked, fields)), hop + 1)
 
-        def pass_back(asked: pa.Table, told: pa.Table) -> pa.Table:
-            return self._reply(asked, unpacked(asked, fields), _summed(unpacked(told, 2)))
+    def pass_back(asked: pa.Table, told: pa.Table) -> pa.Table:
+        return tally.reply(asked, unpacked(asked, fields), _summed(unpacked(told, 2)))
 
-        if hop == self.hops:
-            return scratch.keep(asks.groupBy("stop").applyInArrow(settle, _ANSWERS))
-        asks = scratch.keep(asks)
-        told = self.answers(asks.groupBy("stop").applyInArrow(ask_on, ASKS), scratch, hop + 1)
-        met = asks.groupBy("stop").cogroup(told.groupBy("block"))
-        answers = scratch.keep(met.applyInArrow(pass_back, _ANSWERS))
-        scratch.drop(asks, told)
-        return answers
+    if hop == tally.hops:
+        return scratch.keep(asks.groupBy("stop").applyInArrow(settle, _ANSWERS))
+    asks = scratch.keep(asks)
+    told = answer(tally, asks.groupBy("stop").applyInArrow(ask_on, ASKS), scratch, hop + 1)
+    met = asks.groupBy("stop").cogroup(told.groupBy("block"))
+    answers = scratch.keep(met.applyInArrow(pass_back, _ANSWERS))
+    scratch.drop(asks, told)
+    return answers

@@ -20,7 +20,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterlight.functions.numbers import exact, or_zero, scaled_quotient, total
-from quarterlight.llm.blocks import ASKS, Tally, block_column, in_blocks, lean_scratch, unpacked
+from quarterlight.llm.blocks import (
+    ASKS,
+    Tally,
+    answer,
+    block_column,
+    in_blocks,
+    lean_scratch,
+    tally_over,
+    unpacked,
+)
 from quarterlight.llm.columns import attach, readable
 from quarterlight.llm.text_arrays import (
     binary_slices,
@@ -149,9 +158,9 @@ def _phrase_counts(
     lang = readable(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))).alias("lang")
     blocks = scratch.keep(in_blocks(docs.select(lang, readable("text").alias("text"))))
     bits = bits or blocks.agg(total("n_bytes")).first()[0].bit_length() + _SPARE_BITS
-    tally = Tally.over(blocks, phrasing.min_count, with_pointers=True)
+    tally = tally_over(blocks, phrasing.min_count, with_pointers=True)
     asks = blocks.mapInArrow(partial(_ask, tally, phrasing.max_words, bits), ASKS)
-    answers = tally.answers(asks, scratch)
+    answers = answer(tally, asks, scratch)
     met = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     spelled = met.applyInArrow(spell_out, "lang string, phrase string, count bigint")
     counts = scratch.keep(

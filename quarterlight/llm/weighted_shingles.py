@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.functions.numbers import total
-from quarterlight.llm.blocks import ASKS, Tally, block_column, unpacked
+from quarterlight.llm.blocks import ASKS, Tally, answer, block_column, tally_over, unpacked
 from quarterlight.llm.text_arrays import ranges, span_hashes, split_words
 from quarterlight.sources.workspace import Scratch
 
@@ -110,9 +110,9 @@ def map_weighted_texts(
     """
     width, power = similarity.shingle_words, similarity.idf_power
     (n_texts,) = blocks.agg(total(F.size("digest"))).first()
-    tally = Tally.over(blocks, least=2)
+    tally = tally_over(blocks, least=2)
     asks = blocks.select("block", "text").mapInArrow(partial(_ask, tally, width), ASKS)
     texts = blocks.select("block", "digest", "text").groupBy("block")
-    return texts.cogroup(tally.answers(asks, scratch).groupBy("block")).applyInArrow(
+    return texts.cogroup(answer(tally, asks, scratch).groupBy("block")).applyInArrow(
         lambda block, answers: step(_weigh(block, answers, width, n_texts, power)), schema
     )
