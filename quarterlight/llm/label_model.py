@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 _MOST_ROUNDS, _SETTLED_CHANGE = 500, 1e-4
-_SMOOTHING = 0.02
+_SMOOTHING = 0.08
 
 # From rows of 0 and 1 votes to the chance that the label of each is 1.
 Belief = Callable[[np.ndarray], np.ndarray]
@@ -78,10 +78,16 @@ def pair_counts(votes: np.ndarray, chances: np.ndarray, counts: np.ndarray) -> n
 
 
 def _maximize(counts: np.ndarray) -> LabelModel:
-    """The model that best explains some ``pair_counts``."""
-    n_voters = counts.shape[1] // 2
-    totals = counts[:, 0, 0] + counts[:, 1, 1] + 4 * _SMOOTHING
-    smoothed = counts + _SMOOTHING * (1 + np.eye(2 * n_voters))
+    """The model that best explains some ``pair_counts``.
+
+    Counts are smoothed towards voters that fire independently, each at its overall rate. Towards
+    even odds, rare voters would speak for whichever label has seen none of them.
+    """
+    n_voters, sizes = counts.shape[1] // 2, counts[:, 0, 0] + counts[:, 1, 1]
+    rates = (np.einsum("yaa->a", counts) + 1) / (sizes.sum() + 2)
+    independent = np.outer(rates, rates)
+    np.fill_diagonal(independent, rates)
+    smoothed, totals = counts + _SMOOTHING * independent, sizes + _SMOOTHING
     joint = (smoothed / totals[:, None, None]).reshape(2, n_voters, 2, n_voters, 2)
     model = LabelModel(totals / totals.sum(), joint, np.arange(n_voters))
     return model._replace(parents=_spanning_tree(model.correlations))

@@ -63,7 +63,7 @@ class LinearClassifier(NamedTuple):
 
 def _evidence(counts: np.ndarray) -> np.ndarray:
     """A cue's count in a text, damped so that one ranting text proves little."""
-    return 1 + np.log(counts)
+    return 2 * np.sqrt(counts) - 1
 
 
 def _cue_evidence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
