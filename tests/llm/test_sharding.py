@@ -64,7 +64,8 @@ def test_a_hot_key_is_numbered_without_gaps_beside_clashing_columns(spark, as_if
     docs = with_clashing_columns(documents(spark, [(7, "same")] * 300 + ODD_DOCUMENTS))
     result = assign_shards(docs, even_layout(3)).collect()
     assert_gapless(result)
-    assert_same_rows([row[: len(docs.columns)] for row in result], docs.collect())
+    unchanged = docs.drop("shard", "slot")
+    assert_same_rows([row[:-4] for row in result], unchanged.collect())
 
 
 def test_written_shards_hold_the_assigned_rows(spark, out):
