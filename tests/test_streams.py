@@ -241,7 +241,7 @@ def test_one_late_event_writes_only_the_rows_that_it_changes(spark, data_of, out
         }
 
     def stored_files():
-        return set(Path(out).glob(f"streams/*/{table}/*/*.parquet"))
+        return set(Path(out).glob(f"streams/*/{table}/**/*.parquet"))
 
     data = data_of(**feeds(["2026-01-05 23:00", "2026-02-05 23:00", "2026-03-05 23:00"], "AB"))
     job(spark, data, output_dir=out)
