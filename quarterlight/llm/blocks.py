@@ -8,7 +8,7 @@ keeps a hash that every block holds from crowding any one stop.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
@@ -35,6 +35,9 @@ ASKS = "stop bigint, sender bigint, entries bigint, parcel binary"
 _ANSWERS = "block bigint, entries bigint, parcel binary"
 _END_OF_PLANE = zstandard.COMPRESSOBJ_FLUSH_BLOCK
 
+# Turns one row into several, whose texts have about the given number of bytes.
+Cut = Callable[[pa.RecordBatch, int], Iterable[pa.RecordBatch]]
+
 
 @contextmanager
 def lean_scratch(spark: SparkSession, batch_bytes: int = DEFAULT_BLOCK_BYTES) -> Iterator[Scratch]:
@@ -48,16 +51,27 @@ def _block_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
 
 
-def in_blocks(rows: DataFrame) -> DataFrame:
+def in_blocks(rows: DataFrame, cut: Cut | None = None) -> DataFrame:
     """One row per ``block``, with its ``n_bytes`` of ``text`` and each input column as an array.
 
-    Blocks depend on the order of the rows, so store the result.
+    A text that is longer than a block stays whole, unless ``cut`` spreads it over several. Blocks
+    depend on the order of the rows, so store the result.
     """
     size = _block_bytes(rows.sparkSession)
 
+    def contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "text", size):
+            # A text of that length always ends its chunk.
+            if cut and chunk["text"][-1].as_buffer().size > size:
+                if len(chunk) > 1:
+                    yield chunk[:-1]
+                yield from cut(chunk[-1:], size)
+            else:
+                yield chunk
+
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for number, chunk in enumerate(chunks(batches, "text", size), first):
+        for number, chunk in enumerate(contents(batches), first):
             block = scramble(np.array([number], np.uint64)).view(np.int64)
             lists = [pa.ListArray.from_arrays([0, len(chunk)], column) for column in chunk.columns]
             names = ["block", "n_bytes", *chunk.column_names]

@@ -9,6 +9,8 @@
 A collision can only raise a total in step 2, and step 3 takes it apart again, so counts are exact.
 """
 
+import math
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -50,8 +52,10 @@ from quarterlight.sources.workspace import Scratch, materialize_step
 
 UNKNOWN_LANGUAGE = "und"
 
-_ENDS_PIECE = byte_class(rb"[.,;:!?\x0A-\x0D]")
-_IS_WORD_BYTE = byte_class(rb"[^\x20\x09]") & ~_ENDS_PIECE
+_STOPS = b".,;:!?\n\v\f\r"
+_WORD_BYTES = re.compile(b"[^ \t%b]*" % _STOPS)
+_ENDS_PIECE = byte_class(b"[%b]" % _STOPS)
+_IS_WORD_BYTE = byte_class(_WORD_BYTES.pattern)
 # Fingerprints have this many bits more than it takes to number the corpus's bytes.
 _SPARE_BITS = 4
 # A score is the Dice coefficient, 2a / (l + r), in millionths.
@@ -75,8 +79,22 @@ class Phrasing:
             raise ValueError("A phrase needs two words and one occurrence at least.")
 
 
+def _cells(overlap: int, row: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """A long text cut between words. A cell starts with up to ``overlap`` words carried over."""
+    text, start, carried = memoryview(row["text"][0].as_buffer()), 0, []
+    while start < len(text):
+        end = _WORD_BYTES.match(text, min(start + size, len(text))).end()
+        cell = b" ".join(carried) + text[start:end]
+        yield pa.record_batch([row["lang"], [cell], [len(carried)]], row.schema)
+        open_piece = cell[max(map(cell.rfind, _STOPS)) + 1 :]
+        start, carried = end, open_piece.rsplit(None, overlap)[-overlap:]
+
+
 class _Block:
-    """The words of a block. A pointer to an n-gram is ``max_words * first word + n - 1``."""
+    """The words of a block. A pointer to an n-gram is ``max_words * first word + n - 1``.
+
+    An n-gram that ends in a word which was ``carried`` over has been counted in an earlier cell.
+    """
 
     def __init__(self, row: pa.Table | pa.RecordBatch, max_words: int):
         self._max_words = max_words
@@ -84,6 +102,9 @@ class _Block:
         langs = block_column(row, "lang").dictionary_encode()
         self._langs = langs.dictionary
         self._lang_of = langs.indices.to_numpy()[self._words.owners()]
+        carried = block_column(row, "carried").to_numpy()
+        self._is_own = np.ones(len(self._lang_of), bool)
+        self._is_own[ranges(self._words.bounds[:-1], carried)] = False
 
     def entries(self, bits: int) -> np.ndarray:
         """For each distinct n-gram of each language: its fingerprint, count and pointer."""
@@ -96,7 +117,8 @@ class _Block:
 
         found, unused_bits = [np.empty((3, 0), np.uint64)], 64 - bits
         for n in range(1, min(self._max_words, len(piece)) + 1):
-            starts = np.flatnonzero(piece[n - 1 :] == piece[: len(piece) - n + 1])
+            in_one_piece = piece[n - 1 :] == piece[: len(piece) - n + 1]
+            starts = np.flatnonzero(in_one_piece & self._is_own[n - 1 :])
             fingerprints = span_hashes(values, starts, starts + n) >> unused_bits << unused_bits
             for fingerprint, count, start in _distinct(identities, starts, n, fingerprints):
                 fields = fingerprint, count, start * self._max_words + n - 1
@@ -111,8 +133,8 @@ class _Block:
         bounds = np.cumsum(np.pad(sizes, (1, len(self._langs))))
         phrases = binary_slices(data[ranges(offsets[first], sizes)], bounds).view(pa.string())
         langs = pa.concat_arrays([self._langs.take(self._lang_of[first]), self._langs])
-        counts = np.append(counts, np.bincount(self._lang_of, minlength=len(self._langs)))
-        return pa.table({"lang": langs, "phrase": phrases, "count": counts})
+        n_words = np.bincount(self._lang_of[self._is_own], minlength=len(self._langs))
+        return pa.table({"lang": langs, "phrase": phrases, "count": np.append(counts, n_words)})
 
 
 def _distinct(
@@ -156,7 +178,8 @@ def _phrase_counts(
         return _Block(row, phrasing.max_words).spelled_out(pointers, counts)
 
     lang = readable(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))).alias("lang")
-    blocks = scratch.keep(in_blocks(docs.select(lang, readable("text").alias("text"))))
+    texts = docs.select(lang, readable("text").alias("text"), F.lit(0).alias("carried"))
+    blocks = scratch.keep(in_blocks(texts, partial(_cells, phrasing.max_words - 1)))
     bits = bits or blocks.agg(total("n_bytes")).first()[0].bit_length() + _SPARE_BITS
     tally = tally_over(blocks, phrasing.min_count, with_pointers=True)
     asks = blocks.mapInArrow(partial(_ask, tally, phrasing.max_words, bits), ASKS)
@@ -203,6 +226,16 @@ def _weakest_cuts(candidates: DataFrame, counts: DataFrame, scratch: Scratch) ->
     return scored.select(*candidates.columns, "weakest.*")
 
 
+def _best(scored: DataFrame, top: int) -> DataFrame:
+    """The ``top`` of each language by ``rank``. Tasks compete in heats, so none hears from all."""
+    heats = math.isqrt(int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    best = scored.withColumn("heat", F.spark_partition_id() % heats)
+    for field in (["lang", "heat"], ["lang"]):
+        by_score = Window.partitionBy(*field).orderBy(F.desc("score"), F.desc("count"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= top)
+    return best.drop("heat")
+
+
 def mine_collocations(
     docs: DataFrame,
     top: int = 2_000,
@@ -217,17 +250,15 @@ def mine_collocations(
     then by the bytes of the ``phrase``. ``lang_words`` counts all words of the language.
 
     A null language is ``und``; null and empty texts have no words. Repeated rows count each time.
-    A very long text is a block of its own, and needs about 40 times its size in memory. Other
-    columns are ignored, and no rows give none. ``fingerprint_bits`` changes only the work done,
-    never the result; by default it grows with the corpus.
+    A very long text is counted whole, in overlapping cells of a block each. Other columns are
+    ignored, and no rows give none. ``fingerprint_bits`` changes only the work done, never the
+    result; by default it grows with the corpus.
     """
     spark = docs.sparkSession
-    by_score = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("count"), "phrase")
     # Has every task keep only its own best phrases before those of a language are gathered.
     early_limit = {"spark.sql.optimizer.windowGroupLimitThreshold": str(top)}
     with lean_scratch(spark) as scratch, session_settings(spark, early_limit):
         counts = _phrase_counts(docs, phrasing, fingerprint_bits, scratch)
         scored = _weakest_cuts(_unabsorbed(counts, phrasing.absorbing_share), counts, scratch)
-        best = scored.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= top)
-        sizes = counts.where(F.col("phrase") == "").select("lang", "count")
-        return materialize_step(attach(best, sizes.toDF("lang", "lang_words"), "lang"))
+        sizes = counts.where("phrase = ''").select("lang", F.col("count").alias("lang_words"))
+        return materialize_step(attach(_best(scored, top), sizes, "lang"))

@@ -6,10 +6,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from quarterlight.llm import jobs, jobs_sql
+from quarterlight.llm import collocations, jobs, jobs_sql
+from quarterlight.llm.blocks import in_blocks
 from quarterlight.llm.collocations import Phrasing, mine_collocations
+from quarterlight.session import session_settings
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import with_clashing_columns
+from tests.measuring import rows_out_of
 
 TEXTS = "lang string, text string"
 REPORT = "lang rank phrase count cut left_count right_count lang_words score".split()
@@ -70,6 +73,39 @@ def test_counts_stay_exact_over_many_blocks_and_hops_even_if_fingerprints_collid
     assert_same_rows(found.select(REPORT).collect(), expected)
 
 
+def test_very_long_texts_are_counted_whole_in_small_blocks(spark, tiny_blocks, monkeypatch):
+    sizes = []
+
+    def measured_blocks(*arguments):
+        blocks = in_blocks(*arguments)
+        sizes.extend(size for (size,) in blocks.select("n_bytes").collect())
+        return blocks
+
+    monkeypatch.setattr(collocations, "in_blocks", measured_blocks)
+    book, phrasing = " ".join(text or "" for _, text in babble(150)), Phrasing(min_count=2)
+    rows = [
+        *babble(5),
+        ("en", book),
+        ("de", re.sub(r"[.,!?\n\v]", " ", book)),
+        ("far", ("one" + " " * 9_000 + "two\t" + "é" * 200 + " ") * 3),
+        (None, "o " * 9_000),
+        ("mute", "." * 9_000),
+    ]
+    found = mine_collocations(spark.createDataFrame(rows, TEXTS), 5_000, phrasing)
+    assert_same_rows(found.select(REPORT).collect(), mined_by_counting(rows, 5_000, phrasing))
+    assert max(sizes) < 5_000 < len(book) / 4
+
+
+def test_the_final_ranking_hears_only_the_winners_of_the_heats(spark, as_if_large):
+    rows, phrasing = [("en", text) for _, text in babble(100)], Phrasing(min_count=2)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "9"}):
+        with rows_out_of(spark, "WindowGroupLimit") as kept:
+            found = mine_collocations(spark.createDataFrame(rows, TEXTS), 5, phrasing)
+    assert_same_rows(found.select(REPORT).collect(), mined_by_counting(rows, 5, phrasing))
+    *later_steps, of_all_tasks = sorted(kept)
+    assert of_all_tasks == 9 * 5 and len(later_steps) == 3 and max(later_steps) == 3 * 5
+
+
 def test_thresholds_overlaps_and_ties_worked_by_hand(spark):
     texts = ["a b c"] * 32 + ["a b"] * 8 + ["b c"] * 9 + ["x y"] * 29 + ["x. y", "o " * 32]
     docs = spark.createDataFrame([(None, text) for text in texts], TEXTS)
