@@ -2,12 +2,13 @@
 
 Large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce and
 Beyond", 2014), which takes few rounds even on long chains. A node's least neighbour is an
-aggregate, so no task gathers the links of a hub.
+aggregate that is joined back with salt, so no task gathers the links of a hub.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterlight.operators.skew import look_up
 from quarterlight.sources.workspace import Scratch
 
 
@@ -29,10 +30,10 @@ def _hook(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """One large-star step and one small-star step."""
     above = scratch.keep(edges.groupBy("node").agg(F.min("root")).toDF("root", "least"))
     raised = scratch.keep(
-        edges.join(above, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+        look_up(edges, above, "root").select("node", F.coalesce("least", "root").alias("root"))
     )
     least = scratch.keep(raised.groupBy("node").agg(F.min("root").alias("least")))
-    other_roots = raised.join(least, "node").select("root", "least")
+    other_roots = look_up(raised, least, "node").select("root", "least")
     hooked = scratch.keep(_downwards(other_roots.union(least)))
     scratch.drop(edges, above, raised, least)
     return hooked

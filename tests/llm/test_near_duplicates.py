@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarterlight.llm import jobs, mixed_buckets
 from quarterlight.llm.components import connected_components
@@ -145,6 +146,22 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     assert_same_rows(roots, [(node, min(its)) for node, its in group.items() if node != min(its)])
 
 
+def test_no_task_gathers_the_links_of_a_hub(spark, as_if_large):
+    task_rows = []
+
+    class MeasuredScratch(Scratch):
+        def keep(self, frame):
+            table = super().keep(frame)
+            task_rows.extend(n for _, n in table.groupBy(F.input_file_name()).count().collect())
+            return table
+
+    with MeasuredScratch(spark) as scratch:
+        links = spark.range(2_000).withColumn("hub", F.lit(1))
+        roots = connected_components(links, scratch).collect()
+    assert_same_rows(roots, [(node, 0) for node in range(1, 2_000)])
+    assert max(task_rows) < 1_200
+
+
 def test_one_unchanged_row_of_each_class_stays(spark):
     text, lone = prose(300, "copied"), prose(300, "lone")
     rows = [(7, text), (3, edited(text, 9)), (3, edited(text, 9)), (None, text.upper())]
