@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS_SETTING = "spark.quarterlight.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
-# A key outside the thousand most frequent holds less than a thousandth of the rows.
-_MOST_HOT_KEYS = 1_000
+# The list of hot keys has room for this many, however few partitions there are.
+_LEAST_ROOM = 1_000
 _MOST_SALTS = 1_024
 _PROBES_PER_HOT_KEY = 100
 # A task can still gather a group of this many times the rows from which a key is hot.
@@ -28,6 +28,15 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _most_hot_keys(spark: SparkSession) -> int:
+    """So many that a key which is left out has fewer rows than an average task."""
+    return max(_LEAST_ROOM, _partitions(spark))
+
+
 def _frequent_keys(frame: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The hashes of the hottest keys, with their rows estimated from random probes."""
     threshold = hot_key_rows(frame.sparkSession)
@@ -39,7 +48,7 @@ def _frequent_keys(frame: DataFrame, keys: Sequence[str]) -> dict[int, float]:
         .agg((F.count("*") / probe_rate).alias("rows"))
         .where(F.col("rows") >= threshold)
         .orderBy(F.desc("rows"))
-        .take(_MOST_HOT_KEYS)
+        .take(_most_hot_keys(frame.sparkSession))
     )
 
 
@@ -68,7 +77,8 @@ def by_group_size(
     if not frequent:
         return in_one_task(frame)
     too_many_rows = _GATHERING_MARGIN * hot_key_rows(frame.sparkSession)
-    if len(frequent) == _MOST_HOT_KEYS and min(frequent.values()) > too_many_rows:
+    is_full = len(frequent) == _most_hot_keys(frame.sparkSession)
+    if is_full and min(frequent.values()) > too_many_rows:
         return across_tasks(frame)
     is_hot = F.xxhash64(*keys).isin(*frequent)
     return in_one_task(frame.where(~is_hot)).unionByName(across_tasks(frame.where(is_hot)))
@@ -84,7 +94,7 @@ def gather_unless_hot(frame: DataFrame, key: str) -> DataFrame:
 
 
 def _salt_count(spark: SparkSession) -> int:
-    return min(_MOST_SALTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(_MOST_SALTS, _partitions(spark))
 
 
 def salt(frame: DataFrame, is_hot: Column) -> Column:

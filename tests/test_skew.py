@@ -55,11 +55,19 @@ def test_only_frequent_keys_are_hot(spark):
     assert find_hot_keys(rows.where("key > 0"), ["key"]) is None
 
 
+def test_every_key_that_outweighs_an_average_task_is_listed(spark, monkeypatch):
+    monkeypatch.setattr("quarterlight.operators.skew._LEAST_ROOM", 2)
+    key = F.when(F.col("id") < 6_000, F.col("id") % 6).otherwise(F.floor(F.col("id") / 10))
+    rows = spark.range(6_500).select(key.alias("key"))
+    listed = {key for (key,) in rows.where(find_hot_keys(rows, ["key"])).distinct().collect()}
+    assert set(range(6)) < listed and len(listed) == 8
+
+
 @pytest.mark.parametrize(("rows_per_key", "gathered_keys"), [(20, 3), (500, 0)])
 def test_unlisted_hot_groups_are_gathered_only_if_modest(
     spark, monkeypatch, rows_per_key, gathered_keys
 ):
-    monkeypatch.setattr("quarterlight.operators.skew._MOST_HOT_KEYS", 2)
+    monkeypatch.setattr("quarterlight.operators.skew._most_hot_keys", lambda session: 2)
     routed = by_group_size(
         spark.range(5 * rows_per_key).select(F.floor(F.col("id") / rows_per_key).alias("key")),
         ["key"],
