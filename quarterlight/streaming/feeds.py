@@ -1,11 +1,12 @@
 """Reading a source table as a stream, and dropping what is delivered twice."""
 
 import math
-from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterlight.sources.folders import Folder
 from quarterlight.sources.stored import append, read_parquet
@@ -45,12 +46,13 @@ def first_deliveries(envelopes: DataFrame) -> DataFrame:
     """Each envelope of a stream once. Each id is kept once as state, however late a copy comes.
 
     A stream's deduplication has no step before the shuffle. So every task first thins out its own
-    rows, without state, and no flood of copies of one envelope arrives at a single task.
+    rows, without state, and no flood of copies of one envelope arrives at a single task. Only the
+    ids go to Python for that; the payloads stay in the JVM.
     """
 
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["envelope_id"]
-            yield batch.take(pc.index_in(ids.unique(), ids))
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(ids: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(ids, ids), np.arange(len(ids)))
 
-    return envelopes.mapInArrow(thin_out, envelopes.schema).dropDuplicates(["envelope_id"])
+    thinned = envelopes.where(is_first_in_batch.asNondeterministic()("envelope_id"))
+    return thinned.dropDuplicates(["envelope_id"])

@@ -19,7 +19,10 @@ from quarterlight.plans import (
 )
 from quarterlight.sources.tables import Sources
 from quarterlight.sources.workspace import materialize
+from quarterlight.streaming.feeds import first_deliveries
+from tests.building import alert, envelope
 from tests.comparing import assert_matches_sql
+from tests.measuring import rows_out_of
 
 
 def plan_of(frame):
@@ -76,6 +79,15 @@ def test_a_payload_is_parsed_once_and_each_field_is_stripped_once(spark, small_d
     assert plan_of(booked).count("regexp_replace") == 4
 
 
+def test_redeliveries_are_thinned_out_before_the_shuffle_by_their_ids_alone(spark, data_of):
+    flood = [envelope(number % 3, alerts=[alert()]) for number in range(900)]
+    once = first_deliveries(Sources(spark, data_of(alert_envelopes=flood))["alert_envelopes"])
+    assert re.search(r"is_first_in_batch\(envelope_id#\d+L\)", plan_of(once))
+    with rows_out_of(spark, "Filter") as passed_on:
+        assert sorted(row.envelope_id for row in once.collect()) == [0, 1, 2]
+    assert sum(passed_on) == 3
+
+
 def test_the_audit_scans_each_fact_twice(spark, small_data):
     plan = plan_of(warehouse.audit_constraints(spark, small_data))
     for day in ("booking_date", "snapshot_date", "usage_date"):
