@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from quarterlight.functions.dates import epoch_micros, months_apart, utc_now_text
-from quarterlight.functions.numbers import mean, round_binary, round_scaled
+from quarterlight.functions.numbers import mean, round_binary, round_scaled, scaled_quotient
 from quarterlight.functions.text import finite_number, iso_date, money_text, percent_text, strip
 from quarterlight.session import session_settings
 
@@ -77,3 +77,12 @@ def test_times_do_not_depend_on_the_session_zone(spark):
     assert micros == [(skipped_by_summer_time - datetime(1970, 1, 1)) // timedelta(microseconds=1)]
     assert now.endswith("Z")
     assert abs(datetime.fromisoformat(now) - datetime.now(UTC)) < timedelta(minutes=5)
+
+
+def test_a_scaled_quotient_is_exact_where_its_product_passes_64_bits(spark):
+    draw, most = random.Random(4), 2**63 - 1
+    pairs = [(0, 1), (most, most), (most - 1, most), (10**18 - 1, 2 * 10**18), (10**18, 2 * 10**18)]
+    pairs += [sorted(draw.sample(range(1, most), 2)) for _ in range(200)]
+    frame = spark.createDataFrame(pairs, "part bigint, whole bigint")
+    found = frame.select(scaled_quotient(10**9, "part", "whole")).collect()
+    assert found == [(10**9 * part // whole,) for part, whole in pairs]
