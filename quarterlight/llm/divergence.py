@@ -20,7 +20,6 @@ from quarterlight.llm.blocks import lean_scratch
 from quarterlight.llm.columns import attach, readable
 from quarterlight.llm.iceberg_terms import CHUNK_BYTES, frequent_terms, term_counts
 from quarterlight.operators.frames import add_up, stack
-from quarterlight.operators.skew import look_up
 from quarterlight.sources.workspace import Scratch, materialize_step
 
 _GROUP = ("lang", "source")
@@ -121,11 +120,11 @@ def _pair_values(shares: DataFrame, groups: DataFrame, tiling: Tiling) -> DataFr
 
 
 def _term_values(shares: DataFrame, langs: DataFrame, scratch: Scratch) -> DataFrame:
-    totals = scratch.keep(add_up(shares.select("lang", "term", "count"), ["lang", "term"]))
+    totals = add_up(shares.select("lang", "term", "count"), ["lang", "term"])
     usual = attach(totals, langs, "lang").select("lang", "term", _share("count", "lang_count"))
     p, q = F.col("share"), F.col("usual")
     value = scaled_quotient(1, (p - q) * (p - q), p + q).alias("value")
-    compared = look_up(shares, usual.toDF("lang", "term", "usual"), "lang", "term")
+    compared = attach(shares, scratch.keep(usual.toDF("lang", "term", "usual")), "lang", "term")
     return compared.where(p > q).select(*_GROUP, F.col("term").alias("item"), value)
 
 

@@ -7,18 +7,23 @@ is shorter than its level allows is a complete term. Each level doubles the leng
 of a megabyte takes twenty.
 
 A document lies in one chunk, so counts of distinct documents add up over chunks, and one scan of
-the texts serves all levels.
+the texts serves all levels. Its counts stay packed by chunk and level; only those that extend a
+surviving prefix are ever shuffled, for as long as the survivors are few enough to broadcast.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterlight.llm.columns import add_up_among
+from quarterlight.llm.columns import add_up_among, fits_broadcast
+from quarterlight.llm.combining import pack_table, partial_totals, unpack_table
 from quarterlight.llm.text_arrays import byte_class, chunks, find_words, run_bounds
 from quarterlight.operators.frames import add_up, stack
 from quarterlight.sources.workspace import Scratch
@@ -28,7 +33,9 @@ CHUNK_BYTES = 8 << 20
 # A term is a run of ASCII letters and characters beyond ASCII.
 _IS_TERM_BYTE = byte_class(rb"[a-zA-Z\x80-\xFF]")
 _FIRST_WIDTH = 4
-_USE = ("source", "count")
+_LEVELS = "width bigint, counts binary"
+_PREFIX_COUNTS = "lang string, prefix binary, documents bigint"
+_TERM_COUNTS = "lang string, source string, term string, count bigint"
 
 
 def _counted_pairs(items: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -44,10 +51,9 @@ def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return spelled.dictionary, spelled.indices.to_numpy(), words.owners()
 
 
-def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
-    for chunk in chunks(batches, "text", CHUNK_BYTES):
-        for lang in chunk["lang"].unique():
-            yield lang, chunk.filter(pc.equal(chunk["lang"], lang))
+def _by_language(chunk: pa.RecordBatch) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
+    for lang in chunk["lang"].unique():
+        yield lang, chunk.filter(pc.equal(chunk["lang"], lang))
 
 
 def _prefix_levels(texts: pa.Array) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
@@ -65,22 +71,52 @@ def _prefix_levels(texts: pa.Array) -> Iterator[tuple[int, pa.Array, np.ndarray]
         terms, width = terms.filter(goes_on), 2 * width
 
 
-def _prefix_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, rows in _by_language(batches):
-        for width, prefixes, documents in _prefix_levels(rows["text"]):
-            labels = [pa.repeat(label, len(prefixes)) for label in (width, lang)]
-            names = ["width", "lang", "prefix", "documents"]
-            yield pa.record_batch([*labels, prefixes, documents], names)
-
-
-def _source_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per term of a chunk, with its count in each source that uses it."""
-    for lang, rows in _by_language(batches):
-        sources, (terms, term, owner) = rows["source"].dictionary_encode(), _terms(rows["text"])
-        term, source, counts = _counted_pairs(term, sources.indices.to_numpy()[owner])
-        uses = pa.StructArray.from_arrays([sources.dictionary.take(source), counts], _USE)
-        listed = pa.ListArray.from_arrays(run_bounds(term).astype(np.int32), uses)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(terms)), "term": terms, "uses": listed})
+def _packed_levels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per chunk and level, with the documents of each prefix as a packed table."""
+    for chunk in chunks(batches, "text", CHUNK_BYTES):
+        levels = defaultdict(list)
+        for lang, rows in _by_language(chunk):
+            for width, prefixes, documents in _prefix_levels(rows["text"]):
+                columns = [pa.repeat(lang, len(prefixes)), prefixes, documents]
+                levels[width].append(pa.table(columns, ["lang", "prefix", "documents"]))
+        for width, tables in levels.items():
+            packed = pack_table(pa.concat_tables(tables))
+            yield pa.record_batch({"width": [width], "counts": [packed]})
+
+
+def _extensions(
+    parents: Broadcast | None, width: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.Table]:
+    """Each chunk's counts of a level, without the prefixes that extend a discarded one."""
+    for batch in batches:
+        for counts in map(unpack_table, batch["counts"]):
+            if parents is not None:
+                parent = pc.binary_slice(counts["prefix"], 0, width // 2)
+                named = pc.binary_join_element_wise(parent, counts["lang"].cast(pa.binary()), b"")
+                counts = counts.filter(pc.is_in(named, parents.value))
+            yield counts
+
+
+def _level_totals(levels: DataFrame, width: int, parents: DataFrame | None) -> DataFrame:
+    """The ``documents`` of the prefixes of a level; the first level has no ``parents``."""
+    known = None
+    if parents is not None and fits_broadcast(parents):
+        named = parents.select(F.concat("prefix", F.col("lang").cast("binary")))
+        known = levels.sparkSession.sparkContext.broadcast(named.toArrow()[0].combine_chunks())
+    level, extend = levels.where(F.col("width") == width), partial(_extensions, known, width)
+    return add_up(partial_totals(level, extend, _PREFIX_COUNTS, "prefix"), ["lang", "prefix"])
+
+
+def _source_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Per chunk, how often each source uses each term."""
+    for chunk in chunks(batches, "text", CHUNK_BYTES):
+        tables = []
+        for lang, rows in _by_language(chunk):
+            sources, (terms, term, owner) = rows["source"].dictionary_encode(), _terms(rows["text"])
+            term, source, counts = _counted_pairs(term, sources.indices.to_numpy()[owner])
+            keys = [pa.repeat(lang, len(term)), sources.dictionary.take(source), terms.take(term)]
+            tables.append(pa.table([*keys, counts], ["lang", "source", "term", "count"]))
+        yield pa.concat_tables(tables)
 
 
 def frequent_terms(texts: DataFrame, min_documents: int, scratch: Scratch) -> DataFrame:
@@ -89,27 +125,20 @@ def frequent_terms(texts: DataFrame, min_documents: int, scratch: Scratch) -> Da
     ``texts`` has ``lang`` and ``text``, both valid UTF-8 and never null. Terms have A to Z in lower
     case. The result is one of the ``scratch`` tables.
     """
-    schema, keys = "width bigint, lang string, prefix binary, documents bigint", ["lang", "prefix"]
-    counts = scratch.keep(texts.select("lang", "text").mapInArrow(_prefix_counts, schema))
+    levels = scratch.keep(texts.select("lang", "text").mapInArrow(_packed_levels, _LEVELS))
     width, parents, complete = _FIRST_WIDTH, None, []
     while parents is None or not parents.isEmpty():
-        level = counts.where(F.col("width") == width).drop("width")
-        if parents is None:
-            totals = add_up(level, keys)
-        else:
-            extensions = level.withColumn("parent", F.substring("prefix", 1, width // 2))
-            totals = add_up_among(extensions, [*keys, "parent"], parents).drop("parent")
+        totals = _level_totals(levels, width, parents)
         kept = scratch.keep(totals.where(F.col("documents") >= min_documents))
         is_complete = F.length("prefix") < width
         complete.append(kept.where(is_complete))
-        parents = kept.where(~is_complete).select("lang", F.col("prefix").alias("parent"))
+        parents = kept.where(~is_complete).select("lang", "prefix")
         width *= 2
     term = F.col("prefix").cast("string").alias("term")
-    return scratch.keep(stack(complete).select("lang", term, "documents"), instead_of=counts)
+    return scratch.keep(stack(complete).select("lang", term, "documents"), instead_of=levels)
 
 
 def term_counts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The ``count`` in each ``source`` of every ``lang`` and ``term`` of a stored vocabulary."""
-    schema = "lang string, term string, uses array<struct<source: string, count: bigint>>"
-    uses = texts.mapInArrow(_source_counts, schema).select("lang", "term", F.inline("uses"))
+    uses = partial_totals(texts, _source_counts, _TERM_COUNTS, "term")
     return add_up_among(uses, ["lang", "source", "term"], vocabulary.select("lang", "term"))
