@@ -4,7 +4,8 @@ import random
 import re
 from collections import Counter
 
-from quarterlight.llm import jobs, jobs_sql
+from quarterlight.llm import iceberg_terms, jobs, jobs_sql
+from quarterlight.llm.combining import partial_totals
 from quarterlight.llm.divergence import Tiling, audit_sources
 from quarterlight.llm.iceberg_terms import frequent_terms
 from quarterlight.sources.workspace import Scratch
@@ -82,3 +83,21 @@ def test_a_term_needs_enough_documents_of_its_own_whatever_its_prefixes_have(spa
     with Scratch(spark) as scratch:
         found = frequent_terms(spark.createDataFrame(rows, "lang string, text string"), 2, scratch)
         assert_same_rows(found.collect(), [("en", term, 2) for term in shared.split()])
+
+
+def test_the_extensions_of_a_discarded_prefix_are_not_shuffled(spark, monkeypatch):
+    shuffled = []
+
+    def recorded(*arguments):
+        totals = partial_totals(*arguments)
+        shuffled.append({(lang, bytes(prefix)) for lang, prefix, _ in totals.collect()})
+        return totals
+
+    monkeypatch.setattr(iceberg_terms, "partial_totals", recorded)
+    rows = [("en", "common seldom"), ("en", "commit"), ("de", "common")]
+    with Scratch(spark) as scratch:
+        texts = spark.createDataFrame(rows, "lang string, text string")
+        assert frequent_terms(texts, 2, scratch).isEmpty()
+    first, second = shuffled
+    assert first == {("en", b"comm"), ("en", b"seld"), ("de", b"comm")}
+    assert second == {("en", b"common"), ("en", b"commit")}
