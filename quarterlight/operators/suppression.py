@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlight.functions.numbers import or_false
+from quarterlight.operators.frames import never_broadcast
 from quarterlight.operators.ordering import running_sums
 from quarterlight.operators.skew import by_group_size, look_up
 from quarterlight.sources.workspace import Scratch, materialize
@@ -77,12 +78,12 @@ def _doubled(nodes: DataFrame) -> DataFrame:
         F.max("notified").alias("by_notified")
     )
     candidates = (
-        nodes.join(pointed_at, _NODE, "left")
+        nodes.join(never_broadcast(pointed_at), _NODE, "left")
         .where(F.col("notified") | F.col("by_notified").isNotNull())
         .select(*_NODE, "next", (F.col("notified") | or_false("by_notified")).alias("notified"))
     )
     onward = nodes.select(*TOPIC, F.col("place").alias("next"), F.col("next").alias("beyond"))
-    jumps = look_up(candidates, onward, *TOPIC, "next", sized_by=nodes)
+    jumps = look_up(candidates, never_broadcast(onward), *TOPIC, "next", sized_by=nodes)
     return jumps.select(*_NODE, F.col("beyond").alias("next"), "notified")
 
 
@@ -93,9 +94,8 @@ def _follow_links(moments: DataFrame, wait: Column) -> DataFrame:
         nodes = scratch.keep(linked.select(*_NODE, "next", is_first.alias("notified")))
         while not nodes.where(is_first & F.col("next").isNotNull()).isEmpty():
             nodes = scratch.keep(_doubled(nodes), instead_of=nodes)
-        return materialize(
-            linked.join(nodes.where("notified"), _NODE, "semi").drop("place", "next")
-        )
+        notified = never_broadcast(nodes.where("notified"))
+        return materialize(linked.join(notified, _NODE, "semi").drop("place", "next"))
 
 
 def suppress_repeats(alerts: DataFrame, wait: timedelta) -> DataFrame:
@@ -126,10 +126,11 @@ def revise_notified(
     topics = materialize(
         new_alerts.groupBy(*TOPIC)
         .agg(F.min(sent_at).alias("since"))
-        .join(notified, list(TOPIC), "left")
+        .join(never_broadcast(notified), list(TOPIC), "left")
         .groupBy(*TOPIC)
         .agg(F.min(F.when(still_waiting, sent_at).otherwise(since)).alias("reopened_at"))
     )
+    topics = never_broadcast(topics)
     standing = notified.join(topics, list(TOPIC), "left").where(~or_false(sent_at >= reopened))
     undecided = look_up(all_alerts, topics, *TOPIC).where(sent_at >= reopened).distinct()
     return standing.drop("reopened_at").unionByName(suppress_repeats(materialize(undecided), wait))

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from quarterlight.functions.dates import week_start
 from quarterlight.operators import alerts, signals
-from quarterlight.operators.frames import add_up, stack
+from quarterlight.operators.frames import add_up, never_broadcast, stack
 from quarterlight.operators.spans import alert_bursts, alert_followups, unite_spans
 from quarterlight.operators.suppression import TOPIC, revise_notified
 from quarterlight.sources.stored import Reach, WeeklyLog, WeeklyTable, read_parquet
@@ -84,7 +84,7 @@ class AlertSuppression(MergingJob):
             reach = Reach(spans, TOPIC, first, last)
             waits = self._log.read(reach).groupBy(*TOPIC).agg(latest.alias("until"))
             runs_on = (week_start("until") > week_start(last)) & (week_start(last) < newest)
-            judged = spans.join(waits, list(TOPIC))
+            judged = spans.join(never_broadcast(waits), list(TOPIC))
             if judged.where(runs_on).isEmpty():
                 return reach
             further = F.when(runs_on, F.col("until") + stride).otherwise(last).alias("last")

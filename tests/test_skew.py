@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from quarterlight.operators.ordering import GroupOrder, in_order, in_slices
 from quarterlight.operators.skew import by_group_size, find_hot_keys, look_up
 from quarterlight.operators.suppression import suppress_repeats
+from quarterlight.session import session_settings
 from quarterlight.sources.workspace import materialize
 from tests.comparing import assert_same_rows
+from tests.measuring import rows_out_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -107,3 +109,17 @@ def test_suppression_of_a_flood_matches_a_walk_through_it(spark):
     frame = spark.createDataFrame(alerts, schema)
     frame = materialize(frame.withColumns({"alert_no": F.lit(1), "severity": F.lit("HIGH")}))
     assert_same_rows(suppress_repeats(frame, wait).collect(), expected)
+
+
+def test_suppression_of_a_flood_does_not_broadcast_its_chain(spark):
+    alerts = [(hour, 1, "flood", "HIGH", datetime(2026, 1, 1, hour)) for hour in range(24)]
+    schema = (
+        "envelope_id long, alert_no int, account_id string, severity string, sent_at timestamp_ntz"
+    )
+    frame = materialize(spark.createDataFrame(alerts, schema))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        with rows_out_of(spark, "BroadcastExchange") as broadcast:
+            notified = suppress_repeats(frame, timedelta(hours=10)).collect()
+    assert_same_rows(notified, [(*alerts[0], 9), (*alerts[10], 9), (*alerts[20], 3)])
+    # Only the join with one summary row per slice is left to Spark's choice.
+    assert len(broadcast) <= 1

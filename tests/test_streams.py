@@ -142,6 +142,20 @@ def test_a_batch_reads_no_more_after_ten_times_the_history(spark, data_of, tmp_p
     assert 0 < rows_read_after(weeks=4) == rows_read_after(weeks=40)
 
 
+@pytest.mark.parametrize("job", ALERT_STREAMS)
+def test_a_batch_broadcasts_no_table_of_accounts(spark, data_of, out, job):
+    def from_every_account(number, at):
+        return [envelope(number, at, alerts=[alert(f"A{account}") for account in range(30)])]
+
+    data = data_of(alert_envelopes=from_every_account(1, "2026-01-05 06:00"))
+    job(spark, data, output_dir=out)
+    deliver(data, "alert_envelopes", from_every_account(2, "2026-01-04 23:00"))
+    with rows_out_of(spark, "BroadcastExchange") as broadcast:
+        result = job(spark, data, output_dir=out)
+    assert_matches_sql(result, data, STATEMENTS[job])
+    assert sum(broadcast) == 0
+
+
 @pytest.mark.parametrize("job", ALERT_STREAMS[:2])
 def test_a_late_alert_before_weeks_without_a_pause_changes_them_all(spark, data_of, out, job):
     data = data_of(alert_envelopes=alerts_hours_ago(range(0, 1_300, 13)))
