stream_alert_followup: add a batch's daily totals without re-reading the stored ones

Symptom: The follow-up stream spent most of its CPU merging batches into its tables, not opening envelopes.
Evidence: To add a batch's alerts and bookings, it scanned the stored activity, joined it with the batch, summed both and stored the difference, then scanned it again for the follow-ups: 92 exchanges and 17 joins for four batches of 184,500 envelopes in all.
Fix: Activity is kept as weekly totals. A batch stores only its own sums per account and day; they are added up when a week is compacted, or on reading, in the shuffle that the follow-up window needs anyway.
Effect: at 1 GB of input CPU 961 -> 924 s, shuffle 1.09 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.39 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 149 -> 143 MB; at 6 GB of input CPU 2127 -> 1718 s, shuffle 6.78 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.01 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 319 MB; with hot keys, at 1 GB of input CPU 1017 -> 903 s, shuffle 1.11 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.40 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 149 -> 144 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterlight.functions.dates import week_start
-from quarterlight.operators.frames import never_broadcast
+from quarterlight.operators.frames import add_up, never_broadcast
 from quarterlight.operators.skew import look_up
 from quarterlight.sources.folders import MARK_SUCCESS, Folder, Versions
 
@@ -288,10 +288,14 @@ class WeeklyTable:
         """Replace the rows within ``reach`` by ``change`` of them, unless ``label`` just did so."""
         if self._versions.is_at(label):
             return
-        layers, before = _weekly_layers(self._versions), self.read(reach)
-        due = [week for week in reach.weeks if len(layers[week]) > self._compact_after]
-        changes = _signed_changes(before, change(before), self._schema)
-        signed = _net(changes.unionByName(self._signed(layers[week] for week in due)))
+        before = self.read(reach)
+        self._write(_signed_changes(before, change(before), self._schema), _net, reach.weeks, label)
+
+    def _write(self, changes: DataFrame, settle: Combine, weeks: set[date], label: str) -> None:
+        """Store signed ``changes``, and compact those of ``weeks`` that have too many revisions."""
+        layers = _weekly_layers(self._versions)
+        due = [week for week in weeks if len(layers[week]) > self._compact_after]
+        signed = settle(changes.unionByName(self._signed(layers[week] for week in due)))
 
         version = self._versions.begin(label)
         for week in due:
@@ -303,6 +307,53 @@ class WeeklyTable:
         self._versions.discard_own({version.path}.union(*layers.values()))
 
 
+class WeeklyTotals(WeeklyTable):
+    """A ``WeeklyTable`` with one row per ``key`` and date, whose other columns are sums.
+
+    Adding to it needs no look at the stored rows: each write stores its own sums, and those of a
+    key and date are added up when they are read or compacted.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: str,
+        key: str,
+        dated_by: str,
+        compact_after: int = 16,
+    ):
+        super().__init__(spark, path, columns, dated_by, compact_after)
+        self._key = key
+
+    def _summed(self, signed: DataFrame) -> DataFrame:
+        keys, went = [self._key, self._dated_by], F.col(_SIGN) < 0
+        sums = [
+            F.when(went, -F.col(name)).otherwise(F.col(name)).alias(name)
+            for name in self._schema.names
+            if name not in keys
+        ]
+        totals = add_up(signed.select(*keys, *sums), keys)
+        return totals.withColumn(_SIGN, F.lit(1)).to(self._signed_schema)
+
+    def read(self, reach: Reach | None = None) -> DataFrame:
+        """The totals, or only those within ``reach``; no other week's files are opened."""
+        layers = _weekly_layers(self._versions)
+        if reach is None:
+            signed = self._signed(layers.values())
+        else:
+            signed = self._signed(layers[week] for week in reach.weeks)
+            signed = reach.within(signed, self._dated_by)
+        # One shuffle serves these sums and any window over a key's dates. The calendar and the
+        # compaction bound a key's rows.
+        return self._summed(signed.repartition(self._key)).drop(_SIGN)
+
+    def add(self, rows: DataFrame, weeks: set[date], label: str) -> None:
+        """Add ``rows``, which lie within ``weeks``, to the totals, unless ``label`` just did so."""
+        if not self._versions.is_at(label):
+            self._write(rows.withColumn(_SIGN, F.lit(1)), self._summed, weeks, label)
+
+
 class WeeklyLog:
     """Rows that are only ever added, in one folder per week. A repeated write repeats its rows."""
 

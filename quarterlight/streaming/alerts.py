@@ -13,10 +13,10 @@ from pyspark.sql.types import StructType
 
 from quarterlight.functions.dates import week_start
 from quarterlight.operators import alerts, signals
-from quarterlight.operators.frames import add_up, never_broadcast, stack
+from quarterlight.operators.frames import never_broadcast, stack
 from quarterlight.operators.spans import alert_bursts, alert_followups, unite_spans
 from quarterlight.operators.suppression import TOPIC, revise_notified
-from quarterlight.sources.stored import Reach, WeeklyLog, WeeklyTable, read_parquet
+from quarterlight.sources.stored import Reach, WeeklyLog, WeeklyTable, WeeklyTotals, read_parquet
 from quarterlight.sources.workspace import materialize
 from quarterlight.streaming.feeds import first_deliveries
 from quarterlight.streaming.jobs import MergingJob, StreamJob
@@ -135,7 +135,7 @@ class AlertFollowup(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, within_days: int = 7):
         super().__init__(spark, folder)
         self._within_days = within_days
-        self._activity = WeeklyTable(spark, f"{folder}/activity", _ACTIVITY, "day")
+        self._activity = WeeklyTotals(spark, f"{folder}/activity", _ACTIVITY, "account_id", "day")
         self._followups = WeeklyTable(spark, f"{folder}/followups", _FOLLOWUPS, "alert_date")
 
     def changes(self, alert_envelopes: DataFrame, signal_envelopes: DataFrame) -> DataFrame:
@@ -155,14 +155,10 @@ class AlertFollowup(MergingJob):
 
     def merge(self, changes: DataFrame, label: str) -> None:
         day, span, account = F.col("day"), self._within_days, ["account_id"]
-        self._activity.revise(
-            Reach(changes, account, day, day),
-            lambda known: add_up(known.unionByName(changes), [*account, "day"]),
-            label,
-        )
         # Whole weeks of alerts are decided again, each alert from the days that follow it.
         alerted = Reach(changes, account, day - span, day)
         followed = Reach(changes, account, day - span, week_start(day) + (6 + span))
+        self._activity.add(changes, alerted.weeks, label)
         followups = alert_followups(self._activity.read(followed), span)
         self._followups.revise(alerted, lambda _: alerted.within(followups, "alert_date"), label)
 

@@ -18,6 +18,7 @@ from quarterlight.sources.stored import (
     StoredTable,
     WeeklyLog,
     WeeklyTable,
+    WeeklyTotals,
     append_unseen,
     unused_versions,
 )
@@ -130,6 +131,32 @@ def test_a_week_is_compacted_without_touching_the_others(spark, rows, out):
     assert unused_versions(spark, out) == [f"{out}/v000004-batch3", f"{out}/v000003-batch2"]
 
 
+TOTALS = "account_id string, day date, n bigint"
+
+
+def test_totals_count_equal_writes_and_null_keys_but_no_replay(spark, out):
+    table = WeeklyTotals(spark, out, TOTALS, "account_id", "day", compact_after=1)
+    added = [("A", FEB, 1), ("A", FEB, 1), (None, FEB, 5), ("B", FEB, None)]
+    february = weeks_between(spark, FEB, FEB)
+    assert table.read().isEmpty()
+    for label in ("batch0", "batch1", "batch1", "batch2"):
+        table.add(spark.createDataFrame(added, TOTALS), february.weeks, label)
+    assert set(table.read().collect()) == {("A", FEB, 6), (None, FEB, 15), ("B", FEB, 0)}
+    assert unused_versions(spark, out) == [f"{out}/v000002-batch1", f"{out}/v000001-batch0"]
+
+
+def test_totals_carry_on_from_a_table_of_revised_rows(spark, out):
+    def rows_of(n):
+        return spark.createDataFrame([("A", FEB, n)], TOTALS)
+
+    revised, february = WeeklyTable(spark, out, TOTALS, "day"), weeks_between(spark, FEB, FEB)
+    for n in (2, 3):
+        revised.revise(february, lambda _, n=n: rows_of(n), f"batch{n}")
+    totals = WeeklyTotals(spark, out, TOTALS, "account_id", "day")
+    totals.add(rows_of(4), february.weeks, "batch4")
+    assert totals.read(february).collect() == [("A", FEB, 7)]
+
+
 def test_a_loop_leaves_none_of_its_steps_behind(spark):
     with Scratch(spark) as scratch:
         step = scratch.keep(spark.range(3))

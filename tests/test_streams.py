@@ -164,6 +164,24 @@ def test_a_late_alert_before_weeks_without_a_pause_changes_them_all(spark, data_
     assert_matches_sql(job(spark, data, output_dir=out), data, STATEMENTS[job])
 
 
+def test_a_follow_up_batch_reads_the_stored_activity_once(spark, data_of, out):
+    stored = [event("2026-02-11", f"A{account}") for account in range(200)]
+    data = data_of(
+        alert_envelopes=[envelope(1, alerts=[alert("A0"), alert(None)]), envelope(2)],
+        signal_envelopes=[envelope(1, records=stored)],
+    )
+    streams.stream_alert_followup(spark, data, output_dir=out)
+    again = envelope(2, records=[stored[0], event("2026-02-11", None), event(None, "A0")])
+    deliver(data, "signal_envelopes", [again, again])
+    with rows_out_of(spark, "Scan parquet") as scanned:
+        result = streams.stream_alert_followup(spark, data, output_dir=out)
+    assert sorted(result.collect()) == [
+        ("A0", date(2026, 2, 10), 1, 2, 20.0, date(2026, 2, 11)),
+        ("unknown", date(2026, 2, 10), 1, 0, 0.0, None),
+    ]
+    assert len(stored) < sum(scanned) < 2 * len(stored)
+
+
 def test_a_late_signal_ends_a_silence(spark, data_of, out):
     def used_on(*days):
         return [envelope(1, records=[event(day, kind="usage") for day in days])]
