@@ -1,9 +1,9 @@
 """Jobs that publish the reports: extracts, the dashboard snapshot, the brief and notifications."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlight.concurrency import run_together
@@ -11,11 +11,12 @@ from quarterlight.functions.numbers import as_double, total
 from quarterlight.operators import alerts, forecast, reports, risk
 from quarterlight.operators.feeds import column_control_totals
 from quarterlight.operators.frames import stack
+from quarterlight.operators.periods import without_history
 from quarterlight.operators.reports import DEFAULT_TITLE, Outlook
 from quarterlight.operators.scenarios import look_up_scenarios
 from quarterlight.policy import DEFAULT_POLICY, Policy
 from quarterlight.sources.published import EXTRACT_ORDERS, Publication
-from quarterlight.sources.schemas import MAIN_MEASURES
+from quarterlight.sources.schemas import BUSINESS_DATES, MAIN_MEASURES
 from quarterlight.sources.stored import append_unseen
 from quarterlight.sources.tables import Sources
 from quarterlight.sources.workspace import materialize, output_folder
@@ -42,8 +43,21 @@ def _outlook_parts(tables: Sources, policy: Policy) -> list[DataFrame]:
     return [part(tables, policy) for part in (_summary, _regional, _scores)]
 
 
-def _outlook(tables: Sources, policy: Policy) -> Outlook:
-    return Outlook.of(tables.contracts, tables.bookings, tables.snapshots, tables.usage, policy)
+def _outlook(
+    tables: Sources, policy: Policy, newest: Mapping[str, Observation] | None = None
+) -> Outlook:
+    """The outlook. Given each fact's ``newest`` date, its scans can skip all earlier periods."""
+
+    def recent(table: str, rows: DataFrame) -> DataFrame:
+        return without_history(table, rows, newest[table].get["unix_date"]) if newest else rows
+
+    return Outlook.of(
+        tables.contracts,
+        recent("daily_bookings", tables.bookings),
+        recent("opportunity_snapshots", tables.snapshots),
+        recent("product_usage", tables.usage),
+        policy,
+    )
 
 
 def write_reports(publication: Publication, outlook: Outlook, title: str, policy: Policy) -> None:
@@ -59,8 +73,11 @@ def write_reports(publication: Publication, outlook: Outlook, title: str, policy
     run_together(brief.sparkSession, (partial(write, rows) for write, rows in writes.items()))
 
 
-def _extract_writes(tables: Sources, publication: Publication) -> list[Callable[[], None]]:
-    return [partial(publication.write_extract, name, tables[name]) for name in EXTRACT_ORDERS]
+def _extract_writes(
+    tables: Sources, publication: Publication, **newest: Observation
+) -> list[Callable[[], None]]:
+    write = publication.write_extract
+    return [partial(write, name, tables[name], newest.get(name)) for name in EXTRACT_ORDERS]
 
 
 def forecast_alerts(
@@ -171,12 +188,12 @@ def run_all_reports(
     """
     tables = Sources(spark, data_dir)
     publication = Publication(spark, output_folder(spark, output_dir))
-
-    def write_curated() -> None:
-        write_reports(publication, _outlook(tables, policy).materialized(), title, policy)
+    # The extracts pass over every row anyway, so they find the newest dates for the reports.
+    newest = {name: Observation() for name in BUSINESS_DATES}
 
     with publication.run():
-        run_together(spark, [write_curated, *_extract_writes(tables, publication)])
+        run_together(spark, _extract_writes(tables, publication, **newest))
+        write_reports(publication, _outlook(tables, policy, newest).materialized(), title, policy)
 
     outputs = {
         **{name: (publication.extract(name), MAIN_MEASURES[name]) for name in EXTRACT_ORDERS},

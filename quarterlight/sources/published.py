@@ -6,13 +6,13 @@ from contextlib import contextmanager
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterlight.sources.exports import read_csv, read_json, write_csv, write_json, write_text
 from quarterlight.sources.folders import Versions
-from quarterlight.sources.schemas import SOURCE_SCHEMAS, without_load_time
+from quarterlight.sources.schemas import BUSINESS_DATES, SOURCE_SCHEMAS, without_load_time
 
 _MANIFEST = "manifest.json"
 
@@ -106,13 +106,20 @@ class Publication:
             raise FileNotFoundError(f"Nothing has been published to {self._folder}/{output}.")
         return read(self._spark, self._folder, schema, version=current)
 
-    def write_extract(self, table: str, rows: DataFrame) -> None:
-        """Publish a source table's business columns as CSV."""
+    def write_extract(self, table: str, rows: DataFrame, newest: Observation | None = None) -> None:
+        """Publish a source table's business columns as CSV.
+
+        For a fact table, ``newest`` receives the greatest business date as its ``unix_date``.
+        """
         extract = rows.drop("loaded_at")
         if order := EXTRACT_ORDERS[table]:
             # The last sort key lets Spark cut a long run of equal keys into several tasks.
             lanes = extract.withColumn("lane", F.spark_partition_id())
             extract = lanes.orderBy(*order, "lane").drop("lane")
+        if newest is not None:
+            # As a number, because not every date of Spark's fits into one of Python's.
+            greatest = F.max(F.unix_date(BUSINESS_DATES[table]))
+            extract = extract.observe(newest, greatest.alias("unix_date"))
         self._write(write_csv, f"raw/{table}", extract)
 
     def extract(self, table: str) -> DataFrame:

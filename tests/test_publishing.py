@@ -7,11 +7,12 @@ from pathlib import Path
 import pytest
 
 from quarterlight.operators.reports import snapshot_section
-from quarterlight.plans import publishing
+from quarterlight.plans import publishing, publishing_sql
 from quarterlight.sources.published import EXTRACT_ORDERS, Publication
 from quarterlight.sources.tables import Sources
-from tests.building import BOUNDARY_TABLES, booking, columns
-from tests.comparing import assert_same_rows
+from tests.building import BOUNDARY_TABLES, booking, columns, deal, deliver, reading
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.measuring import rows_out_of
 
 
 def newest_files(folder):
@@ -71,6 +72,33 @@ def test_a_whole_run_replaces_the_earlier_one(spark, data_of, awkward_data, out)
     assert alerts == [(1, "portfolio"), (2, "A1"), (3, "A2"), (4, "A4")]
 
 
+def test_a_whole_run_reads_the_history_only_for_its_sorted_extracts(spark, data_of, out):
+    data = data_of(**BOUNDARY_TABLES)
+    facts = {"daily_bookings": booking, "opportunity_snapshots": deal, "product_usage": reading}
+    for table, row in facts.items():
+        deliver(data, table, [row("2025-06-01")] * 200)
+    with rows_out_of(spark, "Scan parquet") as scanned:
+        totals = publishing.run_all_reports(spark, data, output_dir=out)
+    assert_matches_sql(totals, data, publishing_sql.PUBLISHED_OUTPUT_TOTALS)
+    # A sort reads its rows twice: to choose the ranges, and to deal the rows out.
+    assert 2 * 600 < sum(scanned) < 3 * 600
+    for table, order in EXTRACT_ORDERS.items():
+        keys = [[row[name] for name in order] for row in csv_rows(f"{out}/raw/{table}")]
+        assert keys == sorted(keys)
+
+
+def test_a_whole_run_takes_undated_and_repeated_rows_and_an_empty_table(spark, data_of, out):
+    undated = {"loaded_at": "2026-03-01 23:00"}
+    data = data_of(
+        daily_bookings=[booking("2026-01-01"), booking("2026-01-01"), booking(None, **undated)],
+        opportunity_snapshots=[deal(None, **undated)],
+    )
+    totals = publishing.run_all_reports(spark, data, output_dir=out)
+    assert_matches_sql(totals, data, publishing_sql.PUBLISHED_OUTPUT_TOTALS)
+    regions = Publication(spark, out).regions()
+    assert columns(regions, "bookings_usd", "weighted_pipeline_usd") == [(200, 0)]
+
+
 def test_sections_without_items_are_empty_lists(spark, empty_data, out):
     publishing.publish_dashboard_snapshot(spark, empty_data, output_dir=out)
     snapshot = json.loads(text_of(f"{out}/dashboard/dashboard_snapshot"))
